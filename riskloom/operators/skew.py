@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.riskloom.hotKeyRows"
@@ -14,6 +15,11 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _PROBED_ROWS_PER_HOT_KEY = 1_000
 _FEWEST_TASKS = 16
 _PIECES_PER_TASK = 4
+_SALT = "_salt"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -28,15 +34,17 @@ class HotKeys:
     pieces: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
+    def find(cls, rows: DataFrame, *columns: str, row_count: int | None = None) -> HotKeys:
         """Probe the key columns for keys that exceed both a task's fair share and ``HOT_KEY_ROWS``.
 
         No more keys than there are tasks can exceed the fair share, which bounds the result by
-        ``spark.sql.shuffle.partitions`` whatever the size of the table.
+        ``spark.sql.shuffle.partitions`` whatever the size of the table. A known ``row_count`` saves
+        the probe when the whole table is too small to hold a hot key.
         """
-        settings = rows.sparkSession.conf
-        floor = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        tasks = max(int(settings.get("spark.sql.shuffle.partitions")), _FEWEST_TASKS)
+        floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        if row_count is not None and row_count <= floor:
+            return cls(columns, {})
+        tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
         rate = min(1.0, _PROBED_ROWS_PER_HOT_KEY / floor)
         probed = rows.select(*columns).sample(fraction=rate, seed=0).select(F.xxhash64(*columns).alias("digest"))
         counts = probed.rollup("digest").count().where(f"count > {floor * rate}")
@@ -50,19 +58,38 @@ class HotKeys:
 
     def holds(self) -> Column:
         """Whether a row belongs to a hot key."""
-        return F.xxhash64(*self.columns).isin(list(self.pieces))
+        return F.expr(self._is_hot)
+
+    @property
+    def salt(self) -> list[str]:
+        """The columns that :meth:`spread` and :meth:`repeat` add; none if no key is hot."""
+        return [_SALT] if self else []
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows of each hot key out to its pieces, by a hash of the whole row."""
+        return rows.selectExpr("*", f"pmod(hash(*), {self._piece_count}) AS {_SALT}") if self else rows
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key for all of its pieces."""
+        return rows.selectExpr("*", f"explode(sequence(0, {self._piece_count} - 1)) AS {_SALT}") if self else rows
+
+    @property
+    def _digest(self) -> str:
+        return f"xxhash64({', '.join(self.columns)})"
+
+    @property
+    def _is_hot(self) -> str:
+        return f"{self._digest} IN ({', '.join(f'{digest}L' for digest in self.pieces)})" if self else "false"
 
-    def piece_count(self) -> Column:
-        """The number of pieces for a row's key: 1 unless it is hot."""
+    @property
+    def _piece_count(self) -> str:
         entries = ", ".join(f"{digest}L, {count}" for digest, count in self.pieces.items())
-        return F.when(self.holds(), F.expr(f"map({entries})")[F.xxhash64(*self.columns)]).otherwise(1)
+        return f"IF({self._is_hot}, map({entries})[{self._digest}], 1)"
 
 
 def hot_customers(*tables: DataFrame) -> HotKeys:
     """Customers that are hot over the given tables together. Cheapest on raw tables: one column is read."""
-    ids = tables[0].select("customer_id")
-    for table in tables[1:]:
-        ids = ids.union(table.select("customer_id"))
+    ids = reduce(DataFrame.union, (table.select("customer_id") for table in tables))
     return HotKeys.find(ids, "customer_id")
 
 
@@ -71,12 +98,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which ``facts`` may be skewed.
 
-    Facts of a hot key are spread over its pieces by a hash of the whole row, and only that key's
-    dimension rows are repeated for every piece. ``dimension`` must have few rows per key.
+    Facts of a hot key are spread over several tasks, and only that key's dimension rows are repeated
+    for each of them. ``dimension`` must have few rows per key.
     """
     hot = HotKeys.find(facts, *on) if hot is None else hot
-    if not hot:
-        return facts.join(dimension, list(on), how)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), hot.piece_count()))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return hot.spread(facts).join(hot.repeat(dimension), [*on, *hot.salt], how).drop(*hot.salt)

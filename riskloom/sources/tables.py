@@ -134,9 +134,13 @@ class KeyedTable(_LoadedTable):
             rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD])
         return rows.drop(_LOAD)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows``, which have one row per key, the whole table. Earlier folders may then be archived."""
+        self._commit(self._write(rows), batch=self.last_batch(), whole_table=True)
+
     def compact(self) -> None:
-        """Fold all loads into one, which reads without a shuffle. Earlier folders may then be archived."""
-        self._commit(self._write(self.read()), batch=self.last_batch(), whole_table=True)
+        """Fold all loads into one, which reads without a shuffle."""
+        self.replace_all(self.read())
 
 
 class DatedTable(_LoadedTable):
