@@ -16,10 +16,19 @@ _SKETCH_ACCURACY = 1_000
 _BRACKET = 10 / _SKETCH_ACCURACY
 
 
-def unpivot(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and named column: ``feature_name`` and ``value``, a double, nulls included."""
-    pairs = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in names)
-    return rows.selectExpr(*keep, f"stack({len(names)}, {pairs}) AS (feature_name, value)")
+def unpivot(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), every_name: bool = False) -> DataFrame:
+    """One row per input row and named column: ``feature_name`` and ``value``, a double, nulls included.
+
+    ``every_name`` adds a row of nulls for each name, so that grouping lists it even without input.
+    """
+    labels = "array({})".format(", ".join(f"'{name}'" for name in names))
+    values = ", ".join(f"CAST({name} AS DOUBLE)" for name in names)
+    numbered = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_position, value)")
+    long = numbered.selectExpr(*keep, f"{labels}[_position] AS feature_name", "value")
+    if not every_name:
+        return long
+    blanks = rows.sparkSession.sql(f"SELECT explode({labels}) AS feature_name")
+    return long.unionByName(blanks, allowMissingColumns=True)
 
 
 def tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], *counts: Column) -> tuple[DataFrame, HotKeys]:

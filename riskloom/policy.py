@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -19,6 +19,9 @@ class Period(NamedTuple):
         """Whether a date or timestamp column falls on one of the period's days."""
         return F.expr(f"CAST({column} AS DATE) BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
+    def days(self) -> list[date]:
+        return [self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1)]
+
 
 TRAIN_PERIOD = Period(date(2023, 1, 1), date(2024, 1, 31))
 VALIDATION_PERIOD = Period(date(2024, 2, 1), date(2024, 2, 29))

@@ -44,7 +44,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(document, default=str, indent=1), "utf-8"))
+        stream.write(bytearray(json.dumps(document, default=str), "utf-8"))
     finally:
         stream.close()
     if not file_system.rename(draft, target):

@@ -116,9 +116,9 @@ class KeyedTable(_LoadedTable):
         if not unique:
             self._checked_columns(rows)
             rows = latest_per_key(rows, self.key, self.precedence or self.key)
-        self._commit(self._write(rows), batch=batch)
-        if len(self._committed_loads()) > self.compact_after:
+        if len(self._committed_loads()) >= self.compact_after:
             self.compact()
+        self._commit(self._write(rows), batch=batch)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current row of every key.
@@ -134,6 +134,10 @@ class KeyedTable(_LoadedTable):
             rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD])
         return rows.drop(_LOAD)
 
+    def read_last_load(self) -> DataFrame:
+        """The rows of the newest committed load, as they were stored."""
+        return self._scan(list(self._committed_loads())[:1]).drop(_LOAD)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table. Earlier folders may then be archived."""
         self._commit(self._write(rows), batch=self.last_batch(), whole_table=True)
@@ -172,3 +176,10 @@ class DatedTable(_LoadedTable):
             origin = F.expr(f"concat({self._day}, '/', {_LOAD})")
             rows = rows.where(origin.isin([f"{day}/{number}" for day, number in current.items()]))
         return rows.drop(_LOAD)
+
+
+def publish(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Make ``rows`` the whole content of the table at ``path``, and return them as read back."""
+    table = KeyedTable(rows.sparkSession, path, rows.schema.toNullable(), key)
+    table.replace_all(rows)
+    return table.read()
