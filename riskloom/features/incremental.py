@@ -25,22 +25,22 @@ class TrailingFeatureTable:
     def __init__(self, spark: SparkSession, path: str, count_windows: Sequence[str], total_windows: Sequence[str] = ()):
         self._windows = (count_windows, total_windows)
         self._reach = f"INTERVAL {max(map(times.window_length, (*count_windows, *total_windows)))} MICROSECONDS"
-        self._inputs = [*IDENTITY, *(["amount"] if total_windows else [])]
+        self.inputs = [*IDENTITY, *(["amount"] if total_windows else [])]
         types = {f"txn_count_{label}": "bigint" for label in count_windows}
         types |= {f"total_amount_{label}": "double" for label in total_windows}
         self.features = list(types)
         types |= {"transaction_id": "string", "customer_id": "string", "txn_ts": "timestamp_ntz", "amount": "decimal(12,2)"}
-        schema = ", ".join(f"{name} {types[name]}" for name in (*self._inputs, *self.features))
+        schema = ", ".join(f"{name} {types[name]}" for name in (*self.inputs, *self.features))
         self.table = KeyedTable(spark, path, schema, ["transaction_id"])
 
     def changes(self, transactions: DataFrame) -> DataFrame:
         """The rows that a load would insert or update, marked by ``change_type``. Nothing is stored yet."""
-        load = transactions.select(*self._inputs).where(IS_PLACED)
+        load = transactions.select(*self.inputs).where(IS_PLACED)
         if not self.table.has_loads():
             return trailing_totals(load, *self._windows).selectExpr("*", "'insert' AS change_type")
 
         nearby = materialize(self._stored_near(load))
-        recomputed = trailing_totals(load.union(nearby.select(*self._inputs)), *self._windows)
+        recomputed = trailing_totals(load.union(nearby.select(*self.inputs)), *self._windows)
         before = nearby.selectExpr("transaction_id", "is_affected", f"struct({', '.join(self.features)}) AS stored")
         changed = recomputed.join(before, "transaction_id", "left").where(
             f"stored IS NULL OR (is_affected AND stored != struct({', '.join(self.features)}))"
