@@ -3,26 +3,41 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.operators.skew import HotKeys, shuffle_partitions
+from riskloom.operators.skew import HotKeys, salted_join, shuffle_partitions
 
-_ARCS_PER_PARTITION = 100_000
+BROADCAST_NODES = "spark.riskloom.broadcastNodes"
+_DEFAULT_BROADCAST_NODES = 200_000
+_MESSAGES_PER_PARTITION = 100_000
 
 
 class Adjacency:
-    """Arcs from ``node`` to ``target``, cached and partitioned by ``node``, with hubs split into pieces.
+    """Arcs from ``node`` to ``target``, cached so that iterations move only node values, never the arcs.
 
-    Each iteration then shuffles only node values and pre-aggregated messages, never the arcs. The
-    cache is only an accelerator: lost parts are rebuilt from the written table behind ``arcs``.
+    While the counted nodes stay within ``BROADCAST_NODES``, their values are broadcast to the arcs.
+    Beyond that the arcs are partitioned and sorted by ``node``, with hubs split into pieces, and the
+    values are shuffled to them. ``rows_per_node`` is the most rows that a table of values has per node.
+
+    The cache is only an accelerator: lost parts are rebuilt from the written table behind ``arcs``.
     """
 
-    def __init__(self, arcs: DataFrame, arc_count: int):
-        self._partitions = min(math.ceil(max(arc_count, 1) / _ARCS_PER_PARTITION), shuffle_partitions(arcs.sparkSession))
-        self._hubs = HotKeys.find(arcs, "node", row_count=arc_count)
-        self._keys = ["node", *self._hubs.salt]
-        self._arcs = self.partition(self._hubs.spread(arcs), *self._keys).sortWithinPartitions(*self._keys)
+    def __init__(self, arcs: DataFrame, arc_count: int, node_count: int, rows_per_node: int = 1):
+        spark = arcs.sparkSession
+        self._is_small = node_count * rows_per_node <= int(spark.conf.get(BROADCAST_NODES, str(_DEFAULT_BROADCAST_NODES)))
+        if self._is_small:
+            needed = math.ceil(max(arc_count, 1) * rows_per_node / _MESSAGES_PER_PARTITION)
+            # Arcs into one node lie together, so their messages are summed before any shuffle.
+            hubs = HotKeys.find(arcs, "target", row_count=arc_count)
+            self._arcs = hubs.spread(arcs).repartition(min(needed, shuffle_partitions(spark)), "target", *hubs.salt)
+        else:
+            hubs = HotKeys.find(arcs, "node", row_count=arc_count)
+            by_sender = hubs.spread(arcs).repartition(shuffle_partitions(spark), "node", *hubs.salt)
+            self._arcs = by_sender.sortWithinPartitions("node", *hubs.salt)
+        self._hubs = hubs
 
     def __enter__(self) -> Adjacency:
         self._arcs.persist()
@@ -31,11 +46,16 @@ class Adjacency:
     def __exit__(self, *_) -> None:
         self._arcs.unpersist()
 
-    def partition(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """``rows`` in as many partitions as the graph's size warrants, which for a tiny one is no shuffle."""
-        return rows.repartition(self._partitions, *keys) if self._partitions > 1 else rows.coalesce(1)
+    def lookup(self, values: DataFrame) -> DataFrame:
+        """Mark a table of node values, as the right side of a join, with the strategy that its size allows."""
+        return F.broadcast(values) if self._is_small else values.hint("merge")
 
     def send(self, values: DataFrame) -> DataFrame:
         """One row per arc and row of ``values`` at the arc's ``node``."""
-        senders = self.partition(self._hubs.repeat(values), *self._keys)
-        return self._arcs.join(senders.hint("merge"), self._keys).drop(*self._hubs.salt)
+        if self._is_small:
+            return self._arcs.drop(*self._hubs.salt).join(self.lookup(values), "node")
+        return self._arcs.join(self.lookup(self._hubs.repeat(values)), ["node", *self._hubs.salt]).drop(*self._hubs.salt)
+
+    def meet(self, messages: DataFrame, values: DataFrame) -> DataFrame:
+        """Join messages to values of their ``target``. The arcs must run both ways, so that the hubs are the same."""
+        return salted_join(messages, self.lookup(values), ["target"], hot=replace(self._hubs, columns=("target",)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.features.ledger import IDENTITY, STANDARD_COLUMNS, LedgerColumns
 from riskloom.functions import money
 from riskloom.operators.skew import HotKeys, salted_join
-from riskloom.operators.timeline import Scan, scan_by_key
+from riskloom.operators.timeline import number_rows
 from riskloom.sources.scratch import materialize, materialize_and_measure
 
 CUSTOMER, MERCHANT = SIDES = ("customer", "merchant")
@@ -62,6 +63,7 @@ class TransactionGraph:
             pairs.selectExpr("*", "try_divide(total_amount, txn_count) AS avg_amount", f"({is_edge}) IS TRUE AS is_edge"),
             pairs=F.expr("count(*)"), edges=F.expr("count_if(is_edge)"),
         )
+        self.spark = transactions.sparkSession
         self.pair_count: int = counts["pairs"]
         self.edge_count: int = counts["edges"]
 
@@ -115,21 +117,27 @@ class TransactionGraph:
             *(F.expr(f"{aggregate} FILTER (WHERE {over}) AS {name}") for name, aggregate in aggregates.items())
         )
 
-    @cached_property
-    def numbered_nodes(self) -> DataFrame:
-        """``nodes`` with a number ``node`` from 0 upwards, in a pseudo-random order that reruns repeat."""
-        shuffled = self.nodes.selectExpr("*", "true AS everyone", "xxhash64(node_type, node_id) AS draw")
-        hot = HotKeys.find(shuffled, "everyone", row_count=self.node_count)
-        ranked = scan_by_key(shuffled, ["everyone"], ["draw", *NODE], {"position": Scan("sum", "1")}, hot)
-        return materialize(ranked.selectExpr("position - 1 AS node", *self.nodes.columns))
 
-    @cached_property
-    def numbered_arcs(self) -> DataFrame:
-        """Every edge in both directions between node numbers: ``node``, ``target``, ``weight``, ``to_customer``."""
-        numbers = self.numbered_nodes.select(*NODE, "node")
-        half = self.join_neighbors(self.links([CUSTOMER]).where("is_edge"), numbers).selectExpr(
+@dataclass(frozen=True)
+class NumberedGraph:
+    """A graph with numbers in place of ids, in a pseudo-random order that reruns repeat.
+
+    ``nodes`` has each node's number, from 0 upwards, as ``node``. ``arcs`` has every edge in both
+    directions, with the columns ``node``, ``target``, ``to_customer`` and ``weight``.
+    """
+
+    nodes: DataFrame
+    arcs: DataFrame
+    node_count: int
+    arc_count: int
+
+    @classmethod
+    def of(cls, graph: TransactionGraph) -> NumberedGraph:
+        drawn = graph.nodes.selectExpr(*NODE, "xxhash64(node_type, node_id) AS draw")
+        nodes = materialize(number_rows(drawn, ["draw", *NODE], "node", graph.node_count).drop("draw"))
+        half = graph.join_neighbors(graph.links([CUSTOMER]).where("is_edge"), nodes).selectExpr(
             "node_type AS neighbor_type", "node_id AS neighbor_id", "node AS merchant", "weight"
         )
-        edges = materialize(self.join_neighbors(half, numbers).selectExpr("node AS customer", "merchant", "weight"))
+        edges = materialize(graph.join_neighbors(half, nodes).selectExpr("node AS customer", "merchant", "weight"))
         both_ways = "stack(2, merchant, customer, true, customer, merchant, false) AS (node, target, to_customer)"
-        return edges.selectExpr(both_ways, "weight")
+        return cls(nodes, edges.selectExpr(both_ways, "weight"), graph.node_count, 2 * graph.edge_count)

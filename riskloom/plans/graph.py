@@ -11,12 +11,12 @@ from riskloom.graph import risk, structure
 from riskloom.graph.betweenness import betweenness
 from riskloom.graph.communities import Louvain, community_features
 from riskloom.graph.features import customer_graph_features
-from riskloom.graph.model import NODE, TransactionGraph, customers_of
+from riskloom.graph.model import NODE, NumberedGraph, TransactionGraph, customers_of
 from riskloom.policy import SEED
 from riskloom.sources import files
 from riskloom.sources.inputs import read_table
 from riskloom.sources.scratch import output_folder
-from riskloom.sources.tables import KeyedTable
+from riskloom.sources.tables import publish
 
 
 def _graph(spark: SparkSession, data_dir: str, min_edge_weight: float = 0.0) -> TransactionGraph:
@@ -24,7 +24,7 @@ def _graph(spark: SparkSession, data_dir: str, min_edge_weight: float = 0.0) ->
 
 
 def _report_size(graph: TransactionGraph, output_dir: str) -> None:
-    files.write_report(graph.pairs.sparkSession, output_dir, "graph", {"nodes": graph.node_count, "edges": graph.edge_count})
+    files.write_report(graph.spark, output_dir, "graph", {"nodes": graph.node_count, "edges": graph.edge_count})
 
 
 def graph_edges(
@@ -33,11 +33,10 @@ def graph_edges(
     """Build the weighted graph, store its nodes and edges, and return the edges."""
     output_dir = output_folder(spark, output_dir)
     graph = _graph(spark, data_dir, min_edge_weight)
-    KeyedTable(spark, f"{output_dir}/graph/nodes", graph.nodes.schema, NODE).replace_all(graph.nodes)
-    edges = KeyedTable(spark, f"{output_dir}/graph/edges", graph.edges.schema, ["customer_id", "merchant_id"])
-    edges.replace_all(graph.edges)
+    publish(graph.nodes, f"{output_dir}/graph/nodes", NODE)
+    edges = publish(graph.edges, f"{output_dir}/graph/edges", ["customer_id", "merchant_id"])
     _report_size(graph, output_dir)
-    return edges.read()
+    return edges
 
 
 def graph_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,13 +64,13 @@ def pagerank_directed(spark: SparkSession, data_dir: str, *, damping: float = 0.
 
 def betweenness_centrality(spark: SparkSession, data_dir: str, *, exact_up_to: int = 5_000, pivots: int = 500) -> DataFrame:
     """Each customer's share of the graph's shortest paths, estimated on large graphs."""
-    return customers_of(betweenness(_graph(spark, data_dir), exact_up_to, pivots))
+    return customers_of(betweenness(NumberedGraph.of(_graph(spark, data_dir)), exact_up_to, pivots))
 
 
 def louvain_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1.0, seed: int = SEED) -> DataFrame:
     """Communities of customers and merchants, with their size, density and mean merchant risk."""
     merchants = read_table(spark, data_dir, "merchants")
-    return community_features(_graph(spark, data_dir), merchants, Louvain(resolution, seed))
+    return community_features(NumberedGraph.of(_graph(spark, data_dir)), merchants, Louvain(resolution, seed))
 
 
 def merchant_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

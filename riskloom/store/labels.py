@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions import times
 from riskloom.operators.latest import latest_per_key
-from riskloom.operators.skew import HotKeys, hot_customers
-from riskloom.operators.timeline import Scan, scan_by_key
+from riskloom.operators.skew import hot_customers
+from riskloom.operators.timeline import number_rows
 from riskloom.policy import Period
 from riskloom.schemas import MODEL_FEATURES, STORED_FEATURES, require_columns
 from riskloom.sources.scratch import materialize_and_measure
@@ -64,10 +64,9 @@ def split_by_date(rows: DataFrame, splits: Mapping[str, Period] = SPLITS) -> Dat
 
 def split_by_position(rows: DataFrame, train_share: Fraction = Fraction(4, 5)) -> DataFrame:
     """Add ``split``: in order of date and customer, the first ``train_share`` of the rows, rounded down, train."""
-    written, found = materialize_and_measure(rows.selectExpr("*", "true AS everyone"), size=F.expr("count(*)"))
-    hot = HotKeys.find(written, "everyone", row_count=found["size"])
-    ranked = scan_by_key(written, ["everyone"], ["event_date", "customer_id"], {"position": Scan("sum", "1")}, hot)
-    return ranked.selectExpr(*rows.columns, f"IF(position <= {int(found['size'] * train_share)}, 'train', 'test') AS split")
+    written, found = materialize_and_measure(rows, size=F.expr("count(*)"))
+    ranked = number_rows(written, ["event_date", "customer_id"], "position", found["size"])
+    return ranked.selectExpr(*rows.columns, f"IF(position < {int(found['size'] * train_share)}, 'train', 'test') AS split")
 
 
 def split_by_customer(rows: DataFrame, test_share: float = 0.2, seed: int = policy.SEED) -> DataFrame:
