@@ -1,4 +1,8 @@
-"""Overlays from outside the ledger: regional unemployment and sector exposure."""
+"""Overlays from outside the ledger: regional unemployment and sector exposure.
+
+Sector weights and published figures don't grow with the portfolio. They are joined without a hint,
+so Spark broadcasts them after checking their size, and otherwise splits the skewed join adaptively.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import money, times
 from riskloom.functions.values import folded, ratio_or_zero
-from riskloom.operators.skew import HotKeys, salted_join
 
 
 def sector_exposure(transactions: DataFrame, sector_weights: DataFrame) -> DataFrame:
@@ -20,9 +23,7 @@ def sector_exposure(transactions: DataFrame, sector_weights: DataFrame) -> DataF
         "transaction_id", "customer_id", f"{folded('merchant_category')} AS merchant_category",
         f"greatest({money.to_cents('amount')}, 0) AS cents",
     )
-    weights = sector_weights.select("merchant_category", "risk_weight")
-    hot = HotKeys.find(purchases, "merchant_category")
-    rated = salted_join(purchases.distinct(), weights, ["merchant_category"], "left", hot)
+    rated = purchases.distinct().join(sector_weights, "merchant_category", "left")
     return rated.groupBy("customer_id").agg(
         F.expr("sum(cents) / 100D AS total_spend"),
         F.expr("sum(IF(risk_weight IS NULL, cents, 0)) / 100D AS unrated_spend"),
@@ -36,7 +37,7 @@ def unemployment_at_dates(dates: DataFrame, profiles: DataFrame, figures: DataFr
     located = dates.select("customer_id", "event_date").distinct().join(regions, "customer_id", "left")
     # One row per region, which holds a few releases for each month of the calendar.
     releases = _releases(figures).groupBy("region").agg(F.collect_list("release").alias("releases"))
-    joined = salted_join(located, releases, ["region"], "left", HotKeys.find(regions, "region"))
+    joined = located.join(releases, "region", "left")
     in_force = f"array_max(filter(releases, release -> release.as_of <= {times.midnight('event_date')}))"
     return joined.selectExpr("customer_id", "event_date", f"{in_force} AS known").selectExpr(
         "customer_id", "event_date", "known.period_start AS period_start", "known.rate AS unemployment_rate",

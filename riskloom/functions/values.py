@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from riskloom import policy
 
 RISK_LEVELS = ("low", "medium", "high")
@@ -14,6 +16,11 @@ def double(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
+def text_array(names: Iterable[str]) -> str:
+    """Column names as a literal array of strings."""
+    return "array({})".format(", ".join(f"'{name}'" for name in names))
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity, so one test does."""
     return f"IF(abs(CAST({value} AS DOUBLE)) < CAST('inf' AS DOUBLE), {value}, NULL)"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import double
+from riskloom.functions.values import double, text_array
 from riskloom.models.forest import Forest, contributions, feature_vector, probability
 from riskloom.models.meta import MetaLearner
 from riskloom.models.network import Network
@@ -46,23 +46,21 @@ class StackedModel:
         return stacked.selectExpr("*", f"{_step_function(self.calibration) if self.calibration else 'stacked_score'} AS risk_score")
 
     def attribute(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``effects``: each feature's name, value and Shapley contribution to the first forest."""
+        """``rows`` with ``effects``: each feature's Shapley contribution to the first forest's log-odds."""
         require_columns(rows, self.features, "the input to be explained")
-        vector = feature_vector(self.features)
-        names = F.expr("array({})".format(", ".join(f"'{name}'" for name in self.features)))
-        effects = F.arrays_zip(
-            names.alias("feature_name"), vector.alias("feature_value"), contributions(self.forest_a, vector).alias("effect")
-        )
-        return rows.withColumn("effects", effects)
+        return rows.withColumn("effects", contributions(self.forest_a, feature_vector(self.features)))
 
     def explain(self, rows: DataFrame, count: int = REASON_COUNT) -> DataFrame:
         """``rows`` with ``reasons``: the ``count`` largest effects by size, ties by name, with their direction."""
+        described = F.arrays_zip(
+            F.expr(text_array(self.features)).alias("name"), feature_vector(self.features).alias("value"), "effects"
+        )
         reason = f"""struct(
-            -rint(abs(e.effect) * {_TIE_SCALE}) AS sort_key, e.feature_name AS feature_name,
-            e.feature_value AS feature_value, abs(e.effect) AS contribution,
-            IF(rint(e.effect * {_TIE_SCALE}) > 0, 'increases_risk', 'decreases_risk') AS direction)"""
-        ranked = f"slice(sort_array(transform(effects, e -> {reason})), 1, {int(count)}) AS reasons"
-        return self.attribute(rows).selectExpr(*rows.columns, ranked)
+            -rint(abs(item.effects) * {_TIE_SCALE}) AS sort_key, item.name AS feature_name,
+            item.value AS feature_value, abs(item.effects) AS contribution,
+            IF(rint(item.effects * {_TIE_SCALE}) > 0, 'increases_risk', 'decreases_risk') AS direction)"""
+        ranked = f"slice(sort_array(transform(_described, item -> {reason})), 1, {int(count)}) AS reasons"
+        return self.attribute(rows).withColumn("_described", described).selectExpr(*rows.columns, ranked)
 
 
 def _step_function(steps: tuple[tuple[float, float], ...]) -> str:

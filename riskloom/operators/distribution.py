@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import double
+from riskloom.functions.values import double, text_array
 from riskloom.operators.skew import HotKeys
 from riskloom.operators.timeline import Frame, Scan, scan_by_key
 from riskloom.sources.scratch import materialize_and_measure
@@ -21,7 +21,7 @@ def unpivot(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), eve
 
     ``every_name`` adds a row of nulls for each name, so that grouping lists it even without input.
     """
-    labels = "array({})".format(", ".join(f"'{name}'" for name in names))
+    labels = text_array(names)
     values = ", ".join(f"CAST({name} AS DOUBLE)" for name in names)
     numbered = rows.selectExpr(*keep, f"posexplode(array({values})) AS (_position, value)")
     long = numbered.selectExpr(*keep, f"{labels}[_position] AS feature_name", "value")
@@ -37,6 +37,14 @@ def tally(rows: DataFrame, keys: Sequence[str], values: Sequence[str], *counts:
     return counted, HotKeys.find(counted, *keys, row_count=size["rows"])
 
 
+def ranked_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each column's distinct values, with how many of its ``total`` values are at or below each, as ``through``."""
+    values = unpivot(rows, names).where("value IS NOT NULL")
+    counts, hot = tally(values, ["feature_name"], ["value"], F.expr("count(*) AS n"))
+    scans = {"through": Scan("sum", "n"), "total": Scan("sum", "n", Frame.ALL)}
+    return scan_by_key(counts, ["feature_name"], ["value"], scans, hot)
+
+
 def interpolated_quantile(share: float, value: str, through: str, total: str) -> str:
     """An aggregate over a group's distinct values, given how many of its ``total`` rows are at or below each."""
 
@@ -63,9 +71,6 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | No
         f"IF({name} IS NULL, NULL, least(greatest({name}, {double(low)}), {double(high)})) AS {name}"
         for name, (low, high) in brackets.items()
     ))
-    values = unpivot(clamped, list(brackets)).where("value IS NOT NULL")
-    counts, hot = tally(values, ["feature_name"], ["value"], F.expr("count(*) AS n"))
-    scans = {"through": Scan("sum", "n"), "total": Scan("sum", "n", Frame.ALL)}
-    ranked = scan_by_key(counts, ["feature_name"], ["value"], scans, hot)
+    ranked = ranked_values(clamped, list(brackets))
     medians = ranked.groupBy("feature_name").agg(F.expr(interpolated_quantile(0.5, "value", "through", "total")))
     return dict.fromkeys(names) | dict(medians.collect())

@@ -85,6 +85,19 @@ FROM (SELECT DISTINCT * FROM scoring_requests WHERE endpoint = '/predict')
 LEFT JOIN scores s ON s.id = customer_id
 LEFT JOIN reasons r ON r.id = IF(include_explanation IS FALSE, NULL, customer_id)"""
 
+_TOP_FEATURES = ", ".join(
+    f"top[{n}].feature_name AS top_feature_{n}, abs(top[{n}].effect) AS top_feature_{n}_contribution" for n in range(1, 6)
+)
+
+PORTFOLIO_WITHOUT_IDS = f"""
+WITH RECURSIVE {_PORTFOLIO}, {_CONTRIBUTIONS},
+ranked AS (
+    SELECT id, list(struct_pack(feature_name, effect) ORDER BY round(abs(effect), 12) DESC, feature_name) AS top
+    FROM effects GROUP BY id)
+SELECT customer_id, risk_score, {RISK_LEVEL} AS risk_level, risk_score >= 0.5 AS predicted_default, model_version,
+    feature_version, {_TOP_FEATURES}
+FROM scores JOIN ranked USING (id) JOIN latest ON id = customer_id"""
+
 CONTRIBUTION_SUMMARY = f"""
 WITH RECURSIVE {_PORTFOLIO}, {_CONTRIBUTIONS}
 SELECT feature_name, count(*) AS customer_count, avg(abs(effect)) AS mean_abs_contribution,

@@ -22,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/riskloom/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder, which can be expired once it has ended."""
+    return f"{shared_folder(spark).rstrip('/')}/riskloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

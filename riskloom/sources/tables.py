@@ -183,3 +183,11 @@ def publish(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     table = KeyedTable(rows.sparkSession, path, rows.schema.toNullable(), key)
     table.replace_all(rows)
     return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """What was last published at ``path``."""
+    for name in reversed(files.list_names(spark, path)):
+        if files.exists(spark, f"{path}/{name}/{_MARKER}"):
+            return spark.read.parquet(f"{path}/{name}").drop(_LOAD)
+    raise FileNotFoundError(f"nothing has been published at {path}")

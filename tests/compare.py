@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -37,3 +39,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-8) -> None:
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir), tolerance)
+
+
+def sql_rows(sql: str, data_dir: str) -> list[dict]:
+    return run_sql(sql, data_dir).to_pylist()
+
+
+def auc(labels, scores) -> float:
+    """The share of (default, non-default) pairs that are ranked rightly, ties counting half."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    return float((np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
