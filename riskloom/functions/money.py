@@ -13,7 +13,11 @@ def to_cents(amount: str) -> str:
 
 
 def squared(cents: str) -> str:
-    return f"(CAST({cents} AS DECIMAL(19,0)) * CAST({cents} AS DECIMAL(19,0)))"
+    return _wide_product(cents, cents)
+
+
+def _wide_product(one: str, other: str) -> str:
+    return f"(CAST({one} AS DECIMAL(19,0)) * CAST({other} AS DECIMAL(19,0)))"
 
 
 def total(count: str, cents: str) -> str:
@@ -27,10 +31,15 @@ def mean(count: str, cents: str) -> str:
 
 
 def sample_std(count: str, cents: str, squares: str) -> str:
-    """The sample standard deviation in currency units; null with fewer than two amounts."""
-    exact = f"CAST(try_multiply({squares}, {count}) - {squared(cents)} AS DOUBLE)"
-    beyond_38_digits = f"greatest(CAST({squares} AS DOUBLE) * {count} - power({cents}, 2), 0D)"
-    return f"IF({count} > 1, sqrt(coalesce({exact}, {beyond_38_digits}) / {count} / ({count} - 1)) / 100D, NULL)"
+    """The sample standard deviation in currency units; null with fewer than two amounts.
+
+    The squared distances from the mean's whole cents are summed exactly, which is where digits would
+    cancel. Only the small correction for the mean's fraction of a cent is a floating-point number.
+    """
+    remainder = f"({cents} % {count})"
+    around_whole_cents = f"{squares} - {_wide_product(f'{cents} DIV {count}', f'{cents} + {remainder}')}"
+    scatter = f"CAST({around_whole_cents} AS DOUBLE) - {remainder} / {count} * {remainder}"
+    return f"IF({count} > 1, sqrt(({scatter}) / ({count} - 1)) / 100D, NULL)"
 
 
 def zscore(cents: str, mean_amount: str, std_amount: str) -> str:

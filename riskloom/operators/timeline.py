@@ -114,8 +114,9 @@ class SlicedTimeline(Timeline):
     slices: int
 
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        events, order = self._events(rows, sorted({scan.lag for scan in scans.values() if scan.is_lagged}))
-        # Range bounds come from a sample, so the slices are fixed by writing them before they are read twice.
+        # Range partitioning reads its input twice, first to sample the bounds. Those differ from run
+        # to run, so the slices too are written down before they are used twice.
+        events, order = self._events(materialize(rows), sorted({scan.lag for scan in scans.values() if scan.is_lagged}))
         ranged = events.repartitionByRange(self.slices, *self.keys, *order)
         events = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
@@ -123,7 +124,8 @@ class SlicedTimeline(Timeline):
             f"{_aggregate(scan)} {_directed_window(scan, [*self.keys, '_slice'], order, scan.frame)} AS {name}"
             for name, scan in _by_frame(scans)
         ]
-        scanned = events.selectExpr("*", f"{self._place} AS _place", *local).where("_lag IS NULL")
+        one_per_task = events.repartitionById(self.slices, "_slice")
+        scanned = one_per_task.selectExpr("*", f"{self._place} AS _place", *local).where("_lag IS NULL")
         # Only a slice's first and last key can continue elsewhere: at most two carried rows per slice.
         joined = scanned.join(F.broadcast(self._carried(events, scans)), "_place", "left")
         return joined.selectExpr(*rows.columns, *(f"{_merged(name, scan)} AS {name}" for name, scan in scans.items()))
