@@ -58,7 +58,8 @@ def _count_repeats(rows: DataFrame, timeline: Timeline, item: str, windows: dict
         scans[f"_left_{name}"] = Scan("sum", one, Frame.OLDER, length)
         scans[f"_joined_{name}"] = Scan("sum", one, Frame.OLDER, 1 - length)
         counts += [
-            f"_position - 1 - coalesce(_left_{name}, 0) AS {name}_before", f"_joined_{name} - _position AS {name}_after",
+            f"_position - 1 - coalesce(_left_{name}, 0) AS {name}_before",
+            f"_joined_{name} - _position AS {name}_after",
         ]
     return timeline.within(item).scan(rows, scans).selectExpr(*rows.columns, *counts)
 

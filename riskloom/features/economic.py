@@ -52,7 +52,9 @@ def _releases(figures: DataFrame) -> DataFrame:
         "struct(period_start, published_at, unemployment_rate AS rate) AS figure",
     )
     so_far = Window.partitionBy("region").orderBy("published_at")
-    known = published.withColumns({"known": F.collect_list("figure").over(so_far), "newest": F.max("figure").over(so_far)})
+    known = published.withColumns(
+        {"known": F.collect_list("figure").over(so_far), "newest": F.max("figure").over(so_far)}
+    )
     month_before = "array_max(filter(known, other -> other.period_start = add_months(newest.period_start, -1)))"
     return known.selectExpr(
         "region",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.ledger import IDENTITY, IS_PLACED
@@ -14,6 +14,20 @@ from riskloom.operators.skew import salted_join
 from riskloom.sources.scratch import materialize, materialize_and_measure
 from riskloom.sources.tables import KeyedTable
 
+_INPUT_TYPES = {
+    "transaction_id": "string", "customer_id": "string", "txn_ts": "timestamp_ntz", "amount": "decimal(12,2)"
+}
+
+
+def customer_spans(load: DataFrame) -> tuple[DataFrame, Column]:
+    """Each customer's ``first_new`` and ``last_new`` time in a load, and the earliest of all as a literal.
+
+    A filter on the literal reaches the Parquet scan, which then skips old loads by their statistics.
+    """
+    spans = load.groupBy("customer_id").agg(F.min("txn_ts").alias("first_new"), F.max("txn_ts").alias("last_new"))
+    spans, found = materialize_and_measure(spans, earliest=F.min("first_new").cast("string"))
+    return spans, F.lit(found["earliest"]).cast("timestamp_ntz")
+
 
 class TrailingFeatureTable:
     """Trailing counts and totals by ``transaction_id``, always equal to those of a full recomputation.
@@ -29,7 +43,7 @@ class TrailingFeatureTable:
         types = {f"txn_count_{label}": "bigint" for label in count_windows}
         types |= {f"total_amount_{label}": "double" for label in total_windows}
         self.features = list(types)
-        types |= {"transaction_id": "string", "customer_id": "string", "txn_ts": "timestamp_ntz", "amount": "decimal(12,2)"}
+        types |= _INPUT_TYPES
         schema = ", ".join(f"{name} {types[name]}" for name in (*self.inputs, *self.features))
         self.table = KeyedTable(spark, path, schema, ["transaction_id"])
 
@@ -52,12 +66,8 @@ class TrailingFeatureTable:
 
     def _stored_near(self, load: DataFrame) -> DataFrame:
         """Stored rows within reach of the load; ``is_affected`` is false for those that are only context."""
-        spans, overall = materialize_and_measure(
-            load.groupBy("customer_id").agg(F.min("txn_ts").alias("first_new"), F.max("txn_ts").alias("last_new")),
-            first=F.min("first_new").cast("string"),
-        )
-        # A literal bound reaches the Parquet scan, which then skips old loads by their statistics.
-        not_before = F.lit(overall["first"]).cast("timestamp_ntz") - F.expr(self._reach)
+        spans, earliest = customer_spans(load)
+        not_before = earliest - F.expr(self._reach)
 
         def within_reach(stored: DataFrame) -> DataFrame:
             joined = salted_join(stored.where(F.col("txn_ts") > not_before), spans, ["customer_id"])

@@ -95,7 +95,8 @@ def _known_transactions(transactions: DataFrame) -> DataFrame:
 def _accumulate(days: DataFrame, known: DataFrame, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
     """For each of ``days``, aggregates of all the customer's rows whose ``known_day`` has come."""
     measured = known.selectExpr(
-        "customer_id", "known_day AS day", "false AS asked", *(f"{value} AS {name}" for name, (_, value) in totals.items())
+        "customer_id", "known_day AS day", "false AS asked",
+        *(f"{value} AS {name}" for name, (_, value) in totals.items())
     )
     events = measured.unionByName(days.selectExpr("*", "true AS asked"), allowMissingColumns=True)
     daily = events.groupBy("customer_id", "day").agg(
@@ -114,7 +115,9 @@ def _last_30_days(days: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
     inside = salted_join(blocked, reaching, ["customer_id", "block"], hot=hot).where(
         f"known_day <= day AND day < made_day + {_WINDOW_DAYS}"
     )
-    flagged = inside.selectExpr("*", "CAST(day = made_day AS INT) AS txns_24h", "CAST(day < made_day + 7 AS INT) AS txns_7d")
+    flagged = inside.selectExpr(
+        "*", "CAST(day = made_day AS INT) AS txns_24h", "CAST(day < made_day + 7 AS INT) AS txns_7d"
+    )
     sums = [F.sum(name).alias(name) for name in ("txns_24h", "txns_7d", "txns", "weekends", "nights", *MOMENTS)]
     per_merchant = flagged.groupBy("customer_id", "day", "merchant_id").agg(*sums, F.max("cents").alias("largest"))
     return per_merchant.groupBy("customer_id", "day").agg(

@@ -27,7 +27,8 @@ class Adjacency:
 
     def __init__(self, arcs: DataFrame, arc_count: int, node_count: int, rows_per_node: int = 1):
         spark = arcs.sparkSession
-        self._is_small = node_count * rows_per_node <= int(spark.conf.get(BROADCAST_NODES, str(_DEFAULT_BROADCAST_NODES)))
+        limit = int(spark.conf.get(BROADCAST_NODES, str(_DEFAULT_BROADCAST_NODES)))
+        self._is_small = node_count * rows_per_node <= limit
         if self._is_small:
             needed = math.ceil(max(arc_count, 1) * rows_per_node / _MESSAGES_PER_PARTITION)
             # Arcs into one node lie together, so their messages are summed before any shuffle.
@@ -54,7 +55,8 @@ class Adjacency:
         """One row per arc and row of ``values`` at the arc's ``node``."""
         if self._is_small:
             return self._arcs.drop(*self._hubs.salt).join(self.lookup(values), "node")
-        return self._arcs.join(self.lookup(self._hubs.repeat(values)), ["node", *self._hubs.salt]).drop(*self._hubs.salt)
+        senders = self.lookup(self._hubs.repeat(values))
+        return self._arcs.join(senders, ["node", *self._hubs.salt]).drop(*self._hubs.salt)
 
     def meet(self, messages: DataFrame, values: DataFrame) -> DataFrame:
         """Join messages to values of their ``target``. The arcs must run both ways, so that the hubs are the same."""

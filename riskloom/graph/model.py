@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from riskloom.features.ledger import IDENTITY, STANDARD_COLUMNS, LedgerColumns
 from riskloom.functions import money
+from riskloom.operators.numbering import number_rows
 from riskloom.operators.skew import HotKeys, salted_join
-from riskloom.operators.timeline import number_rows
 from riskloom.sources.scratch import materialize, materialize_and_measure
 
 CUSTOMER, MERCHANT = SIDES = ("customer", "merchant")
 NODE = ["node_type", "node_id"]
 NEIGHBOR = ["neighbor_type", "neighbor_id"]
-EDGE_COLUMNS = ("customer_id", "merchant_id", "txn_count", "total_amount", "avg_amount", "first_txn", "last_txn", "weight")
+EDGE_COLUMNS = (
+    "customer_id", "merchant_id", "txn_count", "total_amount", "avg_amount", "first_txn", "last_txn", "weight"
+)
 
+_BUCKET_BITS = 14
 _OPPOSITE = {CUSTOMER: MERCHANT, MERCHANT: CUSTOMER}
 
 
@@ -55,12 +58,16 @@ class TransactionGraph:
     Building the graph reads the ledger once; everything else works on the much smaller ``pairs``.
     """
 
-    def __init__(self, transactions: DataFrame, min_edge_weight: float = 0.0, columns: LedgerColumns = STANDARD_COLUMNS):
+    def __init__(
+        self, transactions: DataFrame, min_edge_weight: float = 0.0, columns: LedgerColumns = STANDARD_COLUMNS
+    ):
         rows = columns.select(transactions, *IDENTITY, "merchant_id", "amount").distinct()
         pairs = pair_totals(rows.withColumns({f"{side}_id": F.col(f"{side}_id").cast("string") for side in SIDES}))
         is_edge = f"customer_id IS NOT NULL AND merchant_id IS NOT NULL AND weight >= {float(min_edge_weight)}D"
         self.pairs, counts = materialize_and_measure(
-            pairs.selectExpr("*", "try_divide(total_amount, txn_count) AS avg_amount", f"({is_edge}) IS TRUE AS is_edge"),
+            pairs.selectExpr(
+                "*", "try_divide(total_amount, txn_count) AS avg_amount", f"({is_edge}) IS TRUE AS is_edge"
+            ),
             pairs=F.expr("count(*)"), edges=F.expr("count_if(is_edge)"),
         )
         self.spark = transactions.sparkSession
@@ -133,8 +140,9 @@ class NumberedGraph:
 
     @classmethod
     def of(cls, graph: TransactionGraph) -> NumberedGraph:
-        drawn = graph.nodes.selectExpr(*NODE, "xxhash64(node_type, node_id) AS draw")
-        nodes = materialize(number_rows(drawn, ["draw", *NODE], "node", graph.node_count).drop("draw"))
+        draw = "xxhash64(node_type, node_id)"
+        drawn = graph.nodes.selectExpr(*NODE, f"{draw} AS draw", f"shiftright({draw}, {64 - _BUCKET_BITS}) AS bucket")
+        nodes = materialize(number_rows(drawn, ["bucket"], ["draw", *NODE], "node").select(*NODE, "node"))
         half = graph.join_neighbors(graph.links([CUSTOMER]).where("is_edge"), nodes).selectExpr(
             "node_type AS neighbor_type", "node_id AS neighbor_id", "node AS merchant", "weight"
         )

@@ -53,7 +53,9 @@ class ExternalData:
         identified = responses.selectExpr(f"{stable_id(*_RESPONSE)} AS response_id", *_RESPONSE).distinct()
         landed = materialize(identified)
         self.bronze.upsert(landed.selectExpr("*", f"{times.utc_now()} AS loaded_at"), unique=True)
-        judged, counts = materialize_and_measure(self._judge(landed), read=F.expr("count(*)"), rejected=F.count("reason"))
+        judged, counts = materialize_and_measure(
+            self._judge(landed), read=F.expr("count(*)"), rejected=F.count("reason")
+        )
         self.quarantine.upsert(judged.where("reason IS NOT NULL").select(*self.quarantine.schema.names), unique=True)
         self.silver.upsert(judged.where("reason IS NULL").select(*self.silver.schema.names))
         return counts

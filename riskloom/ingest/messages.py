@@ -67,7 +67,8 @@ class SilverLayer:
         rows = ledger.select(*TRANSACTION_COLUMNS).distinct()
         self.incomplete_history.upsert(rows.where(f"NOT ({IS_COMPLETE})"), unique=True)
         history = rows.where(IS_COMPLETE).selectExpr(
-            "*", "CAST(NULL AS BIGINT) AS message_id", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "'history' AS origin"
+            "*", "CAST(NULL AS BIGINT) AS message_id",
+            "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "'history' AS origin"
         )
         self.transactions.upsert(history, unique=True)
 

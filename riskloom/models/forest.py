@@ -20,7 +20,7 @@ NODE = np.dtype([
     ("missing_left", "?"), ("value", "f8"), ("cover", "f8"),
 ])
 
-_CELLS_PER_STEP = 32_768
+_CELLS_PER_STEP = 8_192
 
 
 def logistic(margin: np.ndarray) -> np.ndarray:
@@ -34,7 +34,8 @@ class Forest:
         sizes = np.array([len(tree) for tree in trees], dtype=np.intp)
         self.nodes = np.concatenate([np.empty(0, NODE), *trees])
         self.roots = np.cumsum(sizes) - sizes
-        self.children = np.column_stack([self.nodes["left"], self.nodes["right"]]) + np.repeat(self.roots, sizes)[:, None]
+        within_tree = np.column_stack([self.nodes["left"], self.nodes["right"]])
+        self.children = within_tree + np.repeat(self.roots, sizes)[:, None]
 
     @classmethod
     def from_records(cls, trees: Sequence[Sequence[Mapping[str, Any]]], features: Sequence[str]) -> Forest:
@@ -78,7 +79,7 @@ class Forest:
             level = self.roots[first:first + together]
             at = np.repeat(level[:, None], count, axis=1)
             while len(level := self.children[level[self.nodes["feature"][level] >= 0]].ravel()):
-                at = children[2 * at + (cells[start[at] + rows] >= threshold[at])]
+                at = children.take(2 * at + (cells.take(start.take(at) + rows) >= threshold.take(at)))
             yield from at
 
     def margin(self, matrix: np.ndarray) -> np.ndarray:

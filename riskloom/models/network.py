@@ -46,7 +46,9 @@ class NetworkLearner:
 
     def fit(self, training: TrainingSet, held_out: Sequence[int] = (-1,)) -> list[Network]:
         """One network per entry, each scaled and trained on the rows outside that fold; -1 holds none out."""
-        rows = training.sharded().withColumns({"_inputs": _inputs(training.fills), "_label": F.expr("double(is_default)")})
+        rows = training.sharded().withColumns(
+            {"_inputs": _inputs(training.fills), "_label": F.expr("double(is_default)")}
+        )
         rows = rows.drop(*training.features).persist()
 
         def fit_one(fold: int) -> Network:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 from typing import Any
@@ -21,7 +21,7 @@ from riskloom.models.meta import MetaLearner
 from riskloom.models.network import Network
 from riskloom.models.stacked import PROBABILITY_A, PROBABILITY_B, StackedModel
 from riskloom.schemas import SAVED_MODELS
-from riskloom.sources.files import read_report, write_report
+from riskloom.sources.files import read_json, read_report, write_json, write_report
 from riskloom.sources.inputs import read_table
 
 
@@ -36,7 +36,9 @@ def model_from_table(saved_models: DataFrame, version: str) -> StackedModel:
         raise UnknownModelError(f"there is no saved model of version {version!r}")
     row = found[0]
     features = tuple(row["feature_names"])
-    meta = MetaLearner(row["meta_intercept"], {PROBABILITY_A: row["meta_weight_a"], PROBABILITY_B: row["meta_weight_b"]})
+    meta = MetaLearner(
+        row["meta_intercept"], {PROBABILITY_A: row["meta_weight_a"], PROBABILITY_B: row["meta_weight_b"]}
+    )
     return StackedModel(features, *(Forest.from_records(row[name], features) for name in ("trees_a", "trees_b")), meta)
 
 
@@ -102,6 +104,19 @@ class ModelRegistry:
             calibration=tuple(map(tuple, info["calibration"])),
         )
 
+    def save_forest(self, forest: Forest, features: Sequence[str], version: str) -> None:
+        """Save a forest that scores by itself, without a stack."""
+        artifact = f"forest-{uuid.uuid4().hex}.json"
+        write_json(self.spark, f"{self._folder(version)}/{artifact}", forest.to_records(features))
+        info = {"version": version, "artifact": artifact, "features": features}
+        write_report(self.spark, self._folder(version), "model_info", info)
+
+    def load_forest(self, version: str) -> tuple[Forest, list[str]]:
+        """A forest that :meth:`save_forest` saved, and the features it reads."""
+        info = self.info(version)
+        trees = read_json(self.spark, f"{self._folder(version)}/{info['artifact']}")
+        return Forest.from_records(trees, info["features"]), info["features"]
+
     def _folder(self, version: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", version):
             raise ValueError(f"{version!r} can't name a model version; use letters, digits, '_', '-' and '.'")

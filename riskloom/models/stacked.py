@@ -43,7 +43,8 @@ class StackedModel:
         if self.network:
             scored = self.network.score(scored, PROBABILITY_NETWORK)
         stacked = scored.selectExpr("*", f"{self.meta.score} AS stacked_score")
-        return stacked.selectExpr("*", f"{_step_function(self.calibration) if self.calibration else 'stacked_score'} AS risk_score")
+        calibrated = _step_function(self.calibration) if self.calibration else "stacked_score"
+        return stacked.selectExpr("*", f"{calibrated} AS risk_score")
 
     def attribute(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``effects``: each feature's Shapley contribution to the first forest's log-odds."""
@@ -68,4 +69,5 @@ def _step_function(steps: tuple[tuple[float, float], ...]) -> str:
     if len(steps) == 1:
         return double(steps[0][1])
     half = len(steps) // 2
-    return f"IF(stacked_score < {double(steps[half][0])}, {_step_function(steps[:half])}, {_step_function(steps[half:])})"
+    lower, upper = _step_function(steps[:half]), _step_function(steps[half:])
+    return f"IF(stacked_score < {double(steps[half][0])}, {lower}, {upper})"

@@ -9,8 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import HotKeys
-from riskloom.operators.timeline import Frame, Scan, scan_by_key
+from riskloom.operators.numbering import number_rows
 from riskloom.sources.scratch import materialize, materialize_and_measure
 from riskloom.store.gaps import fill_values
 from riskloom.store.labels import LABEL_KEY
@@ -28,6 +27,7 @@ class TrainingSet:
     features: tuple[str, ...]
     fills: dict[str, float]
     size: int
+    defaults: int
     missing_rate: float
 
     @classmethod
@@ -39,20 +39,22 @@ class TrainingSet:
         if missing == "drop":
             rows = rows.dropna()
         gaps = " + ".join(f"CAST({name} IS NULL AS INT)" for name in features)
-        rows, found = materialize_and_measure(rows, size=F.expr("count(*)"), gaps=F.expr(f"avg({gaps})"))
+        rows, found = materialize_and_measure(
+            rows, size=F.expr("count(*)"), defaults=F.expr("count_if(is_default)"), gaps=F.expr(f"avg({gaps})")
+        )
         if not found["size"]:
             raise ValueError("there are no training rows: no decided label in the period has usable features")
         fills = {name: value or 0.0 for name, value in fill_values(rows, features, missing).items()}
-        return cls(rows, tuple(features), fills, found["size"], found["gaps"] / len(features))
+        return cls(rows, tuple(features), fills, found["size"], found["defaults"], found["gaps"] / len(features))
 
     def with_folds(self, folds: int) -> TrainingSet:
         """Add ``fold``: each class, in order of date and customer, is cut into ``folds`` equal runs."""
         if folds < 2:
             raise ValueError("cross-validation needs at least two folds")
-        scans = {"position": Scan("sum", "1"), "class_size": Scan("sum", "1", Frame.ALL)}
-        hot = HotKeys.find(self.rows, "is_default", row_count=self.size)
-        ranked = scan_by_key(self.rows, ["is_default"], ["event_date", "customer_id"], scans, hot)
-        fold = f"CAST({folds} * (position - 1) DIV class_size AS INT) AS fold"
+        ranked = number_rows(self.rows, ["is_default", "event_date"], ["customer_id"], "position")
+        others = self.size - self.defaults
+        in_class, class_size = f"position - IF(is_default, {others}, 0)", f"IF(is_default, {self.defaults}, {others})"
+        fold = f"CAST({folds} * ({in_class}) DIV {class_size} AS INT) AS fold"
         return replace(self, rows=materialize(ranked.selectExpr(*self.rows.columns, fold)))
 
     @property

@@ -22,11 +22,14 @@ PROTECTED_ATTRIBUTES = ("age_band", "income_band", "region_name")
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
     """The prediction log without retried writes and reasons, each row with its day as ``metric_date``."""
     return predictions.selectExpr(
-        "prediction_id", "customer_id", "model_version", "risk_score", "CAST(prediction_timestamp AS DATE) AS metric_date"
+        "prediction_id", "customer_id", "model_version", "risk_score",
+        "CAST(prediction_timestamp AS DATE) AS metric_date"
     ).distinct()
 
 
-def with_outcomes(predictions: DataFrame, labels: DataFrame, horizon_days: int = policy.OUTCOME_HORIZON_DAYS) -> DataFrame:
+def with_outcomes(
+    predictions: DataFrame, labels: DataFrame, horizon_days: int = policy.OUTCOME_HORIZON_DAYS
+) -> DataFrame:
     """Each prediction with ``is_default`` from its customer's first decided label within the horizon, or null."""
     upcoming = decided_labels(labels).selectExpr("customer_id", "-unix_date(event_date) AS countdown", "is_default")
     # Counting days backwards turns "the first label from then on" into "the last one up to then".
@@ -53,7 +56,8 @@ def daily_performance(outcomes: DataFrame) -> DataFrame:
 def lifetime_performance(outcomes: DataFrame) -> DataFrame:
     """Metrics over each model version's whole life, and whether they pass the quality gates."""
     return ranking_metrics(labelled(outcomes), ["model_version"]).selectExpr(
-        "model_version", "labelled_count", "default_count", *METRICS, f"{reaches(policy.QUALITY_GATES)} IS TRUE AS gate_passed"
+        "model_version", "labelled_count", "default_count", *METRICS,
+        f"{reaches(policy.QUALITY_GATES)} IS TRUE AS gate_passed"
     )
 
 
@@ -92,10 +96,13 @@ def calibration_curve(outcomes: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def segment_report(
-    outcomes: DataFrame, profiles: DataFrame, attributes: Sequence[str] = PROTECTED_ATTRIBUTES, hot: HotKeys | None = None
+    outcomes: DataFrame, profiles: DataFrame,
+    attributes: Sequence[str] = PROTECTED_ATTRIBUTES, hot: HotKeys | None = None
 ) -> DataFrame:
     """Scores, decisions and errors per model version and segment of each attribute, for bias analysis."""
-    described = salted_join(labelled(outcomes), profiles.select("customer_id", *attributes), ["customer_id"], "left", hot)
+    described = salted_join(
+        labelled(outcomes), profiles.select("customer_id", *attributes), ["customer_id"], "left", hot
+    )
     segments = ", ".join(f"'{name}', coalesce({folded(name)}, 'unknown')" for name in attributes)
     long = described.selectExpr("*", f"stack({len(attributes)}, {segments}) AS (attribute_name, segment)")
     return ranking_metrics(long, ["model_version", "attribute_name", "segment"]).selectExpr(
@@ -112,7 +119,8 @@ def segment_report(
 def audit_trail(predictions: DataFrame, history: DataFrame) -> DataFrame:
     """Every logged reason, with the value that the store held for its feature when the prediction was made."""
     reasons = ", ".join(
-        f"struct({rank} AS reason_rank, top_feature_{rank} AS feature_name, top_feature_{rank}_contribution AS contribution)"
+        f"struct({rank} AS reason_rank, top_feature_{rank} AS feature_name, "
+        f"top_feature_{rank}_contribution AS contribution)"
         for rank in range(1, REASON_COUNT + 1)
     )
     logged = predictions.drop("model_version", "feature_version", "created_at").distinct()

@@ -52,7 +52,8 @@ def hourly_throughput(requests: DataFrame) -> DataFrame:
     """Mean requests per second in each clock hour, and its busiest second, the earliest on ties."""
     hour_start = "timestampadd(HOUR, hour(received_at), CAST(CAST(received_at AS DATE) AS TIMESTAMP_NTZ))"
     seconds = _distinct_requests(requests).groupBy(
-        "endpoint", F.expr(f"{hour_start} AS hour_start"), F.expr("60 * minute(received_at) + second(received_at) AS elapsed")
+        "endpoint", F.expr(f"{hour_start} AS hour_start"),
+        F.expr("60 * minute(received_at) + second(received_at) AS elapsed")
     ).count()
     hours = seconds.groupBy("endpoint", "hour_start").agg(
         F.expr("sum(count) AS request_count"), F.expr("max(struct(count, -elapsed AS earliness)) AS peak")

@@ -38,8 +38,8 @@ class HotKeys:
         """Probe the key columns for keys that exceed both a task's fair share and ``HOT_KEY_ROWS``.
 
         No more keys than there are tasks can exceed the fair share, which bounds the result by
-        ``spark.sql.shuffle.partitions`` whatever the size of the table. A known ``row_count`` saves
-        the probe when the whole table is too small to hold a hot key.
+        ``spark.sql.shuffle.partitions`` whatever the size of the table. ``row_count``, a known bound on
+        any key's rows such as the table's size, saves the probe when no key can be hot.
         """
         floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         if row_count is not None and row_count <= floor:

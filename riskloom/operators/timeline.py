@@ -199,14 +199,6 @@ def scan_by_key(
     return over_timelines(rows, keys, order, lambda part, timeline: timeline.scan(part, scans), hot=hot)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, row_count: int | None = None) -> DataFrame:
-    """``rows`` with their position in the whole table, from 0. The table is simply one key, and so is sliced."""
-    keyed = rows.selectExpr("*", "true AS _everything")
-    hot = HotKeys.find(keyed, "_everything", row_count=row_count)
-    counted = scan_by_key(keyed, ["_everything"], order, {name: Scan("sum", "1")}, hot)
-    return counted.selectExpr(*rows.columns, f"{name} - 1 AS {name}")
-
-
 _ROWS = {
     Frame.THROUGH: "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
     Frame.BEFORE: "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",

@@ -12,7 +12,7 @@ from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.features.ledger import STANDARD_COLUMNS, LedgerColumns
 from riskloom.policy import VELOCITY_WINDOWS
 from riskloom.sources.files import write_report
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import materialize, output_folder
 
 
@@ -86,7 +86,7 @@ def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_unemployment_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's regional unemployment rate and its monthly change, as published at each label date."""
     tables = ("default_labels", "customer_profiles", "regional_unemployment")
-    return economic.unemployment_at_dates(*(read_table(spark, data_dir, name) for name in tables))
+    return economic.unemployment_at_dates(*read_tables(spark, data_dir, *tables))
 
 
 def features_at_label_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,9 @@ def late_rows_refresh(
     """
     transactions = _ledger(spark, data_dir)
     is_new = f"posted_at >= TIMESTAMP_NTZ '{load_from}'"
-    stored = TrailingFeatureTable(spark, f"{output_folder(spark, output_dir)}/trailing_features", ["24h", "30d"], ["30d"])
+    stored = TrailingFeatureTable(
+        spark, f"{output_folder(spark, output_dir)}/trailing_features", ["24h", "30d"], ["30d"]
+    )
     if not stored.table.has_loads():
         stored.apply(stored.changes(transactions.where(f"NOT ({is_new})")))
     changes = materialize(stored.changes(transactions.where(is_new)))

@@ -14,7 +14,7 @@ from riskloom.graph.features import customer_graph_features
 from riskloom.graph.model import NODE, NumberedGraph, TransactionGraph, customers_of
 from riskloom.policy import SEED
 from riskloom.sources import files
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import publish
 
@@ -62,7 +62,9 @@ def pagerank_directed(spark: SparkSession, data_dir: str, *, damping: float = 0.
     return ranking.money_flow_pagerank(_graph(spark, data_dir), damping)
 
 
-def betweenness_centrality(spark: SparkSession, data_dir: str, *, exact_up_to: int = 5_000, pivots: int = 500) -> DataFrame:
+def betweenness_centrality(
+    spark: SparkSession, data_dir: str, *, exact_up_to: int = 5_000, pivots: int = 500
+) -> DataFrame:
     """Each customer's share of the graph's shortest paths, estimated on large graphs."""
     return customers_of(betweenness(NumberedGraph.of(_graph(spark, data_dir)), exact_up_to, pivots))
 
@@ -85,7 +87,7 @@ def peer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_propagation(spark: SparkSession, data_dir: str, *, depth: int = 2, decay: float = 0.5) -> DataFrame:
     """Known merchant and customer risk, spread through the graph and fading with distance."""
-    scores = (read_table(spark, data_dir, name) for name in ("merchants", "customer_profiles"))
+    scores = read_tables(spark, data_dir, "merchants", "customer_profiles")
     return risk.propagate_risk(_graph(spark, data_dir), *scores, depth, decay)
 
 

@@ -12,7 +12,8 @@ edges AS MATERIALIZED (
             avg(amount) AS avg_amount, min(txn_ts) AS first_txn, max(txn_ts) AS last_txn
         FROM ledger WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL GROUP BY ALL HAVING total_amount >= 0)),
 arcs AS MATERIALIZED (
-    SELECT 'customer' AS node_type, customer_id AS node_id, 'merchant' AS to_type, merchant_id AS to_id, weight FROM edges
+    SELECT 'customer' AS node_type, customer_id AS node_id, 'merchant' AS to_type, merchant_id AS to_id, weight
+    FROM edges
     UNION ALL SELECT 'merchant', merchant_id, 'customer', customer_id, weight FROM edges)"""
 
 GRAPH_EDGES = f"WITH {GRAPH} SELECT * FROM edges"
@@ -39,7 +40,8 @@ ranks(step, node_type, node_id, score) AS (
     SELECT step + 1, r.node_type, r.node_id,
         0.85 * coalesce(received, 0) + (1 - 0.85 * coalesce(sum(received) OVER (), 0)) / count(*) OVER ()
     FROM ranks r LEFT JOIN (
-        SELECT to_type, to_id, sum(score * share) AS received FROM ranks JOIN shares USING (node_type, node_id) GROUP BY ALL
+        SELECT to_type, to_id, sum(score * share) AS received
+        FROM ranks JOIN shares USING (node_type, node_id) GROUP BY ALL
     ) ON to_type = r.node_type AND to_id = r.node_id
     WHERE step < 160)
 SELECT node_type, node_id, score AS pagerank_score FROM ranks WHERE step = 160"""

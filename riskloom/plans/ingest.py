@@ -9,7 +9,7 @@ from riskloom.ingest.messages import TRANSACTION_COLUMNS, SilverLayer
 from riskloom.ingest.quality import daily_quality
 from riskloom.operators.loads import cut_into_loads
 from riskloom.sources.files import write_report
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import output_folder
 
 
@@ -44,11 +44,12 @@ def external_responses(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Land the table ``service_responses`` in bronze and merge its valid measurements into silver."""
     output_dir = output_folder(spark, output_dir)
     external = ExternalData(spark, f"{output_dir}/external")
-    write_report(spark, output_dir, "external_responses", external.load(read_table(spark, data_dir, "service_responses")))
+    counts = external.load(read_table(spark, data_dir, "service_responses"))
+    write_report(spark, output_dir, "external_responses", counts)
     return external.silver.read()
 
 
 def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ledger's repeats, missing fields, unknown ids and late rows, day by day."""
     tables = ("card_transactions", "customer_profiles", "merchants")
-    return daily_quality(*(read_table(spark, data_dir, name) for name in tables))
+    return daily_quality(*read_tables(spark, data_dir, *tables))

@@ -31,7 +31,8 @@ _COLUMNS = "transaction_id, customer_id, merchant_id, merchant_category, amount,
 
 SILVER_TRANSACTIONS = f"WITH {_JUDGED} SELECT {_COLUMNS}, message_id, received_at FROM newest"
 
-SILVER_QUARANTINE = f"WITH {_JUDGED} SELECT message_id, received_at, payload, reason FROM judged WHERE reason IS NOT NULL"
+SILVER_QUARANTINE = f"""
+WITH {_JUDGED} SELECT message_id, received_at, payload, reason FROM judged WHERE reason IS NOT NULL"""
 
 SILVER_UPSERT = f"""
 WITH {_JUDGED},

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.calibration import CALIBRATION_MAP, calibrate, fit_calibration
+from riskloom.functions.values import risk_level
+from riskloom.models.calibration import calibrate, fit_calibration
 from riskloom.monitoring import drift, performance, service
 from riskloom.monitoring.metrics import missed_gate_rows
-from riskloom.operators.skew import hot_customers
+from riskloom.operators.skew import HotKeys, hot_customers
 from riskloom.policy import TRAIN_PERIOD, Period
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import output_folder
-from riskloom.sources.tables import KeyedTable, publish
+from riskloom.sources.tables import publish
 from riskloom.store.feature_store import FeatureStore
 
 
@@ -84,7 +85,9 @@ def model_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_folder(spark, output_dir)
     metrics = performance.lifetime_performance(_outcomes(spark, data_dir))
     stored = publish(metrics, f"{output_dir}/model_evaluation", ["model_version"])
-    publish(missed_gate_rows(stored, ["model_version"]), f"{output_dir}/alerts/missed_gates", ["model_version", "metric"])
+    publish(
+        missed_gate_rows(stored, ["model_version"]), f"{output_dir}/alerts/missed_gates", ["model_version", "metric"]
+    )
     return stored
 
 
@@ -101,11 +104,18 @@ def calibration_curve(spark: SparkSession, data_dir: str, *, bins: int = 10) ->
 def isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save each model version's monotone map from scores to default rates, and apply it to its scores."""
     steps, counts = fit_calibration(_outcomes(spark, data_dir))
-    maps = KeyedTable(
-        spark, f"{output_folder(spark, output_dir)}/calibration_maps", CALIBRATION_MAP, ["model_version", "lowest_score"]
+    saved = publish(steps, f"{output_folder(spark, output_dir)}/calibration_maps", ["model_version", "lowest_score"])
+    return calibrate(counts, saved).withColumnsRenamed({"labelled": "prediction_count", "defaults": "default_count"})
+
+
+def recalibrated_predictions(spark: SparkSession, data_dir: str, *, learn_from: Period = TRAIN_PERIOD) -> DataFrame:
+    """Calibrate later predictions by the maps learned from earlier ones, showing whose risk level would change."""
+    steps, _ = fit_calibration(_outcomes(spark, data_dir, learn_from))
+    predictions = read_table(spark, data_dir, "model_predictions")
+    later = performance.distinct_predictions(predictions).where(f"metric_date > DATE '{learn_from.last}'")
+    return calibrate(later, steps, HotKeys.find(predictions, "model_version")).selectExpr(
+        "*", f"{risk_level('risk_score')} AS risk_level", f"{risk_level('calibrated_score')} AS calibrated_level"
     )
-    maps.replace_all(steps)
-    return calibrate(counts, maps.read()).withColumnsRenamed({"labelled": "prediction_count", "defaults": "default_count"})
 
 
 def rolling_auc(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
@@ -116,12 +126,14 @@ def rolling_auc(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFra
 def segment_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, decisions and errors by age band, income band and region, for the model card."""
     hot = hot_customers(read_table(spark, data_dir, "model_predictions"))
-    return performance.segment_report(_outcomes(spark, data_dir), read_table(spark, data_dir, "customer_profiles"), hot=hot)
+    return performance.segment_report(
+        _outcomes(spark, data_dir), read_table(spark, data_dir, "customer_profiles"), hot=hot
+    )
 
 
 def prediction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction's reasons, with the feature values that were known at the time."""
-    return performance.audit_trail(*(read_table(spark, data_dir, name) for name in ("model_predictions", "customer_features")))
+    return performance.audit_trail(*read_tables(spark, data_dir, "model_predictions", "customer_features"))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from riskloom.plans.store_sql import IN_TRAINING, STORE, long_form
 from riskloom.schemas import STORED_FEATURES
 
-RISK_LEVEL = "CASE WHEN risk_score < 0.3 THEN 'low' WHEN risk_score < 0.7 THEN 'medium' WHEN risk_score <= 1 THEN 'high' END"
+RISK_LEVEL = """
+CASE WHEN risk_score < 0.3 THEN 'low' WHEN risk_score < 0.7 THEN 'medium' WHEN risk_score <= 1 THEN 'high' END"""
 
 _PREDICTIONS = "predictions AS (SELECT DISTINCT *, prediction_timestamp::DATE AS metric_date FROM model_predictions)"
 
 OUTCOMES = f"""{STORE}, {_PREDICTIONS},
 matched AS (
-    SELECT prediction_id, p.customer_id, model_version, metric_date, risk_score, arg_min(is_default, event_date) AS is_default
+    SELECT prediction_id, p.customer_id, model_version, metric_date, risk_score,
+        arg_min(is_default, event_date) AS is_default
     FROM predictions p LEFT JOIN kept_labels l
       ON p.customer_id = l.customer_id AND is_default IS NOT NULL AND event_date - metric_date BETWEEN 0 AND 30
     GROUP BY ALL),
@@ -30,7 +32,8 @@ standings AS (
             - avg((b.risk_score <= a.risk_score)::INT) FILTER (WHERE NOT b.is_default) AS gap
     FROM numbered a JOIN numbered b USING ({keys}) GROUP BY ALL),
 metrics AS (
-    SELECT {keys}, avg(wins) FILTER (WHERE is_default) AS auc_roc, avg(precision_here) FILTER (WHERE is_default) AS auc_pr,
+    SELECT {keys}, avg(wins) FILTER (WHERE is_default) AS auc_roc,
+        avg(precision_here) FILTER (WHERE is_default) AS auc_pr,
         max(abs(gap)) AS ks_statistic, 2 * auc_roc - 1 AS gini_coefficient,
         avg(is_default::INT) FILTER (WHERE riskiest) AS precision_at_10,
         avg(riskiest::INT) FILTER (WHERE is_default) AS recall_at_10,
@@ -96,11 +99,14 @@ SELECT model_version, len([k FOR k IN range(1, 10) IF k / 10 <= risk_score])::IN
     count(*) AS prediction_count, avg(risk_score) AS mean_score, avg(is_default::INT) AS default_rate
 FROM outcomes GROUP BY ALL"""
 
-# The fit at a score is the greatest, over the starts at or below it, of the least mean over the ends at or above it.
-ISOTONIC_CALIBRATION = f"""
+
+def _isotonic(source: str) -> str:
+    """The fit at a score is the greatest, over the starts up to it, of the least mean over the ends from it on."""
+    return f"""
 WITH {OUTCOMES},
 scores AS (
-    SELECT model_version, risk_score, count(*) AS n, count(*) FILTER (WHERE is_default) AS d FROM outcomes GROUP BY ALL),
+    SELECT model_version, risk_score, count(*) AS n, count(*) FILTER (WHERE is_default) AS d
+    FROM {source} GROUP BY ALL),
 running AS (
     SELECT *, sum(n) OVER w AS n_through, sum(d) OVER w AS d_through FROM scores
     WINDOW w AS (PARTITION BY model_version ORDER BY risk_score)),
@@ -111,19 +117,33 @@ spans AS (
 SELECT model_version, risk_score, n AS prediction_count, d AS default_count, max(least_mean) AS calibrated_score
 FROM spans GROUP BY ALL"""
 
+
+ISOTONIC_CALIBRATION = _isotonic("outcomes")
+
+RECALIBRATED_PREDICTIONS = f"""
+WITH {_PREDICTIONS}, maps AS ({_isotonic(f"outcomes WHERE metric_date {IN_TRAINING}")})
+SELECT *, {RISK_LEVEL} AS risk_level, {RISK_LEVEL.replace("risk_score", "calibrated_score")} AS calibrated_level
+FROM (
+    SELECT prediction_id, customer_id, model_version, p.risk_score, metric_date,
+        coalesce(max(m.calibrated_score) FILTER (WHERE m.risk_score <= p.risk_score), min(m.calibrated_score))
+            AS calibrated_score
+    FROM predictions p LEFT JOIN maps m USING (model_version) WHERE metric_date > DATE '2024-01-31' GROUP BY ALL)"""
+
 PREDICTION_AUDIT_TRAIL = f"""
 WITH {STORE}, {_PREDICTIONS},
 in_force AS (
     SELECT p.*, feature_timestamp, [{", ".join(f"{name}::DOUBLE" for name in STORED_FEATURES)}] AS stored
     FROM predictions p LEFT JOIN written w
-      ON p.customer_id = w.customer_id AND feature_timestamp <= prediction_timestamp AND w.created_at <= prediction_timestamp
+      ON p.customer_id = w.customer_id AND feature_timestamp <= prediction_timestamp
+          AND w.created_at <= prediction_timestamp
     QUALIFY row_number() OVER (PARTITION BY prediction_id ORDER BY feature_timestamp DESC, w.created_at DESC) = 1),
 reasons AS (
     SELECT *, unnest([1, 2, 3, 4, 5]) AS reason_rank,
         unnest([{", ".join(f"top_feature_{n}" for n in range(1, 6))}]) AS feature_name,
         unnest([{", ".join(f"top_feature_{n}_contribution" for n in range(1, 6))}]) AS contribution
     FROM in_force)
-SELECT prediction_id, reason_rank, customer_id, {RISK_LEVEL} AS risk_level, feature_name, contribution, feature_timestamp,
+SELECT prediction_id, reason_rank, customer_id, {RISK_LEVEL} AS risk_level, feature_name, contribution,
+    feature_timestamp,
     stored[list_position({list(STORED_FEATURES)}, feature_name)] AS feature_value
 FROM reasons WHERE feature_name IS NOT NULL"""
 
@@ -134,7 +154,8 @@ _PSI = f"""
 sorted AS (SELECT subject, list(value ORDER BY value) AS ascending FROM base GROUP BY ALL),
 deciles AS (SELECT subject, [ascending[(k * len(ascending) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM sorted),
 base_bins AS (
-    SELECT subject, list(len([e FOR e IN cuts IF e < value])) AS usual FROM base JOIN deciles USING (subject) GROUP BY ALL),
+    SELECT subject, list(len([e FOR e IN cuts IF e < value])) AS usual
+    FROM base JOIN deciles USING (subject) GROUP BY ALL),
 recent_bins AS (
     SELECT subject, period, list(len([e FOR e IN cuts IF e < value])) AS seen
     FROM recent JOIN deciles USING (subject) GROUP BY ALL),
@@ -175,7 +196,8 @@ SELECT period AS month_start, snapshot_count, count(psi_score) AS features_check
     count(*) FILTER (WHERE psi_score > 0.2) AS features_drifted,
     coalesce(string_agg(subject, ',' ORDER BY subject) FILTER (WHERE psi_score > 0.2), '') AS drifted_names,
     max(psi_score) AS max_psi, features_drifted > 0 AS retrain
-FROM (SELECT date_trunc('month', feature_timestamp)::DATE AS period, count(*) AS snapshot_count FROM snapshots GROUP BY ALL)
+FROM (SELECT date_trunc('month', feature_timestamp)::DATE AS period, count(*) AS snapshot_count
+    FROM snapshots GROUP BY ALL)
 LEFT JOIN psi USING (period) GROUP BY period, snapshot_count"""
 
 SCORE_DRIFT = f"""
@@ -216,7 +238,8 @@ days AS (
 terms AS (
     SELECT days.*, share, coalesce(observed, 0) AS observed, nullif(share * (txn_count - unseen_count), 0) AS expected
     FROM days LEFT JOIN base USING (attribute_name) LEFT JOIN counts USING (attribute_name, metric_date, value))
-SELECT attribute_name, metric_date, txn_count, unseen_count, sum((observed - expected) ^ 2 / expected) AS chi2_statistic,
+SELECT attribute_name, metric_date, txn_count, unseen_count,
+    sum((observed - expected) ^ 2 / expected) AS chi2_statistic,
     greatest(count(share) - 1, 0)::INT AS degrees_of_freedom
 FROM terms GROUP BY ALL"""
 
@@ -228,7 +251,8 @@ WITH observed AS (
 SELECT request_date, endpoint, measure, upper_bound,
     count(*) FILTER (WHERE took <= upper_bound::DOUBLE) AS cumulative_count,
     coalesce(sum(took) FILTER (WHERE took <= upper_bound::DOUBLE), 0) AS cumulative_seconds
-FROM (SELECT *, unnest(['0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '1.0', '+Inf']) AS upper_bound FROM observed)
+FROM (SELECT *, unnest(['0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '1.0', '+Inf']) AS upper_bound
+    FROM observed)
 WHERE took IS NOT NULL GROUP BY ALL"""
 
 REQUEST_THROUGHPUT = """

@@ -10,7 +10,8 @@ forests AS (SELECT model_version, unnest(['a', 'b']) AS forest, unnest([trees_a,
 numbered_trees AS (SELECT * EXCLUDE (trees), unnest(range(len(trees))) AS tree, unnest(trees) AS nodes FROM forests),
 tree_nodes AS MATERIALIZED (
     SELECT * EXCLUDE (node), node.* FROM (
-        SELECT * EXCLUDE (nodes), unnest(range(len(nodes)))::INT AS place, unnest(nodes) AS node FROM numbered_trees))"""
+        SELECT * EXCLUDE (nodes), unnest(range(len(nodes)))::INT AS place, unnest(nodes) AS node
+        FROM numbered_trees))"""
 
 
 def scores(source: str, key: str, versions: str = "model_version = 'latest'") -> str:
@@ -25,7 +26,8 @@ walk(id, model_version, forest, tree, place) AS (
     FROM walk w JOIN tree_nodes USING (model_version, forest, tree, place)
     JOIN inputs i ON i.id = w.id AND feature_name = feature),
 margins AS (
-    SELECT id, model_version, sum(leaf_value) FILTER (WHERE forest = 'a') AS a, sum(leaf_value) FILTER (WHERE forest = 'b') AS b
+    SELECT id, model_version, sum(leaf_value) FILTER (WHERE forest = 'a') AS a,
+        sum(leaf_value) FILTER (WHERE forest = 'b') AS b
     FROM walk JOIN tree_nodes USING (model_version, forest, tree, place) WHERE feature IS NULL GROUP BY ALL),
 scores AS (
     SELECT id, model_version,
@@ -44,15 +46,18 @@ climb(tree, leaf, leaf_value, place) AS (
     SELECT tree, place, leaf_value, place FROM explained WHERE feature IS NULL
     UNION ALL SELECT tree, leaf, leaf_value, parent FROM climb JOIN turns USING (tree, place)),
 players AS (
-    SELECT id, tree, leaf, leaf_value, feature, product(share) AS if_absent, bool_and({_GOES_LEFT} = is_left)::INT AS if_present
+    SELECT id, tree, leaf, leaf_value, feature, product(share) AS if_absent,
+        bool_and({_GOES_LEFT} = is_left)::INT AS if_present
     FROM climb JOIN turns USING (tree, place) JOIN inputs ON feature_name = feature GROUP BY ALL),
 coalitions AS (
     SELECT *, unnest(range(1 << n)) AS members FROM (
         SELECT id, leaf_value, count(*)::INT AS n, list(struct_pack(feature, if_absent, if_present)) AS team
         FROM players GROUP BY id, tree, leaf, leaf_value)),
 payoffs AS (
-    SELECT id, n, members, bit_count(members) AS size, unnest(range(n)) AS seat, unnest([p.feature FOR p IN team]) AS feature_name,
-        leaf_value * list_product([IF((members >> k) & 1 = 1, team[k + 1].if_present, team[k + 1].if_absent) FOR k IN range(n)])
+    SELECT id, n, members, bit_count(members) AS size, unnest(range(n)) AS seat,
+        unnest([p.feature FOR p IN team]) AS feature_name,
+        leaf_value * list_product([IF((members >> k) & 1 = 1, team[k + 1].if_present, team[k + 1].if_absent)
+            FOR k IN range(n)])
             AS worth
     FROM coalitions),
 shapley AS (
@@ -86,7 +91,8 @@ LEFT JOIN scores s ON s.id = customer_id
 LEFT JOIN reasons r ON r.id = IF(include_explanation IS FALSE, NULL, customer_id)"""
 
 _TOP_FEATURES = ", ".join(
-    f"top[{n}].feature_name AS top_feature_{n}, abs(top[{n}].effect) AS top_feature_{n}_contribution" for n in range(1, 6)
+    f"top[{n}].feature_name AS top_feature_{n}, abs(top[{n}].effect) AS top_feature_{n}_contribution"
+    for n in range(1, 6)
 )
 
 PORTFOLIO_WITHOUT_IDS = f"""
@@ -107,9 +113,11 @@ FROM effects GROUP BY ALL"""
 MODEL_SELECTION = f"""
 WITH RECURSIVE {STORE},
 february AS (
-    SELECT *, event_date || customer_id AS label_id FROM labelled WHERE event_date BETWEEN '2024-02-01' AND '2024-02-29'),
+    SELECT *, event_date || customer_id AS label_id FROM labelled WHERE event_date BETWEEN '2024-02-01'
+        AND '2024-02-29'),
 {scores("february", "label_id", "true")},
-rounded AS (SELECT model_version, round(risk_score, 9) AS risk_score, is_default FROM scores JOIN february ON id = label_id),
+rounded AS (SELECT model_version, round(risk_score, 9) AS risk_score, is_default
+    FROM scores JOIN february ON id = label_id),
 {metrics("rounded", "model_version")}
 SELECT model_version, len(feature_names)::INT AS feature_count, (SELECT count(*) FROM february) AS sample_count,
     auc_roc, ks_statistic, gini_coefficient, {GATE_PASSED},

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
@@ -17,10 +17,10 @@ from riskloom.operators.loads import cut_into_loads
 from riskloom.policy import Period
 from riskloom.schemas import MODEL_FEATURES, STORED_FEATURES, select_features
 from riskloom.sources.files import write_report
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import materialize, materialize_and_measure, output_folder
-from riskloom.sources.tables import KeyedTable
-from riskloom.store import gaps, gold, labels, snapshots
+from riskloom.sources.tables import publish
+from riskloom.store import gaps, gold, labels, signals, snapshots
 from riskloom.store.feature_store import FeatureStore
 from riskloom.store.labels import LABEL_KEY
 
@@ -60,7 +60,9 @@ def store_setup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return reduce(DataFrame.union, tables + views)
 
 
-def feature_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 3) -> DataFrame:
+def feature_store_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: int = 3
+) -> DataFrame:
     """Load snapshot deliveries, with their repeats, restatements and late rows, under the primary key."""
     store = FeatureStore(spark, output_folder(spark, output_dir))
     for load in cut_into_loads(_history(spark, data_dir), "created_at", loads):
@@ -83,13 +85,12 @@ def feature_store_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     as_of = transactions.selectExpr("date_add(CAST(max(txn_ts) AS DATE), 1)").first()[0]
     if as_of is None:
         raise ValueError("no transaction has a time, so there is no date for the snapshots")
-    set_aside = Observation()
-    unowned = transactions.where("customer_id IS NULL").distinct().observe(set_aside, F.expr("count(*) AS rows"))
-    KeyedTable(spark, f"{output_dir}/rows_without_customer", unowned.schema, ["transaction_id"]).replace_all(unowned)
+    unowned = transactions.where("customer_id IS NULL").distinct()
+    set_aside = publish(unowned, f"{output_dir}/rows_without_customer", ["transaction_id"]).count()
 
-    scores = (read_table(spark, data_dir, name) for name in ("merchants", "customer_profiles"))
+    scores = read_tables(spark, data_dir, "merchants", "customer_profiles")
     store.load_snapshots(gold.compute_snapshots(transactions, *scores, as_of), unique=True)
-    write_report(spark, output_dir, "feature_store_refresh", {"as_of": as_of, "rows_without_customer": set_aside.get["rows"]})
+    write_report(spark, output_dir, "feature_store_refresh", {"as_of": as_of, "rows_without_customer": set_aside})
     return store.customer_features.read_last_load().drop("created_at")
 
 
@@ -106,6 +107,12 @@ def feature_store_backfill(
     return table.read().where(cutoffs.holds("feature_timestamp"))
 
 
+def customer_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's headline temporal, behavioural, graph and economic signals, side by side."""
+    tables = ("card_transactions", "merchants", "customer_profiles", "regional_unemployment", "sector_weights")
+    return signals.customer_signals(*read_tables(spark, data_dir, *tables))
+
+
 def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most recent snapshot."""
     return snapshots.latest_snapshots(_history(spark, data_dir))
@@ -114,7 +121,9 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest features of every customer that scoring requests name, and which ones the store lacks."""
     named = named_customers(read_table(spark, data_dir, "scoring_requests"))
-    return snapshots.look_up(named.groupBy("customer_id").agg(F.expr("count(*) AS request_count")), _history(spark, data_dir))
+    return snapshots.look_up(
+        named.groupBy("customer_id").agg(F.expr("count(*) AS request_count")), _history(spark, data_dir)
+    )
 
 
 def feature_stats(spark: SparkSession, data_dir: str, *, feature_name: str | None = None) -> DataFrame:
@@ -122,7 +131,9 @@ def feature_stats(spark: SparkSession, data_dir: str, *, feature_name: str | Non
     return snapshots.feature_statistics(_history(spark, data_dir), feature_name)
 
 
-def feature_freshness(spark: SparkSession, data_dir: str, *, limit_hours: float = policy.FRESHNESS_LIMIT_HOURS) -> DataFrame:
+def feature_freshness(
+    spark: SparkSession, data_dir: str, *, limit_hours: float = policy.FRESHNESS_LIMIT_HOURS
+) -> DataFrame:
     """How far each customer's stored features lag behind the clock and the ledger."""
     return snapshots.freshness(_history(spark, data_dir), read_table(spark, data_dir, "card_transactions"), limit_hours)
 
@@ -175,15 +186,16 @@ def date_splits(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Cut the labelled rows into train, validation and test periods, and write each with its features."""
     output_dir = output_folder(spark, output_dir)
     covered = Period(policy.TRAIN_PERIOD.first, policy.TEST_PERIOD.last)
-    rows = materialize(labels.split_by_date(labels.labelled_rows(*_labels_and_history(spark, data_dir), period=covered)))
-    written = []
-    for name in labels.SPLITS:
-        table = KeyedTable(spark, f"{output_dir}/splits/{name}", rows.schema, LABEL_KEY)
-        table.replace_all(rows.where(F.col("split") == name))
-        written.append(table.read())
+    labelled = labels.labelled_rows(*_labels_and_history(spark, data_dir), period=covered)
+    rows = materialize(labels.split_by_date(labelled))
+    written = [
+        publish(rows.where(F.col("split") == name), f"{output_dir}/splits/{name}", LABEL_KEY) for name in labels.SPLITS
+    ]
     return reduce(DataFrame.union, written).select(*LABEL_KEY, "split", "is_default", "feature_timestamp")
 
 
 def holdout_split(spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = policy.SEED) -> DataFrame:
     """The decided labels, with a reproducible share of the customers set aside for testing."""
-    return labels.split_by_customer(labels.decided_labels(read_table(spark, data_dir, "default_labels")), test_share, seed)
+    return labels.split_by_customer(
+        labels.decided_labels(read_table(spark, data_dir, "default_labels")), test_share, seed
+    )

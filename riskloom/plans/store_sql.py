@@ -32,7 +32,8 @@ def long_form(table: str, names=MODEL_FEATURES, keep: str = "customer_id") -> st
 
 LATEST_FEATURES = f"WITH {STORE} SELECT * FROM latest"
 
-FEATURE_STORE_UPSERT = f"WITH {STORE} SELECT * REPLACE (coalesce(feature_version, 'v1') AS feature_version) FROM snapshots"
+FEATURE_STORE_UPSERT = f"""
+WITH {STORE} SELECT * REPLACE (coalesce(feature_version, 'v1') AS feature_version) FROM snapshots"""
 
 TRAINING_DATASET = f"WITH {STORE} SELECT * EXCLUDE (created_at) FROM dataset"
 
@@ -124,6 +125,7 @@ FROM afterwards GROUP BY ALL"""
 DATE_SPLITS = f"""
 WITH {STORE}
 SELECT customer_id, event_date,
-    CASE WHEN event_date {IN_TRAINING} THEN 'train' WHEN month(event_date) = 2 THEN 'validation' ELSE 'test' END AS split,
+    CASE WHEN event_date {IN_TRAINING} THEN 'train'
+         WHEN month(event_date) = 2 THEN 'validation' ELSE 'test' END AS split,
     is_default, feature_timestamp
 FROM labelled WHERE event_date BETWEEN DATE '2023-01-01' AND DATE '2024-03-31'"""

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom import policy, schemas
 from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.features.ledger import IS_PLACED
 from riskloom.models.registry import load_model
 from riskloom.sources.files import write_report
-from riskloom.sources.inputs import read_table
+from riskloom.sources.inputs import read_table, stream_topic
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import KeyedTable
 from riskloom.store.snapshots import NEWEST_SNAPSHOT, snapshot_columns
@@ -35,14 +36,27 @@ def _maintain(totals: DataFrame, output_dir: str | None, name: str, key: Sequenc
     return upsert_updates(totals, table, pace)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
-    """Land every raw transaction message unchanged in the bronze folder, exactly once."""
-    messages = pace.read(spark, data_dir, "transaction_messages", schemas.TRANSACTION_MESSAGES)
+def bronze_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+    kafka_servers: str | None = None, topic: str = "transactions", pace: Pace = Pace(),
+) -> DataFrame:
+    """Land every raw transaction message unchanged in the bronze folder, exactly once.
+
+    With ``kafka_servers`` the messages come from that cluster's ``topic`` instead of from files.
+    """
+    if kafka_servers:
+        messages, source = stream_topic(spark, kafka_servers, topic), F.lit(f"kafka:{topic}")
+    else:
+        messages = pace.read(spark, data_dir, "transaction_messages", schemas.TRANSACTION_MESSAGES)
+        source = F.col("_metadata.file_path")
     folder = f"{output_folder(spark, output_dir)}/bronze/transaction_messages.parquet"
-    return append_to_folder(aggregates.bronze_rows(messages), folder, "ingest_date", pace).drop("loaded_at", "source")
+    landed = append_to_folder(aggregates.bronze_rows(messages, source), folder, "ingest_date", pace)
+    return landed.drop("loaded_at", "source")
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Deduplicate the transaction stream into one folder each for on-time, late and incomplete rows."""
     routed = aggregates.routed_transactions(_transactions(spark, data_dir, pace))
     return append_to_folder(routed, f"{output_folder(spark, output_dir)}/routed_transactions", "route", pace)
@@ -91,10 +105,13 @@ def stream_sessions(
     return sessions.read()
 
 
-def stream_graph_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_graph_edges(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the customer-merchant edges current; a refund can remove an edge and a purchase bring it back."""
     totals = aggregates.edge_totals(_transactions(spark, data_dir, pace))
-    return _maintain(totals, output_dir, "pair_totals", ["customer_id", "merchant_id"], pace).where("weight IS NOT NULL")
+    pairs = _maintain(totals, output_dir, "pair_totals", ["customer_id", "merchant_id"], pace)
+    return pairs.where("weight IS NOT NULL")
 
 
 def stream_latest_features(
@@ -102,9 +119,11 @@ def stream_latest_features(
 ) -> DataFrame:
     """Keep a serving table of each customer's newest model features from a stream of snapshots."""
     stream = pace.read(spark, data_dir, "customer_features", schemas.CUSTOMER_FEATURES)
-    served = snapshot_columns(stream, schemas.MODEL_FEATURES).selectExpr("customer_id", *NEWEST_SNAPSHOT, *schemas.MODEL_FEATURES)
+    features = schemas.MODEL_FEATURES
+    served = snapshot_columns(stream, features).selectExpr("customer_id", *NEWEST_SNAPSHOT, *features)
     path = f"{output_folder(spark, output_dir)}/serving_features"
-    return upsert_updates(served, KeyedTable(spark, path, served.schema, ["customer_id"], NEWEST_SNAPSHOT), pace, aggregated=False)
+    table = KeyedTable(spark, path, served.schema, ["customer_id"], NEWEST_SNAPSHOT)
+    return upsert_updates(served, table, pace, aggregated=False)
 
 
 def stream_risk_level_counts(
@@ -112,7 +131,8 @@ def stream_risk_level_counts(
 ) -> DataFrame:
     """Count logged predictions by model version, risk level and day, with running totals."""
     counts = aggregates.level_counts(pace.read(spark, data_dir, "model_predictions", schemas.PREDICTION_LOG))
-    return aggregates.with_running_totals(_maintain(counts, output_dir, "risk_level_counts", aggregates.LEVEL_KEY, pace))
+    stored = _maintain(counts, output_dir, "risk_level_counts", aggregates.LEVEL_KEY, pace)
+    return aggregates.with_running_totals(stored)
 
 
 def stream_scoring(

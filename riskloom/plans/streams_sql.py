@@ -41,17 +41,20 @@ STREAM_TRAILING_VELOCITY = f"WITH {_VELOCITY} SELECT * FROM velocity"
 
 STREAM_SESSIONS = f"""
 WITH {PLACED},
-gaps AS (SELECT *, coalesce(us - lag(us) OVER (PARTITION BY customer_id ORDER BY us) > 1800000000, true) AS opens FROM placed),
+gaps AS (SELECT *, coalesce(us - lag(us) OVER (PARTITION BY customer_id ORDER BY us) > 1800000000, true) AS opens
+    FROM placed),
 numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id ORDER BY us) AS burst FROM gaps)
 SELECT customer_id, min(txn_ts) AS first_txn_ts, max(txn_ts) AS last_txn_ts, {_SPENDING}
 FROM numbered GROUP BY customer_id, burst"""
 
 STREAM_GRAPH_EDGES = f"WITH {GRAPH} SELECT * EXCLUDE (avg_amount) FROM edges"
 
-STREAM_LATEST_FEATURES = f"WITH {STORE} SELECT customer_id, feature_timestamp, created_at, {', '.join(MODEL_FEATURES)} FROM latest"
+STREAM_LATEST_FEATURES = f"""
+WITH {STORE} SELECT customer_id, feature_timestamp, created_at, {', '.join(MODEL_FEATURES)} FROM latest"""
 
 STREAM_RISK_LEVEL_COUNTS = f"""
-SELECT *, (sum(prediction_count) OVER (PARTITION BY model_version, risk_level ORDER BY metric_date))::BIGINT AS running_total
+SELECT *, (sum(prediction_count) OVER (PARTITION BY model_version,
+    risk_level ORDER BY metric_date))::BIGINT AS running_total
 FROM (
     SELECT model_version, {RISK_LEVEL} AS risk_level, prediction_timestamp::DATE AS metric_date,
         count(DISTINCT prediction_id) AS prediction_count
@@ -75,5 +78,6 @@ live AS (
     SELECT v.*, s.* EXCLUDE (customer_id, {", ".join(FEATURE_GROUPS["temporal"])})
     FROM velocity v ASOF JOIN snapshots s ON v.customer_id = s.customer_id AND v.txn_ts >= s.feature_timestamp),
 {scores("live", "transaction_id")}
-SELECT transaction_id, customer_id, feature_timestamp, txn_count_24h, txn_count_30d, risk_score, {RISK_LEVEL} AS risk_level
+SELECT transaction_id, customer_id, feature_timestamp, txn_count_24h, txn_count_30d, risk_score,
+    {RISK_LEVEL} AS risk_level
 FROM live JOIN scores ON id = transaction_id"""

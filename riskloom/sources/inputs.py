@@ -14,6 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -124,7 +124,7 @@ class KeyedTable(_LoadedTable):
         """The current row of every key.
 
         ``narrow`` filters, and may annotate, the stored rows before versions are compared, which keeps
-        the rest of the table out of the shuffle. It must treat all versions of a key alike.
+        the rest of the table out of the shuffle. If it keeps any version of a key, it must keep the winning one.
         """
         loads = self._committed_loads()
         rows = self._scan(loads)

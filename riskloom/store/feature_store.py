@@ -26,7 +26,9 @@ class FeatureStore:
             spark, f"{root}/customer_features", schemas.CUSTOMER_FEATURES, SNAPSHOT_KEY, ["created_at"]
         )
         self.labels = KeyedTable(spark, f"{root}/labels", schemas.LABELS, LABEL_KEY, ["created_at"])
-        self.model_predictions = KeyedTable(spark, f"{root}/model_predictions", schemas.MODEL_PREDICTIONS, ["prediction_id"])
+        self.model_predictions = KeyedTable(
+            spark, f"{root}/model_predictions", schemas.MODEL_PREDICTIONS, ["prediction_id"]
+        )
         self.feature_drift_metrics = DatedTable(
             spark, f"{root}/feature_drift_metrics", schemas.FEATURE_DRIFT_METRICS, "metric_date"
         )
@@ -103,7 +105,10 @@ def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:
     present = rows.columns
     return rows.selectExpr(
         *(name for name in present if name not in defaults),
-        *(f"coalesce({name}, {value}) AS {name}" if name in present else f"{value} AS {name}" for name, value in defaults.items()),
+        *(
+            f"coalesce({name}, {value}) AS {name}" if name in present else f"{value} AS {name}"
+            for name, value in defaults.items()
+        ),
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions import times
 from riskloom.operators.latest import latest_per_key
+from riskloom.operators.numbering import number_rows
 from riskloom.operators.skew import hot_customers
-from riskloom.operators.timeline import number_rows
 from riskloom.policy import Period
 from riskloom.schemas import MODEL_FEATURES, STORED_FEATURES, require_columns
 from riskloom.sources.scratch import materialize_and_measure
@@ -28,7 +28,8 @@ _HOLDOUT_RESOLUTION = 1_000_000
 def current_labels(labels: DataFrame, label_column: str = "is_default") -> DataFrame:
     """Every label in its newest restatement."""
     require_columns(labels, [label_column], "the label table")
-    return latest_per_key(labels.select(*LABEL_KEY, label_column, "created_at"), LABEL_KEY, ["created_at"]).drop("created_at")
+    versions = labels.select(*LABEL_KEY, label_column, "created_at")
+    return latest_per_key(versions, LABEL_KEY, ["created_at"]).drop("created_at")
 
 
 def decided_labels(labels: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def training_dataset(
     if period:
         labels = labels.where(period.holds("event_date"))
         history = history.where(f"feature_timestamp <= TIMESTAMP_NTZ '{period.last}'")
-    joined = snapshots_at(current_labels(labels, label_column), history, _LABEL_TIME, ["feature_version", *features], hot=hot)
+    joined = snapshots_at(
+        current_labels(labels, label_column), history, _LABEL_TIME, ["feature_version", *features], hot=hot
+    )
     return joined.drop("created_at")
 
 
@@ -65,8 +68,9 @@ def split_by_date(rows: DataFrame, splits: Mapping[str, Period] = SPLITS) -> Dat
 def split_by_position(rows: DataFrame, train_share: Fraction = Fraction(4, 5)) -> DataFrame:
     """Add ``split``: in order of date and customer, the first ``train_share`` of the rows, rounded down, train."""
     written, found = materialize_and_measure(rows, size=F.expr("count(*)"))
-    ranked = number_rows(written, ["event_date", "customer_id"], "position", found["size"])
-    return ranked.selectExpr(*rows.columns, f"IF(position < {int(found['size'] * train_share)}, 'train', 'test') AS split")
+    ranked = number_rows(written, ["event_date"], ["customer_id"], "position")
+    training_rows = int(found["size"] * train_share)
+    return ranked.selectExpr(*rows.columns, f"IF(position < {training_rows}, 'train', 'test') AS split")
 
 
 def split_by_customer(rows: DataFrame, test_share: float = 0.2, seed: int = policy.SEED) -> DataFrame:
@@ -77,7 +81,9 @@ def split_by_customer(rows: DataFrame, test_share: float = 0.2, seed: int = poli
 
 def audit_training_join(labels: DataFrame, history: DataFrame) -> DataFrame:
     """Per month: labels that find no snapshot, only an old one, or one that was written after their date."""
-    joined = snapshots_at(current_labels(labels), history, _LABEL_TIME, [], how="left", hot=hot_customers(labels, history))
+    joined = snapshots_at(
+        current_labels(labels), history, _LABEL_TIME, [], how="left", hot=hot_customers(labels, history)
+    )
     is_stale = times.exceeds_hours("feature_timestamp", _LABEL_TIME, policy.FRESHNESS_LIMIT_HOURS)
     return joined.groupBy(F.expr(f"{times.month_of('event_date')} AS month_start")).agg(
         F.expr("count(*) AS label_count"),

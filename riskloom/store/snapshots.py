@@ -85,7 +85,8 @@ def freshness(history: DataFrame, transactions: DataFrame, limit_hours: float =
     """How far each customer's features lag behind the store's newest snapshot and behind the ledger."""
     stored = history.groupBy("customer_id").agg(F.max("feature_timestamp").alias("feature_timestamp"))
     placed = transactions.where(IS_PLACED).select(*IDENTITY).distinct()
-    activity = salted_join(placed, stored, ["customer_id"], "left", hot_customers(transactions)).groupBy("customer_id").agg(
+    dated = salted_join(placed, stored, ["customer_id"], "left", hot_customers(transactions))
+    activity = dated.groupBy("customer_id").agg(
         F.expr("max(txn_ts) AS last_txn_ts"),
         F.expr("count_if(feature_timestamp IS NULL OR txn_ts > feature_timestamp) AS unseen"),
     )

@@ -23,10 +23,10 @@ def distinct_transactions(stream: DataFrame, *columns: str) -> DataFrame:
     return stream.select(*IDENTITY, *columns).dropDuplicates(["transaction_id"])
 
 
-def bronze_rows(messages: DataFrame, source: str = "_metadata.file_path") -> DataFrame:
-    """The messages untouched, with their day of receipt, the load time and ``source``, a SQL expression."""
-    return messages.selectExpr(
-        "*", "CAST(received_at AS DATE) AS ingest_date", "current_timestamp() AS loaded_at", f"{source} AS source"
+def bronze_rows(messages: DataFrame, source: Column) -> DataFrame:
+    """The messages untouched, with their day of receipt, the time of loading and where they came from."""
+    return messages.withColumns(
+        {"ingest_date": F.col("received_at").cast("date"), "loaded_at": F.current_timestamp(), "source": source}
     )
 
 
@@ -41,6 +41,7 @@ def routed_transactions(stream: DataFrame) -> DataFrame:
 def window_totals(stream: DataFrame, slides: Mapping[str, str], lateness_hours: float | None = None) -> DataFrame:
     """Count and spending per customer in windows aligned to 00:00; ``slides`` maps each length to its step.
 
+    Rows are placed by arithmetic, because ``window()`` allows only one length per aggregation.
     A row posted more than ``lateness_hours`` late adds to nothing but ``too_late_count``, and there
     only in its newest window, so that this column sums to the number of rows left out.
     """
@@ -54,7 +55,9 @@ def window_totals(stream: DataFrame, slides: Mapping[str, str], lateness_hours:
             f"{length}L AS length, {back == 0} AS is_newest)"
             for back in range(0, length, step)
         ]
-    too_late = "false" if lateness_hours is None else f"{times.exceeds_hours('txn_ts', 'posted_at', lateness_hours)} IS TRUE"
+    too_late = "false"
+    if lateness_hours is not None:
+        too_late = f"{times.exceeds_hours('txn_ts', 'posted_at', lateness_hours)} IS TRUE"
     rows = distinct_transactions(stream.where(IS_PLACED), "amount", "posted_at").selectExpr(
         "customer_id", f"{times.to_micros('txn_ts')} AS txn_us", f"{too_late} AS too_late",
         f"IF({too_late}, NULL, {money.to_cents('amount')}) AS cents",
@@ -68,7 +71,8 @@ def window_totals(stream: DataFrame, slides: Mapping[str, str], lateness_hours:
     )
     return totals.selectExpr(
         "customer_id", "window_label", f"{times.from_micros('start_us')} AS window_start",
-        f"{times.from_micros('start_us + length')} AS window_end", "txn_count", "total_amount", "max_amount", "too_late_count",
+        f"{times.from_micros('start_us + length')} AS window_end",
+        "txn_count", "total_amount", "max_amount", "too_late_count",
     )
 
 

@@ -15,7 +15,9 @@ from riskloom.sources.tables import KeyedTable
 
 # No row is too late here, so no watermark expires state. RocksDB keeps it on disk instead of on the heap.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -48,7 +50,8 @@ class Pace:
 def append_to_folder(stream: DataFrame, path: str, partition_by: str, pace: Pace) -> DataFrame:
     """Append the stream to a Parquet folder, whose commit log hides unfinished batches, and read it back."""
     spark = stream.sparkSession
-    pace.run(spark, stream.writeStream.format("parquet").option("path", path).partitionBy(partition_by), f"{path}.checkpoint")
+    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(partition_by)
+    pace.run(spark, writer, f"{path}.checkpoint")
     return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
 
 

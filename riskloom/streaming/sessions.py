@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.incremental import customer_spans
 from riskloom.functions import money
 from riskloom.operators.skew import hot_customers, salted_join
 from riskloom.operators.timeline import Frame, Scan, Timeline, over_timelines
@@ -48,16 +49,27 @@ class SessionTable:
             f"{cents} AS total_cents", f"{cents} AS max_cents", "false AS is_stored",
         )
         if self.table.has_loads():
-            pieces = pieces.unionByName(materialize(self._stored_near(transactions)).selectExpr("*", "true AS is_stored"))
-        changes = over_timelines(pieces, ["customer_id"], ["first_txn_ts"], self._join_pieces, hot=hot_customers(pieces))
+            stored = materialize(self._stored_near(transactions))
+            pieces = pieces.unionByName(stored.selectExpr("*", "true AS is_stored"))
+        changes = over_timelines(
+            pieces, ["customer_id"], ["first_txn_ts"], self._join_pieces, hot=hot_customers(pieces)
+        )
         self.table.upsert(changes, unique=True, batch=batch)
 
     def _stored_near(self, transactions: DataFrame) -> DataFrame:
-        spans = transactions.groupBy("customer_id").agg(F.min("txn_ts").alias("first_new"), F.max("txn_ts").alias("last_new"))
-        started = self.table.read(
-            lambda stored: salted_join(stored, spans, ["customer_id"]).where(f"first_txn_ts <= last_new + {self._gap}")
-        )
-        return started.where(f"txn_count > 0 AND last_txn_ts >= first_new - {self._gap}").drop("first_new", "last_new")
+        """The live sessions within the gap of each customer's new transactions.
+
+        A session's end never moves back, so if any version of it is near, its newest one is too.
+        """
+        spans, earliest = customer_spans(transactions)
+
+        def near(stored: DataFrame) -> DataFrame:
+            recent = stored.where(F.col("last_txn_ts") >= earliest - F.expr(self._gap))
+            joined = salted_join(recent, spans, ["customer_id"])
+            touching = f"first_txn_ts <= last_new + {self._gap} AND last_txn_ts >= first_new - {self._gap}"
+            return joined.where(touching).select(*stored.columns)
+
+        return self.table.read(near).where("txn_count > 0")
 
     def _join_pieces(self, pieces: DataFrame, timeline: Timeline) -> DataFrame:
         """A piece opens a session unless an earlier one reaches to within the gap of it."""
@@ -68,7 +80,7 @@ class SessionTable:
             "customer_id",
             """stack(2,
                 opened, last_txn_ts, txn_count, total_cents, max_cents,
-                IF(is_stored, first_txn_ts, NULL), NULL, 0L, NULL, NULL
+                IF(is_stored, first_txn_ts, NULL), last_txn_ts, 0L, NULL, NULL
             ) AS (first_txn_ts, last_txn_ts, txn_count, total_cents, max_cents)""",
         )
         return placed.where("first_txn_ts IS NOT NULL").groupBy(*_KEY).agg(*map(F.expr, _MERGED))

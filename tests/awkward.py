@@ -24,14 +24,16 @@ Rows = list[dict]
 SCHEMAS = {
     "card_transactions": schemas.CARD_TRANSACTIONS,
     "transaction_messages": schemas.TRANSACTION_MESSAGES,
-    "customer_profiles": "customer_id string, age_band string, income_band string, region_name string, risk_score double",
+    "customer_profiles": """
+        customer_id string, age_band string, income_band string, region_name string, risk_score double""",
     "merchants": "merchant_id string, risk_score double",
     "customer_features": schemas.CUSTOMER_FEATURES,
     "default_labels": schemas.LABELS,
     "model_predictions": schemas.PREDICTION_LOG,
     "scoring_requests": schemas.SCORING_REQUESTS,
     "saved_models": schemas.SAVED_MODELS,
-    "regional_unemployment": "region_name string, period_start date, unemployment_rate double, published_at timestamp_ntz",
+    "regional_unemployment": """
+        region_name string, period_start date, unemployment_rate double, published_at timestamp_ntz""",
     "sector_weights": "merchant_category string, risk_weight double",
 }
 
@@ -70,7 +72,9 @@ def tables() -> dict[str, Rows]:
             }
             for customer in [*CUSTOMERS[:-2], "profile only"]
         ],
-        "merchants": [{"merchant_id": merchant, "risk_score": draw.choice(scores)} for merchant in [*MERCHANTS[:-2], "idle"]],
+        "merchants": [
+            {"merchant_id": merchant, "risk_score": draw.choice(scores)} for merchant in [*MERCHANTS[:-2], "idle"]
+        ],
         "customer_features": _with_copies(draw, _snapshots(draw)),
         "default_labels": _with_copies(draw, _labels(draw)),
         "model_predictions": _with_copies(draw, _predictions(draw)),
@@ -121,12 +125,16 @@ def _transactions(draw: random.Random) -> Rows:
         })
     day = datetime(2023, 6, 1)
     special = [
-        ("cancelled", "island", "5.00", day), ("cancelled", "island", "-5.00", day), ("refunded", "lonely", "-0.50", day),
+        ("cancelled", "island", "5.00", day), ("cancelled", "island", "-5.00", day),
+        ("refunded", "lonely", "-0.50", day),
         ("timeless", "far", "7.00", None), ("unpriced", "far", None, day), ("shopless", None, "3.00", day),
         (None, "unvisited", "3.00", day), ("bridge", "far", "1.00", day), ("bridge", "m0", "1.00", day),
     ]
     rows += [
-        {"customer_id": customer, "merchant_id": merchant, "amount": amount and Decimal(amount), "txn_ts": made, "posted_at": day}
+        {
+            "customer_id": customer, "merchant_id": merchant,
+            "amount": amount and Decimal(amount), "txn_ts": made, "posted_at": day
+        }
         for customer, merchant, amount, made in special
     ]
     return [{**row, "transaction_id": f"t{number}"} for number, row in enumerate(rows)]
@@ -183,7 +191,8 @@ def _labels(draw: random.Random) -> Rows:
     return [
         {
             "customer_id": _skewed(draw, [*CUSTOMERS, "label only"]), "event_date": _moment(draw).date(),
-            "is_default": draw.choice([True, False, False, False, None]), "created_at": datetime(2024, 5, 1) + number * _TICK,
+            "is_default": draw.choice([True, False, False, False, None]),
+            "created_at": datetime(2024, 5, 1) + number * _TICK,
         }
         for number in range(420)
     ]
@@ -214,7 +223,9 @@ def _requests(draw: random.Random) -> Rows:
             "request_id": number, "received_at": _moment(draw, [_DAYS[0], *_DAYS[-2:]]),
             "endpoint": draw.choice(["/predict", "/predict", "/predict/batch", "/Predict", "/health"]),
             "customer_id": _skewed(draw, asked),
-            "customer_ids": _sometimes_null(draw, [_skewed(draw, asked) for _ in range(draw.choice([0, 1, 3, 12]))], 0.1),
+            "customer_ids": _sometimes_null(
+                draw, [_skewed(draw, asked) for _ in range(draw.choice([0, 1, 3, 12]))], 0.1
+            ),
             "include_explanation": draw.choice([True, False, None]),
             "latency_seconds": draw.choice(durations), "feature_fetch_seconds": draw.choice(durations),
         }
@@ -233,7 +244,8 @@ def random_tree(draw: random.Random, features: list[str], depth: int) -> Rows:
             left, right = grow(levels - 1), grow(levels - 1)
             nodes[position] = {
                 "feature": draw.choice(features), "threshold": draw.choice([0.0, 1.0, 1.5, 2.0]), "left_node": left,
-                "right_node": right, "missing_left": draw.random() < 0.5, "cover": nodes[left]["cover"] + nodes[right]["cover"],
+                "right_node": right, "missing_left": draw.random() < 0.5,
+                "cover": nodes[left]["cover"] + nodes[right]["cover"],
             }
         return position
 

@@ -18,7 +18,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session({"spark.master": "local[*]", "spark.driver.memory": "3g", "spark.sql.shuffle.partitions": "4"})
+    session = build_session(
+        {"spark.master": "local[*]", "spark.driver.memory": "3g", "spark.sql.shuffle.partitions": "4"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,7 +13,9 @@ Graph = dict[tuple, dict[tuple, float]]
 
 def load_graph(data_dir: str) -> Graph:
     """Each node's neighbours with the weights of their edges."""
-    graph: Graph = {tuple(row.values()): {} for row in sql_rows(f"WITH {GRAPH} SELECT * FROM nodes ORDER BY ALL", data_dir)}
+    graph: Graph = {
+        tuple(row.values()): {} for row in sql_rows(f"WITH {GRAPH} SELECT * FROM nodes ORDER BY ALL", data_dir)
+    }
     for row in sql_rows(f"WITH {GRAPH} SELECT * FROM arcs ORDER BY ALL", data_dir):
         graph[row["node_type"], row["node_id"]][row["to_type"], row["to_id"]] = row["weight"]
     return graph
@@ -38,7 +40,8 @@ def betweenness(graph: Graph, sources=None) -> dict[tuple, float]:
     shares = dict.fromkeys(graph, 0.0)
     for start, middle, end in permutations(graph, 3):
         if start in sources and middle in paths[start] and end in paths[start]:
-            (first, ways_in), (second, ways_out), (direct, ways) = paths[start][middle], paths[middle][end], paths[start][end]
+            (first, ways_in), (second, ways_out) = paths[start][middle], paths[middle][end]
+            direct, ways = paths[start][end]
             shares[middle] += ways_in * ways_out / ways if first + second == direct else 0
     size = len(graph)
     return {node: share * size / len(sources) / (size - 1) / (size - 2) for node, share in shares.items()}

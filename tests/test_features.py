@@ -23,7 +23,9 @@ def hourly_ledger(spark, amounts):
         (f"t{hour}", "c", datetime(2024, 1, 1) + timedelta(hours=hour), amount and Decimal(amount))
         for hour, amount in enumerate(amounts)
     ]
-    return spark.createDataFrame(rows, "transaction_id string, customer_id string, txn_ts timestamp_ntz, amount decimal(12,2)")
+    return spark.createDataFrame(
+        rows, "transaction_id string, customer_id string, txn_ts timestamp_ntz, amount decimal(12,2)"
+    )
 
 
 @pytest.mark.parametrize("label, hours", [("1h", 1), ("7d", 168), ("2w", 336), ("1m", 720)])
@@ -38,7 +40,9 @@ def test_a_bad_window_label_is_refused(spark, label):
 
 
 def test_month_starts():
-    assert times.month_starts(date(2023, 11, 2), date(2024, 2, 1)) == [date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)]
+    assert times.month_starts(date(2023, 11, 2), date(2024, 2, 1)) == [
+        date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1)
+    ]
 
 
 def test_huge_amounts_neither_blur_their_window_nor_leave_a_trace(spark):
@@ -47,17 +51,20 @@ def test_huge_amounts_neither_blur_their_window_nor_leave_a_trace(spark):
     assert rows[1].std_amount_2h == pytest.approx(statistics.stdev([0.0, 0.01]), rel=1e-12)
     assert (rows[3].std_amount_2h, rows[3].total_amount_2h, rows[3].max_amount_2h) == (0.0, 0.2, 0.1)
     assert (rows[4].avg_amount_2h, rows[4].spending_cv_2h) == (0.0, rows[4].std_amount_2h)
-    assert (rows[6].txn_count_2h, rows[6].total_amount_2h, rows[6].max_amount_2h, rows[6].amount_zscore) == (2, None, None, 0.0)
+    assert (rows[6].txn_count_2h, rows[6].total_amount_2h, rows[6].max_amount_2h) == (2, None, None)
+    assert rows[6].amount_zscore == 0.0
 
 
 def test_columns_may_have_other_names_and_types(spark):
     rows = spark.createDataFrame(
-        [(1, 7, "2024-01-06 23:00:00", 10.1), (2, 7, "2024-01-08 23:00:00", 20.2)], "id long, account int, at string, value double"
+        [(1, 7, "2024-01-06 23:00:00", 10.1), (2, 7, "2024-01-08 23:00:00", 20.2)],
+        "id long, account int, at string, value double"
     )
     columns = LedgerColumns(transaction_id="id", customer_id="account", txn_ts="at", amount="value")
     (row,) = summary.customer_summary(rows, ["12h", "3d"], columns).collect()
     assert (row.account, row.at, row.account_age_days) == (7, datetime(2024, 1, 8, 23), 2)
-    assert (row.txn_count_12h, row.total_amount_3d, row.weekend_ratio_3d, row.txn_velocity_change_3d) == (1, 30.3, 0.5, 1.0)
+    assert (row.txn_count_12h, row.total_amount_3d) == (1, 30.3)
+    assert (row.weekend_ratio_3d, row.txn_velocity_change_3d) == (0.5, 1.0)
     assert "weekend_ratio_12h" not in row.asDict()
 
 

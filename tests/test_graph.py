@@ -46,7 +46,9 @@ def test_betweenness_from_pivots_with_partitioned_arcs(spark, awkward_dir, at_sc
     numbered = NumberedGraph.of(TransactionGraph(read_table(spark, awkward_dir, "card_transactions")))
     numbers = by_node(numbered.nodes.collect(), "node")
     assert sorted(numbers.values()) == list(range(numbered.node_count))
-    expected = graphs.betweenness(graphs.load_graph(awkward_dir), [node for node, number in numbers.items() if number < 35])
+    expected = graphs.betweenness(
+        graphs.load_graph(awkward_dir), [node for node, number in numbers.items() if number < 35]
+    )
     estimated = by_node(betweenness(numbered, exact_up_to=10, pivots=35).collect(), "betweenness_centrality")
     assert estimated == pytest.approx(expected, rel=1e-9, abs=0)
 

@@ -31,7 +31,9 @@ FEATURES = ["x", "y", "noise", "constant", "absent"]
 def checkerboard(spark, first: int, last: int):
     """Defaults depend on whether x and y have the same sign, which neither reveals alone."""
     uniform = "hash(id, '{}') / 2147483648D"
-    rows = spark.range(first, last).selectExpr("id", *(f"{uniform.format(name)} AS {name}" for name in ("x", "y", "noise")))
+    rows = spark.range(first, last).selectExpr(
+        "id", *(f"{uniform.format(name)} AS {name}" for name in ("x", "y", "noise"))
+    )
     return rows.selectExpr(
         "string(id) AS customer_id", "date_add(DATE '2023-01-01', int(id % 50)) AS event_date",
         f"(x * y > 0) != ({uniform.format('flip')} > 0.9) AS is_default",
@@ -60,14 +62,17 @@ def expected_value(tree, row, present, position=0) -> float:
         return node["leaf_value"]
     children = node["left_node"], node["right_node"]
     if node["feature"] not in present:
-        return sum(tree[child]["cover"] * expected_value(tree, row, present, child) for child in children) / node["cover"]
+        weighted = (tree[child]["cover"] * expected_value(tree, row, present, child) for child in children)
+        return sum(weighted) / node["cover"]
     value = row[node["feature"]]
     goes_left = value < node["threshold"] if math.isfinite(value) else node["missing_left"]
     return expected_value(tree, row, present, children[0 if goes_left else 1])
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(), st.lists(st.sampled_from([-1, 0, 1, 1.5, 3, math.nan, math.inf, -math.inf]), min_size=5, max_size=5))
+@given(
+    st.integers(), st.lists(st.sampled_from([-1, 0, 1, 1.5, 3, math.nan, math.inf, -math.inf]), min_size=5, max_size=5)
+)
 def test_margins_and_shapley_values_follow_their_definitions(seed, values):
     draw, row = random.Random(seed), dict(zip(FEATURES, values))
     trees = [awkward.random_tree(draw, FEATURES, depth) for depth in (0, 3, 6)]
@@ -168,7 +173,9 @@ def test_an_unfitted_ensemble_and_an_unknown_version_fail_clearly(spark, trainin
 
 def test_the_sample_configuration_states_the_defaults_and_typos_are_refused():
     sample = TrainingConfig.load(str(Path(__file__).parents[1] / "configs" / "training.toml"))
-    assert (sample.span, sample.features, sample.ensemble) == (TrainingConfig().span, TrainingConfig().features, TrainingConfig().ensemble)
+    assert (sample.span, sample.features, sample.ensemble) == (
+        TrainingConfig().span, TrainingConfig().features, TrainingConfig().ensemble
+    )
     with pytest.raises(ValueError, match="'depth' is not a setting"):
         TrainingConfig.load(overrides={"ensemble": {"learner_a": {"depth": 3}}})
     with pytest.raises(ValueError, match="follow one another"):

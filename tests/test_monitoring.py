@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from riskloom.models.calibration import CALIBRATION_MAP, calibrate
+from riskloom.models.calibration import calibrate
 from riskloom.plans import monitoring as jobs
 from riskloom.plans import monitoring_sql
 from riskloom.policy import QUALITY_GATES, Period
@@ -46,7 +46,8 @@ def test_latency_percentiles_are_within_their_error(spark, request, tables):
 def test_feature_quantiles_are_within_their_error(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = groups(
-        f"WITH {monitoring_sql.FEATURE_VALUES} SELECT subject, date_trunc('month', day)::DATE, list(value) FROM cells GROUP BY ALL",
+        f"""WITH {monitoring_sql.FEATURE_VALUES}
+            SELECT subject, date_trunc('month', day)::DATE, list(value) FROM cells GROUP BY ALL""",
         data_dir,
     )
     for row in jobs.feature_quantiles_approx(spark, data_dir).collect():
@@ -64,7 +65,8 @@ def test_rerunning_a_day_of_drift_adds_no_rows_and_alerts_are_listed(spark, awkw
     stored = FeatureStore(spark, str(tmp_path)).feature_drift_metrics.read()
     assert_matches_sql(stored.drop("metric_id", "created_at"), monitoring_sql.DRIFT_MONITOR, awkward_dir)
     assert len({row.metric_id for row in stored.collect()}) == len(everything)
-    assert read_published(spark, f"{tmp_path}/alerts/drift").count() == sum(row.drift_detected for row in everything) > 0
+    alerts = read_published(spark, f"{tmp_path}/alerts/drift")
+    assert alerts.count() == sum(row.drift_detected for row in everything) > 0
 
 
 def test_late_labels_replace_a_day_of_performance(spark, tmp_path):
@@ -74,7 +76,10 @@ def test_late_labels_replace_a_day_of_performance(spark, tmp_path):
         return {"customer_id": customer, "event_date": date(2024, 3, 31), "is_default": is_default, "created_at": made}
 
     awkward.write_table(tmp_path, "model_predictions", [
-        {"prediction_id": name, "customer_id": name, "prediction_timestamp": made, "risk_score": score, "model_version": "m"}
+        {
+            "prediction_id": name, "customer_id": name, "prediction_timestamp": made,
+            "risk_score": score, "model_version": "m"
+        }
         for name, score in (("sound", 0.9), ("failing", 0.1))
     ])
     awkward.write_table(tmp_path, "default_labels", [label("sound", False)])
@@ -98,12 +103,18 @@ def test_missed_gates_are_listed_with_value_and_threshold(spark, awkward_dir, tm
 @pytest.mark.parametrize("job", [jobs.drift_monitor, jobs.retrain_trigger, jobs.target_drift, jobs.drift_chi2])
 def test_drift_without_a_baseline(spark, tmp_path, job):
     tables = awkward.tables()
-    for name, column in (("customer_features", "feature_timestamp"), ("default_labels", "event_date"), ("card_transactions", "txn_ts")):
+    for name, column in (
+        ("customer_features", "feature_timestamp"), ("default_labels", "event_date"), ("card_transactions", "txn_ts")
+    ):
         awkward.write_table(tmp_path, name, [row for row in tables[name] if str(row[column]) >= "2024-03-15"])
     assert_matches_sql(job(spark, str(tmp_path)), getattr(monitoring_sql, job.__name__.upper()), str(tmp_path))
 
 
 def test_a_saved_map_calibrates_scores_it_has_never_seen(spark):
-    steps = spark.createDataFrame([("m", 0.2, 0.3, 0.05), ("m", 0.6, 0.8, 0.5)], CALIBRATION_MAP)
-    scores = spark.createDataFrame([("m", 0.0), ("m", 0.5), ("m", 0.6), ("m", 1.0), ("new", 0.5)], ["model_version", "risk_score"])
+    steps = spark.createDataFrame(
+        [("m", 0.2, 0.05), ("m", 0.6, 0.5)], ["model_version", "lowest_score", "calibrated_score"]
+    )
+    scores = spark.createDataFrame(
+        [("m", 0.0), ("m", 0.5), ("m", 0.6), ("m", 1.0), ("new", 0.5)], ["model_version", "risk_score"]
+    )
     assert [row.calibrated_score for row in sorted(calibrate(scores, steps).collect())] == [0.05, 0.05, 0.5, 0.5, None]

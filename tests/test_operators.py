@@ -12,8 +12,9 @@ from riskloom.operators.distribution import exact_medians
 from riskloom.operators.isotonic import isotonic_steps
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.loads import cut_into_loads
+from riskloom.operators.numbering import number_rows
 from riskloom.operators.skew import HotKeys, salted_join
-from riskloom.operators.timeline import Frame, Scan, SlicedTimeline, WholeTimeline, number_rows
+from riskloom.operators.timeline import Frame, Scan, SlicedTimeline, WholeTimeline
 from riskloom.operators.trailing import Trailing, trailing
 from riskloom.sources.inputs import read_table
 
@@ -63,7 +64,9 @@ def test_scans_match_brute_force(events, timeline):
 
 @pytest.mark.parametrize("timeline", TIMELINES)
 def test_previous_row_keeps_its_nulls(events, timeline):
-    result = sorted(timeline.previous(events, {"before": "value"}).collect(), key=lambda row: (str(row.key), row.tick, row.id))
+    result = sorted(
+        timeline.previous(events, {"before": "value"}).collect(), key=lambda row: (str(row.key), row.tick, row.id)
+    )
     assert result[0].before is None
     for earlier, row in zip(result, result[1:]):
         assert row.before == (earlier.value if earlier.key == row.key else None)
@@ -99,7 +102,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, events, at_scale, how):
-    dimension = spark.createDataFrame([("big", 1), ("big", 2), ("a", 3), (None, 4), ("unused", 5)], "key string, tag int")
+    dimension = spark.createDataFrame(
+        [("big", 1), ("big", 2), ("a", 3), (None, 4), ("unused", 5)], "key string, tag int"
+    )
     assert HotKeys.find(events, "key")
     salted, plain = salted_join(events, dimension, ["key"], how), events.join(dimension, "key", how)
     assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
@@ -107,24 +112,32 @@ def test_salted_join_equals_plain_join(spark, events, at_scale, how):
 
 def test_asof_join_never_looks_ahead_and_ignores_nulls(spark):
     probes = spark.createDataFrame(
-        [(1, "k", 4), (2, "k", 5), (3, "k", 9), (4, "k", None), (5, None, 9), (6, "other", 9)], "id int, key string, at int"
+        [(1, "k", 4), (2, "k", 5), (3, "k", 9), (4, "k", None), (5, None, 9), (6, "other", 9)],
+        "id int, key string, at int"
     )
     history = spark.createDataFrame(
-        [("k", 5, 1, "first"), ("k", 5, 2, "restated"), ("k", 8, 1, None), ("k", None, 9, "timeless"), (None, 1, 1, "keyless")],
+        [
+            ("k", 5, 1, "first"), ("k", 5, 2, "restated"), ("k", 8, 1, None),
+            ("k", None, 9, "timeless"), (None, 1, 1, "keyless")
+        ],
         "key string, since int, written int, state string",
     )
-    joined = asof_join(probes, history, ["key"], at="at", valid_from="since", precedence=["since", "written"], how="left")
+    joined = asof_join(
+        probes, history, ["key"], at="at", valid_from="since", precedence=["since", "written"], how="left"
+    )
     found = {row.id: (row.since, row.state) for row in joined.collect()}
     assert found == {2: (5, "restated"), 3: (8, None)} | dict.fromkeys((1, 4, 5, 6), (None, None))
 
 
 def test_latest_row_wins_with_its_nulls(spark):
-    rows = spark.createDataFrame([("k", None, "a"), ("k", 1, "b"), ("k", 2, None), ("k", 2, None)], "key string, at int, v string")
+    rows = spark.createDataFrame(
+        [("k", None, "a"), ("k", 1, "b"), ("k", 2, None), ("k", 2, None)], "key string, at int, v string"
+    )
     assert [tuple(row) for row in latest_per_key(rows, ["key"], ["at"]).collect()] == [("k", 2, None)]
 
 
 def test_rows_are_numbered_across_slices(events, at_scale):
-    numbered = sorted(number_rows(events, ["tick", "id"], "position").collect(), key=lambda row: (row.tick, row.id))
+    numbered = sorted(number_rows(events, ["tick"], ["id"], "position").collect(), key=lambda row: (row.tick, row.id))
     assert [row.position for row in numbered] == list(range(301))
 
 
@@ -137,7 +150,9 @@ def test_medians_are_exact(spark, at_scale):
     present = {name: [value for value in values if value is not None] for name, values in columns.items()}
     medians = exact_medians(rows, rows.columns)
     assert medians.pop("empty") is None
-    assert medians == pytest.approx({name: statistics.median(values) for name, values in present.items() if values}, rel=1e-14)
+    assert medians == pytest.approx(
+        {name: statistics.median(values) for name, values in present.items() if values}, rel=1e-14
+    )
 
 
 def test_isotonic_fit_is_the_same_over_several_levels_of_merging(spark):

@@ -30,7 +30,8 @@ def store_dir(spark, awkward_dir, tmp_path_factory) -> str:
 
 def test_the_catalogue():
     assert (len(set(MODEL_FEATURES)), len(set(STORED_FEATURES))) == (42, 45)
-    assert select_features(["volatility", "unheard of"], exclude=["spending_cv_7d"]) == ["spending_cv_30d", "amount_zscore"]
+    chosen = select_features(["volatility", "unheard of"], exclude=["spending_cv_7d"])
+    assert chosen == ["spending_cv_30d", "amount_zscore"]
 
 
 def test_setting_up_again_changes_nothing(spark, awkward_dir, store_dir):
@@ -61,7 +62,9 @@ def test_ids_are_values_never_query_text(spark, store_dir):
 def test_snapshot_loads_may_come_in_any_order(spark, awkward_dir, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     for part in (2, 0, 1, 2):
-        store.load_snapshots(read_table(spark, awkward_dir, "customer_features").where(f"pmod(hash(created_at), 3) = {part}"))
+        store.load_snapshots(
+            read_table(spark, awkward_dir, "customer_features").where(f"pmod(hash(created_at), 3) = {part}")
+        )
     assert_matches_sql(store.customer_features.read(), store_sql.FEATURE_STORE_UPSERT, awkward_dir)
 
 
@@ -75,10 +78,13 @@ def test_the_nightly_refresh_agrees_with_the_jobs_it_combines(spark, awkward_dir
               FROM ({graph_sql.GRAPH_STRUCTURE_FEATURES}) JOIN ({graph_sql.PAGERANK}) USING (node_type, node_id)
               WHERE node_type = 'customer')
         JOIN ({graph_sql.MERCHANT_RISK_EXPOSURE}) USING (customer_id) JOIN ({graph_sql.PEER_RISK}) USING (customer_id)
-        LEFT JOIN (WITH {features_sql.FEATURES} SELECT * FROM features QUALIFY {features_sql.IS_ANCHOR}) USING (customer_id)
+        LEFT JOIN (WITH {features_sql.FEATURES} SELECT * FROM features QUALIFY {features_sql.IS_ANCHOR})
+            USING (customer_id)
         LEFT JOIN ({features_sql.AMOUNT_VELOCITY_CHANGE}) USING (customer_id, transaction_id)
         LEFT JOIN ({features_sql.DIVERSITY_FEATURES}) USING (customer_id, transaction_id)"""
-    assert_matches_sql(snapshots.select("customer_id", "feature_timestamp", "feature_version", *fixed), expected, awkward_dir)
+    assert_matches_sql(
+        snapshots.select("customer_id", "feature_timestamp", "feature_version", *fixed), expected, awkward_dir
+    )
 
     exact = graphs.betweenness(graphs.load_graph(awkward_dir))
     for row in snapshots.collect():
@@ -90,10 +96,31 @@ def test_the_nightly_refresh_agrees_with_the_jobs_it_combines(spark, awkward_dir
 
     store = FeatureStore(spark, str(tmp_path))
     store.load_snapshots(snapshots)
-    keys = f"SELECT customer_id, feature_timestamp FROM customer_features UNION SELECT customer_id, feature_timestamp FROM ({expected})"
+    keys = f"""SELECT customer_id, feature_timestamp FROM customer_features
+               UNION SELECT customer_id, feature_timestamp FROM ({expected})"""
     assert_matches_sql(store.customer_features.read().select("customer_id", "feature_timestamp"), keys, awkward_dir)
 
 
+def test_signals_agree_with_the_jobs_they_come_from(spark, tiny_dir):
+    signals = jobs.customer_signals(spark, tiny_dir)
+    last_days = "SELECT customer_id, max(txn_ts)::DATE AS event_date FROM card_transactions GROUP BY ALL"
+    regional = features_sql.REGIONAL_UNEMPLOYMENT_DELTA.replace("FROM default_labels", f"FROM ({last_days})")
+    expected = f"""
+        SELECT customer_id, txn_velocity_1h, txn_velocity_24h, spending_volatility_7d, merchant_diversity_score,
+            category_concentration, weekend_ratio, pagerank_score AS account_centrality,
+            propagated_risk AS merchant_risk_propagation, regional_unemployment_delta, sector_exposure_score
+        FROM (SELECT *, node_id AS customer_id
+              FROM ({graph_sql.PAGERANK}) JOIN ({graph_sql.RISK_PROPAGATION}) USING (node_type, node_id)
+              WHERE node_type = 'customer')
+        JOIN ({features_sql.SECTOR_EXPOSURE}) USING (customer_id)
+        LEFT JOIN ({features_sql.BEHAVIOUR_SCORES}) USING (customer_id)
+        LEFT JOIN ({regional}) USING (customer_id)
+        LEFT JOIN (FROM ({features_sql.VELOCITY_INCLUSIVE})
+                   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY txn_ts DESC) = 1) USING (customer_id)"""
+    assert_matches_sql(signals.drop("community_risk_score"), expected, tiny_dir)
+    assert all(0 <= row.community_risk_score <= 1 for row in signals.collect())
+
+
 def test_activity_of_hot_customers_equals_that_computed_whole(spark, awkward_dir, request):
     ledger = read_table(spark, awkward_dir, "card_transactions")
     whole = sorted(summary.customer_activity(ledger).collect())
@@ -119,7 +146,9 @@ def test_a_backfill_resumes_and_a_redone_month_replaces_only_itself(spark, awkwa
 
 def test_the_training_dataset_takes_period_features_and_label(spark, tiny_dir):
     june = Period(date(2023, 6, 1), date(2023, 6, 30))
-    chosen = jobs.training_dataset(spark, tiny_dir, period=june, features=["amount_zscore"], label_column="days_past_due")
+    chosen = jobs.training_dataset(
+        spark, tiny_dir, period=june, features=["amount_zscore"], label_column="days_past_due"
+    )
     assert chosen.columns[2] == "days_past_due"
     expected = f"""SELECT customer_id, event_date, feature_timestamp, feature_version, amount_zscore
                    FROM ({store_sql.TRAINING_DATASET}) WHERE event_date BETWEEN '2023-06-01' AND '2023-06-30'"""
@@ -150,7 +179,9 @@ def test_statistics_of_one_feature(spark, awkward_dir):
 
 def test_the_holdout_is_a_stable_fifth_of_the_customers(spark, sample_dir):
     rows = jobs.holdout_split(spark, sample_dir)
-    assert_matches_sql(rows.drop("split"), f"WITH {store_sql.STORE} FROM kept_labels WHERE is_default IS NOT NULL", sample_dir)
+    assert_matches_sql(
+        rows.drop("split"), f"WITH {store_sql.STORE} FROM kept_labels WHERE is_default IS NOT NULL", sample_dir
+    )
     splits = sorted(rows.select("customer_id", "split").distinct().collect())
     assert len(splits) == len(dict(splits))
     for part in (splits, splits[:len(splits) // 2]):

@@ -80,12 +80,15 @@ def test_bronze_records_load_time_and_source_and_feeds_silver(spark, awkward_dir
     streams.bronze_ingest(spark, awkward_dir, str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/bronze/transaction_messages.parquet").collect()
     assert all(row.loaded_at and "transaction_messages" in row.source for row in stored)
-    assert_matches_sql(ingest.silver_transactions(spark, f"{tmp_path}/bronze"), ingest_sql.SILVER_TRANSACTIONS, awkward_dir)
+    assert_matches_sql(
+        ingest.silver_transactions(spark, f"{tmp_path}/bronze"), ingest_sql.SILVER_TRANSACTIONS, awkward_dir
+    )
 
 
 def test_rows_too_late_for_sliding_windows_are_counted_once(spark, awkward_dir, tmp_path):
     streams.stream_velocity_sliding(spark, awkward_dir, str(tmp_path))
-    late = f"WITH {features_sql.PLACED} SELECT count(*) AS rows_too_late FROM placed WHERE posted_at > txn_ts + INTERVAL 24 HOUR"
+    late = f"""WITH {features_sql.PLACED}
+               SELECT count(*) AS rows_too_late FROM placed WHERE posted_at > txn_ts + INTERVAL 24 HOUR"""
     assert [read_report(spark, str(tmp_path), "stream_velocity_sliding")] == sql_rows(late, awkward_dir)
 
 
