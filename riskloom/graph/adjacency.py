@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import HotKeys, salted_join, shuffle_partitions
+from riskloom.operators.skew import HotKeys, salted_join
+from riskloom.session import shuffle_partitions
 
 BROADCAST_NODES = "spark.riskloom.broadcastNodes"
 _DEFAULT_BROADCAST_NODES = 200_000

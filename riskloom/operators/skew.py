@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_partitions
+
 HOT_KEY_ROWS = "spark.riskloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _PROBED_ROWS_PER_HOT_KEY = 1_000
@@ -18,10 +20,6 @@ _PIECES_PER_TASK = 4
 _SALT = "_salt"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that need splitting, by hash, with the number of pieces for each.

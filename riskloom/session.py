@@ -20,6 +20,25 @@ SETTINGS = {
 }
 
 
+def small_local_settings(cores: str = "*", partitions: int = 8) -> dict[str, str]:
+    """Overrides for little data on one machine, where compiling and allocating outweigh the work itself."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName("riskloom").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.session import runs_locally, shuffle_partitions
 from riskloom.sources.inputs import stream_table
 from riskloom.sources.scratch import fresh_folder
 from riskloom.sources.tables import KeyedTable
 
 # No row is too late here, so no watermark expires state. RocksDB keeps it on disk instead of on the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,7 +40,7 @@ class Pace:
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(spark, _STATE_SETTINGS):
+        with _applied(spark, _state_settings(spark)):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -84,14 +85,26 @@ def merge_batches(stream: DataFrame, table: KeyedTable, merge: Callable[[DataFra
     pace.run(spark, stream.writeStream.foreachBatch(once), f"{table.path}.checkpoint")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State store settings that the session leaves open. On one machine, more stores than cores only cost."""
+    settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if runs_locally(spark):
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
+    return settings
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session doesn't have, for as long as a query needs to start and copy them."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings just for as long as a query needs to start, which is when it copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.graph.adjacency import BROADCAST_NODES
 from riskloom.operators.skew import HOT_KEY_ROWS
-from riskloom.session import build_session
+from riskloom.session import build_session, small_local_settings
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
@@ -18,9 +18,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        {"spark.master": "local[*]", "spark.driver.memory": "3g", "spark.sql.shuffle.partitions": "4"}
-    )
+    session = build_session(small_local_settings(partitions=4))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

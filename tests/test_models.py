@@ -131,6 +131,14 @@ def test_a_fit_ignores_its_held_out_fold_and_the_layout_of_its_input(training):
     assert plain.forest.nodes.tolist() == tampered.forest.nodes.tolist()
 
 
+def test_margins_that_drop_out_of_the_cache_are_recomputed_alike(training, monkeypatch):
+    fit = Fit(replace(DEPTHWISE, rounds=12, learning_rate=1.0))
+    (cached,) = boost(training, [fit])
+    monkeypatch.setattr(type(training.rows), "persist", lambda rows: rows)
+    (recomputed,) = boost(training, [fit])
+    assert cached.forest.nodes.tolist() == recomputed.forest.nodes.tolist()
+
+
 def test_boosting_copes_with_a_single_row(spark):
     (model,) = boost(TrainingSet.prepare(checkerboard(spark, 0, 1), FEATURES), [Fit(replace(DEPTHWISE, rounds=3))])
     assert np.isfinite(model.forest.margin(np.full((1, 5), np.nan))).all() and not model.gains.any()
