@@ -21,11 +21,12 @@ SETTINGS = {
 
 
 def small_local_settings(cores: str = "*", partitions: int = 8) -> dict[str, str]:
-    """Overrides for little data on one machine, where compiling and allocating outweigh the work itself."""
+    """Overrides for little data on one machine, where loading classes and allocating outweigh the work itself."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(partitions),
     }
