@@ -16,11 +16,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import HotKeys
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize_and_measure
+
+_PROBES_PER_SLICE = 32
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Frame(IntEnum):
@@ -55,6 +58,11 @@ class Scan:
     def is_lagged(self) -> bool:
         return self.frame in (Frame.OLDER, Frame.NEWER)
 
+    @property
+    def looks_ahead(self) -> bool:
+        """Whether the frame reaches to the key's last row."""
+        return self.frame in (Frame.ALL, Frame.NEWER)
+
 
 @dataclass(frozen=True)
 class Timeline(ABC):
@@ -89,7 +97,8 @@ class WholeTimeline(Timeline):
     """For keys that each fit one task: plain window functions."""
 
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        columns = [f"{scan.op}({scan.value}) {self._window(scan)} AS {name}" for name, scan in _by_frame(scans)]
+        by_frame = sorted(scans.items(), key=lambda item: item[1].frame)
+        columns = [f"{scan.op}({scan.value}) {self._window(scan)} AS {name}" for name, scan in by_frame]
         return rows.selectExpr("*", *columns)
 
     def previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -109,25 +118,29 @@ class WholeTimeline(Timeline):
 
 @dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """For the few hot keys: windows within slices, plus what is carried in from the other slices."""
+    """For the few hot keys: windows within slices, plus what is carried in from the other slices.
+
+    A row starts to count for a scan at its own position or, if the scan has a lag, that much later.
+    Only the slice in which this happens needs the row itself, so it is copied there if it isn't there
+    already. For all other slices the row counts entirely or not at all, and a total will do.
+    """
 
     slices: int
 
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-        # Range partitioning reads its input twice, first to sample the bounds. Those differ from run
-        # to run, so the slices too are written down before they are used twice.
-        events, order = self._events(materialize(rows), sorted({scan.lag for scan in scans.values() if scan.is_lagged}))
-        ranged = events.repartitionByRange(self.slices, *self.keys, *order)
-        events = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-
-        local = [
-            f"{_aggregate(scan)} {_directed_window(scan, [*self.keys, '_slice'], order, scan.frame)} AS {name}"
-            for name, scan in _by_frame(scans)
-        ]
-        one_per_task = events.repartitionById(self.slices, "_slice")
-        scanned = one_per_task.selectExpr("*", f"{self._place} AS _place", *local).where("_lag IS NULL")
-        # Only a slice's first and last key can continue elsewhere: at most two carried rows per slice.
-        joined = scanned.join(F.broadcast(self._carried(events, scans)), "_place", "left")
+        lags = sorted({scan.lag for scan in scans.values() if scan.is_lagged})
+        copies = self._with_slices(rows, lags).selectExpr("*", "explode(array_distinct(_due_in)) AS _slice")
+
+        def due_here(scan: Scan) -> Scan:
+            entry = 1 + lags.index(scan.lag) if scan.is_lagged else 0
+            return replace(scan, value=f"IF(_due_in[{entry}] = _slice, {scan.value}, NULL)")
+
+        local = {name: due_here(scan) for name, scan in scans.items()}
+        within_slices = WholeTimeline((*self.keys, "_slice"), self.order)
+        scanned = within_slices.scan(copies.repartitionById(self.slices, "_slice"), local).where("_due_in[0] = _slice")
+        # Each bound between slices cuts at most one key, so at most two rows per slice are carried.
+        carried = F.broadcast(self._carried(copies, local))
+        joined = scanned.selectExpr("*", f"{self._place} AS _place").join(carried, "_place", "left")
         return joined.selectExpr(*rows.columns, *(f"{_merged(name, scan)} AS {name}" for name, scan in scans.items()))
 
     def previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -143,28 +156,48 @@ class SlicedTimeline(Timeline):
     def _place(self) -> str:
         return f"struct({', '.join(self.keys)}, _slice)"
 
-    def _events(self, rows: DataFrame, lags: Sequence[int]) -> tuple[DataFrame, list[str]]:
-        """Repeat each row one lag later, just ahead of the real rows of that instant.
+    def _position(self, lag: int | None) -> str:
+        """A row's place in the order of all rows or, with a lag, the place just ahead of the rows that much later."""
+        due = self.time if lag is None else f"{self.time} + {lag}L"
+        parts = [*self.keys, due, str(lag is None), *self.order[1:]]
+        return f"struct({', '.join(f'{part} AS part_{index}' for index, part in enumerate(parts))})"
 
-        The echoes before a real row are then its ``OLDER`` frame, and those after it its ``NEWER`` frame.
-        """
-        if not lags:
-            return rows.selectExpr("*", "CAST(NULL AS BIGINT) AS _lag"), list(self.order)
-        echoed = rows.selectExpr("*", f"explode(array(NULL, {', '.join(f'{lag}L' for lag in lags)})) AS _lag")
-        events = echoed.selectExpr("*", f"{self.time} + coalesce(_lag, 0) AS _due", "_lag IS NULL AS _is_real")
-        return events, ["_due", "_is_real", *self.order[1:]]
+    def _with_slices(self, rows: DataFrame, lags: Sequence[int]) -> DataFrame:
+        """``rows`` with ``_due_in``: the slice of their own position, then that of their position at each lag.
 
-    def _carried(self, events: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        As in range partitioning, the bounds are quantiles of a sample whose size depends only on the
+        number of slices. They affect the balance of the slices, never a result.
+        """
+        rows, found = materialize_and_measure(rows, size=F.expr("count(*)"))
+        positions = f"array({', '.join(map(self._position, (None, *lags)))})"
+        rate = min(1.0, _PROBES_PER_SLICE * self.slices / max(found["size"] * (1 + len(lags)), 1))
+        probed = rows.sample(fraction=rate, seed=0)
+        probes = probed.selectExpr(f"sort_array(flatten(collect_list({positions}))) AS seen")
+        is_bound = f"rank * {self.slices}L % size(seen) < {self.slices} AND rank > 0"
+        chosen = probes.selectExpr(f"filter(seen, (position, rank) -> {is_bound}) AS bounds")
+        text = chosen.select(F.to_json("bounds", _EXACT_TIMES)).first()[0]
+        bounds = F.sort_array(F.from_json(F.lit(text), chosen.schema[0].dataType, _EXACT_TIMES))
+        steps = F.lit([2 ** power for power in reversed(range(self.slices.bit_length()))])
+
+        def bisect(position: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(bounds, below + step - 1) <= position, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return rows.withColumn("_due_in", F.transform(F.expr(positions), bisect))
+
+    def _carried(self, copies: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """For every slice of a key that spans several, what the other slices add to each scan."""
-        totals = events.groupBy(*self.keys, "_slice").agg(
-            *(F.expr(f"{_aggregate(scan)} AS {name}") for name, scan in scans.items())
+        totals = copies.groupBy(*self.keys, "_slice").agg(
+            *(F.expr(f"{scan.op}({scan.value}) AS {name}") for name, scan in scans.items())
         )
-        carried = [
-            f"{scan.op}({name}) {_directed_window(scan, self.keys, ['_slice'], Frame.BEFORE)} AS _carried_{name}"
-            for name, scan in _by_frame(scans)
-        ]
-        spanned = f"count(*) {_over(self.keys, ['_slice'], _ROWS[Frame.ALL])} AS _spanned"
-        return totals.selectExpr(f"{self._place} AS _place", *carried, spanned).where("_spanned > 1")
+        across = {
+            f"_carried_{name}": Scan(scan.op, name, scan.frame if scan.looks_ahead else Frame.BEFORE)
+            for name, scan in scans.items()
+        }
+        carried = WholeTimeline(self.keys, ("_slice",)).scan(totals, across | {"_spanned": Scan("sum", "1", Frame.ALL)})
+        return carried.where("_spanned > 1").selectExpr(f"{self._place} AS _place", *across)
 
 
 def over_timelines(
@@ -214,23 +247,6 @@ def _range_up_to(offset: int) -> str:
     return f"RANGE BETWEEN UNBOUNDED PRECEDING AND {abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}"
 
 
-def _by_frame(scans: Mapping[str, Scan]) -> list[tuple[str, Scan]]:
-    return sorted(scans.items(), key=lambda item: item[1].frame)
-
-
-def _aggregate(scan: Scan) -> str:
-    """The scan's aggregate over the events that feed it: its lag's echoes, or else the real rows."""
-    return f"{scan.op}(IF(_lag <=> {scan.lag if scan.is_lagged else 'NULL'}, {scan.value}, NULL))"
-
-
-def _directed_window(scan: Scan, keys: Sequence[str], order: Sequence[str], reach: Frame) -> str:
-    """A window over events or slices that runs in the scan's direction and ends as ``reach`` does."""
-    if scan.frame is Frame.ALL:
-        return _over(keys, order, _ROWS[Frame.ALL])
-    directed = [f"{column} DESC" for column in order] if scan.frame is Frame.NEWER else order
-    return _over(keys, directed, _ROWS.get(reach, _ROWS[Frame.THROUGH]))
-
-
 def _merged(name: str, scan: Scan) -> str:
     carried = f"_carried_{name}"
     if scan.frame is Frame.ALL:

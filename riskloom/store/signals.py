@@ -1,4 +1,4 @@
-"""One row per customer with the headline signals of all four feature families, for analysts and case reviews."""
+"""One row per customer with the headline signals of all four feature families, for analysts."""
 
 from __future__ import annotations
 

@@ -59,6 +59,11 @@ def snapshots_at(
     )
 
 
+def history_of(history: DataFrame, customers: DataFrame, hot: HotKeys) -> DataFrame:
+    """Only the snapshots of ``customers``, so that a small batch doesn't sort the whole store."""
+    return salted_join(history, customers.select("customer_id").distinct(), ["customer_id"], "left_semi", hot)
+
+
 def look_up(customers: DataFrame, history: DataFrame) -> DataFrame:
     """``customers``, one row each, with ``is_found`` and their latest features."""
     latest = latest_snapshots(history, STORED_FEATURES)

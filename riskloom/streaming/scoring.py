@@ -15,7 +15,7 @@ from riskloom.operators.skew import hot_customers
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable
 from riskloom.store.feature_store import FeatureStore
-from riskloom.store.snapshots import snapshots_at
+from riskloom.store.snapshots import history_of, snapshots_at
 
 _ANSWERS = """
     request_id bigint not null, customer_id string, prediction_timestamp timestamp_ntz, feature_timestamp timestamp_ntz,
@@ -66,8 +66,8 @@ class LiveScorer:
         """
         changes = materialize(self.velocity.changes(transactions))
         stored = [name for name in self._model.features if name not in self.velocity.features]
-        relevant = history.join(changes.select("customer_id").distinct(), "customer_id", "left_semi")
-        joined = snapshots_at(changes, relevant, "txn_ts", stored, hot=hot_customers(changes, history))
+        hot = hot_customers(changes, history)
+        joined = snapshots_at(changes, history_of(history, changes, hot), "txn_ts", stored, hot=hot)
         scored = self._model.score(joined).selectExpr("*", f"{risk_level('risk_score')} AS risk_level")
         self.scores.upsert(scored.select(*self.scores.schema.names), unique=True)
         self.velocity.apply(changes, batch)

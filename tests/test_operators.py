@@ -100,6 +100,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark):
     assert not HotKeys.find(rows.where("key IS NOT NULL"), "key")
 
 
+@pytest.mark.parametrize("tick", ["id", "0L"], ids=["spread over time", "all at one instant"])
+def test_no_task_gets_much_of_a_sliced_key(spark, tick):
+    rows = spark.range(60_000).selectExpr("id", "'only' AS key", f"{tick} AS tick", "1L AS value")
+    counted = trailing(rows, SlicedTimeline(("key",), ("tick", "id"), slices=30), {"n": Trailing("sum", "value", 9000)})
+    result = counted.selectExpr("id", "n", "spark_partition_id() AS task").toPandas()
+    assert (result.n == (result.id + 1).clip(upper=9000 if tick == "id" else None)).all()
+    assert result.task.value_counts().max() < len(result) / 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, events, at_scale, how):
     dimension = spark.createDataFrame(
