@@ -53,14 +53,14 @@ class ExternalData:
         identified = responses.selectExpr(f"{stable_id(*_RESPONSE)} AS response_id", *_RESPONSE).distinct()
         landed = materialize(identified)
         self.bronze.upsert(landed.selectExpr("*", f"{times.utc_now()} AS loaded_at"), unique=True)
-        judged, counts = materialize_and_measure(
-            self._judge(landed), read=F.expr("count(*)"), rejected=F.count("reason")
+        validated, counts = materialize_and_measure(
+            self._validate(landed), read=F.expr("count(*)"), rejected=F.count("reason")
         )
-        self.quarantine.upsert(judged.where("reason IS NOT NULL").select(*self.quarantine.schema.names), unique=True)
-        self.silver.upsert(judged.where("reason IS NULL").select(*self.silver.schema.names))
+        self.quarantine.upsert(validated.where("reason IS NOT NULL").select(*self.quarantine.schema.names), unique=True)
+        self.silver.upsert(validated.where("reason IS NULL").select(*self.silver.schema.names))
         return counts
 
-    def _judge(self, responses: DataFrame) -> DataFrame:
+    def _validate(self, responses: DataFrame) -> DataFrame:
         body, value = F.col("body"), F.col("value")
         sealed = responses.withColumn("envelope", json_envelope(body, _PAGE))
         pages = sealed.withColumn("results", json_object(F.col("envelope"), body)["results"]).withColumn(

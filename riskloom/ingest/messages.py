@@ -26,7 +26,7 @@ _QUARANTINE = "message_id bigint not null, received_at timestamp_ntz, payload st
 _NEWEST_MESSAGE = ("received_at", "message_id")
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame) -> DataFrame:
     """Type every message and give it a ``reason``: the first test it fails, or null if it is valid.
 
     Only rejected messages keep their payload.
@@ -74,12 +74,12 @@ class SilverLayer:
 
     def quarantine(self, messages: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Parse the messages once, store the invalid ones, and return the valid ones with the counts."""
-        judged, counts = materialize_and_measure(
-            judge_messages(messages), read=F.expr("count(*)"), rejected=F.count("reason")
+        validated, counts = materialize_and_measure(
+            validate_messages(messages), read=F.expr("count(*)"), rejected=F.count("reason")
         )
-        rejected = judged.where("reason IS NOT NULL").select(*self.rejected_messages.schema.names)
+        rejected = validated.where("reason IS NOT NULL").select(*self.rejected_messages.schema.names)
         self.rejected_messages.upsert(rejected, unique=True)
-        return judged.where("reason IS NULL").drop("payload", "reason"), counts
+        return validated.where("reason IS NULL").drop("payload", "reason"), counts
 
     def load_messages(self, messages: DataFrame) -> dict[str, int]:
         """Merge one load and return how many of its messages were read, kept, superseded and rejected."""

@@ -73,7 +73,8 @@ class Forest:
         # Each split reads the copy of its feature in which missing values fall to its preferred side.
         cells = np.hstack([np.where(known, matrix, -np.inf), np.where(known, matrix, np.inf)]).T.ravel()
         start = (np.maximum(self.nodes["feature"], 0) + width * ~self.nodes["missing_left"]) * count
-        threshold, children, rows = self.nodes["threshold"].copy(), self.children.ravel(), np.arange(count)
+        threshold = np.fmax(self.nodes["threshold"], np.finfo(float).min)
+        children, rows = self.children.ravel(), np.arange(count)
         together = max(1, _CELLS_PER_STEP // max(count, 1))
         for first in range(0, len(self.roots), together):
             level = self.roots[first:first + together]

@@ -59,7 +59,7 @@ def amount_velocity_change(spark: SparkSession, data_dir: str, *, window: str =
 
 
 def zscore_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each amount is for its customer, judged only by the history up to it."""
+    """How unusual each amount is for its customer, given only the history up to it."""
     return temporal.point_in_time_zscore(_ledger(spark, data_dir))
 
 

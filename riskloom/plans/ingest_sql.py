@@ -1,6 +1,6 @@
 """The results of the ingest jobs in DuckDB SQL."""
 
-_JUDGED = r"""
+_VALIDATED = r"""
 objects AS (
     SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload::JSON END AS body
     FROM transaction_messages),
@@ -11,7 +11,7 @@ fields AS (
         body ->> 'currency' AS currency, body ->> 'timestamp' AS time_text, body ->> 'amount' AS amount_text,
         CASE WHEN json_type(body, 'is_online') = 'BOOLEAN' THEN (body ->> 'is_online') = 'true' END AS is_online
     FROM objects),
-judged AS (
+validated AS (
     SELECT *,
         CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
              THEN try_cast(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
@@ -24,18 +24,18 @@ judged AS (
              WHEN txn_ts IS NULL THEN 'bad_timestamp' WHEN amount IS NULL THEN 'bad_amount' END AS reason
     FROM fields),
 newest AS (
-    SELECT * FROM judged WHERE reason IS NULL
+    SELECT * FROM validated WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, message_id DESC) = 1)"""
 
 _COLUMNS = "transaction_id, customer_id, merchant_id, merchant_category, amount, txn_ts, is_online, currency"
 
-SILVER_TRANSACTIONS = f"WITH {_JUDGED} SELECT {_COLUMNS}, message_id, received_at FROM newest"
+SILVER_TRANSACTIONS = f"WITH {_VALIDATED} SELECT {_COLUMNS}, message_id, received_at FROM newest"
 
 SILVER_QUARANTINE = f"""
-WITH {_JUDGED} SELECT message_id, received_at, payload, reason FROM judged WHERE reason IS NOT NULL"""
+WITH {_VALIDATED} SELECT message_id, received_at, payload, reason FROM validated WHERE reason IS NOT NULL"""
 
 SILVER_UPSERT = f"""
-WITH {_JUDGED},
+WITH {_VALIDATED},
 history AS (
     SELECT DISTINCT {_COLUMNS} FROM card_transactions
     WHERE customer_id IS NOT NULL AND txn_ts IS NOT NULL AND amount IS NOT NULL)

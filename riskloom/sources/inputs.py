@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.sources import files
 
 _OFFSET_BITS = 47
+_TOPIC_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "100000000"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +35,7 @@ def stream_table(
 
 def stream_topic(spark: SparkSession, servers: str, topic: str = "transactions", **options: str) -> DataFrame:
     """A Kafka topic as a stream of transaction messages. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, **_TOPIC_DEFAULTS, **options}
     return topic_messages(spark.readStream.format("kafka").options(**settings).load())
 
 

@@ -8,6 +8,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import Any
@@ -47,14 +48,13 @@ class _LoadedTable:
         return [int(name.removeprefix("load-")) for name in names if name.startswith("load-")]
 
     def _committed_loads(self) -> dict[int, dict[str, Any]]:
-        """Markers by load number, newest first, back to the last load that holds the whole table."""
-        markers = {}
+        """Markers by load number, newest first, without the loads that a later one has replaced."""
+        markers, replaced_from = {}, math.inf
         for number in reversed(self._started_loads()):
             location = f"{self._folder(number)}/{_MARKER}"
-            if files.exists(self.spark, location):
+            if number < replaced_from and files.exists(self.spark, location):
                 markers[number] = files.read_json(self.spark, location)
-                if markers[number].get("whole_table"):
-                    break
+                replaced_from = markers[number].get("replaces_from", number)
         return markers
 
     def _write(self, rows: DataFrame) -> int:
@@ -97,12 +97,12 @@ class KeyedTable(_LoadedTable):
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str],
-        precedence: Sequence[str] = (), compact_after: int = 64,
+        precedence: Sequence[str] = (), max_loads: int = 64,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.precedence = list(precedence)
-        self.compact_after = compact_after
+        self.max_loads = max_loads
 
     def has_loads(self) -> bool:
         return bool(self._committed_loads())
@@ -116,8 +116,8 @@ class KeyedTable(_LoadedTable):
         if not unique:
             self._checked_columns(rows)
             rows = latest_per_key(rows, self.key, self.precedence or self.key)
-        if len(self._committed_loads()) >= self.compact_after:
-            self.compact()
+        if len(self._committed_loads()) >= self.max_loads:
+            self._fold_small_loads()
         self._commit(self._write(rows), batch=batch)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -128,11 +128,7 @@ class KeyedTable(_LoadedTable):
         """
         loads = self._committed_loads()
         rows = self._scan(loads)
-        if narrow:
-            rows = narrow(rows)
-        if len(loads) > 1:
-            rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD])
-        return rows.drop(_LOAD)
+        return self._current(narrow(rows) if narrow else rows, len(loads))
 
     def read_last_load(self) -> DataFrame:
         """The rows of the newest committed load, as they were stored."""
@@ -140,12 +136,26 @@ class KeyedTable(_LoadedTable):
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows``, which have one row per key, the whole table. Earlier folders may then be archived."""
-        self._commit(self._write(rows), batch=self.last_batch(), whole_table=True)
+        self._commit(self._write(rows), batch=self.last_batch(), replaces_from=0)
 
     def compact(self) -> None:
         """Fold all loads into one, which reads without a shuffle."""
         self.replace_all(self.read())
 
+    def _fold_small_loads(self) -> None:
+        """Fold the recent loads into one. An old load that outweighs all later ones together isn't rewritten."""
+        numbers = list(self._committed_loads())
+        sizes = [files.size_in_bytes(self.spark, self._folder(number)) for number in numbers]
+        while len(numbers) > 2 and sizes[-1] > sum(sizes[:-1]):
+            del numbers[-1], sizes[-1]
+        folded = self._current(self._scan(numbers), len(numbers))
+        self._commit(self._write(folded), batch=self.last_batch(), replaces_from=numbers[-1])
+
+    def _current(self, rows: DataFrame, load_count: int) -> DataFrame:
+        if load_count > 1:
+            rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD])
+        return rows.drop(_LOAD)
+
 
 class DatedTable(_LoadedTable):
     """A table that is written a day at a time: writing a day again replaces all of that day's rows."""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.ledger import IDENTITY, IS_PLACED
@@ -18,9 +19,22 @@ WINDOW_KEY = ("customer_id", "window_label", "window_start")
 LEVEL_KEY = ("model_version", "risk_level", "metric_date")
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however far apart its copies arrive. The state holds only ``key``, which identifies them.
+
+    Streaming deduplication doesn't combine before its shuffle, so a flood of one row would swamp one
+    task. Copies within each Arrow batch are therefore dropped first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates([key])
+
+
 def distinct_transactions(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each transaction once, however far apart its copies arrive. The state holds only the ids."""
-    return stream.select(*IDENTITY, *columns).dropDuplicates(["transaction_id"])
+    return without_copies(stream.select(*IDENTITY, *columns), "transaction_id")
 
 
 def bronze_rows(messages: DataFrame, source: Column) -> DataFrame:
@@ -88,7 +102,7 @@ def level_counts(predictions: DataFrame) -> DataFrame:
         "prediction_id", "model_version", f"{risk_level('risk_score')} AS risk_level",
         "CAST(prediction_timestamp AS DATE) AS metric_date",
     )
-    return levelled.dropDuplicates(["prediction_id"]).groupBy(*LEVEL_KEY).agg(F.expr("count(*) AS prediction_count"))
+    return without_copies(levelled, "prediction_id").groupBy(*LEVEL_KEY).agg(F.expr("count(*) AS prediction_count"))
 
 
 def with_running_totals(counts: DataFrame, series: Sequence[str] = LEVEL_KEY[:2]) -> DataFrame:

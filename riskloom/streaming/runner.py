@@ -29,7 +29,7 @@ class Pace:
     """How a stream advances.
 
     Without an ``interval`` (such as ``"1 minute"``) it works off what has arrived and stops. A backlog
-    is cut into micro-batches of ``files_per_batch`` files, which bounds what any key brings to one task.
+    is cut into micro-batches of ``files_per_batch`` files, each of which commits by itself.
     """
 
     files_per_batch: int = 256

@@ -54,7 +54,7 @@ def test_loads_are_checked_against_the_schema(spark, tmp_path):
 
 
 def test_compaction_keeps_rows_and_batch_and_removes_no_file(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["id"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["id"], max_loads=2)
     for batch in range(3):
         table.upsert(load(spark, ("same", batch, "x"), (f"own{batch}", batch, "x")), batch=batch)
     before, stored = content(table), set(tmp_path.rglob("*"))
@@ -64,6 +64,17 @@ def test_compaction_keeps_rows_and_batch_and_removes_no_file(spark, tmp_path):
     assert stored < set(tmp_path.rglob("*"))
 
 
+def test_many_small_loads_are_folded_without_rewriting_a_large_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["id"], max_loads=3)
+    table.upsert(spark.range(5000).selectExpr("string(id) AS id", "0 AS written", "md5(string(id)) AS value"))
+    for written in range(1, 6):
+        table.upsert(load(spark, ("0", written, "amended"), (f"new{written}", written, "added")))
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert len(folders) == 3 and "load-0000000001" in folders
+    rows = content(table)
+    assert len(rows) == 5005 and rows[0] == ("0", 5, "amended")
+
+
 def test_rewriting_a_day_replaces_only_that_day(spark, tmp_path):
     layout = "day date, value int"
     one, two, three = (date(2024, 3, day) for day in (1, 2, 3))

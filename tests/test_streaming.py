@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +17,7 @@ from riskloom.plans import features_sql, ingest, ingest_sql, streams, streams_sq
 from riskloom.sources.files import read_report
 from riskloom.sources.tables import KeyedTable
 from riskloom.store.feature_store import FeatureStore
+from riskloom.streaming.aggregates import without_copies
 from riskloom.streaming.runner import Pace
 from riskloom.streaming.scoring import RequestScorer
 from riskloom.streaming.sessions import SessionTable
@@ -68,6 +71,37 @@ def test_a_crash_inside_a_batch_neither_loses_nor_repeats(spark, tmp_path, monke
     assert_matches_sql(JOBS[name](spark, data_dir, f"{tmp_path}/out"), getattr(streams_sql, name.upper()), data_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def await_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"out/serving_features.checkpoint/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    name, table = "stream_latest_features", "customer_features.parquet"
+    data_dir, staged = deliver(tmp_path / "in", name, 0, 1), deliver(tmp_path / "staged", name, 2)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS[name], spark, data_dir, f"{tmp_path}/out", pace=Pace(interval="200 milliseconds"))
+        try:
+            await_batch(0)
+            Path(data_dir, table, "part-2.parquet").hardlink_to(Path(staged, table, "part-2.parquet"))
+            await_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), streams_sql.STREAM_LATEST_FEATURES, data_dir)
+
+
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    spark.range(0, 60_000, 1, 2).selectExpr("IF(id % 3 = 0, -1, id) AS id").write.parquet(f"{tmp_path}/in")
+    distinct = without_copies(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), "id")
+    query = distinct.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/state")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 40_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_a_late_transaction_joins_two_sessions(spark, tmp_path):
     start, sessions = datetime(2024, 1, 1), SessionTable(spark, str(tmp_path))
     for minutes in ([0, 60, 91], [30]):
