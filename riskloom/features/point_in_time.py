@@ -24,9 +24,10 @@ _EVENT_DATE = "date_from_unix_date(day) AS event_date"
 
 def activity_at_dates(dates: DataFrame, transactions: DataFrame) -> DataFrame:
     """Counts, amounts and habits of the 30 days before each date, and days since the first and last purchase."""
-    days, known = _days(dates), _known_transactions(transactions)
-    history = _accumulate(days, known, {"last_us": ("max", "txn_us"), "first_us": ("min", "txn_us")})
-    recent = _last_30_days(days, known, hot_customers(transactions))
+    days, dated = _days(dates), _dated(transactions)
+    # Copies can't change a first or last time, so only the windows need distinct rows.
+    history = _accumulate(days, with_measures(dated), {"last_us": ("max", "txn_us"), "first_us": ("min", "txn_us")})
+    recent = _last_30_days(days, with_measures(dated.distinct()), hot_customers(transactions))
     return history.join(recent, ["customer_id", "day"], "left").selectExpr(
         "customer_id", _EVENT_DATE,
         "coalesce(txns_24h, 0) AS txn_count_24h",
@@ -47,7 +48,7 @@ def activity_at_dates(dates: DataFrame, transactions: DataFrame) -> DataFrame:
 def merchant_risk_at_dates(dates: DataFrame, transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Exposure to risky merchants over the whole history up to each date. Unrated merchants count as 0."""
     scores = merchants.selectExpr("merchant_id", "risk_score")
-    visits = _known_transactions(transactions).where("merchant_id IS NOT NULL")
+    visits = with_measures(_dated(transactions).where("merchant_id IS NOT NULL").drop("amount").distinct())
     rated = salted_join(visits, scores, ["merchant_id"], "left", HotKeys.find(transactions, "merchant_id"))
     daily = rated.groupBy("customer_id", "merchant_id", "known_day", F.expr("coalesce(risk_score, 0D) AS risk")).agg(
         F.expr("count(*) AS txns"), F.expr("sum(nights) AS nights")
@@ -82,14 +83,13 @@ def _days(dates: DataFrame) -> DataFrame:
     return dates.selectExpr("customer_id", "unix_date(event_date) AS day").distinct()
 
 
-def _known_transactions(transactions: DataFrame) -> DataFrame:
-    """Distinct transactions with the first day whose 00:00 they precede, and the first that knows them."""
-    placed = transactions.where(f"{IS_PLACED} AND posted_at IS NOT NULL").selectExpr(
+def _dated(transactions: DataFrame) -> DataFrame:
+    """Transactions with the first day whose 00:00 they precede, and the first that knows them."""
+    return transactions.where(f"{IS_PLACED} AND posted_at IS NOT NULL").selectExpr(
         *IDENTITY, "merchant_id", "amount",
         f"{times.next_midnight_day('txn_ts')} AS made_day",
         f"{times.next_midnight_day('greatest(txn_ts, posted_at)')} AS known_day",
     )
-    return with_measures(placed.distinct())
 
 
 def _accumulate(days: DataFrame, known: DataFrame, totals: Mapping[str, tuple[str, str]]) -> DataFrame:

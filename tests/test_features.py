@@ -111,6 +111,15 @@ def test_merchant_risk_at_a_date_uses_only_what_was_known(spark, awkward_dir):
     assert_matches_sql(point_in_time.merchant_risk_at_dates(*tables), expected, awkward_dir)
 
 
+@pytest.mark.parametrize("cutoffs", [None, [date(2023, 6, 1), date(2023, 7, 1)]])
+def test_summaries_scan_and_shuffle_the_ledger_once(spark, tiny_dir, cutoffs):
+    ledger = read_table(spark, tiny_dir, "card_transactions")
+    summaries = summary.summaries_at(ledger, cutoffs) if cutoffs else summary.customer_summary(ledger)
+    summaries.collect()
+    executed = physical_plan(summaries).split("== Initial Plan ==")[0]
+    assert (executed.count("FileScan"), executed.count("ReusedExchange")) == (1, 1)
+
+
 @pytest.mark.parametrize("job", [
     features.temporal_features, features.diversity_features, features.unique_merchants_daily, features.behaviour_scores,
 ])
