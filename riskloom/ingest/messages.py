@@ -21,7 +21,7 @@ _PAYLOAD = """
 _TRANSACTION = """
     transaction_id string not null, customer_id string, merchant_id string, merchant_category string,
     amount decimal(12,2), txn_ts timestamp_ntz, is_online boolean, currency string"""
-_SILVER = f"{_TRANSACTION}, message_id bigint, received_at timestamp_ntz, origin string"
+_SILVER = f"{_TRANSACTION}, message_id bigint, received_at timestamp_ntz, in_history boolean"
 _QUARANTINE = "message_id bigint not null, received_at timestamp_ntz, payload string, reason string"
 _NEWEST_MESSAGE = ("received_at", "message_id")
 
@@ -54,21 +54,28 @@ class SilverLayer:
     """Clean transactions by ``transaction_id``, and everything that was turned away.
 
     A transaction's newest valid message wins over older ones and over the ledger's history, so loads
-    may come in any order and any number of times.
+    may come in any order and any number of times, and none of them has to read the table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.transactions = KeyedTable(spark, f"{root}/transactions", _SILVER, ["transaction_id"], _NEWEST_MESSAGE)
+        self.transactions = KeyedTable(
+            spark, f"{root}/transactions", _SILVER, ["transaction_id"], _NEWEST_MESSAGE, sticky=["in_history"]
+        )
         self.rejected_messages = KeyedTable(spark, f"{root}/quarantine/messages", _QUARANTINE, ["message_id"])
         self.incomplete_history = KeyedTable(spark, f"{root}/quarantine/history", _TRANSACTION, ["transaction_id"])
 
+    def read(self) -> DataFrame:
+        """The transactions with their ``origin``: 'history', 'amended' or 'new'."""
+        origin = "CASE WHEN message_id IS NULL THEN 'history' WHEN in_history THEN 'amended' ELSE 'new' END"
+        return self.transactions.read().selectExpr("* EXCEPT (in_history)", f"{origin} AS origin")
+
     def load_history(self, ledger: DataFrame) -> None:
         """Start from the ledger's rows, setting aside those that lack a customer, a time or an amount."""
         rows = ledger.select(*TRANSACTION_COLUMNS).distinct()
         self.incomplete_history.upsert(rows.where(f"NOT ({IS_COMPLETE})"), unique=True)
         history = rows.where(IS_COMPLETE).selectExpr(
             "*", "CAST(NULL AS BIGINT) AS message_id",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "'history' AS origin"
+            "CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "true AS in_history"
         )
         self.transactions.upsert(history, unique=True)
 
@@ -84,16 +91,7 @@ class SilverLayer:
     def load_messages(self, messages: DataFrame) -> dict[str, int]:
         """Merge one load and return how many of its messages were read, kept, superseded and rejected."""
         valid, counts = self.quarantine(messages)
-        newest = latest_per_key(valid, ["transaction_id"], _NEWEST_MESSAGE)
-        if self.transactions.has_loads():
-            ids = valid.select("transaction_id").distinct()
-            known = self.transactions.read(
-                lambda stored: stored.where("origin != 'new'").join(ids, "transaction_id", "left_semi")
-            )
-            amended = known.selectExpr("transaction_id", "'amended' AS origin")
-            load = newest.join(amended, "transaction_id", "left").fillna({"origin": "new"})
-        else:
-            load = newest.withColumn("origin", F.lit("new"))
+        load = latest_per_key(valid, ["transaction_id"], _NEWEST_MESSAGE).selectExpr("*", "false AS in_history")
         written = Observation()
         self.transactions.upsert(load.observe(written, F.expr("count(*) AS kept")), unique=True)
         kept = written.get["kept"]

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sticky: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: the one with the greatest ``order`` columns, nulls ranking lowest.
 
-    This is an aggregation, so each task sends at most one row per key into the shuffle, however
-    often a key or a copy of a row occurs.
+    ``sticky`` names flags that are true if they are in any of the key's rows. This is an aggregation,
+    so each task sends at most one row per key into the shuffle, however often a key or a copy occurs.
     """
-    others = [name for name in rows.columns if name not in keys]
-    if not others:
-        return rows.distinct()
-    winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS _winner")
-    columns = [name if name in keys else f"_winner.{name} AS {name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(winner).selectExpr(*columns)
+    others = [name for name in rows.columns if name not in (*keys, *sticky)]
+    winner = f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS _winner"
+    grouped = rows.groupBy(*keys).agg(F.expr(winner), *(F.bool_or(name).alias(name) for name in sticky))
+    return grouped.selectExpr(*(f"_winner.{name} AS {name}" if name in others else name for name in rows.columns))

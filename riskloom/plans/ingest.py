@@ -19,7 +19,7 @@ def silver_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     silver = SilverLayer(spark, f"{output_dir}/silver")
     counts = silver.load_messages(read_table(spark, data_dir, "transaction_messages"))
     write_report(spark, output_dir, "silver_transactions", counts)
-    return silver.transactions.read().drop("origin")
+    return silver.read().drop("origin")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
         silver.load_history(read_table(spark, data_dir, "card_transactions"))
     backlog = cut_into_loads(read_table(spark, data_dir, "transaction_messages"), "received_at", loads)
     write_report(spark, output_dir, "silver_upsert", {"loads": [silver.load_messages(load) for load in backlog]})
-    return silver.transactions.read().select(*TRANSACTION_COLUMNS, "origin")
+    return silver.read().select(*TRANSACTION_COLUMNS, "origin")
 
 
 def external_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

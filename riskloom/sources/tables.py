@@ -93,15 +93,17 @@ class KeyedTable(_LoadedTable):
 
     Of the rows written under one key, the one with the greatest ``precedence`` columns wins as a
     whole; the later load breaks ties. With a precedence the order of loads therefore doesn't matter.
+    Only ``sticky`` flags outlive their row: once true for a key, they stay true.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str],
-        precedence: Sequence[str] = (), max_loads: int = 64,
+        precedence: Sequence[str] = (), sticky: Sequence[str] = (), max_loads: int = 64,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.precedence = list(precedence)
+        self.sticky = list(sticky)
         self.max_loads = max_loads
 
     def has_loads(self) -> bool:
@@ -153,7 +155,7 @@ class KeyedTable(_LoadedTable):
 
     def _current(self, rows: DataFrame, load_count: int) -> DataFrame:
         if load_count > 1:
-            rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD])
+            rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD], self.sticky)
         return rows.drop(_LOAD)
 
 

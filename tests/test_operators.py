@@ -143,6 +143,7 @@ def test_latest_row_wins_with_its_nulls(spark):
         [("k", None, "a"), ("k", 1, "b"), ("k", 2, None), ("k", 2, None)], "key string, at int, v string"
     )
     assert [tuple(row) for row in latest_per_key(rows, ["key"], ["at"]).collect()] == [("k", 2, None)]
+    assert [tuple(row) for row in latest_per_key(rows.select("key"), ["key"], ["key"]).collect()] == [("k",)]
 
 
 def test_rows_are_numbered_across_slices(events, at_scale):
