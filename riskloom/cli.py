@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show or write its result."""
     parser = _parser()
     options = parser.parse_intermixed_args(argv)
     job = JOBS[options.job]

@@ -4,29 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.features.ledger import IDENTITY, IS_PLACED
 from riskloom.features.temporal import trailing_totals
 from riskloom.functions import times
 from riskloom.operators.skew import salted_join
-from riskloom.sources.scratch import materialize, materialize_and_measure
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable
 
 _INPUT_TYPES = {
     "transaction_id": "string", "customer_id": "string", "txn_ts": "timestamp_ntz", "amount": "decimal(12,2)"
 }
+_MOST_STRETCHES = 16
 
+NEW_SPAN = ("min(txn_ts) AS first_new", "max(txn_ts) AS last_new")
 
-def customer_spans(load: DataFrame) -> tuple[DataFrame, Column]:
-    """Each customer's ``first_new`` and ``last_new`` time in a load, and the earliest of all as a literal.
 
-    A filter on the literal reaches the Parquet scan, which then skips old loads by their statistics.
+def near_in_time(load: DataFrame, starts: str, ends: str, margin: str) -> str:
+    """A filter for stored rows, lasting from ``starts`` to ``ends``, that may lie within ``margin`` of the load.
+
+    It compares with literals, so it reaches the Parquet scan, which skips old loads by their statistics.
+    There is one stretch per year of the load, lest a single broken clock open up the whole table.
     """
-    spans = load.groupBy("customer_id").agg(F.min("txn_ts").alias("first_new"), F.max("txn_ts").alias("last_new"))
-    spans, found = materialize_and_measure(spans, earliest=F.min("first_new").cast("string"))
-    return spans, F.lit(found["earliest"]).cast("timestamp_ntz")
+    ends_of_years = (F.expr(f"{end}({times.to_micros('txn_ts')})") for end in ("min", "max"))
+    stretches = sorted(row[1:] for row in load.groupBy(F.year("txn_ts")).agg(*ends_of_years).collect())
+    if len(stretches) > _MOST_STRETCHES:
+        stretches = [(stretches[0][0], stretches[-1][1])]
+    tests = (
+        f"({ends} >= {times.from_micros(f'{first}L')} - {margin} "
+        f"AND {starts} <= {times.from_micros(f'{last}L')} + {margin})"
+        for first, last in stretches
+    )
+    return " OR ".join(tests) or "false"
 
 
 class TrailingFeatureTable:
@@ -38,7 +49,8 @@ class TrailingFeatureTable:
 
     def __init__(self, spark: SparkSession, path: str, count_windows: Sequence[str], total_windows: Sequence[str] = ()):
         self._windows = (count_windows, total_windows)
-        self._reach = f"INTERVAL {max(map(times.window_length, (*count_windows, *total_windows)))} MICROSECONDS"
+        self._longest = max(map(times.window_length, (*count_windows, *total_windows)))
+        self._reach = f"INTERVAL {self._longest} MICROSECONDS"
         self.inputs = [*IDENTITY, *(["amount"] if total_windows else [])]
         types = {f"txn_count_{label}": "bigint" for label in count_windows}
         types |= {f"total_amount_{label}": "double" for label in total_windows}
@@ -62,15 +74,22 @@ class TrailingFeatureTable:
         return changed.selectExpr(*recomputed.columns, "IF(stored IS NULL, 'insert', 'update') AS change_type")
 
     def apply(self, changes: DataFrame, batch: int = -1) -> None:
-        self.table.upsert(changes.drop("change_type"), unique=True, batch=batch)
+        """Store what :meth:`changes` found, in order of time, so that later reads can skip most pages."""
+        self.table.upsert(changes.drop("change_type").sortWithinPartitions("txn_ts"), unique=True, batch=batch)
 
     def _stored_near(self, load: DataFrame) -> DataFrame:
-        """Stored rows within reach of the load; ``is_affected`` is false for those that are only context."""
-        spans, earliest = customer_spans(load)
-        not_before = earliest - F.expr(self._reach)
+        """Stored rows within reach of the load; ``is_affected`` is false for those that are only context.
+
+        Spans are taken per block of one window length and its neighbours, so that a very late
+        transaction doesn't drag in all of the customer's history since.
+        """
+        block = f"{times.block_number(times.to_micros('txn_ts'), self._longest)} AS block"
+        around = load.selectExpr("*", block, "explode(array(-1, 0, 1)) AS step")
+        spans = around.groupBy("customer_id", F.expr("block + step AS block")).agg(*map(F.expr, NEW_SPAN))
+        is_candidate = near_in_time(load, "txn_ts", "txn_ts", self._reach)
 
         def within_reach(stored: DataFrame) -> DataFrame:
-            joined = salted_join(stored.where(F.col("txn_ts") > not_before), spans, ["customer_id"])
+            joined = salted_join(stored.where(is_candidate).selectExpr("*", block), spans, ["customer_id", "block"])
             near = joined.where(f"txn_ts > first_new - {self._reach} AND txn_ts < last_new + {self._reach}")
             return near.selectExpr(*stored.columns, "txn_ts >= first_new AS is_affected")
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 
 def to_cents(amount: str) -> str:
+    """An amount of any numeric type as whole cents."""
     return f"CAST(CAST({amount} AS DECIMAL(18,2)) * 100 AS BIGINT)"
 
 
 def squared(cents: str) -> str:
+    """The exact square, which may not fit a long."""
     return _wide_product(cents, cents)
 
 

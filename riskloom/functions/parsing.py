@@ -51,8 +51,10 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_amount(text: Column) -> Column:
+    """A plainly written amount as a decimal; no exponents, separators or third decimals."""
     return F.when(text.rlike(_AMOUNT), text.try_cast("decimal(12,2)"))
 
 
 def is_blank(text: Column) -> Column:
+    """Whether text is null, empty or all spaces."""
     return F.coalesce(F.trim(text), F.lit("")) == ""

@@ -36,10 +36,17 @@ def to_micros(timestamp: str) -> str:
 
 
 def from_micros(micros: str) -> str:
+    """The inverse of :func:`to_micros`."""
     return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
 
 
+def block_number(time: str, length: int) -> str:
+    """Which of the blocks of ``length`` an integer time falls into, rounding down also before 1970."""
+    return f"(({time} - pmod({time}, {length})) DIV {length})"
+
+
 def midnight(day: str) -> str:
+    """00:00 of a date."""
     return f"CAST({day} AS TIMESTAMP_NTZ)"
 
 
@@ -49,10 +56,12 @@ def next_midnight_day(timestamp: str) -> str:
 
 
 def month_of(moment: str) -> str:
+    """The first day of the month of a date or timestamp."""
     return f"trunc(CAST({moment} AS DATE), 'month')"
 
 
 def hours_between(start: str, end: str) -> str:
+    """Fractional hours from ``start`` to ``end``."""
     return f"(({to_micros(end)} - {to_micros(start)}) / {HOUR}D)"
 
 
@@ -67,12 +76,15 @@ def utc_now() -> str:
 
 
 def is_weekend(timestamp: str) -> str:
+    """1 on Saturday and Sunday, else 0."""
     return f"CAST(weekday({timestamp}) >= 5 AS INT)"
 
 
 def is_night(timestamp: str) -> str:
+    """1 in the hours 22 through 5, else 0."""
     return f"CAST(hour({timestamp}) NOT BETWEEN 6 AND 21 AS INT)"
 
 
 def is_business_hours(timestamp: str) -> str:
+    """1 in the hours 9 through 17 of any day, else 0."""
     return f"CAST(hour({timestamp}) BETWEEN 9 AND 17 AS INT)"

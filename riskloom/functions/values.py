@@ -43,6 +43,7 @@ def stable_id(*parts: str) -> str:
 
 
 def risk_level(score: str) -> str:
+    """'low', 'medium' or 'high'; a score on a bound belongs to the level above."""
     return (
         f"CASE WHEN {score} < {policy.MEDIUM_RISK_FROM}D THEN 'low' "
         f"WHEN {score} < {policy.HIGH_RISK_FROM}D THEN 'medium' WHEN {score} IS NOT NULL THEN 'high' END"
@@ -50,6 +51,7 @@ def risk_level(score: str) -> str:
 
 
 def predicts_default(score: str) -> str:
+    """Whether a score reaches the decision threshold."""
     return f"({score} >= {policy.DECISION_THRESHOLD}D)"
 
 

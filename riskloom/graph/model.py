@@ -76,6 +76,7 @@ class TransactionGraph:
 
     @property
     def edges(self) -> DataFrame:
+        """One row per edge, with its totals and weight."""
         return self.pairs.where("is_edge").select(*EDGE_COLUMNS)
 
     @property

@@ -123,6 +123,7 @@ class Forest:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
+    """The named columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'CAST({name} AS DOUBLE)' for name in features)})")
 
 
@@ -132,6 +133,7 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The inverse of :func:`to_matrix`."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 

@@ -50,6 +50,7 @@ def load_model(spark: SparkSession, data_dir: str, version: str, model_dir: str
 
 
 def new_version() -> str:
+    """A version name made of the present time."""
     return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
 
 
@@ -65,6 +66,7 @@ class ModelRegistry:
         self.root = root
 
     def save(self, model: StackedModel, version: str, details: Mapping[str, Any] | None = None) -> None:
+        """Save all parts of a model as one version; ``details`` go into its info file."""
         artifact = f"artifact-{uuid.uuid4().hex}"
         folder = f"{self._folder(version)}/{artifact}"
         row = {
@@ -93,6 +95,7 @@ class ModelRegistry:
             raise UnknownModelError(f"there is no model of version {version!r} in {self.root}") from None
 
     def load(self, version: str) -> StackedModel:
+        """The model that was last saved under ``version``."""
         info = self.info(version)
         folder = f"{self._folder(version)}/{info['artifact']}"
         model = model_from_table(self.spark.read.parquet(f"{folder}/saved_models.parquet"), version)

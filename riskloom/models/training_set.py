@@ -71,4 +71,5 @@ class TrainingSet:
         return dealt.repartitionById(self.shard_count, "shard").sortWithinPartitions(*LABEL_KEY)
 
     def describe(self) -> dict[str, Any]:
+        """The figures that a run's report gives about its training data."""
         return {"sample_count": self.size, "feature_count": len(self.features), "missing_rate": self.missing_rate}

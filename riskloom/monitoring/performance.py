@@ -42,6 +42,7 @@ def with_outcomes(
 
 
 def labelled(outcomes: DataFrame) -> DataFrame:
+    """The predictions that have an outcome."""
     return outcomes.where("is_default IS NOT NULL")
 
 

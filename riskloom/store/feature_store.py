@@ -38,6 +38,7 @@ class FeatureStore:
 
     @property
     def tables(self) -> dict[str, KeyedTable | DatedTable]:
+        """The five tables by name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, (KeyedTable, DatedTable))}
 
     def create(self) -> None:
@@ -51,6 +52,7 @@ class FeatureStore:
         self.customer_features.upsert(without_non_finite(complete), unique=unique)
 
     def load_labels(self, labels: DataFrame) -> None:
+        """Upsert labels. The one written last wins."""
         self.labels.upsert(_with_defaults(labels, label_type=f"'{policy.LABEL_TYPE}'"))
 
     def log_predictions(self, predictions: DataFrame, *, unique: bool = False) -> None:

@@ -34,6 +34,7 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_transactions(stream: DataFrame, *columns: str) -> DataFrame:
+    """Each transaction once, with its id, customer, time and the named columns."""
     return without_copies(stream.select(*IDENTITY, *columns), "transaction_id")
 
 

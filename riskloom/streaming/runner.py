@@ -36,9 +36,11 @@ class Pace:
     interval: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+        """An input table as a stream that is cut into batches at this pace."""
         return stream_table(spark, data_dir, name, schema, self.files_per_batch)
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+        """Start the query, resuming from ``checkpoint``, and wait until it ends."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _applied(spark, _state_settings(spark)):
             query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.incremental import customer_spans
+from riskloom.features.incremental import NEW_SPAN, near_in_time
 from riskloom.functions import money
 from riskloom.operators.skew import hot_customers, salted_join
 from riskloom.operators.timeline import Frame, Scan, Timeline, over_timelines
@@ -37,6 +37,7 @@ class SessionTable:
         self._gap = f"INTERVAL {int(gap_minutes)} MINUTES"
 
     def read(self) -> DataFrame:
+        """The live sessions with their counts and spending."""
         return self.table.read().where("txn_count > 0").selectExpr(
             *_KEY, "last_txn_ts", "txn_count", "total_cents / 100D AS total_amount", "max_cents / 100D AS max_amount"
         )
@@ -54,18 +55,18 @@ class SessionTable:
         changes = over_timelines(
             pieces, ["customer_id"], ["first_txn_ts"], self._join_pieces, hot=hot_customers(pieces)
         )
-        self.table.upsert(changes, unique=True, batch=batch)
+        self.table.upsert(changes.sortWithinPartitions("last_txn_ts"), unique=True, batch=batch)
 
     def _stored_near(self, transactions: DataFrame) -> DataFrame:
         """The live sessions within the gap of each customer's new transactions.
 
         A session's end never moves back, so if any version of it is near, its newest one is too.
         """
-        spans, earliest = customer_spans(transactions)
+        spans = transactions.groupBy("customer_id").agg(*map(F.expr, NEW_SPAN))
+        is_candidate = near_in_time(transactions, "first_txn_ts", "last_txn_ts", self._gap)
 
         def near(stored: DataFrame) -> DataFrame:
-            recent = stored.where(F.col("last_txn_ts") >= earliest - F.expr(self._gap))
-            joined = salted_join(recent, spans, ["customer_id"])
+            joined = salted_join(stored.where(is_candidate), spans, ["customer_id"])
             touching = f"first_txn_ts <= last_new + {self._gap} AND last_txn_ts >= first_new - {self._gap}"
             return joined.where(touching).select(*stored.columns)
 

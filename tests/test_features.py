@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from riskloom.features import point_in_time, summary, temporal
-from riskloom.features.incremental import TrailingFeatureTable
+from riskloom.features.incremental import TrailingFeatureTable, near_in_time
 from riskloom.features.ledger import LedgerColumns
 from riskloom.functions import times
 from riskloom.plans import features, features_sql
@@ -91,6 +91,15 @@ def test_a_refreshed_table_equals_a_rebuild_and_a_repeated_load_changes_nothing(
     assert_same_rows(stored.toArrow(), rebuilt.toArrow())
 
 
+def test_a_broken_clock_in_a_load_does_not_open_up_the_years_between(spark, tiny_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    load = spark.createDataFrame([(datetime(1990, 1, 1),), (datetime(2024, 3, 10),)], "txn_ts timestamp_ntz")
+    ledger = read_table(spark, tiny_dir, "card_transactions")
+    near = ledger.where(near_in_time(load, "txn_ts", "txn_ts", "INTERVAL 5 DAYS"))
+    assert {(row.txn_ts.year, row.txn_ts.month) for row in near.collect()} == {(2024, 3)}
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(txn_ts" in physical_plan(near)
+
+
 def test_merchant_risk_at_a_date_uses_only_what_was_known(spark, awkward_dir):
     tables = (read_table(spark, awkward_dir, name) for name in ("default_labels", "card_transactions", "merchants"))
     expected = f"""
