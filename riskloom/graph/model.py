@@ -22,7 +22,7 @@ EDGE_COLUMNS = (
     "customer_id", "merchant_id", "txn_count", "total_amount", "avg_amount", "first_txn", "last_txn", "weight"
 )
 
-_BUCKET_BITS = 14
+_BUCKET_BITS = 8
 _OPPOSITE = {CUSTOMER: MERCHANT, MERCHANT: CUSTOMER}
 
 
