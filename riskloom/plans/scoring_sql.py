@@ -121,5 +121,6 @@ rounded AS (SELECT model_version, round(risk_score, 9) AS risk_score, is_default
 {metrics("rounded", "model_version")}
 SELECT model_version, len(feature_names)::INT AS feature_count, (SELECT count(*) FROM february) AS sample_count,
     auc_roc, ks_statistic, gini_coefficient, {GATE_PASSED},
-    auc_roc IS NOT NULL AND row_number() OVER (ORDER BY auc_roc DESC NULLS LAST, model_version) = 1 AS selected
+    auc_roc IS NOT NULL
+        AND row_number() OVER (ORDER BY round(auc_roc, 13) DESC NULLS LAST, model_version) = 1 AS selected
 FROM saved_models LEFT JOIN metrics USING (model_version)"""
