@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from typing import Any
 
@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riskloom.session import runs_locally
 
+LOCAL_SCRATCH = "RISKLOOM_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not runs_locally(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``. A local session without one takes ``$RISKLOOM_LOCAL_SCRATCH``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and runs_locally(spark):
+        folder = os.environ.get(LOCAL_SCRATCH)
+    if not folder:
+        raise RuntimeError(
+            f"set spark.checkpoint.dir to a folder that every executor can reach, or on one machine ${LOCAL_SCRATCH}"
+        )
+    return folder
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

@@ -17,8 +17,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(small_local_settings(partitions=4))
+def spark(tmp_path_factory) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session(small_local_settings(partitions=4) | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
