@@ -7,8 +7,9 @@ import inspect
 import logging
 import tomllib
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,19 @@ from riskloom.session import build_session
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: job
-    for module in (ingest, features, graph, store, training, scoring, monitoring, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions of a session and a folder of tables, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(ingest, features, graph, store, training, scoring, monitoring, streams)
 
 
 def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, Any]:
@@ -46,23 +54,23 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="riskloom", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the input tables")
     parser.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="parameters of the job, such as output_dir")
     parser.add_argument("--result", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the command line names, and show or write its result."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = parser.parse_intermixed_args(argv)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         arguments = job_arguments(job, options.settings)
     except (TypeError, ValueError) as error:
