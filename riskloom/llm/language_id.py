@@ -104,7 +104,7 @@ class LanguageIdentifier:
         count = len(examples.classes)
         passages = _Passages(examples.texts, settings) if count else None
         if not count or not passages.letters.any():
-            return cls(settings, examples.classes, np.zeros(0, np.int64), np.zeros((0, count), np.float32), 0.0)
+            return cls(settings, (), np.zeros(0, np.int64), np.zeros((0, 0), np.float32), 0.0)
         languages = np.where(passages.letters > 0, examples.targets[passages.owners], -1)
 
         random = np.random.default_rng(settings.seed)
