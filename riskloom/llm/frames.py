@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riskloom.llm.text import chunks
-from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import fresh_folder
 
 _CHUNK_BYTES = 1 << 19
@@ -108,7 +107,7 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **values: Colu
     The order is cut into even slices, which are summed on their own. Only one total per slice, and so per
     shuffle partition, is collected. ``order`` must tell all rows apart, and ``rows`` is read twice.
     """
-    spark, piece = rows.sparkSession, unused_name()
+    piece = unused_name()
     earlier = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sliced = rows.repartitionByRange(*order).withColumn(piece, F.spark_partition_id())
     summed = staged(sliced.withColumns({name: F.sum(value).over(earlier) - value for name, value in values.items()}))
@@ -116,7 +115,7 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **values: Colu
     by_slice = {row[piece]: row for row in totals}
 
     def carried(name: str) -> Column:
-        sums = (by_slice[number][name] if number in by_slice else 0 for number in range(shuffle_partitions(spark)))
+        sums = (by_slice[number][name] if number in by_slice else 0 for number in range(max(by_slice, default=0)))
         return literal_array(list(accumulate(sums, initial=0)), "bigint")[F.col(piece)]
 
     return summed.withColumns({name: F.col(name) + carried(name) for name in values}).drop(piece)
