@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# From the last match on: whole strings and whatever starts no number, then a number that stands as a value.
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_JSON_NUMBER})(?=\s*[,\]}}])'
 
 # A date, "T" or a space, a time with up to six decimals, and optionally "Z" or an offset.
 _TIMESTAMP = (
@@ -19,17 +19,15 @@ _TIMESTAMP = (
 _AMOUNT = r"\A-?\d{1,10}(?:\.\d{1,2})?\z"
 
 
-def json_envelope(text: Column, fields: str, numbers_as_written: Sequence[str] = ()) -> Column:
+def json_envelope(text: Column, fields: str, numbers_as_written: bool = False) -> Column:
     """Parse ``text`` against the DDL ``fields``; :func:`json_object` takes the object out of the result.
 
     Spark's parser stops after the first value and would accept anything that follows it. The text is
     therefore parsed inside an array whose second element is its own hash, which is reached only if
     the text is exactly one value. The parser also reformats numbers (``12.500`` as ``12.5``), so
-    those of the fields in ``numbers_as_written`` are put in quotes beforehand.
+    ``numbers_as_written`` puts them all in quotes beforehand.
     """
-    body = text
-    for name in numbers_as_written:
-        body = F.regexp_replace(body, rf'("{name}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+    body = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"') if numbers_as_written else text
     sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
     return F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT_JSON)
 

@@ -32,7 +32,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     Only rejected messages keep their payload.
     """
     payload = F.col("payload")
-    sealed = messages.withColumn("envelope", json_envelope(payload, _PAYLOAD, numbers_as_written=["amount"]))
+    sealed = messages.withColumn("envelope", json_envelope(payload, _PAYLOAD, numbers_as_written=True))
     parsed = sealed.withColumn("body", json_object(F.col("envelope"), payload))
     typed = parsed.withColumns({
         **{name: F.col(f"body.{name}") for name in TRANSACTION_COLUMNS},
