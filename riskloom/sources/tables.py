@@ -9,26 +9,30 @@ writer at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from riskloom.operators.latest import latest_per_key
 from riskloom.sources import files
+from riskloom.sources.layout import Layout
 
+# Hashes of this many keys, 8 bytes each, may be broadcast.
+_MOST_BROADCAST_KEYS = 5_000_000
 _LOAD = "_load"
 _MARKER = "_committed.json"
 
 
 class _LoadedTable:
-    """What both kinds of table share: a declared schema and a list of committed loads."""
+    """What all kinds of table share: a declared schema, a layout and a list of committed loads."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, layout: Layout = Layout()):
         self.spark = spark
+        self.layout = layout
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -59,7 +63,8 @@ class _LoadedTable:
 
     def _write(self, rows: DataFrame) -> int:
         number = max(self._started_loads(), default=0) + 1
-        rows.selectExpr(*self._checked_columns(rows), f"{number}L AS {_LOAD}").write.parquet(self._folder(number))
+        arranged = self.layout.arrange(rows.selectExpr(*self._checked_columns(rows), f"{number}L AS {_LOAD}"))
+        arranged.write.partitionBy(*self.layout.folders).parquet(self._folder(number))
         return number
 
     def _commit(self, number: int, **marker: Any) -> None:
@@ -80,12 +85,15 @@ class _LoadedTable:
             for field in self.schema
         ]
 
-    def _scan(self, numbers: Iterable[int]) -> DataFrame:
-        stored = StructType([*self.schema.toNullable(), StructField(_LOAD, LongType())])
-        folders = [self._folder(number) for number in numbers]
-        if not folders:
-            return self.spark.createDataFrame([], stored).limit(0)
-        return self.spark.read.schema(stored).parquet(*folders)
+    def _scan(self, numbers: Iterable[int], where: Column | None = None) -> DataFrame:
+        hidden = [StructField(name, IntegerType()) for name in self.layout.derived]
+        stored = StructType([*self.schema.toNullable(), StructField(_LOAD, LongType()), *hidden])
+        if folders := [self._folder(number) for number in numbers]:
+            # Each load is the root of its own partition folders.
+            rows = self.spark.read.schema(stored).option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        else:
+            rows = self.spark.createDataFrame([], stored).limit(0)
+        return (rows if where is None else rows.where(where)).selectExpr(*self.schema.names, _LOAD)
 
 
 class KeyedTable(_LoadedTable):
@@ -98,9 +106,9 @@ class KeyedTable(_LoadedTable):
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str],
-        precedence: Sequence[str] = (), sticky: Sequence[str] = (), max_loads: int = 64,
+        precedence: Sequence[str] = (), sticky: Sequence[str] = (), max_loads: int = 64, layout: Layout = Layout(),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, layout)
         self.key = list(key)
         self.precedence = list(precedence)
         self.sticky = list(sticky)
@@ -122,15 +130,26 @@ class KeyedTable(_LoadedTable):
             self._fold_small_loads()
         self._commit(self._write(rows), batch=batch)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None, where: Column | None = None) -> DataFrame:
         """The current row of every key.
 
-        ``narrow`` filters, and may annotate, the stored rows before versions are compared, which keeps
-        the rest of the table out of the shuffle. If it keeps any version of a key, it must keep the winning one.
+        ``where``, which may use the layout's hidden columns, and ``narrow``, which may also annotate, filter
+        the stored rows before versions are compared. If they keep any version of a key, they must keep the winning one.
         """
-        loads = self._committed_loads()
-        rows = self._scan(loads)
-        return self._current(narrow(rows) if narrow else rows, len(loads))
+        numbers = list(self._committed_loads())
+        if narrow is None and len(numbers) > 1:
+            recent = self._scan(numbers[:-1], where)
+            if recent.count() <= _MOST_BROADCAST_KEYS:
+                return self._patch(self._scan(numbers[-1:], where), recent)
+        rows = self._scan(numbers, where)
+        return self._current(narrow(rows) if narrow else rows, len(numbers))
+
+    def _patch(self, oldest: DataFrame, recent: DataFrame) -> DataFrame:
+        """The current rows, shuffling only those of the oldest load whose keys, by their hash, were written again."""
+        digest = F.xxhash64(*self.key)
+        rewritten, matches = F.broadcast(recent.select(digest.alias("_digest"))), digest == F.col("_digest")
+        contested = self._merge(oldest.join(rewritten, matches, "left_semi").union(recent))
+        return oldest.join(rewritten, matches, "left_anti").union(contested).drop(_LOAD)
 
     def read_last_load(self) -> DataFrame:
         """The rows of the newest committed load, as they were stored."""
@@ -146,17 +165,47 @@ class KeyedTable(_LoadedTable):
 
     def _fold_small_loads(self) -> None:
         """Fold the recent loads into one. An old load that outweighs all later ones together isn't rewritten."""
-        numbers = list(self._committed_loads())
+        markers = self._committed_loads()
+        numbers = list(markers)
         sizes = [files.size_in_bytes(self.spark, self._folder(number)) for number in numbers]
         while len(numbers) > 2 and sizes[-1] > sum(sizes[:-1]):
             del numbers[-1], sizes[-1]
         folded = self._current(self._scan(numbers), len(numbers))
-        self._commit(self._write(folded), batch=self.last_batch(), replaces_from=numbers[-1])
+        oldest = markers[numbers[-1]].get("replaces_from", numbers[-1])
+        self._commit(self._write(folded), batch=self.last_batch(), replaces_from=oldest)
 
     def _current(self, rows: DataFrame, load_count: int) -> DataFrame:
-        if load_count > 1:
-            rows = latest_per_key(rows, self.key, [*self.precedence, _LOAD], self.sticky)
-        return rows.drop(_LOAD)
+        return (self._merge(rows) if load_count > 1 else rows).drop(_LOAD)
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, [*self.precedence, _LOAD], self.sticky)
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table whose loads add up, so that adding to it never reads it. No load may be written twice.
+
+    ``combine`` names the aggregate, ``sum``, ``min`` or ``max``, of every column outside the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Mapping[str, str]):
+        super().__init__(spark, path, schema, [name for name in schema.names if name not in combine])
+        self._combine = {**combine, _LOAD: "max"}
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        kinds = dict(versions.dtypes)
+        totals = (F.expr(f"CAST({op}({name}) AS {kinds[name]}) AS {name}") for name, op in self._combine.items())
+        return versions.groupBy(*self.key).agg(*totals).selectExpr(*versions.columns)
+
+
+class GrowingTable(KeyedTable):
+    """A keyed table whose loads bring only new keys, so that reading it never shuffles."""
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None, where: Column | None = None) -> DataFrame:
+        rows = self._scan(self._committed_loads(), where)
+        return (narrow(rows) if narrow else rows).drop(_LOAD)
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return versions
 
 
 class DatedTable(_LoadedTable):
@@ -173,9 +222,16 @@ class DatedTable(_LoadedTable):
         """The days that have been written."""
         return {date.fromisoformat(day) for day in self._load_of_day()}
 
-    def replace(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the days that occur in ``rows``, and also ``days``, which may thus be left empty."""
+    def replace(
+        self, rows: DataFrame, days: Iterable[date] = (), before_commit: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Replace the days that occur in ``rows``, and also ``days``, which may thus be left empty.
+
+        ``before_commit`` receives the written rows; the days count as written only once it has returned.
+        """
         number = self._write(rows)
+        if before_commit:
+            before_commit(self._scan([number]).drop(_LOAD))
         written = {row[0] for row in self._scan([number]).selectExpr(self._day).distinct().collect()}
         self._commit(number, days=sorted(written | {day.isoformat() for day in days}))
 

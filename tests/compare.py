@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -55,3 +56,23 @@ def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def executed_nodes(rows: DataFrame) -> Iterator[tuple[str, dict[str, int]]]:
+    """Run the query, and yield the name and the measured figures of each operator in its final plan."""
+    rows.collect()
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, metrics, children = node.getClass().getSimpleName(), node.metrics().toSeq(), node.children()
+        yield name, {metrics.apply(i)._1(): metrics.apply(i)._2().value() for i in range(metrics.size())}
+        if name == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        waiting += [children.apply(i) for i in range(children.size())]
+
+
+def measured(rows: DataFrame, operator: str, figure: str) -> int:
+    """A figure summed over all operators of one kind, once the query has run."""
+    return sum(figures[figure] for name, figures in executed_nodes(rows) if name == operator)

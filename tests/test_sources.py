@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 
-from riskloom.sources import files
+from riskloom.sources import files, tables
 from riskloom.sources.inputs import stream_table, topic_messages
-from riskloom.sources.scratch import materialize, shared_folder
-from riskloom.sources.tables import DatedTable, KeyedTable
+from riskloom.sources.scratch import LOCAL_SCRATCH, materialize, shared_folder
+from riskloom.sources.tables import DatedTable, KeyedTable, TotalsTable
+from tests.compare import measured
 
 LAYOUT = "id string not null, written int, value string"
 
@@ -75,6 +77,26 @@ def test_many_small_loads_are_folded_without_rewriting_a_large_one(spark, tmp_pa
     assert len(rows) == 5005 and rows[0] == ("0", 5, "amended")
 
 
+def test_small_upserts_do_not_make_a_read_shuffle_the_large_load(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), LAYOUT, ["id"], ["written"])
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS id", "5 AS written", "'old' AS value"))
+    table.upsert(load(spark, ("0", 6, "amended"), ("1", 4, "stale")))
+    table.upsert(load(spark, ("new", 1, "added")))
+    assert measured(table.read(), "ShuffleExchangeExec", "shuffleRecordsWritten") <= 5
+    patched = content(table)
+    assert len(patched) == 20_001 and patched[:2] == [("0", 6, "amended"), ("1", 5, "old")]
+    monkeypatch.setattr(tables, "_MOST_BROADCAST_KEYS", 2)
+    assert measured(table.read(), "BroadcastExchangeExec", "numOutputRows") == 0 and content(table) == patched
+
+
+def test_totals_add_up_across_loads_also_when_folded(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path), load(spark).schema, {"written": "sum", "value": "max"})
+    table.max_loads = 2
+    for batch in range(4):
+        table.upsert(load(spark, ("all", 1, str(batch)), (f"own{batch % 2}", None, None)), unique=True, batch=batch)
+    assert content(table) == [("all", 4, "3"), ("own0", None, None), ("own1", None, None)]
+
+
 def test_rewriting_a_day_replaces_only_that_day(spark, tmp_path):
     layout = "day date, value int"
     one, two, three = (date(2024, 3, day) for day in (1, 2, 3))
@@ -90,6 +112,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_a_local_session_may_name_its_scratch_folder_in_the_environment(monkeypatch):
+    def session(master: str):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    monkeypatch.setenv(LOCAL_SCRATCH, "/scratch")
+    assert shared_folder(session("local[2]")) == "/scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+    monkeypatch.delenv(LOCAL_SCRATCH)
+    with pytest.raises(RuntimeError, match=LOCAL_SCRATCH):
+        shared_folder(session("local[2]"))
+
+
 def test_the_newest_report_is_read(spark, tmp_path):
     for run in (1, 2):
         files.write_report(spark, str(tmp_path), "job", {"run": run})
