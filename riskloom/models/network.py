@@ -1,74 +1,162 @@
-"""The feed-forward base learner, on MLlib's multilayer perceptron."""
+"""The feed-forward base learner, trained by averaging the shards' weights after every pass (McDonald et al., 2010).
+
+In a pass each shard takes its rows through mini-batch Adam once, starting from the shared weights, and Spark
+averages the outcomes. All folds share the passes. MLlib's perceptron neither counts passes nor shows the
+model between them, which a limit on passes and early stopping both need.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import double, finite
-from riskloom.models.training_set import TrainingSet
-from riskloom.operators.concurrent import side_by_side
+from riskloom.models.forest import feature_vector, logistic, to_matrix
+from riskloom.models.training_set import TrainingSet, outside_fold
 from riskloom.policy import SEED
 
+MOST_PASSES = 100
+_MOMENTUM_DECAY, _VARIANCE_DECAY = 0.9, 0.999
+
+
+def _layers(sizes: Sequence[int], weights: np.ndarray) -> list[np.ndarray]:
+    """Views of a flat weight vector: a matrix per layer, whose last row is the bias."""
+    shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(sizes)]
+    parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes]))
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
 
 @dataclass(frozen=True)
 class Network:
-    """A fitted network with the fill values, by feature, of its inputs."""
+    """A network of rectified units after ``passes`` passes, with the fill values and scaling of its inputs."""
 
-    pipeline: PipelineModel
+    sizes: Sequence[int]
+    weights: Sequence[float]
     fills: dict[str, float]
+    means: Sequence[float]
+    deviations: Sequence[float]
+    passes: int = 0
+
+    def inputs(self, matrix: np.ndarray) -> np.ndarray:
+        """Filled and scaled features. ``asinh`` tames huge amounts and leaves ratios nearly as they are."""
+        filled = np.where(np.isfinite(matrix), matrix, list(self.fills.values()))
+        return (np.arcsinh(filled) - self.means) / self.deviations
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the default probability as column ``name``."""
-        scored = self.pipeline.transform(rows.withColumn("_inputs", _inputs(self.fills)))
-        return scored.withColumn(name, vector_to_array("_classes")[1]).selectExpr(*rows.columns, name)
+        *hidden, output = _layers(self.sizes, np.array(self.weights))
+
+        @F.arrow_udf("double")
+        def network_probability(vectors: pa.Array) -> pa.Array:
+            values = self.inputs(to_matrix(vectors))
+            for layer in hidden:
+                values = np.maximum(values @ layer[:-1] + layer[-1], 0)
+            return pa.array(logistic(values @ output[:-1, 0] + output[-1, 0]))
+
+        return rows.withColumn(name, network_probability(feature_vector(list(self.fills))))
 
 
 @dataclass(frozen=True)
 class NetworkLearner:
-    """The network's settings.
-
-    An L-BFGS iteration takes one pass over the data, a few more when its line search has to retry.
-    MLlib has no dropout; stopping after few iterations is what keeps the network from overfitting.
-    """
+    """The network's settings. It makes exactly ``passes`` passes over the data unless it is stopped early."""
 
     hidden_layers: Sequence[int] = (128, 64, 32)
-    iterations: int = 25
+    passes: int = 12
+    learning_rate: float = 0.001
+    batch_rows: int = 128
+    dropout: float = 0.3
     seed: int = SEED
 
-    def fit(self, training: TrainingSet, held_out: Sequence[int] = (-1,)) -> list[Network]:
-        """One network per entry, each scaled and trained on the rows outside that fold; -1 holds none out."""
-        rows = training.sharded().withColumns(
-            {"_inputs": _inputs(training.fills), "_label": F.expr("double(is_default)")}
-        )
-        rows = rows.drop(*training.features).persist()
-
-        def fit_one(fold: int) -> Network:
-            pipeline = Pipeline(stages=[
-                StandardScaler(inputCol="_inputs", outputCol="_scaled", withMean=True),
-                MultilayerPerceptronClassifier(
-                    layers=[len(training.features), *self.hidden_layers, 2], maxIter=self.iterations, seed=self.seed,
-                    featuresCol="_scaled", labelCol="_label", probabilityCol="_classes",
-                    rawPredictionCol="_raw", predictionCol="_decision",
-                ),
-            ])
-            return Network(pipeline.fit(rows if fold < 0 else rows.where(f"fold != {fold}")), training.fills)
+    def __post_init__(self):
+        if not (1 <= self.passes <= MOST_PASSES and 0 <= self.dropout < 1 and self.batch_rows > 0):
+            raise ValueError(f"passes must be 1 to {MOST_PASSES}, dropout below 1 and batches not empty: {self}")
 
+    def fit(self, training: TrainingSet, held_out: Sequence[int] = (-1,)) -> list[Network]:
+        """One network per entry, each filled, scaled and trained on the rows outside that fold; -1 holds none out."""
+        *_, networks = self._train(training, held_out)
+        return networks
+
+    def fit_until_stalled(
+        self, training: TrainingSet, validation: DataFrame, patience: int = 10
+    ) -> tuple[Network, list[float | None]]:
+        """The network after its first pass with the lowest log loss on ``validation``, and the loss of every pass.
+
+        Training stops ``patience`` passes after that one. Without validation rows the first pass counts as best.
+        """
+        best, losses = None, []
+        loss = "avg(-ln(greatest(IF(is_default, _score, 1 - _score), 1e-300D)))"
+        for (network,) in self._train(training, (-1,)):
+            losses.append(network.score(validation, "_score").selectExpr(loss).first()[0])
+            if best is None or (losses[-1] is not None and losses[-1] < losses[best.passes - 1]):
+                best = network
+            if network.passes >= best.passes + patience:
+                break
+        return best, losses
+
+    def _train(self, training: TrainingSet, held_out: Sequence[int]) -> Iterator[list[Network]]:
+        networks = [self._untrained(training, *own) for own in zip(held_out, training.fills_without(held_out))]
+        columns = feature_vector(training.features).alias("features"), "is_default", training.fold.alias("fold")
+        shards = training.sharded().select(*columns).persist()
         try:
-            return side_by_side(rows.sparkSession, [partial(fit_one, fold) for fold in held_out])
+            for _ in range(self.passes):
+                networks = self._pass(shards, networks, held_out)
+                yield networks
         finally:
-            rows.unpersist()
-
-
-def _inputs(fills: dict[str, float]) -> Column:
-    """The filled features as a vector. ``asinh`` tames huge amounts and leaves ratios nearly as they are."""
-    values = ", ".join(f"asinh(coalesce({finite(name)}, {double(fill)}))" for name, fill in fills.items())
-    return array_to_vector(F.expr(f"array({values})"))
+            shards.unpersist()
+
+    def _untrained(self, training: TrainingSet, fold: int, fills: dict[str, float]) -> Network:
+        inputs = ", ".join(f"asinh(coalesce({finite(name)}, {double(fill)}))" for name, fill in fills.items())
+        values = training.rows.where(outside_fold(fold)).selectExpr(f"posexplode(array({inputs}))")
+        moments = sorted(values.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect())
+        _, means, deviations = zip(*(moments or [(0, 0.0, 1.0)] * len(fills)))
+        sizes, random = (len(fills), *self.hidden_layers, 1), np.random.default_rng(self.seed)
+        layers = (np.append(random.normal(0, (2 / rows) ** 0.5, rows * units), np.zeros(units)) for rows, units in pairwise(sizes))
+        return Network(sizes, np.concatenate(list(layers)).tolist(), fills, means, [d if d > 1e-12 else 1.0 for d in deviations])
+
+    def _pass(self, shards: DataFrame, networks: Sequence[Network], held_out: Sequence[int]) -> list[Network]:
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (parts := list(batches)):
+                return
+            shard = pa.concat_batches(parts)
+            matrix, labels = to_matrix(shard["features"]), shard["is_default"].to_numpy(zero_copy_only=False)
+            for index, (network, fold) in enumerate(zip(networks, held_out)):
+                if (seen := shard["fold"].to_numpy() != fold).any():
+                    weights = self._descend(network, matrix[seen], labels[seen])
+                    same = {name: np.full(len(weights), value) for name, value in (("network", index), ("n", seen.sum()))}
+                    yield pa.record_batch({**same, "place": np.arange(len(weights)), "weight": weights})
+
+        outcomes = shards.mapInArrow(descend, "network bigint, n bigint, place bigint, weight double")
+        mean = outcomes.groupBy("network", "place").agg(F.expr("sum(n * weight) / sum(n)")).toArrow()
+        weights = np.array([network.weights for network in networks])
+        weights[mean[0].to_numpy(), mean[1].to_numpy()] = mean[2].to_numpy()
+        return [replace(old, weights=new.tolist(), passes=old.passes + 1) for old, new in zip(networks, weights)]
+
+    def _descend(self, network: Network, matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The weights after one sweep of Adam over a shard's rows in random order."""
+        inputs, random = network.inputs(matrix).astype(np.float32), np.random.default_rng([self.seed, network.passes])
+        weights = np.array(network.weights, np.float32)
+        slope, momentum, variance = np.zeros((3, len(weights)), np.float32)
+        layers, slopes = _layers(network.sizes, weights), _layers(network.sizes, slope)
+        batches = np.array_split(random.permutation(len(labels)), -(-len(labels) // self.batch_rows))
+        for step, rows in enumerate(batches, 1):
+            values = [inputs[rows]]
+            for layer in layers[:-1]:
+                active = np.maximum(values[-1] @ layer[:-1] + layer[-1], 0)
+                values.append(active * (random.random(active.shape, np.float32) >= self.dropout) / (1 - self.dropout))
+            margin = (values[-1] @ layers[-1][:-1] + layers[-1][-1]).astype(float)
+            error = ((logistic(margin) - labels[rows, None]) / len(rows)).astype(np.float32)
+            for layer, layer_slope, below in zip(layers[::-1], slopes[::-1], values[::-1]):
+                layer_slope[:-1], layer_slope[-1] = below.T @ error, error.sum(axis=0)
+                error = error @ layer[:-1].T * (below > 0) / (1 - self.dropout)
+            momentum += (1 - _MOMENTUM_DECAY) * (slope - momentum)
+            variance += (1 - _VARIANCE_DECAY) * (slope * slope - variance)
+            rate = self.learning_rate * math.sqrt(1 - _VARIANCE_DECAY**step) / (1 - _MOMENTUM_DECAY**step)
+            weights -= rate * momentum / (np.sqrt(variance) + 1e-8)
+        return weights.astype(float)

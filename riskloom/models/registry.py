@@ -5,12 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime, timezone
 from typing import Any
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 from riskloom.models.forest import Forest
 from riskloom.models.meta import MetaLearner
 from riskloom.models.network import Network
-from riskloom.models.stacked import PROBABILITY_A, PROBABILITY_B, StackedModel
+from riskloom.models.stacked import PROBABILITY_A, PROBABILITY_B, PROBABILITY_NETWORK, StackedModel
 from riskloom.schemas import SAVED_MODELS
 from riskloom.sources.files import read_json, read_report, write_json, write_report
 from riskloom.sources.inputs import read_table
@@ -49,6 +48,18 @@ def load_model(spark: SparkSession, data_dir: str, version: str, model_dir: str
     return model_from_table(read_table(spark, data_dir, "saved_models"), version)
 
 
+def model_info(spark: SparkSession, data_dir: str, version: str, model_dir: str | None = None) -> dict[str, Any]:
+    """A model's ``version``, ``features``, ``feature_count`` and ``learners``, and whatever else was saved with it."""
+    if model_dir:
+        return ModelRegistry(spark, model_dir).info(version)
+    return _summary(load_model(spark, data_dir, version), version)
+
+
+def _summary(model: StackedModel, version: str) -> dict[str, Any]:
+    features = list(model.features)
+    return {"version": version, "feature_count": len(features), "features": features, "learners": list(model.meta.weights)}
+
+
 def new_version() -> str:
     """A version name made of the present time."""
     return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
@@ -80,15 +91,14 @@ class ModelRegistry:
         table = pa.Table.from_pylist([row], to_arrow_schema(schema))
         self.spark.createDataFrame(table, schema).write.parquet(f"{folder}/saved_models.parquet")
         if model.network:
-            model.network.pipeline.save(f"{folder}/network")
+            write_json(self.spark, f"{folder}/network.json", asdict(model.network))
         write_report(self.spark, self._folder(version), "model_info", {
-            **(details or {}), "version": version, "artifact": artifact, "features": model.features,
-            "learners": list(model.meta.weights), "meta_weights": model.meta.weights, "calibration": model.calibration,
-            "network_fills": model.network.fills if model.network else None,
+            **(details or {}), **_summary(model, version), "artifact": artifact,
+            "meta_weights": model.meta.weights, "calibration": model.calibration,
         })
 
     def info(self, version: str) -> dict[str, Any]:
-        """A version's features, learners, fill values and settings."""
+        """A version's features, learners, fill values, importances and settings."""
         try:
             return read_report(self.spark, self._folder(version), "model_info")
         except FileNotFoundError:
@@ -99,11 +109,11 @@ class ModelRegistry:
         info = self.info(version)
         folder = f"{self._folder(version)}/{info['artifact']}"
         model = model_from_table(self.spark.read.parquet(f"{folder}/saved_models.parquet"), version)
-        fills = info["network_fills"]
+        has_network = PROBABILITY_NETWORK in info["learners"]
         return replace(
             model,
             meta=MetaLearner(model.meta.intercept, info["meta_weights"]),
-            network=Network(PipelineModel.load(f"{folder}/network"), fills) if fills else None,
+            network=Network(**read_json(self.spark, f"{folder}/network.json")) if has_network else None,
             calibration=tuple(map(tuple, info["calibration"])),
         )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.numbering import number_rows
@@ -14,14 +14,21 @@ from riskloom.sources.scratch import materialize, materialize_and_measure
 from riskloom.store.gaps import fill_values
 from riskloom.store.labels import LABEL_KEY
 
-_LARGEST_SHARD = 100_000
-_SMALLEST_SHARD = 400
-_USUAL_SHARDS = 8
+SHARD_ROWS = "spark.riskloom.trainingShardRows"
+_DEFAULT_SHARD_ROWS = 100_000
+
+
+def outside_fold(fold: int) -> str:
+    """SQL for the rows that a fit may see when ``fold`` is held out; -1 holds none out."""
+    return "true" if fold < 0 else f"fold != {fold}"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` hold the label key, ``is_default`` and the features; models put ``fills`` into their gaps."""
+    """``rows`` hold the label key, ``is_default`` and the features; models put ``fills`` into their gaps.
+
+    ``missing`` names the strategy that the fill values come from.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -29,6 +36,7 @@ class TrainingSet:
     size: int
     defaults: int
     missing_rate: float
+    missing: str
 
     @classmethod
     def prepare(cls, labelled: DataFrame, features: Sequence[str], missing: str = "median") -> TrainingSet:
@@ -45,7 +53,19 @@ class TrainingSet:
         if not found["size"]:
             raise ValueError("there are no training rows: no decided label in the period has usable features")
         fills = {name: value or 0.0 for name, value in fill_values(rows, features, missing).items()}
-        return cls(rows, tuple(features), fills, found["size"], found["defaults"], found["gaps"] / len(features))
+        missing_rate = found["gaps"] / len(features)
+        return cls(rows, tuple(features), fills, found["size"], found["defaults"], missing_rate, missing)
+
+    def fills_without(self, folds: Sequence[int]) -> list[dict[str, float]]:
+        """For each of ``folds``, the fill values that the rows outside it give."""
+        masked = {
+            f"{name}_{fold}": f"IF({outside_fold(fold)}, {name}, NULL) AS {name}_{fold}"
+            for fold in sorted(set(folds) - {-1}) for name in self.features
+        }
+        found = fill_values(self.rows.selectExpr(*masked.values()), list(masked), self.missing) if masked else {}
+        return [
+            self.fills if fold < 0 else {name: found[f"{name}_{fold}"] or 0.0 for name in self.features} for fold in folds
+        ]
 
     def with_folds(self, folds: int) -> TrainingSet:
         """Add ``fold``: each class, in order of date and customer, is cut into ``folds`` equal runs."""
@@ -57,10 +77,15 @@ class TrainingSet:
         fold = f"CAST({folds} * ({in_class}) DIV {class_size} AS INT) AS fold"
         return replace(self, rows=materialize(ranked.selectExpr(*self.rows.columns, fold)))
 
+    @property
+    def fold(self) -> Column:
+        """Each row's fold; 0 for all if there are none."""
+        return F.col("fold") if "fold" in self.rows.columns else F.lit(0)
+
     @property
     def shard_count(self) -> int:
-        """Enough shards that each fits a task's memory, and several even for little data."""
-        return max(-(-self.size // _LARGEST_SHARD), min(self.size // _SMALLEST_SHARD, _USUAL_SHARDS), 2)
+        """As many shards as it takes for each to have about ``SHARD_ROWS`` rows at most."""
+        return -(-self.size // int(self.rows.sparkSession.conf.get(SHARD_ROWS, str(_DEFAULT_SHARD_ROWS))))
 
     def sharded(self) -> DataFrame:
         """The rows dealt out by hash, one ``shard`` per partition.

@@ -19,8 +19,9 @@ from riskloom.models.config import TrainingConfig
 from riskloom.models.ensemble import Ensemble, NotFittedError
 from riskloom.models.forest import Forest, logistic
 from riskloom.models.meta import fit_meta_learner
+from riskloom.models.network import NetworkLearner
 from riskloom.models.registry import ModelRegistry, UnknownModelError
-from riskloom.models.training_set import TrainingSet
+from riskloom.models.training_set import SHARD_ROWS, TrainingSet
 from riskloom.models.trees import DEPTHWISE, LEAFWISE, TreeLearner
 from tests import awkward
 from tests.compare import auc
@@ -124,19 +125,83 @@ def test_leaf_values_are_newton_steps_over_all_rows(training):
     assert model.forest.margin(matrix) == pytest.approx(prior + 0.05 * steps[leaf], abs=1e-6)
 
 
+def relabelled(training: TrainingSet, **columns: str) -> TrainingSet:
+    rows = training.rows
+    for name, sql in columns.items():
+        rows = rows.withColumn(name, F.expr(sql))
+    return replace(training, rows=rows)
+
+
 def test_a_fit_ignores_its_held_out_fold_and_the_layout_of_its_input(training):
-    flipped = training.rows.withColumn("is_default", F.expr("is_default != (fold = 2)")).repartition(5)
+    changed = relabelled(training, is_default="is_default != (fold = 2)", noise="IF(fold = 2, noise + 5, noise)")
     fit = Fit(replace(DEPTHWISE, rounds=12, learning_rate=1.0), held_out=2)
-    (plain,), (tampered,) = boost(training, [fit]), boost(replace(training, rows=flipped), [fit])
+    (plain,), (tampered,) = boost(training, [fit]), boost(replace(changed, rows=changed.rows.repartition(5)), [fit])
     assert plain.forest.nodes.tolist() == tampered.forest.nodes.tolist()
 
 
-def test_margins_that_drop_out_of_the_cache_are_recomputed_alike(training, monkeypatch):
-    fit = Fit(replace(DEPTHWISE, rounds=12, learning_rate=1.0))
-    (cached,) = boost(training, [fit])
-    monkeypatch.setattr(type(training.rows), "persist", lambda rows: rows)
-    (recomputed,) = boost(training, [fit])
-    assert cached.forest.nodes.tolist() == recomputed.forest.nodes.tolist()
+@pytest.mark.parametrize("cached", [True, False], ids=["cached", "recomputed"])
+def test_summing_many_shards_gives_the_same_forests_as_one(training, configure, monkeypatch, cached):
+    fits = [
+        Fit(replace(DEPTHWISE, rounds=4, max_depth=3, learning_rate=1.0, default_weight=3.0), held_out=1),
+        Fit(replace(LEAFWISE, rounds=3, max_depth=4, max_leaves=6)),
+    ]
+    whole = boost(training, fits)
+    configure({SHARD_ROWS: "3000"})
+    monkeypatch.setattr("riskloom.models.boosting._ROUNDS_PER_REFRESH", 2)
+    if not cached:
+        monkeypatch.setattr(type(training.rows), "persist", lambda rows: rows)
+    assert training.shard_count == 3
+    for one, many in zip(whole, boost(training, fits), strict=True):
+        assert one.forest.nodes.tolist() == many.forest.nodes.tolist() and one.gains.tolist() == many.gains.tolist()
+
+
+def test_a_rare_flag_that_equals_the_label_ranks_first(training):
+    flagged = relabelled(training, constant="double(int(customer_id) % 50 = 0)", is_default="constant = 1")
+    for model in boost(flagged, [Fit(replace(learner, rounds=10)) for learner in (DEPTHWISE, LEAFWISE)]):
+        assert model.importances[FEATURES.index("constant")] > 0.9
+
+
+def test_the_first_split_follows_the_labels_of_most_rows_in_whichever_shards_they_lie(training, configure):
+    configure({SHARD_ROWS: "1000"})
+    stump = Fit(TreeLearner(rounds=1, max_depth=1, feature_share=1.0))
+    for spared, winner in (("< 8", "x"), ("= 0", "y"), ("= 5", "y")):
+        label = f"IF(pmod(xxhash64(customer_id, event_date), 8) {spared}, x, y) > 0"
+        (model,) = boost(relabelled(training, is_default=label), [stump])
+        assert FEATURES[model.forest.nodes["feature"][0]] == winner
+
+
+def test_a_pure_group_of_25_rows_gets_its_own_leaf(training):
+    marked = relabelled(training, constant="IF(int(customer_id) < 25, int(customer_id) + 1D, 0D)", is_default="constant > 0")
+    (model,) = boost(marked, [Fit(replace(LEAFWISE, rounds=1, feature_share=1.0, bins=8))])
+    root, bulk, group = model.forest.nodes
+    assert (FEATURES[root["feature"]], bulk["cover"], group["cover"]) == ("constant", 7975, 25)
+
+
+def test_leaves_are_split_best_first(training):
+    def splits(model) -> set:
+        return {(node["feature"], node["threshold"], node["cover"]) for node in model.forest.nodes if node["feature"] >= 0}
+
+    models = boost(training, [Fit(replace(LEAFWISE, rounds=1, max_leaves=leaves)) for leaves in range(2, 9)])
+    assert all(splits(fewer) < splits(more) for fewer, more in zip(models, models[1:]))
+
+
+def test_class_weight_raises_scores_and_a_minimum_gain_prunes(training):
+    learner, (matrix, _) = replace(DEPTHWISE, rounds=15), as_arrays(training.rows)
+    plain, weighted, pruned = boost(
+        training, [Fit(learner), Fit(replace(learner, default_weight=5.0)), Fit(replace(learner, min_split_gain=5.0))]
+    )
+    assert weighted.forest.margin(matrix).mean() > plain.forest.margin(matrix).mean() + 0.1
+    assert len(pruned.forest.nodes) < len(plain.forest.nodes)
+    assert pruned.gains.sum() >= 5 * (pruned.forest.nodes["feature"] >= 0).sum()
+
+
+def test_the_network_learns_across_shards_and_keeps_its_limit_on_passes(spark, training, configure):
+    configure({SHARD_ROWS: "4000"})
+    (network,) = NetworkLearner(passes=5, learning_rate=0.003).fit(training, [4])
+    scored = network.score(checkerboard(spark, 8000, 10_000), "score").toPandas()
+    assert network.passes == 5 and auc(scored.is_default, scored.score) > 0.93
+    with pytest.raises(ValueError, match="passes must be"):
+        NetworkLearner(passes=101)
 
 
 def test_boosting_copes_with_a_single_row(spark):
