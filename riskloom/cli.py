@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from riskloom.plans import features, graph, ingest, monitoring, scoring, store, streams, training
+from riskloom.plans import features, graph, ingest, monitoring, nightly, scoring, store, streams, training
 from riskloom.policy import Period
 from riskloom.session import build_session
 
@@ -32,7 +32,7 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = jobs_of(ingest, features, graph, store, training, scoring, monitoring, streams)
+JOBS = jobs_of(ingest, features, graph, store, training, scoring, monitoring, streams, nightly)
 
 
 def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, Any]:

@@ -11,35 +11,17 @@ from riskloom.features.ledger import IDENTITY, IS_PLACED
 from riskloom.features.temporal import trailing_totals
 from riskloom.functions import times
 from riskloom.operators.skew import salted_join
+from riskloom.sources.layout import by_day, near_days_of
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable
 
 _INPUT_TYPES = {
     "transaction_id": "string", "customer_id": "string", "txn_ts": "timestamp_ntz", "amount": "decimal(12,2)"
 }
-_MOST_STRETCHES = 16
 
 NEW_SPAN = ("min(txn_ts) AS first_new", "max(txn_ts) AS last_new")
 
 
-def near_in_time(load: DataFrame, starts: str, ends: str, margin: str) -> str:
-    """A filter for stored rows, lasting from ``starts`` to ``ends``, that may lie within ``margin`` of the load.
-
-    It compares with literals, so it reaches the Parquet scan, which skips old loads by their statistics.
-    There is one stretch per year of the load, lest a single broken clock open up the whole table.
-    """
-    ends_of_years = (F.expr(f"{end}({times.to_micros('txn_ts')})") for end in ("min", "max"))
-    stretches = sorted(row[1:] for row in load.groupBy(F.year("txn_ts")).agg(*ends_of_years).collect())
-    if len(stretches) > _MOST_STRETCHES:
-        stretches = [(stretches[0][0], stretches[-1][1])]
-    tests = (
-        f"({ends} >= {times.from_micros(f'{first}L')} - {margin} "
-        f"AND {starts} <= {times.from_micros(f'{last}L')} + {margin})"
-        for first, last in stretches
-    )
-    return " OR ".join(tests) or "false"
-
-
 class TrailingFeatureTable:
     """Trailing counts and totals by ``transaction_id``, always equal to those of a full recomputation.
 
@@ -57,7 +39,7 @@ class TrailingFeatureTable:
         self.features = list(types)
         types |= _INPUT_TYPES
         schema = ", ".join(f"{name} {types[name]}" for name in (*self.inputs, *self.features))
-        self.table = KeyedTable(spark, path, schema, ["transaction_id"])
+        self.table = KeyedTable(spark, path, schema, ["transaction_id"], layout=by_day("txn_ts"))
 
     def changes(self, transactions: DataFrame) -> DataFrame:
         """The rows that a load would insert or update, marked by ``change_type``. Nothing is stored yet."""
@@ -65,7 +47,7 @@ class TrailingFeatureTable:
         if not self.table.has_loads():
             return trailing_totals(load, *self._windows).selectExpr("*", "'insert' AS change_type")
 
-        nearby = materialize(self._stored_near(load))
+        nearby = materialize(self.stored_near(load))
         recomputed = trailing_totals(load.union(nearby.select(*self.inputs)), *self._windows)
         before = nearby.selectExpr("transaction_id", "is_affected", f"struct({', '.join(self.features)}) AS stored")
         changed = recomputed.join(before, "transaction_id", "left").where(
@@ -74,10 +56,10 @@ class TrailingFeatureTable:
         return changed.selectExpr(*recomputed.columns, "IF(stored IS NULL, 'insert', 'update') AS change_type")
 
     def apply(self, changes: DataFrame, batch: int = -1) -> None:
-        """Store what :meth:`changes` found, in order of time, so that later reads can skip most pages."""
-        self.table.upsert(changes.drop("change_type").sortWithinPartitions("txn_ts"), unique=True, batch=batch)
+        """Store what :meth:`changes` found."""
+        self.table.upsert(changes.drop("change_type"), unique=True, batch=batch)
 
-    def _stored_near(self, load: DataFrame) -> DataFrame:
+    def stored_near(self, load: DataFrame) -> DataFrame:
         """Stored rows within reach of the load; ``is_affected`` is false for those that are only context.
 
         Spans are taken per block of one window length and its neighbours, so that a very late
@@ -86,11 +68,10 @@ class TrailingFeatureTable:
         block = f"{times.block_number(times.to_micros('txn_ts'), self._longest)} AS block"
         around = load.selectExpr("*", block, "explode(array(-1, 0, 1)) AS step")
         spans = around.groupBy("customer_id", F.expr("block + step AS block")).agg(*map(F.expr, NEW_SPAN))
-        is_candidate = near_in_time(load, "txn_ts", "txn_ts", self._reach)
 
         def within_reach(stored: DataFrame) -> DataFrame:
-            joined = salted_join(stored.where(is_candidate).selectExpr("*", block), spans, ["customer_id", "block"])
+            joined = salted_join(stored.selectExpr("*", block), spans, ["customer_id", "block"])
             near = joined.where(f"txn_ts > first_new - {self._reach} AND txn_ts < last_new + {self._reach}")
             return near.selectExpr(*stored.columns, "txn_ts >= first_new AS is_affected")
 
-        return self.table.read(within_reach)
+        return self.table.read(within_reach, near_days_of(load, "txn_ts", -(-self._longest // times.DAY)))

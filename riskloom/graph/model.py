@@ -26,18 +26,19 @@ _BUCKET_BITS = 8
 _OPPOSITE = {CUSTOMER: MERCHANT, MERCHANT: CUSTOMER}
 
 
-def pair_totals(transactions: DataFrame) -> DataFrame:
-    """Aggregate distinct transactions, a batch or a stream, by customer and merchant.
-
-    The weight grows with both frequency and value. It is null where refunds exceed purchases.
-    """
-    cents = f"coalesce(sum({money.to_cents('amount')}), 0)"
-    totals = transactions.groupBy("customer_id", "merchant_id").agg(
+def pair_sums(transactions: DataFrame) -> DataFrame:
+    """Aggregate distinct transactions by customer and merchant, in a form that adds up across loads."""
+    return transactions.groupBy("customer_id", "merchant_id").agg(
         F.expr("count(amount) AS txn_count"),
-        F.expr(f"{cents} / 100D AS total_amount"),
+        F.expr(f"coalesce(sum({money.to_cents('amount')}), 0) AS total_cents"),
         F.expr("min(txn_ts) AS first_txn"),
         F.expr("max(txn_ts) AS last_txn"),
     )
+
+
+def weigh_pairs(sums: DataFrame) -> DataFrame:
+    """Pairs with a weight that grows with both frequency and value. It is null where refunds exceed purchases."""
+    totals = sums.withColumn("total_cents", F.expr("total_cents / 100D")).withColumnRenamed("total_cents", "total_amount")
     return totals.selectExpr("*", "IF(total_amount >= 0, log1p(txn_count) * log1p(total_amount), NULL) AS weight")
 
 
@@ -62,7 +63,8 @@ class TransactionGraph:
         self, transactions: DataFrame, min_edge_weight: float = 0.0, columns: LedgerColumns = STANDARD_COLUMNS
     ):
         rows = columns.select(transactions, *IDENTITY, "merchant_id", "amount").distinct()
-        pairs = pair_totals(rows.withColumns({f"{side}_id": F.col(f"{side}_id").cast("string") for side in SIDES}))
+        named = rows.withColumns({f"{side}_id": F.col(f"{side}_id").cast("string") for side in SIDES})
+        pairs = weigh_pairs(pair_sums(named))
         is_edge = f"customer_id IS NOT NULL AND merchant_id IS NOT NULL AND weight >= {float(min_edge_weight)}D"
         self.pairs, counts = materialize_and_measure(
             pairs.selectExpr(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.graph import pagerank as ranking
 from riskloom.graph import risk, structure
-from riskloom.graph.betweenness import betweenness
+from riskloom.graph.betweenness import betweenness, source_count
 from riskloom.graph.communities import Louvain, community_features
-from riskloom.graph.features import customer_graph_features
+from riskloom.graph.features import GraphSettings, customer_graph_features
 from riskloom.graph.model import NODE, NumberedGraph, TransactionGraph, customers_of
 from riskloom.policy import SEED
 from riskloom.sources import files
@@ -39,12 +39,16 @@ def graph_edges(
     return edges
 
 
-def graph_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def graph_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
     """All centrality, community, structure and merchant-risk features of every customer."""
-    graph = _graph(spark, data_dir)
-    _report_size(graph, output_folder(spark, output_dir))
-    has_scores = files.exists(spark, f"{data_dir}/merchants.parquet")
-    return customer_graph_features(graph, read_table(spark, data_dir, "merchants") if has_scores else None)
+    graph, output_dir = _graph(spark, data_dir), output_folder(spark, output_dir)
+    _report_size(graph, output_dir)
+    merchants = read_table(spark, data_dir, "merchants") if files.exists(spark, f"{data_dir}/merchants.parquet") else None
+    features, facts = customer_graph_features(graph, merchants, settings)
+    files.write_report(spark, output_dir, "graph_features", facts)
+    return features
 
 
 def graph_structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +67,23 @@ def pagerank_directed(spark: SparkSession, data_dir: str, *, damping: float = 0.
 
 
 def betweenness_centrality(
-    spark: SparkSession, data_dir: str, *, exact_up_to: int = 5_000, pivots: int = 500
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, exact_up_to: int = 5_000, pivots: int = 500
 ) -> DataFrame:
-    """Each customer's share of the graph's shortest paths, estimated on large graphs."""
-    return customers_of(betweenness(NumberedGraph.of(_graph(spark, data_dir)), exact_up_to, pivots))
+    """Each customer's share of the graph's shortest paths, estimated on large graphs, as the report says."""
+    graph = NumberedGraph.of(_graph(spark, data_dir))
+    sources = source_count(graph.node_count, exact_up_to, pivots)
+    report = {"exact": sources == graph.node_count, "sources": sources}
+    files.write_report(spark, output_folder(spark, output_dir), "betweenness_centrality", report)
+    return customers_of(betweenness(graph, exact_up_to, pivots))
 
 
-def louvain_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1.0, seed: int = SEED) -> DataFrame:
+def louvain_communities(
+    spark: SparkSession, data_dir: str, *, resolution: float = 1.0, seed: int = SEED,
+    tolerance: float = Louvain.tolerance, max_sweeps: int = Louvain.max_sweeps,
+) -> DataFrame:
     """Communities of customers and merchants, with their size, density and mean merchant risk."""
-    merchants = read_table(spark, data_dir, "merchants")
-    return community_features(NumberedGraph.of(_graph(spark, data_dir)), merchants, Louvain(resolution, seed))
+    merchants, method = read_table(spark, data_dir, "merchants"), Louvain(resolution, seed, tolerance, max_sweeps)
+    return community_features(NumberedGraph.of(_graph(spark, data_dir)), merchants, method)
 
 
 def merchant_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

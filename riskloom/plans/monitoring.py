@@ -12,8 +12,8 @@ from riskloom.operators.skew import HotKeys, hot_customers
 from riskloom.policy import TRAIN_PERIOD, Period
 from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import output_folder
-from riskloom.sources.tables import publish
-from riskloom.store.feature_store import FeatureStore
+from riskloom.sources.tables import publish, read_published
+from riskloom.store.feature_store import FeatureStore, read_history
 
 
 def _outcomes(spark: SparkSession, data_dir: str, days: Period | None = None) -> DataFrame:
@@ -28,13 +28,19 @@ def _metrics_of(stored: DataFrame, days: Period | None) -> DataFrame:
 
 
 def drift_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None,
     baseline: Period = TRAIN_PERIOD, days: Period | None = None,
 ) -> DataFrame:
-    """Write daily statistics, PSI and KS of every model feature to the drift table, and list the alerts."""
-    output_dir = output_folder(spark, output_dir)
-    store = FeatureStore(spark, output_dir)
-    store.write_drift(drift.daily_feature_drift(read_table(spark, data_dir, "customer_features"), baseline, days), days)
+    """Write daily statistics, PSI and KS of every model feature to the drift table, and list the alerts.
+
+    A run for certain ``days`` keeps the ranked baseline for the next one; a run for all days ranks everything at once.
+    """
+    output_dir = output_folder(spark, output_dir or store_dir)
+    store, history = FeatureStore(spark, output_dir), read_history(spark, data_dir, store_dir)
+    if days:
+        store.write_drift(drift.drift_from_stored_baseline(history, f"{output_dir}/drift_baselines", days, baseline), days)
+    else:
+        store.write_drift(drift.daily_feature_drift(history, baseline))
     stored = store.feature_drift_metrics.read()
     publish(stored.where("drift_detected"), f"{output_dir}/alerts/drift", ["metric_id"])
     return _metrics_of(stored, days)
@@ -53,10 +59,11 @@ def performance_monitor(
 
 
 def retrain_trigger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, baseline: Period = TRAIN_PERIOD
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None,
+    baseline: Period = TRAIN_PERIOD,
 ) -> DataFrame:
     """Decide for each month whether feature drift calls for retraining, in a table that a scheduler can read."""
-    decisions = drift.retraining_decisions(read_table(spark, data_dir, "customer_features"), baseline)
+    decisions = drift.retraining_decisions(read_history(spark, data_dir, store_dir), baseline)
     return publish(decisions, f"{output_folder(spark, output_dir)}/retraining_decisions", ["month_start"])
 
 
@@ -75,9 +82,9 @@ def drift_chi2(spark: SparkSession, data_dir: str, *, baseline: Period = TRAIN_P
     return drift.daily_mix_drift(read_table(spark, data_dir, "card_transactions"), baseline)
 
 
-def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quantiles_approx(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Approximate monthly quantiles of every model feature over the store's whole history."""
-    return drift.monthly_feature_quantiles(read_table(spark, data_dir, "customer_features"))
+    return drift.monthly_feature_quantiles(read_history(spark, data_dir, store_dir))
 
 
 def model_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,9 +115,17 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, output_dir: str | N
     return calibrate(counts, saved).withColumnsRenamed({"labelled": "prediction_count", "defaults": "default_count"})
 
 
-def recalibrated_predictions(spark: SparkSession, data_dir: str, *, learn_from: Period = TRAIN_PERIOD) -> DataFrame:
-    """Calibrate later predictions by the maps learned from earlier ones, showing whose risk level would change."""
-    steps, _ = fit_calibration(_outcomes(spark, data_dir, learn_from))
+def recalibrated_predictions(
+    spark: SparkSession, data_dir: str, *, learn_from: Period = TRAIN_PERIOD, maps_dir: str | None = None
+) -> DataFrame:
+    """Calibrate later predictions by the maps learned from earlier ones, showing whose risk level would change.
+
+    With ``maps_dir``, the ``output_dir`` of an :func:`isotonic_calibration`, its saved maps are used and none is fitted.
+    """
+    if maps_dir:
+        steps = read_published(spark, f"{maps_dir}/calibration_maps")
+    else:
+        steps, _ = fit_calibration(_outcomes(spark, data_dir, learn_from))
     predictions = read_table(spark, data_dir, "model_predictions")
     later = performance.distinct_predictions(predictions).where(f"metric_date > DATE '{learn_from.last}'")
     return calibrate(later, steps, HotKeys.find(predictions, "model_version")).selectExpr(

@@ -1,4 +1,7 @@
-"""Jobs that fill the feature store, read from it, and prepare training data."""
+"""Jobs that fill the feature store, read from it, and prepare training data.
+
+Jobs that read take their snapshots from the store at ``store_dir`` if one is given, else from the input table.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.times import month_starts
+from riskloom.graph.features import GraphSettings
 from riskloom.models.requests import named_customers
 from riskloom.operators.concurrent import side_by_side
 from riskloom.operators.loads import cut_into_loads
@@ -21,16 +25,12 @@ from riskloom.sources.inputs import read_table, read_tables
 from riskloom.sources.scratch import materialize, materialize_and_measure, output_folder
 from riskloom.sources.tables import publish
 from riskloom.store import gaps, gold, labels, signals, snapshots
-from riskloom.store.feature_store import FeatureStore
+from riskloom.store.feature_store import FeatureStore, read_history, read_labels
 from riskloom.store.labels import LABEL_KEY
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_features")
-
-
-def _labels_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "default_labels"), _history(spark, data_dir)
+def _labels_and_history(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    return read_labels(spark, data_dir, store_dir), read_history(spark, data_dir, store_dir)
 
 
 def store_setup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def store_setup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     store = FeatureStore(spark, output_folder(spark, output_dir))
     store.create()
     inputs = {
-        "customer_features": _history(spark, data_dir),
+        "customer_features": read_history(spark, data_dir),
         "labels": read_table(spark, data_dir, "default_labels"),
         "model_predictions": read_table(spark, data_dir, "model_predictions"),
     }
@@ -65,12 +65,14 @@ def feature_store_upsert(
 ) -> DataFrame:
     """Load snapshot deliveries, with their repeats, restatements and late rows, under the primary key."""
     store = FeatureStore(spark, output_folder(spark, output_dir))
-    for load in cut_into_loads(_history(spark, data_dir), "created_at", loads):
+    for load in cut_into_loads(read_history(spark, data_dir), "created_at", loads):
         store.load_snapshots(load)
     return store.customer_features.read()
 
 
-def feature_store_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_store_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, graph: GraphSettings = GraphSettings()
+) -> DataFrame:
     """The nightly job: compute all features of every customer from the ledger and upsert the snapshots.
 
     They are stamped 00:00 of the day after the last transaction. An empty store first gets the history.
@@ -79,31 +81,29 @@ def feature_store_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     store = FeatureStore(spark, output_dir)
     store.customer_features.create()
     if not store.customer_features.has_loads():
-        store.load_snapshots(_history(spark, data_dir))
+        store.load_snapshots(read_history(spark, data_dir))
 
     transactions = read_table(spark, data_dir, "card_transactions")
-    as_of = transactions.selectExpr("date_add(CAST(max(txn_ts) AS DATE), 1)").first()[0]
-    if as_of is None:
-        raise ValueError("no transaction has a time, so there is no date for the snapshots")
     unowned = transactions.where("customer_id IS NULL").distinct()
     set_aside = publish(unowned, f"{output_dir}/rows_without_customer", ["transaction_id"]).count()
 
     scores = read_tables(spark, data_dir, "merchants", "customer_profiles")
-    store.load_snapshots(gold.compute_snapshots(transactions, *scores, as_of), unique=True)
-    write_report(spark, output_dir, "feature_store_refresh", {"as_of": as_of, "rows_without_customer": set_aside})
-    return store.customer_features.read_last_load().drop("created_at")
+    refreshed, facts = gold.refresh(store, transactions, *scores, graph)
+    write_report(spark, output_dir, "feature_store_refresh", {**facts, "rows_without_customer": set_aside})
+    return refreshed.drop("created_at")
 
 
 def feature_store_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
     cutoffs: Period = Period(date(2023, 2, 1), date(2024, 4, 1)), redo: bool = False,
 ) -> DataFrame:
-    """Rebuild the temporal features for the first of each month, from what the ledger knew by then.
+    """Store the temporal features for the first of each month, from what the ledger knew by then.
 
     Months that are stored already are skipped, so a stopped run resumes; ``redo`` replaces them.
     """
-    table = gold.monthly_snapshot_table(spark, output_folder(spark, output_dir))
-    gold.backfill(table, read_table(spark, data_dir, "card_transactions"), month_starts(*cutoffs), redo=redo)
+    output_dir = output_folder(spark, output_dir)
+    table, transactions = gold.monthly_snapshot_table(spark, output_dir), read_table(spark, data_dir, "card_transactions")
+    gold.backfill(FeatureStore(spark, output_dir), table, transactions, month_starts(*cutoffs), redo=redo)
     return table.read().where(cutoffs.holds("feature_timestamp"))
 
 
@@ -113,51 +113,54 @@ def customer_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.customer_signals(*read_tables(spark, data_dir, *tables))
 
 
-def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_features(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Each customer's most recent snapshot."""
-    return snapshots.latest_snapshots(_history(spark, data_dir))
+    return snapshots.latest_snapshots(read_history(spark, data_dir, store_dir))
 
 
-def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_lookup(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """The latest features of every customer that scoring requests name, and which ones the store lacks."""
     named = named_customers(read_table(spark, data_dir, "scoring_requests"))
-    return snapshots.look_up(
-        named.groupBy("customer_id").agg(F.expr("count(*) AS request_count")), _history(spark, data_dir)
-    )
+    asked = materialize(named.groupBy("customer_id").agg(F.expr("count(*) AS request_count")))
+    return snapshots.look_up(asked, read_history(spark, data_dir, store_dir))
 
 
-def feature_stats(spark: SparkSession, data_dir: str, *, feature_name: str | None = None) -> DataFrame:
+def feature_stats(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, feature_name: str | None = None
+) -> DataFrame:
     """Mean, spread and range of the stored features over the customers' latest snapshots."""
-    return snapshots.feature_statistics(_history(spark, data_dir), feature_name)
+    return snapshots.feature_statistics(read_history(spark, data_dir, store_dir), feature_name)
 
 
 def feature_freshness(
-    spark: SparkSession, data_dir: str, *, limit_hours: float = policy.FRESHNESS_LIMIT_HOURS
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None,
+    limit_hours: float = policy.FRESHNESS_LIMIT_HOURS,
 ) -> DataFrame:
     """How far each customer's stored features lag behind the clock and the ledger."""
-    return snapshots.freshness(_history(spark, data_dir), read_table(spark, data_dir, "card_transactions"), limit_hours)
+    transactions = read_table(spark, data_dir, "card_transactions")
+    return snapshots.freshness(read_history(spark, data_dir, store_dir), transactions, limit_hours)
 
 
 def training_dataset(
-    spark: SparkSession, data_dir: str, *,
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None,
     period: Period | None = None, features: Sequence[str] = STORED_FEATURES, label_column: str = "is_default",
 ) -> DataFrame:
     """Every label with the features that described its customer at that date, without looking ahead."""
-    return labels.training_dataset(*_labels_and_history(spark, data_dir), features, period, label_column)
+    return labels.training_dataset(*_labels_and_history(spark, data_dir, store_dir), features, period, label_column)
 
 
-def point_in_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_audit(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Per month, the labels that the training join loses or serves with old or late-written features."""
-    return labels.audit_training_join(*_labels_and_history(spark, data_dir))
+    return labels.audit_training_join(*_labels_and_history(spark, data_dir, store_dir))
 
 
 def training_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None,
     period: Period = policy.TRAIN_PERIOD, strategy: str = "median",
 ) -> DataFrame:
     """The model's features over the training period with their gaps filled. The fill values are saved."""
-    rows = labels.labelled_rows(*_labels_and_history(spark, data_dir), period=period).drop("feature_timestamp")
-    rows, size = materialize_and_measure(rows, rows=F.expr("count(*)"))
+    rows = labels.labelled_rows(*_labels_and_history(spark, data_dir, store_dir), period=period)
+    rows, size = materialize_and_measure(rows.drop("feature_timestamp"), rows=F.expr("count(*)"))
     if not size["rows"]:
         raise ValueError(f"there are no training rows from {period.first} to {period.last}")
     matrix, fills = gaps.close_gaps(rows, MODEL_FEATURES, strategy)
@@ -166,27 +169,31 @@ def training_matrix(
 
 
 def training_matrix_complete(
-    spark: SparkSession, data_dir: str, *, period: Period = policy.TRAIN_PERIOD,
-    groups: Sequence[str] = ("temporal", "volatility", "graph", "economic"),
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None,
+    period: Period = policy.TRAIN_PERIOD, groups: Sequence[str] = ("temporal", "volatility", "graph", "economic"),
     exclude: Sequence[str] = ("betweenness_centrality", "clustering_coefficient"),
 ) -> DataFrame:
     """A training matrix of chosen feature groups, less exclusions, without the rows that have gaps."""
     features = select_features(groups, exclude)
-    rows = labels.labelled_rows(*_labels_and_history(spark, data_dir), features, period)
+    rows = labels.labelled_rows(*_labels_and_history(spark, data_dir, store_dir), features, period)
     return gaps.close_gaps(rows.drop("feature_timestamp"), features, "drop")[0]
 
 
-def missing_value_strategies(spark: SparkSession, data_dir: str, *, period: Period = policy.TRAIN_PERIOD) -> DataFrame:
+def missing_value_strategies(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, period: Period = policy.TRAIN_PERIOD
+) -> DataFrame:
     """The gaps in the training data, and what the median, mean, zero and drop strategies make of each feature."""
-    rows = labels.labelled_rows(*_labels_and_history(spark, data_dir), period=period)
+    rows = labels.labelled_rows(*_labels_and_history(spark, data_dir, store_dir), period=period)
     return gaps.compare_strategies(materialize(rows.selectExpr(*MODEL_FEATURES)), MODEL_FEATURES)
 
 
-def date_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def date_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None
+) -> DataFrame:
     """Cut the labelled rows into train, validation and test periods, and write each with its features."""
     output_dir = output_folder(spark, output_dir)
     covered = Period(policy.TRAIN_PERIOD.first, policy.TEST_PERIOD.last)
-    labelled = labels.labelled_rows(*_labels_and_history(spark, data_dir), period=covered)
+    labelled = labels.labelled_rows(*_labels_and_history(spark, data_dir, store_dir), period=covered)
     rows = materialize(labels.split_by_date(labelled))
     written = [
         publish(rows.where(F.col("split") == name), f"{output_dir}/splits/{name}", LABEL_KEY) for name in labels.SPLITS

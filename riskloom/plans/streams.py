@@ -6,22 +6,25 @@ it keeps running. No result depends on arrival order, batch boundaries or restar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy, schemas
 from riskloom.features.incremental import TrailingFeatureTable
-from riskloom.features.ledger import IS_PLACED
+from riskloom.features.ledger import IDENTITY, IS_PLACED
+from riskloom.graph.model import pair_sums, weigh_pairs
 from riskloom.models.registry import load_model
 from riskloom.sources.files import write_report
-from riskloom.sources.inputs import read_table, stream_topic
+from riskloom.sources.inputs import stream_topic
 from riskloom.sources.scratch import output_folder
-from riskloom.sources.tables import KeyedTable
+from riskloom.sources.tables import KeyedTable, TotalsTable
+from riskloom.store.feature_store import read_history
 from riskloom.store.snapshots import NEWEST_SNAPSHOT, snapshot_columns
 from riskloom.streaming import aggregates
-from riskloom.streaming.runner import Pace, append_to_folder, merge_batches, upsert_updates
+from riskloom.streaming.runner import Arrivals, Pace, append_to_folder, merge_batches
 from riskloom.streaming.scoring import LiveScorer, RequestScorer
 from riskloom.streaming.sessions import SessionTable
 
@@ -30,10 +33,23 @@ def _transactions(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return pace.read(spark, data_dir, "card_transactions", schemas.CARD_TRANSACTIONS)
 
 
-def _maintain(totals: DataFrame, output_dir: str | None, name: str, key: Sequence[str], pace: Pace) -> DataFrame:
-    spark = totals.sparkSession
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/{name}", totals.schema.toNullable(), key)
-    return upsert_updates(totals, table, pace)
+def _placed(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
+    return _transactions(spark, data_dir, pace).where(IS_PLACED).select(*IDENTITY, *columns)
+
+
+def _add_up(
+    stream: DataFrame, totals_of: Callable[[DataFrame], DataFrame], combine: Mapping[str, str], path: str, pace: Pace,
+    key: str = "transaction_id", time: str = "txn_ts",
+) -> DataFrame:
+    """Add the totals of each micro-batch's unseen rows to the table at ``path``, and read it back."""
+    arrivals = Arrivals(stream, f"{path}.arrivals", key, time)
+    table = TotalsTable(stream.sparkSession, path, totals_of(stream).schema.toNullable(), combine)
+
+    def add(rows: DataFrame, batch: int) -> None:
+        table.upsert(totals_of(arrivals.admit(rows, batch)), unique=True, batch=batch)
+
+    merge_batches(stream, table, add, pace)
+    return table.read()
 
 
 def bronze_ingest(
@@ -59,7 +75,10 @@ def stream_dedup(
 ) -> DataFrame:
     """Deduplicate the transaction stream into one folder each for on-time, late and incomplete rows."""
     routed = aggregates.routed_transactions(_transactions(spark, data_dir, pace))
-    return append_to_folder(routed, f"{output_folder(spark, output_dir)}/routed_transactions", "route", pace)
+    path = f"{output_folder(spark, output_dir)}/routed_transactions"
+    arrivals = Arrivals(routed, path, "transaction_id", "txn_ts", folders=("route",))
+    merge_batches(routed, arrivals.table, arrivals.admit, pace)
+    return arrivals.table.read()
 
 
 def stream_velocity_tumbling(
@@ -67,8 +86,10 @@ def stream_velocity_tumbling(
     windows: Sequence[str] = ("1h", "6h", "24h"), pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep each customer's count and spending in fixed windows of several lengths."""
-    totals = aggregates.window_totals(_transactions(spark, data_dir, pace), {label: label for label in windows})
-    return _maintain(totals.drop("too_late_count"), output_dir, "tumbling_velocity", aggregates.WINDOW_KEY, pace)
+    totals_of = partial(aggregates.window_totals, slides={label: label for label in windows})
+    path = f"{output_folder(spark, output_dir)}/tumbling_velocity"
+    stored = _add_up(_placed(spark, data_dir, pace, "amount"), totals_of, aggregates.WINDOW_TOTALS, path, pace)
+    return aggregates.window_amounts(stored)
 
 
 def stream_velocity_sliding(
@@ -77,11 +98,12 @@ def stream_velocity_sliding(
 ) -> DataFrame:
     """Keep each customer's count and spending in sliding windows, and count the rows that came too late."""
     output_dir = output_folder(spark, output_dir)
-    totals = aggregates.window_totals(_transactions(spark, data_dir, pace), {window: slide}, lateness_hours)
-    stored = _maintain(totals, output_dir, "sliding_velocity", aggregates.WINDOW_KEY, pace)
+    totals_of = partial(aggregates.window_totals, slides={window: slide}, lateness_hours=lateness_hours)
+    arriving = _placed(spark, data_dir, pace, "amount", "posted_at")
+    stored = _add_up(arriving, totals_of, aggregates.WINDOW_TOTALS, f"{output_dir}/sliding_velocity", pace)
     report = stored.selectExpr("coalesce(sum(too_late_count), 0) AS rows_too_late").first().asDict()
     write_report(spark, output_dir, "stream_velocity_sliding", report)
-    return stored.where("txn_count > 0").drop("window_label", "too_late_count")
+    return aggregates.window_amounts(stored).drop("window_label")
 
 
 def stream_trailing_velocity(
@@ -100,8 +122,9 @@ def stream_sessions(
 ) -> DataFrame:
     """Group each customer's transactions into bursts of activity; a late one may join two bursts."""
     sessions = SessionTable(spark, f"{output_folder(spark, output_dir)}/sessions", gap_minutes)
-    arriving = aggregates.distinct_transactions(_transactions(spark, data_dir, pace).where(IS_PLACED), "amount")
-    merge_batches(arriving, sessions.table, sessions.merge, pace)
+    arriving = _placed(spark, data_dir, pace, "amount")
+    arrivals = Arrivals(arriving, f"{sessions.table.path}.arrivals", "transaction_id", "txn_ts")
+    merge_batches(arriving, sessions.table, lambda rows, batch: sessions.merge(arrivals.admit(rows, batch), batch), pace)
     return sessions.read()
 
 
@@ -109,9 +132,10 @@ def stream_graph_edges(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the customer-merchant edges current; a refund can remove an edge and a purchase bring it back."""
-    totals = aggregates.edge_totals(_transactions(spark, data_dir, pace))
-    pairs = _maintain(totals, output_dir, "pair_totals", ["customer_id", "merchant_id"], pace)
-    return pairs.where("weight IS NOT NULL")
+    paired = _transactions(spark, data_dir, pace).where("customer_id IS NOT NULL AND merchant_id IS NOT NULL")
+    path = f"{output_folder(spark, output_dir)}/pair_totals"
+    sums = _add_up(paired.select(*IDENTITY, "merchant_id", "amount"), pair_sums, aggregates.PAIR_TOTALS, path, pace)
+    return weigh_pairs(sums).where("weight IS NOT NULL")
 
 
 def stream_latest_features(
@@ -123,20 +147,22 @@ def stream_latest_features(
     served = snapshot_columns(stream, features).selectExpr("customer_id", *NEWEST_SNAPSHOT, *features)
     path = f"{output_folder(spark, output_dir)}/serving_features"
     table = KeyedTable(spark, path, served.schema, ["customer_id"], NEWEST_SNAPSHOT)
-    return upsert_updates(served, table, pace, aggregated=False)
+    merge_batches(served, table, lambda rows, batch: table.upsert(rows, batch=batch), pace)
+    return table.read()
 
 
 def stream_risk_level_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Count logged predictions by model version, risk level and day, with running totals."""
-    counts = aggregates.level_counts(pace.read(spark, data_dir, "model_predictions", schemas.PREDICTION_LOG))
-    stored = _maintain(counts, output_dir, "risk_level_counts", aggregates.LEVEL_KEY, pace)
+    levelled = aggregates.levelled_predictions(pace.read(spark, data_dir, "model_predictions", schemas.PREDICTION_LOG))
+    path = f"{output_folder(spark, output_dir)}/risk_level_counts"
+    stored = _add_up(levelled, aggregates.level_counts, aggregates.LEVEL_TOTALS, path, pace, "prediction_id", "metric_date")
     return aggregates.with_running_totals(stored)
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None,
     model_version: str = policy.DEPLOYED_VERSION, model_dir: str | None = None, pace: Pace = Pace(),
 ) -> DataFrame:
     """Score a stream of requests against the store as it stood at each, and log every prediction once."""
@@ -144,19 +170,19 @@ def stream_scoring(
     scorer = RequestScorer(spark, output_folder(spark, output_dir), model, model_version)
     merge_batches(
         pace.read(spark, data_dir, "scoring_requests", schemas.SCORING_REQUESTS).drop("customer_ids"), scorer.answers,
-        lambda rows, batch: scorer.merge(rows, read_table(spark, data_dir, "customer_features"), batch), pace,
+        lambda rows, batch: scorer.merge(rows, read_history(spark, data_dir, store_dir), batch), pace,
     )
     return scorer.answers.read()
 
 
 def stream_live_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, store_dir: str | None = None,
     model_version: str = policy.DEPLOYED_VERSION, model_dir: str | None = None, pace: Pace = Pace(),
 ) -> DataFrame:
     """Rescore the customer at every transaction, with live velocity counts laid over their stored features."""
     scorer = LiveScorer(spark, output_folder(spark, output_dir), load_model(spark, data_dir, model_version, model_dir))
     merge_batches(
         _transactions(spark, data_dir, pace).select(*scorer.velocity.inputs), scorer.velocity.table,
-        lambda rows, batch: scorer.merge(rows, read_table(spark, data_dir, "customer_features"), batch), pace,
+        lambda rows, batch: scorer.merge(rows, read_history(spark, data_dir, store_dir), batch), pace,
     )
     return scorer.scores.read()

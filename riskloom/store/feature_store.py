@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,16 @@ from riskloom import policy, schemas
 from riskloom.functions import times
 from riskloom.functions.values import risk_level, stable_id
 from riskloom.policy import Period
+from riskloom.sources.inputs import read_table
+from riskloom.sources.layout import among, by_hash, day_number
 from riskloom.sources.tables import DatedTable, KeyedTable
 from riskloom.store.labels import LABEL_KEY, training_dataset
 from riskloom.store.snapshots import SNAPSHOT_KEY, latest_snapshots, without_non_finite
 
+_CUSTOMER_BUCKETS = 8
+_BY_CUSTOMER = by_hash("customer_id", _CUSTOMER_BUCKETS)
+_SNAPSHOT_LAYOUT = replace(_BY_CUSTOMER, derived={**_BY_CUSTOMER.derived, "_day": day_number("feature_timestamp")})
+
 
 class FeatureStore:
     """Snapshots, labels, predictions and monitoring metrics in folders under ``root``."""
@@ -23,7 +31,8 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.customer_features = KeyedTable(
-            spark, f"{root}/customer_features", schemas.CUSTOMER_FEATURES, SNAPSHOT_KEY, ["created_at"]
+            spark, f"{root}/customer_features", schemas.CUSTOMER_FEATURES, SNAPSHOT_KEY, ["created_at"],
+            layout=_SNAPSHOT_LAYOUT,
         )
         self.labels = KeyedTable(spark, f"{root}/labels", schemas.LABELS, LABEL_KEY, ["created_at"])
         self.model_predictions = KeyedTable(
@@ -51,6 +60,23 @@ class FeatureStore:
         complete = _with_defaults(snapshots, feature_version=f"'{policy.FEATURE_VERSION}'")
         self.customer_features.upsert(without_non_finite(complete), unique=unique)
 
+    def snapshots_on(self, days: Iterable[date]) -> DataFrame:
+        """The stored snapshots that describe 00:00 of these days. Loads of other days are skipped."""
+        numbers = [(day - date(1970, 1, 1)).days for day in days]
+        at_midnight = F.expr(f"feature_timestamp = {times.midnight('CAST(feature_timestamp AS DATE)')}")
+        return self.customer_features.read(where=F.col("_day").isin(numbers) & at_midnight)
+
+    def restate_snapshots(self, snapshots: DataFrame, days: Iterable[date]) -> None:
+        """Write snapshots of 00:00 of ``days``, one per key, over whatever is stored under their keys.
+
+        Features that ``snapshots`` has no column for keep their stored values. Rows are stamped with the present
+        time, or with the stored row's if that lies ahead, so that they win in any case.
+        """
+        absent = [name for name in schemas.STORED_FEATURES if name not in snapshots.columns]
+        stored = self.snapshots_on(days).select(*SNAPSHOT_KEY, *absent, "created_at")
+        stamp = F.greatest("created_at", F.expr(times.utc_now()))
+        self.load_snapshots(snapshots.join(stored, list(SNAPSHOT_KEY), "left").withColumn("created_at", stamp), unique=True)
+
     def load_labels(self, labels: DataFrame) -> None:
         """Upsert labels. The one written last wins."""
         self.labels.upsert(_with_defaults(labels, label_type=f"'{policy.LABEL_TYPE}'"))
@@ -90,15 +116,35 @@ class FeatureStore:
 
     def features_of(self, customer_ids: Iterable[str]) -> DataFrame:
         """The latest snapshots of those of the listed customers that have one."""
-        wanted = F.col("customer_id").isin(list(customer_ids))
-        return latest_snapshots(self.customer_features.read(lambda stored: stored.where(wanted)))
+        wanted = among("customer_id", list(customer_ids), _CUSTOMER_BUCKETS)
+        return latest_snapshots(self.customer_features.read(where=wanted))
+
+    def find_customer(self, customer_id: str) -> dict[str, Any] | None:
+        """One customer's latest snapshot, or ``None`` if there is none."""
+        row = self.features_of([customer_id]).first()
+        return None if row is None else row.asDict()
 
     def features_of_customer(self, customer_id: str) -> dict[str, Any]:
         """One customer's latest snapshot; a ``KeyError`` if there is none."""
-        row = self.features_of([customer_id]).first()
-        if row is None:
+        if (features := self.find_customer(customer_id)) is None:
             raise KeyError(f"no features are stored for customer {customer_id!r}")
-        return row.asDict()
+        return features
+
+
+def read_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The snapshots of the store at ``store_dir``, or without one the input table ``customer_features``."""
+    if store_dir is None:
+        return read_table(spark, data_dir, "customer_features")
+    table = FeatureStore(spark, store_dir).customer_features
+    if not table.has_loads():
+        raise FileNotFoundError(f"the store at {store_dir} holds no snapshots")
+    return table.read()
+
+
+def read_labels(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The labels of the store at ``store_dir`` if any were loaded into it, else the input table ``default_labels``."""
+    table = FeatureStore(spark, store_dir).labels if store_dir else None
+    return table.read() if table and table.has_loads() else read_table(spark, data_dir, "default_labels")
 
 
 def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:

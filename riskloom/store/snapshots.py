@@ -66,7 +66,7 @@ def history_of(history: DataFrame, customers: DataFrame, hot: HotKeys) -> DataFr
 
 def look_up(customers: DataFrame, history: DataFrame) -> DataFrame:
     """``customers``, one row each, with ``is_found`` and their latest features."""
-    latest = latest_snapshots(history, STORED_FEATURES)
+    latest = latest_snapshots(history_of(history, customers, hot_customers(history)), STORED_FEATURES)
     return customers.join(latest, "customer_id", "left").selectExpr(
         *customers.columns, "feature_timestamp IS NOT NULL AS is_found", "feature_timestamp", *STORED_FEATURES
     )

@@ -1,41 +1,23 @@
-"""Streaming transformations whose results don't depend on the order in which rows arrive."""
+"""Transformations of micro-batches. Their totals add up across batches, whatever the order in which rows arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.features.ledger import IDENTITY, IS_PLACED
 from riskloom.functions import money, times
 from riskloom.functions.values import risk_level
-from riskloom.graph.model import pair_totals
 from riskloom.ingest.messages import IS_COMPLETE
 from riskloom.ingest.quality import IS_LATE
 
-WINDOW_KEY = ("customer_id", "window_label", "window_start")
 LEVEL_KEY = ("model_version", "risk_level", "metric_date")
 
-
-def without_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Each row once, however far apart its copies arrive. The state holds only ``key``, which identifies them.
-
-    Streaming deduplication doesn't combine before its shuffle, so a flood of one row would swamp one
-    task. Copies within each Arrow batch are therefore dropped first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates([key])
-
-
-def distinct_transactions(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each transaction once, with its id, customer, time and the named columns."""
-    return without_copies(stream.select(*IDENTITY, *columns), "transaction_id")
+# How each kind of totals combines across batches. Money stays in whole cents until it is read.
+WINDOW_TOTALS = {"txn_count": "sum", "total_cents": "sum", "max_cents": "max", "too_late_count": "sum"}
+PAIR_TOTALS = {"txn_count": "sum", "total_cents": "sum", "first_txn": "min", "last_txn": "max"}
+LEVEL_TOTALS = {"prediction_count": "sum"}
 
 
 def bronze_rows(messages: DataFrame, source: Column) -> DataFrame:
@@ -46,14 +28,14 @@ def bronze_rows(messages: DataFrame, source: Column) -> DataFrame:
 
 
 def routed_transactions(stream: DataFrame) -> DataFrame:
-    """Distinct transactions with a ``route``. Lateness depends on the row's own times, so none is lost."""
-    return distinct_transactions(stream, "merchant_id", "amount", "posted_at").selectExpr(
+    """Transactions with a ``route``. Lateness depends on the row's own times, so none is lost."""
+    return stream.selectExpr(
         "transaction_id", "customer_id", "merchant_id", "amount", "txn_ts", "posted_at",
         f"CASE WHEN NOT ({IS_COMPLETE}) THEN 'invalid' WHEN {IS_LATE} THEN 'late' ELSE 'on_time' END AS route",
     )
 
 
-def window_totals(stream: DataFrame, slides: Mapping[str, str], lateness_hours: float | None = None) -> DataFrame:
+def window_totals(transactions: DataFrame, slides: Mapping[str, str], lateness_hours: float | None = None) -> DataFrame:
     """Count and spending per customer in windows aligned to 00:00; ``slides`` maps each length to its step.
 
     Rows are placed by arithmetic, because ``window()`` allows only one length per aggregation.
@@ -73,37 +55,43 @@ def window_totals(stream: DataFrame, slides: Mapping[str, str], lateness_hours:
     too_late = "false"
     if lateness_hours is not None:
         too_late = f"{times.exceeds_hours('txn_ts', 'posted_at', lateness_hours)} IS TRUE"
-    rows = distinct_transactions(stream.where(IS_PLACED), "amount", "posted_at").selectExpr(
+    rows = transactions.selectExpr(
         "customer_id", f"{times.to_micros('txn_ts')} AS txn_us", f"{too_late} AS too_late",
         f"IF({too_late}, NULL, {money.to_cents('amount')}) AS cents",
     )
     placed = rows.selectExpr("*", f"inline(array({', '.join(placements)}))").where("is_newest OR NOT too_late")
     totals = placed.groupBy("customer_id", "window_label", "start_us", "length").agg(
         F.expr("count_if(NOT too_late) AS txn_count"),
-        F.expr("sum(cents) / 100D AS total_amount"),
-        F.expr("max(cents) / 100D AS max_amount"),
+        F.expr("sum(cents) AS total_cents"),
+        F.expr("max(cents) AS max_cents"),
         F.expr("count_if(too_late) AS too_late_count"),
     )
     return totals.selectExpr(
         "customer_id", "window_label", f"{times.from_micros('start_us')} AS window_start",
         f"{times.from_micros('start_us + length')} AS window_end",
-        "txn_count", "total_amount", "max_amount", "too_late_count",
+        *WINDOW_TOTALS,
     )
 
 
-def edge_totals(stream: DataFrame) -> DataFrame:
-    """Totals of every customer-merchant pair. One that refunds push below 0 stays, with a null weight."""
-    paired = stream.where("customer_id IS NOT NULL AND merchant_id IS NOT NULL")
-    return pair_totals(distinct_transactions(paired, "merchant_id", "amount"))
+def window_amounts(totals: DataFrame) -> DataFrame:
+    """The windows that have rows, with their money in currency units."""
+    return totals.where("txn_count > 0").selectExpr(
+        "customer_id", "window_label", "window_start", "window_end", "txn_count",
+        "total_cents / 100D AS total_amount", "max_cents / 100D AS max_amount",
+    )
 
 
-def level_counts(predictions: DataFrame) -> DataFrame:
-    """Distinct predictions per model version, risk level and day."""
-    levelled = predictions.selectExpr(
+def levelled_predictions(predictions: DataFrame) -> DataFrame:
+    """Each prediction's id, model version, risk level and day."""
+    return predictions.selectExpr(
         "prediction_id", "model_version", f"{risk_level('risk_score')} AS risk_level",
         "CAST(prediction_timestamp AS DATE) AS metric_date",
     )
-    return without_copies(levelled, "prediction_id").groupBy(*LEVEL_KEY).agg(F.expr("count(*) AS prediction_count"))
+
+
+def level_counts(levelled: DataFrame) -> DataFrame:
+    """Predictions per model version, risk level and day."""
+    return levelled.groupBy(*LEVEL_KEY).agg(F.expr("count(*) AS prediction_count"))
 
 
 def with_running_totals(counts: DataFrame, series: Sequence[str] = LEVEL_KEY[:2]) -> DataFrame:

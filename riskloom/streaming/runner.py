@@ -1,27 +1,20 @@
-"""Running a stream into a sink so that a stop and restart neither loses nor repeats a row."""
+"""Running a stream into tables so that a stop and restart neither loses nor repeats a row.
+
+No row is too late here, so no watermark could expire state. The queries therefore keep none: what must be
+remembered lies in tables, of which a micro-batch reads only the days that it touches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.session import runs_locally, shuffle_partitions
 from riskloom.sources.inputs import stream_table
-from riskloom.sources.scratch import fresh_folder
-from riskloom.sources.tables import KeyedTable
-
-# No row is too late here, so no watermark expires state. RocksDB keeps it on disk instead of on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from riskloom.sources.layout import by_day, near_days_of
+from riskloom.sources.tables import GrowingTable, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -39,11 +32,10 @@ class Pace:
         """An input table as a stream that is cut into batches at this pace."""
         return stream_table(spark, data_dir, name, schema, self.files_per_batch)
 
-    def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    def run(self, writer: DataStreamWriter, checkpoint: str) -> None:
         """Start the query, resuming from ``checkpoint``, and wait until it ends."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _applied(spark, _state_settings(spark)):
-            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -54,59 +46,53 @@ def append_to_folder(stream: DataFrame, path: str, partition_by: str, pace: Pace
     """Append the stream to a Parquet folder, whose commit log hides unfinished batches, and read it back."""
     spark = stream.sparkSession
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(partition_by)
-    pace.run(spark, writer, f"{path}.checkpoint")
+    pace.run(writer, f"{path}.checkpoint")
     return spark.read.schema(stream.schema).parquet(path).select(*stream.columns)
 
 
-def upsert_updates(stream: DataFrame, table: KeyedTable, pace: Pace, *, aggregated: bool = True) -> DataFrame:
-    """Upsert whatever each micro-batch changes, and read the table back. A replayed batch writes the same rows."""
-
-    def store(rows: DataFrame, batch: int) -> None:
-        table.upsert(rows, unique=aggregated, batch=batch)
-
-    pace.run(table.spark, stream.writeStream.outputMode("update").foreachBatch(store), f"{table.path}.checkpoint")
-    return table.read()
+def _is_new(table: KeyedTable, batch: int) -> bool:
+    committed = table.last_batch()
+    if batch < committed:
+        raise RuntimeError(f"{table.path} is ahead of its stream's checkpoint; they must be kept together")
+    return batch > committed
 
 
 def merge_batches(stream: DataFrame, table: KeyedTable, merge: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Call ``merge`` for each micro-batch exactly once. Its last step must commit the batch to ``table``.
 
-    The batch is written out first, so that ``merge`` may read it many times without touching stream state.
+    The batch is cached meanwhile, so that ``merge`` may read it many times; a lost part is read from the source again.
     """
-    spark = table.spark
 
     def once(rows: DataFrame, batch: int) -> None:
-        arrived = fresh_folder(spark, "batch")
-        rows.write.parquet(arrived)
-        committed = table.last_batch()
-        if batch < committed:
-            raise RuntimeError(f"{table.path} is ahead of its stream's checkpoint; they must be kept together")
-        if batch > committed:
-            merge(spark.read.schema(rows.schema).parquet(arrived), batch)
-
-    pace.run(spark, stream.writeStream.foreachBatch(once), f"{table.path}.checkpoint")
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State store settings that the session leaves open. On one machine, more stores than cores only cost."""
-    settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    if runs_locally(spark):
-        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(stores)
-    return settings
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings just for as long as a query needs to start, which is when it copies them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        if _is_new(table, batch):
+            try:
+                merge(rows.persist(), batch)
+            finally:
+                rows.unpersist()
+
+    pace.run(stream.writeStream.foreachBatch(once), f"{table.path}.checkpoint")
+
+
+class Arrivals:
+    """Every row of a stream once, however far apart its copies arrive.
+
+    Copies are equal in all columns, so they share the day of their ``time``, and only that day can hold an earlier one.
+    """
+
+    def __init__(self, stream: DataFrame, path: str, key: str, time: str, folders: tuple[str, ...] = ()):
+        layout = by_day(time, within=folders)
+        self.table = GrowingTable(stream.sparkSession, path, stream.schema.toNullable(), [key], layout=layout)
+        self._key, self._time = key, time
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that aren't stored yet, each once."""
+        if not self.table.has_loads():
+            return rows.distinct()
+        stored = self.table.read(where=near_days_of(rows, self._time))
+        return rows.distinct().join(stored.select(self._key), self._key, "left_anti")
+
+    def admit(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a micro-batch's unseen rows and return them. A replayed batch gets the same rows again."""
+        if _is_new(self.table, batch):
+            self.table.upsert(self.unseen(rows), unique=True, batch=batch)
+        return self.table.read_last_load()

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.features.incremental import NEW_SPAN, near_in_time
-from riskloom.functions import money
+from riskloom.features.incremental import NEW_SPAN
+from riskloom.functions import money, times
 from riskloom.operators.skew import hot_customers, salted_join
 from riskloom.operators.timeline import Frame, Scan, Timeline, over_timelines
+from riskloom.sources.layout import by_day, near_days_of
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable
 
@@ -33,8 +34,9 @@ class SessionTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
-        self.table = KeyedTable(spark, path, _SESSIONS, _KEY)
+        self.table = KeyedTable(spark, path, _SESSIONS, _KEY, layout=by_day("last_txn_ts", "first_txn_ts"))
         self._gap = f"INTERVAL {int(gap_minutes)} MINUTES"
+        self._gap_days = -(-gap_minutes * times.MINUTE // times.DAY)
 
     def read(self) -> DataFrame:
         """The live sessions with their counts and spending."""
@@ -55,7 +57,7 @@ class SessionTable:
         changes = over_timelines(
             pieces, ["customer_id"], ["first_txn_ts"], self._join_pieces, hot=hot_customers(pieces)
         )
-        self.table.upsert(changes.sortWithinPartitions("last_txn_ts"), unique=True, batch=batch)
+        self.table.upsert(changes, unique=True, batch=batch)
 
     def _stored_near(self, transactions: DataFrame) -> DataFrame:
         """The live sessions within the gap of each customer's new transactions.
@@ -63,14 +65,14 @@ class SessionTable:
         A session's end never moves back, so if any version of it is near, its newest one is too.
         """
         spans = transactions.groupBy("customer_id").agg(*map(F.expr, NEW_SPAN))
-        is_candidate = near_in_time(transactions, "first_txn_ts", "last_txn_ts", self._gap)
 
         def near(stored: DataFrame) -> DataFrame:
-            joined = salted_join(stored.where(is_candidate), spans, ["customer_id"])
+            joined = salted_join(stored, spans, ["customer_id"])
             touching = f"first_txn_ts <= last_new + {self._gap} AND last_txn_ts >= first_new - {self._gap}"
             return joined.where(touching).select(*stored.columns)
 
-        return self.table.read(near).where("txn_count > 0")
+        days = near_days_of(transactions, "txn_ts", self._gap_days, lasting=True)
+        return self.table.read(near, days).where("txn_count > 0")
 
     def _join_pieces(self, pieces: DataFrame, timeline: Timeline) -> DataFrame:
         """A piece opens a session unless an earlier one reaches to within the gap of it."""

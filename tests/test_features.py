@@ -9,13 +9,13 @@ from decimal import Decimal
 import pytest
 
 from riskloom.features import point_in_time, summary, temporal
-from riskloom.features.incremental import TrailingFeatureTable, near_in_time
+from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.features.ledger import LedgerColumns
 from riskloom.functions import times
 from riskloom.plans import features, features_sql
 from riskloom.sources.files import read_report
 from riskloom.sources.inputs import read_table
-from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, measured, physical_plan, sql_rows
 
 
 def hourly_ledger(spark, amounts):
@@ -91,13 +91,20 @@ def test_a_refreshed_table_equals_a_rebuild_and_a_repeated_load_changes_nothing(
     assert_same_rows(stored.toArrow(), rebuilt.toArrow())
 
 
-def test_a_broken_clock_in_a_load_does_not_open_up_the_years_between(spark, tiny_dir, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    load = spark.createDataFrame([(datetime(1990, 1, 1),), (datetime(2024, 3, 10),)], "txn_ts timestamp_ntz")
-    ledger = read_table(spark, tiny_dir, "card_transactions")
-    near = ledger.where(near_in_time(load, "txn_ts", "txn_ts", "INTERVAL 5 DAYS"))
-    assert {(row.txn_ts.year, row.txn_ts.month) for row in near.collect()} == {(2024, 3)}
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(txn_ts" in physical_plan(near)
+def test_a_load_scans_only_the_days_near_it_even_with_a_broken_clock(spark, tmp_path):
+    def ledger(ids):
+        """Fifty transactions a day from 2020 on."""
+        return ids.selectExpr(
+            "string(id) AS transaction_id", "string(id % 7) AS customer_id",
+            "timestampadd(SECOND, id * 1728, TIMESTAMP_NTZ '2020-01-01') AS txn_ts",
+        )
+
+    stored, year = TrailingFeatureTable(spark, str(tmp_path), ["24h"]), 50 * 365
+    for start in (0, 2 * year):
+        stored.apply(stored.changes(ledger(spark.range(start, start + 2 * year))))
+    load = ledger(spark.range(3 * year, 3 * year + 50).union(spark.range(-20 * year, -20 * year + 1)))
+    assert 50 <= measured(stored.stored_near(load), "FileSourceScanExec", "numOutputRows") <= 4 * year / 20
+    assert measured(stored.stored_near(load), "FileSourceScanExec", "numFiles") <= 2
 
 
 def test_merchant_risk_at_a_date_uses_only_what_was_known(spark, awkward_dir):

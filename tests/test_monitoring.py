@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from riskloom.models.calibration import calibrate
+from riskloom.monitoring import baseline
 from riskloom.plans import monitoring as jobs
 from riskloom.plans import monitoring_sql
 from riskloom.policy import QUALITY_GATES, Period
@@ -118,3 +119,26 @@ def test_a_saved_map_calibrates_scores_it_has_never_seen(spark):
         [("m", 0.0), ("m", 0.5), ("m", 0.6), ("m", 1.0), ("new", 0.5)], ["model_version", "risk_score"]
     )
     assert [row.calibrated_score for row in sorted(calibrate(scores, steps).collect())] == [0.05, 0.05, 0.5, 0.5, None]
+
+
+def test_daily_drift_ranks_the_baseline_again_only_after_it_has_changed(spark, tiny_dir, tmp_path, monkeypatch):
+    rankings, rank = [], baseline.ranked_values
+    monkeypatch.setattr(baseline, "ranked_values", lambda *arguments: rankings.append(1) or rank(*arguments))
+    history = sql_rows("FROM customer_features", tiny_dir)
+    old = next(row for row in history if str(row["feature_timestamp"]).startswith("2023-06"))
+    restated = {**old, "amount_zscore": 99.0, "created_at": datetime(2030, 1, 1)}
+    for part, (rows, month, ranked) in enumerate([(history, 2, 1), ([], 3, 1), ([restated], 3, 2)]):
+        awkward.write_table(tmp_path, "customer_features", rows, part)
+        days = Period(date(2024, month, 1), date(2024, month, 20))
+        result = jobs.drift_monitor(spark, str(tmp_path), f"{tmp_path}/out", days=days)
+        expected = f"FROM ({monitoring_sql.DRIFT_MONITOR}) WHERE metric_date BETWEEN '{days.first}' AND '{days.last}'"
+        assert_matches_sql(result, expected, str(tmp_path))
+        assert len(rankings) == ranked
+
+
+def test_predictions_can_be_calibrated_by_saved_maps(spark, tiny_dir, tmp_path, monkeypatch):
+    learned = {row[:2]: row.calibrated_score for row in jobs.isotonic_calibration(spark, tiny_dir, str(tmp_path)).collect()}
+    monkeypatch.delattr(jobs, "fit_calibration")
+    rows = jobs.recalibrated_predictions(spark, tiny_dir, maps_dir=str(tmp_path)).collect()
+    known = [row for row in rows if (row.model_version, row.risk_score) in learned]
+    assert known and all(row.calibrated_score == learned[row.model_version, row.risk_score] for row in known)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -18,7 +18,7 @@ from riskloom.sources.inputs import read_table
 from riskloom.store import gaps, gold, labels
 from riskloom.store.feature_store import FeatureStore
 from tests import graphs
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_matches_sql, measured, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,24 @@ def test_ids_are_values_never_query_text(spark, store_dir):
     assert store.features_of_customer("zoë")["customer_id"] == "zoë"
     with pytest.raises(KeyError):
         store.features_of_customer("nobody")
+    assert store.find_customer("nobody") is None
+
+
+def test_looking_up_one_customer_skips_most_files(spark, tiny_dir, tmp_path):
+    stored = jobs.feature_store_upsert(spark, tiny_dir, str(tmp_path))
+    lookup = FeatureStore(spark, str(tmp_path)).features_of([stored.first().customer_id])
+    assert lookup.count() == 1
+    assert measured(lookup, "FileSourceScanExec", "numFiles") <= len(stored.inputFiles()) / 4
+
+
+def test_a_restated_snapshot_wins_over_a_stamp_from_the_future_and_keeps_other_features(spark, tmp_path):
+    store, day, ahead = FeatureStore(spark, str(tmp_path)), datetime(2024, 1, 1), datetime(2999, 1, 1)
+    key = "customer_id string, feature_timestamp timestamp_ntz"
+    store.restate_snapshots(spark.createDataFrame([("c", day, 1, 0.5)], f"{key}, txn_count_1h long, pagerank_score double"), [day.date()])
+    store.load_snapshots(store.customer_features.read().selectExpr("* EXCEPT (created_at)", f"TIMESTAMP_NTZ '{ahead}' AS created_at"))
+    store.restate_snapshots(spark.createDataFrame([("c", day, 2), ("d", day, 3)], f"{key}, txn_count_1h long"), [day.date()])
+    rows = sorted(store.customer_features.read().collect())
+    assert [(row.txn_count_1h, row.pagerank_score, row.created_at == ahead) for row in rows] == [(2, 0.5, True), (3, None, False)]
 
 
 def test_snapshot_loads_may_come_in_any_order(spark, awkward_dir, tmp_path):
@@ -130,18 +148,20 @@ def test_activity_of_hot_customers_equals_that_computed_whole(spark, awkward_dir
 
 def test_a_backfill_resumes_and_a_redone_month_replaces_only_itself(spark, awkward_dir, tmp_path):
     ledger = read_table(spark, awkward_dir, "card_transactions")
-    table = gold.monthly_snapshot_table(spark, str(tmp_path))
+    store, table = FeatureStore(spark, str(tmp_path)), gold.monthly_snapshot_table(spark, str(tmp_path))
     march, april = date(2023, 3, 1), date(2023, 4, 1)
 
     def sizes():
         return dict(table.read().selectExpr("date(feature_timestamp) AS cutoff").groupBy("cutoff").count().collect())
 
-    assert gold.backfill(table, ledger, [march]) == [march]
-    assert gold.backfill(table, ledger, [march, april]) == [april]
-    assert gold.backfill(table, ledger, [march, april]) == []
+    assert gold.backfill(store, table, ledger, [march]) == [march]
+    assert gold.backfill(store, table, ledger, [march, april]) == [april]
+    assert gold.backfill(store, table, ledger, [march, april]) == []
     before = sizes()
-    gold.backfill(table, ledger.where("customer_id = 'fleet'"), [march], redo=True)
+    gold.backfill(store, table, ledger.where("customer_id = 'fleet'"), [march], redo=True)
     assert before[march] > 1 and sizes() == {march: 1, april: before[april]}
+    stored = store.customer_features.read().where("txn_count_30d IS NOT NULL").select(table.read().drop("last_txn_ts").columns)
+    assert sorted(stored.collect()) == sorted(table.read().drop("last_txn_ts").collect())
 
 
 def test_the_training_dataset_takes_period_features_and_label(spark, tiny_dir):

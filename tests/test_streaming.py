@@ -15,14 +15,13 @@ from riskloom.cli import JOBS
 from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.plans import features_sql, ingest, ingest_sql, streams, streams_sql
 from riskloom.sources.files import read_report
-from riskloom.sources.tables import KeyedTable
+from riskloom.sources.tables import KeyedTable, TotalsTable
 from riskloom.store.feature_store import FeatureStore
-from riskloom.streaming.aggregates import without_copies
-from riskloom.streaming.runner import Pace
+from riskloom.streaming.runner import Arrivals, Pace
 from riskloom.streaming.scoring import RequestScorer
 from riskloom.streaming.sessions import SessionTable
 from tests import awkward
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_matches_sql, measured, sql_rows
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 STREAMED_TABLE = {
@@ -48,11 +47,13 @@ def test_shuffled_deliveries_across_restarts(spark, tmp_path, at_scale, name):
         data_dir = deliver(tmp_path / "in", name, *parts)
         result = JOBS[name](spark, data_dir, f"{tmp_path}/out", pace=Pace(files_per_batch=1))
     assert_matches_sql(result, getattr(streams_sql, name.upper()), data_dir)
+    assert list(tmp_path.glob("out/**/*.checkpoint/commits/2")) and not list(tmp_path.glob("out/**/*.checkpoint/state"))
 
 
 @pytest.mark.parametrize("name, owner, step, completes", [
     ("stream_sessions", SessionTable, "merge", True),
     ("stream_graph_edges", KeyedTable, "upsert", True),
+    ("stream_velocity_tumbling", TotalsTable, "upsert", True),
     ("stream_live_scoring", TrailingFeatureTable, "apply", False),
 ])
 def test_a_crash_inside_a_batch_neither_loses_nor_repeats(spark, tmp_path, monkeypatch, name, owner, step, completes):
@@ -92,14 +93,19 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_matches_sql(running.result(), streams_sql.STREAM_LATEST_FEATURES, data_dir)
 
 
-def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
-    spark.range(0, 60_000, 1, 2).selectExpr("IF(id % 3 = 0, -1, id) AS id").write.parquet(f"{tmp_path}/in")
-    distinct = without_copies(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), "id")
-    query = distinct.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/state")
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numRowsUpdated == 40_001
-    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+def test_a_batch_costs_the_same_however_much_came_before_and_a_flood_of_copies_is_not_shuffled(spark, tmp_path):
+    def batch(number: int):
+        """2,000 rows of one day, 1,000 copies of one of them, and a row without a time that comes every time."""
+        ids = spark.range(0, 3000, 1, 2).selectExpr(f"least(id, 1999) + {number} * 2000 AS id")
+        dated = ids.selectExpr("id", f"date_add(DATE '2020-01-01', {number} * 100) AS day")
+        return dated.union(spark.sql("SELECT -1L, DATE(NULL)"))
+
+    arrivals = Arrivals(batch(0), str(tmp_path), "id", "day")
+    assert measured(arrivals.unseen(batch(0)), "ShuffleExchangeExec", "shuffleRecordsWritten") == 2001
+    for number in range(5):
+        assert arrivals.admit(batch(number), number).count() == 2000 + (number == 0)
+        assert measured(arrivals.unseen(batch(0)), "FileSourceScanExec", "numOutputRows") == 2001
+    assert arrivals.unseen(batch(0)).isEmpty() and arrivals.admit(batch(4), 4).count() == 2000
 
 
 def test_a_late_transaction_joins_two_sessions(spark, tmp_path):
