@@ -13,35 +13,36 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would use for it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -49,7 +50,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
@@ -63,7 +64,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

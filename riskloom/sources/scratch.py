@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riskloom.session import runs_locally
+from riskloom.sources.files import locate
 
 LOCAL_SCRATCH = "RISKLOOM_LOCAL_SCRATCH"
 
@@ -30,6 +33,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/riskloom/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a fresh folder, and remove it again when the block ends."""
+    folder = fresh_folder(spark, "work")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the folder it was given, or else a fresh one."""
     return output_dir or fresh_folder(spark, "output")

@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.sources import files, tables
 from riskloom.sources.inputs import stream_table, topic_messages
-from riskloom.sources.scratch import LOCAL_SCRATCH, materialize, shared_folder
+from riskloom.sources.scratch import LOCAL_SCRATCH, materialize, shared_folder, working_folder
 from riskloom.sources.tables import DatedTable, KeyedTable, TotalsTable
 from tests.compare import measured
 
@@ -112,6 +112,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_working_folder_goes_with_its_block_and_nothing_else_does(spark):
+    kept = materialize(spark.range(3))
+    with working_folder(spark) as folder:
+        kept.write.parquet(f"{folder}/step")
+    assert not files.exists(spark, folder) and kept.count() == 3
+
+
 def test_only_a_local_session_may_name_its_scratch_folder_in_the_environment(monkeypatch):
     def session(master: str):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
