@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from itertools import accumulate
 from typing import Any
 
@@ -15,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riskloom.llm.text import chunks
-from riskloom.sources.scratch import fresh_folder
+from riskloom.sources.scratch import fresh_folder, working_folder
 
 _CHUNK_BYTES = 1 << 19
 _FILTER_SLOTS = 1 << 21
@@ -26,6 +28,7 @@ _STAGE_SETTINGS = {
 }
 # Rows may hold megabytes, so sizes are checked from the first row on.
 _STAGE_FORMAT = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+_WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 def text_column() -> Column:
@@ -67,13 +70,29 @@ def staged(rows: DataFrame) -> DataFrame:
     Staging an aggregate before joining it back also lets Spark split the join's hot keys, which it
     can't do while the join shares the aggregate's shuffle.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "corpus")
+    spark, folder = rows.sparkSession, _WORKING_FOLDER.get()
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "corpus")
     with _settings(spark, _STAGE_SETTINGS):
         rows.write.options(**_STAGE_FORMAT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator stage its result, and then release the tables that it staged on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        with working_folder(docs.sparkSession) as folder:
+            outer = _WORKING_FOLDER.set(folder)
+            try:
+                result = operator(docs, *arguments, **options)
+            finally:
+                _WORKING_FOLDER.reset(outer)
+            return staged(result)
+
+    return run
+
+
 def describe_texts(docs: DataFrame, describe: Callable[[pa.Array], Mapping[str, Any]], schema: str) -> DataFrame:
     """``docs`` with the columns of ``schema``, which ``describe`` computes for a cache-sized chunk of texts."""
     result_type = StructType.fromDDL(schema)

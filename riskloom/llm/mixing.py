@@ -16,8 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import segment_totals
-from riskloom.llm.frames import describe_texts, literal_array, staged, totals_before, unit_hash, unused_name
+from riskloom.llm.frames import (
+    describe_texts,
+    document_key,
+    literal_array,
+    staged,
+    totals_before,
+    unit_hash,
+    unused_name,
+)
 from riskloom.llm.text import Words, occurrences
+from riskloom.operators.skew import salted_join
 
 SourceWeights = Mapping[str | None, float] | Sequence[float]
 
@@ -110,7 +119,14 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, weights: SourceWeights, budget_share: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """The mix itself: each row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it."""
-    weighed = weigh_documents(docs.select("doc_id", "source", "text", F.struct("*").alias("document")))
-    plan = plan_mix(weighed.drop("text"), weights, budget_share, max_epochs, seed)
-    return plan.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+    """The mix itself: each row of ``docs``, unchanged, as many times as :func:`plan_mix` takes it.
+
+    The plan is made without the texts, which are shuffled only once, to meet it.
+    """
+    key = unused_name()
+    other_columns = F.struct(docs.colRegex("`(?!text$).*`")).cast("string")
+    keyed = docs.withColumn(key, F.concat_ws(":", document_key(), F.xxhash64(other_columns)))
+    weighed = weigh_documents(keyed.select(key, "doc_id", "source", "text")).drop("text")
+    plan = plan_mix(weighed, weights, budget_share, max_epochs, seed)
+    turns = staged(plan.select(F.explode(F.array_repeat(key, F.col("copies").cast("int"))).alias(key)))
+    return salted_join(turns, keyed.dropDuplicates([key]), [key]).drop(key)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import from_binary, offsets_of, to_binary, to_lists
 from riskloom.llm.components import connected_components, local_roots
-from riskloom.llm.frames import describe_texts, document_key, probably_among, staged, unused_name
+from riskloom.llm.frames import describe_texts, document_key, keeps_only_result, probably_among, staged, unused_name
 from riskloom.llm.minhash import MinHash
 
 _SHINGLES_PER_NODE = 512
@@ -29,6 +29,7 @@ _PAIRS_AT_ONCE = 1 << 15
 _TILE = ["bucket", "low", "high"]
 
 
+@keeps_only_result
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), chunk_nodes: int = 1024) -> DataFrame:
     """For each row: ``doc_id``, ``doc_key``, ``n_shingles``, ``component_id``, ``kept`` and ``leads``.
 
