@@ -124,11 +124,14 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds a dataset")
     location = _arrow_location(spark, folder)
     id_type = np.uint16 if max(vocabulary.size - 1, layout.end_id) < 1 << 16 else np.uint32
+    # Each worker process keeps its copy of a broadcast, so this one carries an encoder's memory from task to task.
+    per_worker = spark.sparkContext.broadcast([])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, parts = None, []
+        if not per_worker.value:
+            per_worker.value.append(Encoder(vocabulary))
+        encoder, parts = per_worker.value[0], []
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _ENCODED_AT_ONCE)):
-            encoder = encoder or Encoder(vocabulary)
             ids, offsets = encoder.encode(part["text"])
             closed = np.insert(ids.astype(id_type), offsets[1:], layout.end_id)
             parts.append((pa.concat_arrays([part["doc_id"]]), closed, np.diff(offsets) + 1))

@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskloom.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from riskloom.llm.arrays import from_binary, offsets_of, to_binary
 
-_CUT_BEFORE = " \n,."
-_KNOWN_PIECES, _KNOWN_IDS = 1_000_000, 8_000_000
-_PIECES_PER_CALL = 2000
+_GAPS = " \n"
+# The second bytes, after 0xC3, of the accented letters of Latin-1.
+_ACCENTED = bytes(chr(point).encode()[1] for point in range(0xC0, 0x100) if chr(point).isalpha())
+_KNOWN_PIECES, _KNOWN_IDS = 1_500_000, 8_000_000
+_PIECES_PER_CALL = 200
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels to the executors, so only the submitting machine needs the file."""
+    """A tokenizer's definition, which travels to the executors, so only the submitting machine needs the file.
+
+    Texts may be cut before the bytes in ``cut_before``, which is empty unless the tokenizer is known to split there.
+    """
 
     definition: str
     size: int
-    splits_words: bool
+    cut_before: bytes
     special_tokens_as_text: bool
 
     @classmethod
@@ -37,10 +44,12 @@ class Vocabulary:
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter.get("add_prefix_space") or parts.get("normalizer") or parts["model"].get("dropout"))
-            and not any(set(added["content"]) & set(_CUT_BEFORE) or added["rstrip"] for added in parts["added_tokens"])
+            and not any(added["rstrip"] or added["single_word"] for added in parts["added_tokens"])
         )
+        inside_added = {character for added in parts["added_tokens"] for character in added["content"]}
+        cut_before = "".join(sorted(set(_GAPS + string.punctuation) - inside_added)) if splits_words else ""
         size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(definition, size, splits_words, special_tokens_as_text)
+        return cls(definition, size, cut_before.encode(), special_tokens_as_text)
 
 
 def _marks(data: bytes, members: bytes) -> np.ndarray:
@@ -48,51 +57,80 @@ def _marks(data: bytes, members: bytes) -> np.ndarray:
 
 
 def _word_ends(data: bytes) -> np.ndarray:
-    """Whether each byte is a space, line feed, comma or full stop that follows a Latin-1 letter or a digit.
+    """Whether each byte is the last of a Latin-1 letter or of a digit."""
+    ends = _marks(data, (string.ascii_letters + string.digits).encode()).copy()
+    ends[1:] |= (np.frombuffer(data, np.uint8)[:-1] == 0xC3) & _marks(data, _ACCENTED)[1:]
+    return ends
+
 
-    A byte-level tokenizer always splits there, so the pieces on either side can be encoded on their own.
+def _seams(data: bytes, cut_before: bytes) -> np.ndarray:
+    """For each offset, whether it lies between a word and punctuation, or between either and a gap.
+
+    A byte-level tokenizer always splits there, so text can be cut or joined there without changing an id.
     """
-    ends_word = _marks(data, (string.ascii_letters + string.digits).encode()).copy()
-    accented = bytes(chr(point).encode()[1] for point in range(0xC0, 0x100) if chr(point).isalpha())
-    ends_word[1:] |= _marks(data, b"\xc3")[:-1] & _marks(data, accented)[1:]
-    return np.append(False, ends_word) & np.append(_marks(data, _CUT_BEFORE.encode()), False)
+    seams = np.zeros(len(data) + 1, bool)
+    after_punctuation = _marks(data, string.punctuation.encode())[:-1] & _marks(data, _GAPS.encode())[1:]
+    seams[1:-1] = (_word_ends(data)[:-1] | after_punctuation) & _marks(data, cut_before)[1:]
+    return seams
 
 
 class Encoder:
-    """One task's tokenizer, with a bounded memory of the pieces that it has encoded."""
+    """A tokenizer with a bounded memory of the pieces that it has encoded. The memory never affects a result."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._splits_words = vocabulary.splits_words
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._cut_before = vocabulary.cut_before
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = vocabulary.special_tokens_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A byte-level token is spelt with one character per byte.
+        self._token_bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(vocabulary.size)])
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces, self._ids, self._lengths = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def _learn(self, pieces: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for first in range(len(self._pieces), len(pieces), _PIECES_PER_CALL):
-            words = [piece.decode(errors="replace") for piece in pieces[first : first + _PIECES_PER_CALL].to_pylist()]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._pieces, self._ids, self._lengths = pieces, np.concatenate(ids), np.concatenate(lengths)
+        self._pieces, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The faster way for pieces with a seam at both ends: as one text, whose ids are divided up by their bytes."""
+        data, bounds = from_binary(pieces, np.uint8)
+        (encoding,) = self._tokenizer.encode_batch_fast([data.tobytes().decode(errors="replace")], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = offsets_of(self._token_bytes.take(ids))
+        return (ids, np.diff(np.searchsorted(ends, bounds))) if ends[-1] == len(data) else self._encode_apart(pieces)
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of some different pieces is in the memory, after the new ones have been encoded and added."""
+        among = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
+        numbers = np.full(len(pieces), -1)
+        numbers[among[among >= 0]] = np.flatnonzero(among >= 0)
+        data, bounds = from_binary(pieces, np.uint8)
+        joinable = _marks(data[bounds[:-1]].tobytes(), self._cut_before) & _word_ends(data.tobytes())[bounds[1:] - 1]
+        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_apart)):
+            if len(places := np.flatnonzero(chosen & (numbers < 0))):
+                new = pieces.take(places)
+                ids, lengths = zip(*(encode(new[i : i + _PIECES_PER_CALL]) for i in range(0, len(new), _PIECES_PER_CALL)))
+                numbers[places] = len(self._pieces) + np.arange(len(new))
+                self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, *ids])
+                self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(np.concatenate(lengths)))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the tokenizer gives each whole text, one text after the other, and the texts' offsets."""
         if len(self._pieces) > _KNOWN_PIECES or len(self._ids) > _KNOWN_IDS:
             self._forget()
         data, bounds = from_binary(texts.fill_null(""), np.uint8)
-        is_cut = _word_ends(data.tobytes()) if self._splits_words else np.zeros(len(data) + 1, bool)
+        is_cut = _seams(data.tobytes(), self._cut_before)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        # Known pieces come first, so they keep their numbers and new ones are added behind them.
-        numbered = pa.concat_arrays([self._pieces, to_binary(data, cuts)]).dictionary_encode()
-        numbers = numbered.indices.to_numpy()[len(self._pieces) :]
-        self._learn(numbered.dictionary)
-        lengths = self._lengths[numbers]
-        ids = self._ids[ranges(offsets_of(self._lengths)[numbers], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, bounds)]
+        pieces = to_binary(data, cuts).dictionary_encode()
+        numbers = self._numbers(pieces.dictionary)
+        encoded = to_binary(self._ids, self._offsets).take(numbers)
+        ids, offsets = from_binary(encoded.take(pieces.indices), np.uint32)
+        return ids, offsets[np.searchsorted(cuts, bounds)]

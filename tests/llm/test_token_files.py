@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
 
 FRAGMENTS = [
     "a", "Z", "é", "×", "7", "it", "'s", "'", " ", "  ", "\n", "\t", " ", "\u0085", "à", ",", ".", "!", "😀", "中",
-    "<|endoftext|>",
+    "<|endoftext|>", "|", "<", "***", "-", "'ll", "\r", "\x1c",
 ]
 DRAW = random.Random(0)
 ROWS = with_odd_rows([*(prose(DRAW, DRAW.randrange(60), "south") for _ in range(80)), "!", "a!b!", prose(DRAW, 20_000)])
