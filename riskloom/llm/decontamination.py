@@ -34,7 +34,9 @@ def winnow(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return minima[firsts], firsts, np.diff(firsts, append=len(minima))
 
 
-def _extend(words: Words, length: int, gram: int, sieve: np.ndarray | None, among: np.ndarray | bool = True) -> pa.Table:
+def _extend(
+    words: Words, length: int, gram: int, sieve: np.ndarray | None, among: np.ndarray | bool = True
+) -> pa.Table:
     """The stretches of ``length`` words, starting ``among`` some words, whose fingerprints pass the sieve."""
     gram = min(gram, length)
     prints, firsts, runs = winnow(words.grams(gram), length - gram + 1)
@@ -137,4 +139,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10, gra
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds nothing."""
     key = unused_name()
     found = find_contamination(docs, benchmark, span, gram).where("contaminated")
-    return docs.join(staged(found.select(F.col("doc_key").alias(key)).distinct()), document_key() == F.col(key), "left_anti")
+    rejected = staged(found.select(F.col("doc_key").alias(key)).distinct())
+    return docs.join(rejected, document_key() == F.col(key), "left_anti")

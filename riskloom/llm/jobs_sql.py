@@ -59,7 +59,8 @@ NEAR_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_FOLDED}, {_WORD}) AS words FROM documents),
     shingles AS (
         SELECT DISTINCT doc_id,
-            unnest(list_transform(range(1, greatest(len(words) - 1, 2)), lambda k: array_to_string(words[k:k + 2], ' ')))
+            unnest(list_transform(
+                range(1, greatest(len(words) - 1, 2)), lambda k: array_to_string(words[k:k + 2], ' ')))
                 AS shingle
         FROM texts WHERE len(words) > 0),
     sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),

@@ -58,7 +58,8 @@ class _Passages:
         counts = -(-lengths // settings.passage_characters)
         self.offsets, self.owners = offsets_of(counts), np.repeat(np.arange(len(texts)), counts)
         numbers = ranges(np.zeros_like(counts), counts)
-        self._bounds = np.append(bounds[self.owners] + numbers * lengths[self.owners] // counts[self.owners], len(points))
+        starts = bounds[self.owners] + numbers * lengths[self.owners] // counts[self.owners]
+        self._bounds = np.append(starts, len(points))
         self._points, self._settings = folded.take(points), settings
         self.letters = segment_totals(is_letter.take(points), self._bounds)
 
@@ -98,7 +99,9 @@ class LanguageIdentifier:
     step: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, label: str = "lang", settings: KernelSettings = KernelSettings()) -> LanguageIdentifier:
+    def fit(
+        cls, docs: DataFrame, label: str = "lang", settings: KernelSettings = KernelSettings()
+    ) -> LanguageIdentifier:
         """Learn from the texts and their ``label``. Null labels and passages without letters teach nothing."""
         examples = sample_examples(docs, F.col(label).cast("string"), settings.max_examples, settings.example_bytes)
         count = len(examples.classes)
@@ -109,7 +112,8 @@ class LanguageIdentifier:
 
         random = np.random.default_rng(settings.seed)
         each = max(1, min(settings.landmarks_per_language, settings.max_landmarks // count))
-        chosen = [i for language in range(count) for i in random.permutation(np.flatnonzero(languages == language))[:each]]
+        shuffled = (random.permutation(np.flatnonzero(languages == language)) for language in range(count))
+        chosen = np.concatenate([own[:each] for own in shuffled])
         present = np.concatenate([passages.presence(i, i + 1) for i in chosen])
         columns = np.flatnonzero(present.any(axis=0))
         landmarks, norms = present.take(columns, axis=1).astype(np.float32).T, np.sqrt(present.sum(axis=1))

@@ -83,7 +83,7 @@ class MinHash:
         return shingles[new], offsets_of(segment_totals(new, offsets))
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A row per set with 16 bits of its minimum under each permutation. Chance agreement can only add candidates."""
+        """A row per set with 16 bits of its minimum under each permutation. Chance matches only add candidates."""
         filled = np.diff(offsets) > 0
         values, starts = (shingles >> 32).astype(np.uint32) | 1, offsets[:-1][filled]
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=self.permutations, dtype=np.uint32) | 1

@@ -70,7 +70,10 @@ def _targets(sizes: DataFrame, weights: SourceWeights, budget_share: float, max_
     while True:
         full = weight * per_weight > limit
         count, size, used, open_weight = sources.agg(
-            F.count_if(full), F.sum("source_size"), F.sum(F.when(full, F.col("source_size"))), F.sum(F.when(~full, weight))
+            F.count_if(full),
+            F.sum("source_size"),
+            F.sum(F.when(full, F.col("source_size"))),
+            F.sum(F.when(~full, weight)),
         ).first()
         if count <= stopped or not open_weight:
             return sources.withColumn("target", F.least(weight * per_weight, limit))

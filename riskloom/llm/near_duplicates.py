@@ -114,8 +114,8 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash, chunk_nodes: int) -> Dat
     buckets = banded.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("membership")
     )
-    shared = buckets.where("size > 1").groupBy("size", "pivot", "membership").agg(F.min_by("bucket", band).alias("bucket"))
-    shared = staged(shared.drop("membership"))
+    alike = buckets.where("size > 1").groupBy("size", "pivot", "membership")
+    shared = staged(alike.agg(F.min_by("bucket", band).alias("bucket")).drop("membership"))
     members = probably_among(banded, F.col("bucket"), shared.select("bucket")).join(shared, "bucket")
     return staged(members.withColumn("band", band))
 
@@ -131,7 +131,8 @@ def _tiles_with_pivots(members: DataFrame) -> DataFrame:
     dealt = others.join(pivots, "pivot").select("pivot", "node", _chunk_of("chunks").alias("high"))
     repeated = pivots.selectExpr("pivot", "pivot AS node", "explode(sequence(0, chunks - 1)) AS high")
     return dealt.union(repeated).selectExpr(
-        "pivot AS bucket", "-1L AS low", "high", "IF(node = pivot, -1, high) AS chunk", "node", "node AS root", "0L AS band"
+        "pivot AS bucket", "-1L AS low", "high", "IF(node = pivot, -1, high) AS chunk",
+        "node", "node AS root", "0L AS band",
     )
 
 

@@ -83,7 +83,8 @@ def _mentions(lines: DataFrame, protected: Sequence[str], reach: int) -> DataFra
     def describe_all(spans: Column) -> Column:
         padding = F.lit(" " * (reach + 1))
         padded = F.concat(padding, "line", padding)
-        return F.when(F.size(spans) > 0, with_excerpts(padded, lambda cut: F.transform(spans, lambda s: describe(s, cut))))
+        described = with_excerpts(padded, lambda excerpt: F.transform(spans, lambda span: describe(span, excerpt)))
+        return F.when(F.size(spans) > 0, described)
 
     return lines.select("line_id", F.inline(bind(find_spans(F.col("line"), _detectors(protected)), describe_all)))
 

@@ -129,7 +129,8 @@ class RuleLedger:
         """
         if len({rule.name for rule in rules}) != len(rules) or len(rules) > 63:
             raise ValueError("a ledger takes up to 63 rules with different names")
-        measured = describe_texts(docs.select("doc_id", "text"), _measure, ", ".join(f"{m} bigint" for m in MEASUREMENTS))
+        schema = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
+        measured = describe_texts(docs.select("doc_id", "text"), _measure, schema)
         bits = (F.when(F.expr(rule.fails), 1 << bit).otherwise(0) for bit, rule in enumerate(rules))
         failures = sum(bits, F.lit(0).cast("bigint"))
         measured.select("doc_id", *MEASUREMENTS, failures.alias("failures")).write.parquet(f"{folder}/entries")

@@ -70,7 +70,8 @@ class TokenFile:
         for number in range(self._reader.num_record_batches):
             batch = self._reader.get_batch(number)
             tokens, ends = batch["input_ids"].flatten().to_numpy(), batch["doc_ends"]
-            ends = pc.list_parent_indices(ends).to_numpy() * batch["input_ids"].type.list_size + ends.flatten().to_numpy()
+            sequence_starts = pc.list_parent_indices(ends).to_numpy() * batch["input_ids"].type.list_size
+            ends = sequence_starts + ends.flatten().to_numpy()
             if len(ends):
                 offsets = np.append(0, ends + sum(map(len, pending)))
                 yield batch["doc_ids"].flatten(), np.concatenate([*pending, tokens[: ends[-1]]]), offsets
@@ -100,7 +101,8 @@ def _write_file(folder: str, parts: list[tuple], layout: SequenceLayout) -> pa.R
     system.create_dir(path)
     with system.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_file(sink, table.schema) as writer:
         writer.write_table(table, layout.batch_sequences)
-    return pa.record_batch({"file": [name], "n_documents": [len(ends)], "n_tokens": [total], "n_sequences": [sequences]})
+    sizes = {"n_documents": [len(ends)], "n_tokens": [total], "n_sequences": [sequences]}
+    return pa.record_batch({"file": [name], **sizes})
 
 
 def _arrow_location(spark: SparkSession, folder: str) -> str:
@@ -142,7 +144,9 @@ def write_token_files(
             yield _write_file(location, parts, layout)
 
     # The partition that a row came from lets many copies of one row be divided between tasks.
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_column().alias("text"), F.spark_partition_id().alias("origin"))
+    rows = docs.select(
+        F.col("doc_id").cast("bigint"), text_column().alias("text"), F.spark_partition_id().alias("origin")
+    )
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     written = ordered.mapInArrow(write, "file string, n_documents bigint, n_tokens bigint, n_sequences bigint")

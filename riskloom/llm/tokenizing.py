@@ -90,17 +90,20 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._pieces, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._pieces = pa.array([], pa.binary())
+        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, np.uint32), lengths
 
     def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The faster way for pieces with a seam at both ends: as one text, whose ids are divided up by their bytes."""
         data, bounds = from_binary(pieces, np.uint8)
-        (encoding,) = self._tokenizer.encode_batch_fast([data.tobytes().decode(errors="replace")], add_special_tokens=False)
+        text = data.tobytes().decode(errors="replace")
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         ends = offsets_of(self._token_bytes.take(ids))
         return (ids, np.diff(np.searchsorted(ends, bounds))) if ends[-1] == len(data) else self._encode_apart(pieces)
@@ -115,7 +118,8 @@ class Encoder:
         for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_apart)):
             if len(places := np.flatnonzero(chosen & (numbers < 0))):
                 new = pieces.take(places)
-                ids, lengths = zip(*(encode(new[i : i + _PIECES_PER_CALL]) for i in range(0, len(new), _PIECES_PER_CALL)))
+                calls = (new[first : first + _PIECES_PER_CALL] for first in range(0, len(new), _PIECES_PER_CALL))
+                ids, lengths = zip(*map(encode, calls))
                 numbers[places] = len(self._pieces) + np.arange(len(new))
                 self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, *ids])
                 self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(np.concatenate(lengths)))

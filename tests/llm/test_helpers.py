@@ -16,7 +16,9 @@ from riskloom.llm.frames import staged, totals_before
 from riskloom.llm.text import Words, chunks
 from tests.llm.corpus import documents, prose
 
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(["a", "B", "é", "\0", " ", "\n", "a" * 7, "b" * 16])).map("".join))
+TEXTS = st.lists(
+    st.none() | st.lists(st.sampled_from(["a", "B", "é", "\0", " ", "\n", "a" * 7, "b" * 16])).map("".join)
+)
 
 
 @settings(deadline=None, database=None)

@@ -21,7 +21,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 @pytest.mark.parametrize("job, columns, sql", [
     (jobs.secret_spans, "doc_id n_assign n_access n_hex", jobs_sql.SECRET_COUNTS),
     (jobs.benchmark_overlap, "doc_id n_words n_hit n_items items_sha256 contaminated", jobs_sql.BENCHMARK_OVERLAP),
-    (jobs.rule_verdicts, "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed", jobs_sql.TEXT_MEASURES),
+    (
+        jobs.rule_verdicts, "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed", jobs_sql.TEXT_MEASURES
+    ),
     (jobs.near_duplicate_groups, "doc_id n_shingles component_id kept", jobs_sql.NEAR_DUPLICATE_GROUPS),
 ], ids=["secrets", "overlap", "rules", "duplicates"])
 def test_jobs_agree_with_their_sql(spark, tiny_dir, job, columns, sql):
@@ -67,7 +69,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         tables.append(staged(stage(spark, tables[-1], folder)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     known, unique, decontaminated, mixed = (Counter(row[:5] for row in table.collect()) for table in tables[1:5])
-    assert (known, unique, decontaminated) == (Counter(clean + copies + leaked), Counter(clean + leaked), Counter(clean))
+    assert (known, unique, decontaminated) == (
+        Counter(clean + copies + leaked), Counter(clean + leaked), Counter(clean)
+    )
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}
     assert Counter(row.doc_id for row in tables[-1].collect()) == Counter(row[0] for row in mixed.elements())
 

@@ -104,6 +104,8 @@ def test_every_bucket_mixes_to_a_distribution(weights):
 def test_no_rows_and_no_training_rows(spark):
     assert score_texts(documents(spark, []), F.lit(True), order=2).collect() == []
     scored = score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(False), order=1).collect()
-    assert sorted((row.n_tokens, row.n_known, row.train_tokens, row.score) for row in scored) == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    assert sorted(
+        (row.n_tokens, row.n_known, row.train_tokens, row.score) for row in scored
+    ) == [(1, 0, 0, 0), (3, 0, 0, 0)]
     with pytest.raises(ValueError, match="order"):
         score_texts(documents(spark, []), F.lit(True), order=0)

@@ -63,7 +63,9 @@ def test_groups_equal_those_of_all_pairs(spark, many_partitions, length, thresho
 
 def test_one_unchanged_row_of_each_group_stays(spark):
     one, other = prose(DRAW, 200), prose(DRAW, 200)
-    rows = [*[(4, one)] * 50, (9, edited(one, 1)), (None, one), (2, other), (2, edited(other, 1)), (5, ""), (6, ""), (7, None)]
+    rows = [
+        *[(4, one)] * 50, (9, edited(one, 1)), (None, one), (2, other), (2, edited(other, 1)), (5, ""), (6, ""), (7, None)
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs).collect()
     assert sorted(row.doc_id for row in kept) == [2, 4, 5, 6, 7] and set(kept) <= set(docs.collect())
@@ -105,4 +107,6 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = DRAW.sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((900, node) for node in range(200, 900)), (1000, 1000)]
     roots = connected_components(spark.createDataFrame(links, "node bigint, root bigint")).collect()
-    assert sorted(map(tuple, roots)) == [(node, 0) for node in range(1, 100)] + [(node, 200) for node in range(201, 901)]
+    assert sorted(map(tuple, roots)) == [(node, 0) for node in range(1, 100)] + [
+        (node, 200) for node in range(201, 901)
+    ]

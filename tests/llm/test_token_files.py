@@ -66,7 +66,9 @@ def test_sequences_have_equal_length_and_are_read_without_copying(spark, folder)
     stream = np.frombuffer(b"".join(row.ids for row in read_documents(spark, folder).orderBy("start").collect()), "<u4")
     manifest = read_manifest(spark, folder).orderBy("start").collect()
     assert len(manifest) > 2
-    assert [entry.first_sequence for entry in manifest] == list(accumulate((e.n_sequences for e in manifest[:-1]), initial=0))
+    assert [entry.first_sequence for entry in manifest] == list(
+        accumulate((e.n_sequences for e in manifest[:-1]), initial=0)
+    )
     for entry in manifest:
         file, allocated = TokenFile(entry.location), pa.total_allocated_bytes()
         own = stream[entry.start : entry.start + entry.n_tokens]
