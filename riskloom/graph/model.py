@@ -38,7 +38,9 @@ def pair_sums(transactions: DataFrame) -> DataFrame:
 
 def weigh_pairs(sums: DataFrame) -> DataFrame:
     """Pairs with a weight that grows with both frequency and value. It is null where refunds exceed purchases."""
-    totals = sums.withColumn("total_cents", F.expr("total_cents / 100D")).withColumnRenamed("total_cents", "total_amount")
+    totals = sums.selectExpr(
+        "customer_id", "merchant_id", "txn_count", "total_cents / 100D AS total_amount", "first_txn", "last_txn"
+    )
     return totals.selectExpr("*", "IF(total_amount >= 0, log1p(txn_count) * log1p(total_amount), NULL) AS weight")
 
 

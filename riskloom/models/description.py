@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from riskloom.models.forest import Forest
 from riskloom.policy import DEPLOYED_VERSION
 
-_GAINS = "model_version string, feature_name string, feature_count bigint, tree_count bigint, split_count bigint, gain double"
+_GAINS = """
+    model_version string, feature_name string, feature_count bigint, tree_count bigint,
+    split_count bigint, gain double"""
 
 
 def _split_gains(forest: Forest) -> tuple[np.ndarray, np.ndarray]:

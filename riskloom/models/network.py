@@ -117,8 +117,12 @@ class NetworkLearner:
         moments = sorted(values.groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).collect())
         _, means, deviations = zip(*(moments or [(0, 0.0, 1.0)] * len(fills)))
         sizes, random = (len(fills), *self.hidden_layers, 1), np.random.default_rng(self.seed)
-        layers = (np.append(random.normal(0, (2 / rows) ** 0.5, rows * units), np.zeros(units)) for rows, units in pairwise(sizes))
-        return Network(sizes, np.concatenate(list(layers)).tolist(), fills, means, [d if d > 1e-12 else 1.0 for d in deviations])
+        layers = [
+            np.append(random.normal(0, math.sqrt(2 / below), below * units), np.zeros(units))
+            for below, units in pairwise(sizes)
+        ]
+        scales = [deviation if deviation > 1e-12 else 1.0 for deviation in deviations]
+        return Network(sizes, np.concatenate(layers).tolist(), fills, means, scales)
 
     def _pass(self, shards: DataFrame, networks: Sequence[Network], held_out: Sequence[int]) -> list[Network]:
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +133,7 @@ class NetworkLearner:
             for index, (network, fold) in enumerate(zip(networks, held_out)):
                 if (seen := shard["fold"].to_numpy() != fold).any():
                     weights = self._descend(network, matrix[seen], labels[seen])
-                    same = {name: np.full(len(weights), value) for name, value in (("network", index), ("n", seen.sum()))}
+                    same = {"network": np.full(len(weights), index), "n": np.full(len(weights), seen.sum())}
                     yield pa.record_batch({**same, "place": np.arange(len(weights)), "weight": weights})
 
         outcomes = shards.mapInArrow(descend, "network bigint, n bigint, place bigint, weight double")

@@ -56,8 +56,8 @@ def model_info(spark: SparkSession, data_dir: str, version: str, model_dir: str
 
 
 def _summary(model: StackedModel, version: str) -> dict[str, Any]:
-    features = list(model.features)
-    return {"version": version, "feature_count": len(features), "features": features, "learners": list(model.meta.weights)}
+    features, learners = list(model.features), list(model.meta.weights)
+    return {"version": version, "feature_count": len(features), "features": features, "learners": learners}
 
 
 def new_version() -> str:

@@ -64,7 +64,8 @@ class TrainingSet:
         }
         found = fill_values(self.rows.selectExpr(*masked.values()), list(masked), self.missing) if masked else {}
         return [
-            self.fills if fold < 0 else {name: found[f"{name}_{fold}"] or 0.0 for name in self.features} for fold in folds
+            self.fills if fold < 0 else {name: found[f"{name}_{fold}"] or 0.0 for name in self.features}
+            for fold in folds
         ]
 
     def with_folds(self, folds: int) -> TrainingSet:

@@ -45,7 +45,8 @@ def graph_features(
     """All centrality, community, structure and merchant-risk features of every customer."""
     graph, output_dir = _graph(spark, data_dir), output_folder(spark, output_dir)
     _report_size(graph, output_dir)
-    merchants = read_table(spark, data_dir, "merchants") if files.exists(spark, f"{data_dir}/merchants.parquet") else None
+    has_scores = files.exists(spark, f"{data_dir}/merchants.parquet")
+    merchants = read_table(spark, data_dir, "merchants") if has_scores else None
     features, facts = customer_graph_features(graph, merchants, settings)
     files.write_report(spark, output_dir, "graph_features", facts)
     return features

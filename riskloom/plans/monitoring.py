@@ -38,9 +38,10 @@ def drift_monitor(
     output_dir = output_folder(spark, output_dir or store_dir)
     store, history = FeatureStore(spark, output_dir), read_history(spark, data_dir, store_dir)
     if days:
-        store.write_drift(drift.drift_from_stored_baseline(history, f"{output_dir}/drift_baselines", days, baseline), days)
+        metrics = drift.drift_from_stored_baseline(history, f"{output_dir}/drift_baselines", days, baseline)
     else:
-        store.write_drift(drift.daily_feature_drift(history, baseline))
+        metrics = drift.daily_feature_drift(history, baseline)
+    store.write_drift(metrics, days)
     stored = store.feature_drift_metrics.read()
     publish(stored.where("drift_detected"), f"{output_dir}/alerts/drift", ["metric_id"])
     return _metrics_of(stored, days)
@@ -120,7 +121,7 @@ def recalibrated_predictions(
 ) -> DataFrame:
     """Calibrate later predictions by the maps learned from earlier ones, showing whose risk level would change.
 
-    With ``maps_dir``, the ``output_dir`` of an :func:`isotonic_calibration`, its saved maps are used and none is fitted.
+    ``maps_dir`` may name the ``output_dir`` of an :func:`isotonic_calibration`, whose saved maps are then used.
     """
     if maps_dir:
         steps = read_published(spark, f"{maps_dir}/calibration_maps")

@@ -102,7 +102,8 @@ def feature_store_backfill(
     Months that are stored already are skipped, so a stopped run resumes; ``redo`` replaces them.
     """
     output_dir = output_folder(spark, output_dir)
-    table, transactions = gold.monthly_snapshot_table(spark, output_dir), read_table(spark, data_dir, "card_transactions")
+    table = gold.monthly_snapshot_table(spark, output_dir)
+    transactions = read_table(spark, data_dir, "card_transactions")
     gold.backfill(FeatureStore(spark, output_dir), table, transactions, month_starts(*cutoffs), redo=redo)
     return table.read().where(cutoffs.holds("feature_timestamp"))
 

@@ -124,7 +124,9 @@ def stream_sessions(
     sessions = SessionTable(spark, f"{output_folder(spark, output_dir)}/sessions", gap_minutes)
     arriving = _placed(spark, data_dir, pace, "amount")
     arrivals = Arrivals(arriving, f"{sessions.table.path}.arrivals", "transaction_id", "txn_ts")
-    merge_batches(arriving, sessions.table, lambda rows, batch: sessions.merge(arrivals.admit(rows, batch), batch), pace)
+    merge_batches(
+        arriving, sessions.table, lambda rows, batch: sessions.merge(arrivals.admit(rows, batch), batch), pace
+    )
     return sessions.read()
 
 
@@ -157,7 +159,9 @@ def stream_risk_level_counts(
     """Count logged predictions by model version, risk level and day, with running totals."""
     levelled = aggregates.levelled_predictions(pace.read(spark, data_dir, "model_predictions", schemas.PREDICTION_LOG))
     path = f"{output_folder(spark, output_dir)}/risk_level_counts"
-    stored = _add_up(levelled, aggregates.level_counts, aggregates.LEVEL_TOTALS, path, pace, "prediction_id", "metric_date")
+    stored = _add_up(
+        levelled, aggregates.level_counts, aggregates.LEVEL_TOTALS, path, pace, "prediction_id", "metric_date"
+    )
     return aggregates.with_running_totals(stored)
 
 

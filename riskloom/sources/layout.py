@@ -58,7 +58,8 @@ def near_days_of(load: DataFrame, time: str, margin_days: int = 0, lasting: bool
     days = sorted(load.selectExpr(f"collect_set({day_number(time)})").first()[0])
     gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[: _MOST_STRETCHES - 1]
     cuts = sorted(i for i in gaps if days[i] - days[i - 1] > 2 * margin_days + 1)
-    stretches = [(days[a] - margin_days, days[b - 1] + margin_days) for a, b in zip([0, *cuts], [*cuts, len(days)]) if days]
+    runs = zip([0, *cuts], [*cuts, len(days)]) if days else []
+    stretches = [(days[start] - margin_days, days[end - 1] + margin_days) for start, end in runs]
 
     def touches(first: int, last: int) -> Column:
         rows = f"_last_day >= {first} AND _first_day <= {last} AND _period >= {first // _DAYS_PER_FOLDER}"

@@ -75,7 +75,8 @@ class FeatureStore:
         absent = [name for name in schemas.STORED_FEATURES if name not in snapshots.columns]
         stored = self.snapshots_on(days).select(*SNAPSHOT_KEY, *absent, "created_at")
         stamp = F.greatest("created_at", F.expr(times.utc_now()))
-        self.load_snapshots(snapshots.join(stored, list(SNAPSHOT_KEY), "left").withColumn("created_at", stamp), unique=True)
+        completed = snapshots.join(stored, list(SNAPSHOT_KEY), "left")
+        self.load_snapshots(completed.withColumn("created_at", stamp), unique=True)
 
     def load_labels(self, labels: DataFrame) -> None:
         """Upsert labels. The one written last wins."""

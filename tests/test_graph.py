@@ -141,7 +141,8 @@ def test_a_failed_community_detection_leaves_the_other_features(spark, tmp_path,
         raise PySparkRuntimeError("a failure made up for the test")
 
     monkeypatch.setattr(combined, "community_features", fail)
-    (row,) = jobs.graph_features(spark, write_pairs(tmp_path, [("c", "m1", 5), ("c", "m2", 5)]), str(tmp_path)).collect()
+    data_dir = write_pairs(tmp_path, [("c", "m1", 5), ("c", "m2", 5)])
+    (row,) = jobs.graph_features(spark, data_dir, str(tmp_path)).collect()
     report = read_report(spark, str(tmp_path), "graph_features")
     assert "made up" in report["community_failure"] and report["betweenness"] == "exact"
     assert (row.community_id, row.community_size, row.community_density) == (-1, 0, 0)
@@ -150,8 +151,12 @@ def test_a_failed_community_detection_leaves_the_other_features(spark, tmp_path,
 
 def test_limits_and_estimates_are_reported(spark, tmp_path):
     data_dir = write_pairs(tmp_path, [("c", "m1", 5), ("c", "m2", 5), ("d", "m3", 5)])
+    awkward.write_table(tmp_path, "merchants", [])
     with pytest.raises(NotConvergedError, match="after 1 sweeps"):
         jobs.louvain_communities(spark, data_dir, max_sweeps=1)
-    jobs.graph_features(spark, data_dir, str(tmp_path), settings=combined.GraphSettings(exact_up_to=3, pivots=2, max_sweeps=1))
+    jobs.graph_features(
+        spark, data_dir, str(tmp_path), settings=combined.GraphSettings(exact_up_to=3, pivots=2, max_sweeps=1)
+    )
     report = read_report(spark, str(tmp_path), "graph_features")
-    assert (report["betweenness"], report["betweenness_sources"]) == ("estimated", 2) and "sweeps" in report["community_failure"]
+    assert (report["betweenness"], report["betweenness_sources"]) == ("estimated", 2)
+    assert "sweeps" in report["community_failure"]

@@ -171,7 +171,9 @@ def test_the_first_split_follows_the_labels_of_most_rows_in_whichever_shards_the
 
 
 def test_a_pure_group_of_25_rows_gets_its_own_leaf(training):
-    marked = relabelled(training, constant="IF(int(customer_id) < 25, int(customer_id) + 1D, 0D)", is_default="constant > 0")
+    marked = relabelled(
+        training, constant="IF(int(customer_id) < 25, int(customer_id) + 1D, 0D)", is_default="constant > 0"
+    )
     (model,) = boost(marked, [Fit(replace(LEAFWISE, rounds=1, feature_share=1.0, bins=8))])
     root, bulk, group = model.forest.nodes
     assert (FEATURES[root["feature"]], bulk["cover"], group["cover"]) == ("constant", 7975, 25)
@@ -179,7 +181,9 @@ def test_a_pure_group_of_25_rows_gets_its_own_leaf(training):
 
 def test_leaves_are_split_best_first(training):
     def splits(model) -> set:
-        return {(node["feature"], node["threshold"], node["cover"]) for node in model.forest.nodes if node["feature"] >= 0}
+        return {
+            (node["feature"], node["threshold"], node["cover"]) for node in model.forest.nodes if node["feature"] >= 0
+        }
 
     models = boost(training, [Fit(replace(LEAFWISE, rounds=1, max_leaves=leaves)) for leaves in range(2, 9)])
     assert all(splits(fewer) < splits(more) for fewer, more in zip(models, models[1:]))

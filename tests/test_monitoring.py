@@ -137,7 +137,9 @@ def test_daily_drift_ranks_the_baseline_again_only_after_it_has_changed(spark, t
 
 
 def test_predictions_can_be_calibrated_by_saved_maps(spark, tiny_dir, tmp_path, monkeypatch):
-    learned = {row[:2]: row.calibrated_score for row in jobs.isotonic_calibration(spark, tiny_dir, str(tmp_path)).collect()}
+    learned = {
+        row[:2]: row.calibrated_score for row in jobs.isotonic_calibration(spark, tiny_dir, str(tmp_path)).collect()
+    }
     monkeypatch.delattr(jobs, "fit_calibration")
     rows = jobs.recalibrated_predictions(spark, tiny_dir, maps_dir=str(tmp_path)).collect()
     known = [row for row in rows if (row.model_version, row.risk_score) in learned]

@@ -70,11 +70,19 @@ def test_looking_up_one_customer_skips_most_files(spark, tiny_dir, tmp_path):
 def test_a_restated_snapshot_wins_over_a_stamp_from_the_future_and_keeps_other_features(spark, tmp_path):
     store, day, ahead = FeatureStore(spark, str(tmp_path)), datetime(2024, 1, 1), datetime(2999, 1, 1)
     key = "customer_id string, feature_timestamp timestamp_ntz"
-    store.restate_snapshots(spark.createDataFrame([("c", day, 1, 0.5)], f"{key}, txn_count_1h long, pagerank_score double"), [day.date()])
-    store.load_snapshots(store.customer_features.read().selectExpr("* EXCEPT (created_at)", f"TIMESTAMP_NTZ '{ahead}' AS created_at"))
-    store.restate_snapshots(spark.createDataFrame([("c", day, 2), ("d", day, 3)], f"{key}, txn_count_1h long"), [day.date()])
+    store.restate_snapshots(
+        spark.createDataFrame([("c", day, 1, 0.5)], f"{key}, txn_count_1h long, pagerank_score double"), [day.date()]
+    )
+    store.load_snapshots(
+        store.customer_features.read().selectExpr("* EXCEPT (created_at)", f"TIMESTAMP_NTZ '{ahead}' AS created_at")
+    )
+    store.restate_snapshots(
+        spark.createDataFrame([("c", day, 2), ("d", day, 3)], f"{key}, txn_count_1h long"), [day.date()]
+    )
     rows = sorted(store.customer_features.read().collect())
-    assert [(row.txn_count_1h, row.pagerank_score, row.created_at == ahead) for row in rows] == [(2, 0.5, True), (3, None, False)]
+    assert [
+        (row.txn_count_1h, row.pagerank_score, row.created_at == ahead) for row in rows
+    ] == [(2, 0.5, True), (3, None, False)]
 
 
 def test_snapshot_loads_may_come_in_any_order(spark, awkward_dir, tmp_path):
@@ -160,7 +168,9 @@ def test_a_backfill_resumes_and_a_redone_month_replaces_only_itself(spark, awkwa
     before = sizes()
     gold.backfill(store, table, ledger.where("customer_id = 'fleet'"), [march], redo=True)
     assert before[march] > 1 and sizes() == {march: 1, april: before[april]}
-    stored = store.customer_features.read().where("txn_count_30d IS NOT NULL").select(table.read().drop("last_txn_ts").columns)
+    stored = store.customer_features.read().where("txn_count_30d IS NOT NULL").select(
+        table.read().drop("last_txn_ts").columns
+    )
     assert sorted(stored.collect()) == sorted(table.read().drop("last_txn_ts").collect())
 
 
