@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
@@ -126,9 +126,13 @@ class SlicedTimeline(Timeline):
     """
 
     slices: int
+    _bounds_by_keys: dict[tuple[str, ...], Column] = field(default_factory=dict)
 
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         lags = sorted({scan.lag for scan in scans.values() if scan.is_lagged})
+        return self._scan_slices(self._write_and_choose_bounds(rows, lags), scans, lags)
+
+    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan], lags: Sequence[int] = ()) -> DataFrame:
         copies = self._with_slices(rows, lags).selectExpr("*", "explode(array_distinct(_due_in)) AS _slice")
 
         def due_here(scan: Scan) -> Scan:
@@ -144,8 +148,11 @@ class SlicedTimeline(Timeline):
         return joined.selectExpr(*rows.columns, *(f"{_merged(name, scan)} AS {name}" for name, scan in scans.items()))
 
     def previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """After a scan its bounds are used again, and the rows, which that scan has widened, aren't written anew."""
+        if self.keys not in self._bounds_by_keys:
+            rows = self._write_and_choose_bounds(rows, ())
         fields = ", ".join([*self.order, *(f"{source} AS {name}" for name, source in columns.items())])
-        scanned = self.scan(rows, {"_previous": Scan("max", f"struct({fields})", Frame.BEFORE)})
+        scanned = self._scan_slices(rows, {"_previous": Scan("max", f"struct({fields})", Frame.BEFORE)})
         return scanned.selectExpr(*rows.columns, *(f"_previous.{name} AS {name}" for name in columns))
 
     def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -162,21 +169,29 @@ class SlicedTimeline(Timeline):
         parts = [*self.keys, due, str(lag is None), *self.order[1:]]
         return f"struct({', '.join(f'{part} AS part_{index}' for index, part in enumerate(parts))})"
 
-    def _with_slices(self, rows: DataFrame, lags: Sequence[int]) -> DataFrame:
-        """``rows`` with ``_due_in``: the slice of their own position, then that of their position at each lag.
+    def _positions(self, lags: Sequence[int]) -> str:
+        return f"array({', '.join(map(self._position, (None, *lags)))})"
+
+    def _write_and_choose_bounds(self, rows: DataFrame, lags: Sequence[int]) -> DataFrame:
+        """Write ``rows``, which a scan reads twice, and choose the bounds between their slices.
 
         As in range partitioning, the bounds are quantiles of a sample whose size depends only on the
         number of slices. They affect the balance of the slices, never a result.
         """
         rows, found = materialize_and_measure(rows, size=F.expr("count(*)"))
-        positions = f"array({', '.join(map(self._position, (None, *lags)))})"
         rate = min(1.0, _PROBES_PER_SLICE * self.slices / max(found["size"] * (1 + len(lags)), 1))
         probed = rows.sample(fraction=rate, seed=0)
-        probes = probed.selectExpr(f"sort_array(flatten(collect_list({positions}))) AS seen")
+        probes = probed.selectExpr(f"sort_array(flatten(collect_list({self._positions(lags)}))) AS seen")
         is_bound = f"rank * {self.slices}L % size(seen) < {self.slices} AND rank > 0"
         chosen = probes.selectExpr(f"filter(seen, (position, rank) -> {is_bound}) AS bounds")
         text = chosen.select(F.to_json("bounds", _EXACT_TIMES)).first()[0]
-        bounds = F.sort_array(F.from_json(F.lit(text), chosen.schema[0].dataType, _EXACT_TIMES))
+        bounds = F.from_json(F.lit(text), chosen.schema[0].dataType, _EXACT_TIMES)
+        self._bounds_by_keys[self.keys] = F.sort_array(bounds)
+        return rows
+
+    def _with_slices(self, rows: DataFrame, lags: Sequence[int]) -> DataFrame:
+        """``rows`` with ``_due_in``: the slice of their own position, then that of their position at each lag."""
+        bounds = self._bounds_by_keys[self.keys]
         steps = F.lit([2 ** power for power in reversed(range(self.slices.bit_length()))])
 
         def bisect(position: Column) -> Column:
@@ -185,7 +200,7 @@ class SlicedTimeline(Timeline):
 
             return F.aggregate(steps, F.lit(0), advance)
 
-        return rows.withColumn("_due_in", F.transform(F.expr(positions), bisect))
+        return rows.withColumn("_due_in", F.transform(F.expr(self._positions(lags)), bisect))
 
     def _carried(self, copies: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """For every slice of a key that spans several, what the other slices add to each scan."""

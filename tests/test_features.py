@@ -12,6 +12,7 @@ from riskloom.features import point_in_time, summary, temporal
 from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.features.ledger import LedgerColumns
 from riskloom.functions import times
+from riskloom.operators import timeline
 from riskloom.plans import features, features_sql
 from riskloom.sources.files import read_report
 from riskloom.sources.inputs import read_table
@@ -145,3 +146,15 @@ def test_without_hot_customers_the_ledger_is_shuffled_once_and_the_memo_never_re
     assert plan.count("Exchange") == 1
     assert "memo" not in plan
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(txn_ts)]" in plan
+
+
+def test_a_hot_customer_is_written_only_once(spark, awkward_dir, at_scale, monkeypatch):
+    written, write = [], timeline.materialize_and_measure
+
+    def counted(rows, **measures):
+        written.append(rows)
+        return write(rows, **measures)
+
+    monkeypatch.setattr(timeline, "materialize_and_measure", counted)
+    assert_matches_sql(features.temporal_features(spark, awkward_dir), features_sql.TEMPORAL_FEATURES, awkward_dir)
+    assert len(written) == 1
