@@ -71,9 +71,8 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "quality", settings: EmbeddingSettings = EmbeddingSettings(
-            
-        )
+        cls, docs: DataFrame, labels: DataFrame, label: str = "quality",
+        settings: EmbeddingSettings = EmbeddingSettings(),
     ) -> QualityClassifier:
         """Learn by stochastic gradient descent from the texts that ``labels`` names by ``doc_id``.
 

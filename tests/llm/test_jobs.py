@@ -22,7 +22,8 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
     (jobs.secret_spans, "doc_id n_assign n_access n_hex", jobs_sql.SECRET_COUNTS),
     (jobs.benchmark_overlap, "doc_id n_words n_hit n_items items_sha256 contaminated", jobs_sql.BENCHMARK_OVERLAP),
     (
-        jobs.rule_verdicts, "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed", jobs_sql.TEXT_MEASURES
+        jobs.rule_verdicts, "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed",
+        jobs_sql.TEXT_MEASURES,
     ),
     (jobs.near_duplicate_groups, "doc_id n_shingles component_id kept", jobs_sql.NEAR_DUPLICATE_GROUPS),
 ], ids=["secrets", "overlap", "rules", "duplicates"])

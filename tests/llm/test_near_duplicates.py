@@ -64,7 +64,8 @@ def test_groups_equal_those_of_all_pairs(spark, many_partitions, length, thresho
 def test_one_unchanged_row_of_each_group_stays(spark):
     one, other = prose(DRAW, 200), prose(DRAW, 200)
     rows = [
-        *[(4, one)] * 50, (9, edited(one, 1)), (None, one), (2, other), (2, edited(other, 1)), (5, ""), (6, ""), (7, None)
+        *[(4, one)] * 50, (9, edited(one, 1)), (None, one), (2, other), (2, edited(other, 1)),
+        (5, ""), (6, ""), (7, None),
     ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs).collect()
