@@ -104,7 +104,7 @@ def test_a_batch_costs_the_same_however_much_came_before_and_a_flood_of_copies_i
     assert measured(arrivals.unseen(batch(0)), "ShuffleExchangeExec", "shuffleRecordsWritten") == 2001
     for number in range(5):
         assert arrivals.admit(batch(number), number).count() == 2000 + (number == 0)
-        assert measured(arrivals.unseen(batch(0)), "FileSourceScanExec", "numOutputRows") == 2001
+        assert measured(arrivals.unseen(batch(0).union(batch(9))), "FileSourceScanExec", "numOutputRows") == 2001
     assert arrivals.unseen(batch(0)).isEmpty() and arrivals.admit(batch(4), 4).count() == 2000
 
 
