@@ -22,6 +22,8 @@ from riskloom.llm.spans import bind
 from riskloom.llm.text import NOT_ALPHANUMERIC, Words
 
 _SIEVE_BITS = 1 << 26
+# Each fingerprint sets two bits. Its highest bits aren't used, since those of a minimum are mostly 0.
+_SIEVE_SHIFTS = (0, 26)
 _STRETCHES = "n_words bigint, stretches array<struct<fingerprint: bigint, words: binary, start: int, length: int>>"
 
 
@@ -40,8 +42,8 @@ def _extend(
     """The stretches of ``length`` words, starting ``among`` some words, whose fingerprints pass the sieve."""
     gram = min(gram, length)
     prints, firsts, runs = winnow(words.grams(gram), length - gram + 1)
-    if sieve is not None:
-        slots = prints & np.uint64(_SIEVE_BITS - 1)
+    for shift in _SIEVE_SHIFTS if sieve is not None else ():
+        slots = prints >> shift & np.uint64(_SIEVE_BITS - 1)
         hit = (sieve[slots >> 6] >> (slots & 63) & 1).astype(bool)
         prints, firsts, runs = prints[hit], firsts[hit], runs[hit]
     starts, prints = ranges(firsts, runs), np.repeat(prints, runs)
@@ -77,8 +79,9 @@ def _benchmark_stretches(benchmark: DataFrame, span: int, gram: int) -> DataFram
 
 
 def _sieve(stretches: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with the benchmark's fingerprints. A fuller one only lets more go on to the join."""
-    slots = stretches.select(F.col("fingerprint").bitwiseAND(_SIEVE_BITS - 1).cast("int").alias("slot"))
+    """A Bloom filter of fixed size with the benchmark's fingerprints. A fuller one only lets more reach the join."""
+    probes = F.array(*(F.shiftright("fingerprint", shift).bitwiseAND(_SIEVE_BITS - 1) for shift in _SIEVE_SHIFTS))
+    slots = stretches.select(F.explode(probes.cast("array<int>")).alias("slot"))
     filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, slot & 63))")).toArrow()
     sieve = np.zeros(_SIEVE_BITS // 64, np.int64)
     sieve[filled[0].to_numpy()] = filled[1].to_numpy()
