@@ -43,21 +43,36 @@ def segment_totals(values: np.ndarray, offsets: np.ndarray, combine: np.ufunc =
     return totals
 
 
-def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, and each hash's place among them.
+def run_lengths(starts: np.ndarray) -> np.ndarray:
+    """The lengths of the runs that begin where ``starts`` is true."""
+    return np.diff(np.flatnonzero(starts), append=len(starts))
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each came from. Equal ones keep their order.
 
     Sorting values is several times faster than sorting indices, so positions ride along in the low bits.
     """
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
-    ordered = hashes[order]
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint32)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         repair = np.argsort(ordered, kind="stable")
-        order, ordered = order[repair], ordered[repair]
+        return ordered[repair], order[repair]
+    return ordered, order
+
+
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and each hash's place among them."""
+    ordered, order = sort_hashes(hashes)
     first = run_starts(ordered)
-    places = np.empty(len(hashes), np.int64)
-    places[order] = np.cumsum(first) - 1
-    return ordered[first], places
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(first, dtype=np.int32) - 1
+    return ordered.compress(first), places
 
 
 def to_lists(values, offsets: np.ndarray) -> pa.ListArray:

@@ -8,23 +8,26 @@ held-out counts: every training document in turn is deleted from the counts and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import segment_totals
-from riskloom.llm.frames import staged
+from riskloom.llm.frames import keeps_only_result, staged
 from riskloom.llm.ngram_counts import Block, CountedCorpus, count_ngrams
-from riskloom.llm.text import occurrences
 
 HIGHEST_ORDER = 6
 _FREQUENCY_BANDS = 48
 _GRID_CELLS, _GRID_OCTAVES = 4096, 16
 _TOLERANCE = 1e-6
+_TOKENS_IN_CACHE = 1 << 14
 _SCORES = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
+@keeps_only_result
 def score_texts(docs: DataFrame, trains: Column, order: int = 3) -> DataFrame:
     """Learn a model from the rows where ``trains`` is true, and score every row with it.
 
@@ -43,18 +46,19 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 3) -> DataFrame:
 
 def _estimates(
     block: Block, counts: list[np.ndarray], tokens: np.ndarray | int, texts: int, types: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's bucket, and a row of probabilities for the uniform distribution and for each order."""
-    estimates = np.full((len(counts) + 1, len(block.tokens)), 1 / (types + 1))
-    buckets = np.zeros(len(block.tokens), np.int64)
-    contexts = np.broadcast_to(tokens, buckets.shape)
-    for n, grams in enumerate(counts, 1):
-        np.divide(grams, np.maximum(contexts, 1), out=estimates[n])
-        band = np.minimum(np.frexp(contexts)[1], _FREQUENCY_BANDS) - 1 if n > 1 else 0
-        buckets = np.where(contexts > 0, n * _FREQUENCY_BANDS + band, buckets)
-        # Every word is followed by one token, so a context is as frequent as the n-gram it consists of.
-        contexts = block.previous(grams, texts)
-    return buckets, estimates
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For one run of tokens after the other: their buckets, and a row of probabilities for each component."""
+    # Every word is followed by one token, so a context is as frequent as the n-gram it consists of.
+    contexts = [np.broadcast_to(tokens, len(block.tokens)), *(block.previous(grams, texts) for grams in counts[:-1])]
+    for start in range(0, len(block.tokens), _TOKENS_IN_CACHE):
+        run = slice(start, start + _TOKENS_IN_CACHE)
+        estimates = np.full((len(counts) + 1, len(block.tokens[run])), 1 / (types + 1))
+        buckets = np.zeros(estimates.shape[1], np.int64)
+        for n, (grams, seen) in enumerate(zip(counts, contexts), 1):
+            np.divide(grams[run], np.maximum(seen[run], 1), out=estimates[n])
+            band = np.minimum(np.frexp(seen[run])[1], _FREQUENCY_BANDS) - 1 if n > 1 else 0
+            buckets = np.maximum(buckets, (seen[run] > 0) * (n * _FREQUENCY_BANDS + band))
+        yield run, buckets, estimates
 
 
 def _held_out_cells(corpus: CountedCorpus) -> pa.Table:
@@ -68,22 +72,22 @@ def _held_out_cells(corpus: CountedCorpus) -> pa.Table:
     sums = ["tokens", *(f"ratio_{n}" for n in range(corpus.order + 1))]
 
     def summarise(block: Block, counts: list[np.ndarray]) -> pa.Table:
-        for total, grams in zip(counts, block.grams()):
-            total -= occurrences(grams, block.offsets)
-        others = tokens - np.repeat(block.lengths, block.lengths)
-        buckets, ratios = _estimates(block, counts, others, texts - 1, types)
-        trains = np.repeat(block.trains, block.lengths)
-        cells, ratios = buckets[trains], ratios.compress(trains, axis=1)
-        ratios /= ratios.max(axis=0)
-        for ratio in ratios:
-            octave = np.maximum(-np.frexp(np.maximum(ratio, 0.5**_GRID_OCTAVES))[1], 0)
-            cells = cells * steps + octave * steps // _GRID_OCTAVES
+        others, trains = np.repeat(tokens - block.lengths, block.lengths), np.repeat(block.trains, block.lengths)
+        parts = []
+        for run, buckets, estimates in _estimates(block, counts, others, texts - 1, types):
+            cells, ratios = buckets.compress(trains[run]), estimates.compress(trains[run], axis=1)
+            ratios /= ratios.max(axis=0)
+            for octave in np.maximum(-np.frexp(np.maximum(ratios, 0.5**_GRID_OCTAVES))[1], 0):
+                cells = cells * steps + octave * steps // _GRID_OCTAVES
+            parts.append((cells, ratios))
+        cells, ratios = (np.concatenate(pieces, axis=-1) for pieces in zip(*parts))
         grouped = pa.array(cells).dictionary_encode()
         places, cells = grouped.indices.to_numpy(), grouped.dictionary.to_numpy()
         totals = (np.bincount(places, values).astype(float) for values in (None, *ratios))
         return pa.table({"cell": cells, "bucket": cells // steps ** len(ratios), **dict(zip(sums, totals))})
 
-    cells = corpus.map_blocks(summarise, "cell bigint, bucket bigint, " + ", ".join(f"{name} double" for name in sums))
+    schema = "cell bigint, bucket bigint, " + ", ".join(f"{name} double" for name in sums)
+    cells = corpus.map_blocks(summarise, schema, deleted=True)
     summed = cells.groupBy("cell", "bucket").agg(*(F.sum(name).alias(name) for name in sums))
     return staged(summed).toArrow().sort_by("cell")
 
@@ -123,8 +127,9 @@ def score_corpus(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
     by_component = weights.reshape(-1, corpus.order + 1).T.copy()
 
     def score(block: Block, counts: list[np.ndarray]) -> pa.Table:
-        buckets, estimates = _estimates(block, counts, tokens, texts, types)
-        mixed = sum(weight[buckets] * estimate for weight, estimate in zip(by_component, estimates))
+        mixed = np.empty(len(block.tokens))
+        for run, buckets, estimates in _estimates(block, counts, tokens, texts, types):
+            mixed[run] = (by_component.take(buckets, axis=1) * estimates).sum(axis=0)
         add_half = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
         return pa.table({
             "doc_id": pa.array(block.doc_ids, pa.int64()),

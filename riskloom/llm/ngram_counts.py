@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import GOLDEN, from_binary, group_hashes, offsets_of, run_starts, scramble, to_binary
+from riskloom.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    group_hashes,
+    offsets_of,
+    run_lengths,
+    run_starts,
+    sort_hashes,
+    to_binary,
+)
 from riskloom.llm.frames import staged, text_column
 from riskloom.llm.text import Words, chunks
 from riskloom.session import shuffle_partitions
@@ -70,11 +79,13 @@ class Block:
         return shifted
 
     def grams(self) -> Iterator[np.ndarray]:
-        """For n = 1, 2, ... the hash of the n-gram that ends in each token. Texts are preceded by start marks."""
+        """For n = 1, 2, ... an even hash of the n-gram that ends in each token. Texts are preceded by start marks."""
         grams = self.tokens
         while True:
-            yield grams
-            grams = scramble(self.previous(grams, _START) * GOLDEN + self.tokens)
+            yield grams & ~np.uint64(1)
+            grams = self.previous(grams, _START)
+            grams *= GOLDEN
+            grams += self.tokens
 
 
 @dataclass(frozen=True)
@@ -88,18 +99,30 @@ class CountedCorpus:
     train_texts: int
     train_types: int
 
-    def map_blocks(self, work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
-        """Apply ``work`` to each block and, for n from 1 to ``order``, the count of the n-gram ending in each token."""
-        order = self.order
+    def map_blocks(
+        self, work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str, deleted: bool = False
+    ) -> DataFrame:
+        """Apply ``work`` to each block and, for n from 1 to ``order``, the count of the n-gram ending in each token.
+
+        With ``deleted``, a training text's counts leave out what that text itself contributed.
+        """
+        order, count_type = self.order, _count_type(self.train_tokens)
 
         def look_up(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block(blocks.to_pylist()[0])
-            totals, _ = from_binary(answers.sort_by([("n", "ascending"), ("shard", "ascending")])["counts"], np.int64)
-            counts = []
+            totals, _ = from_binary(answers.sort_by([("n", "ascending"), ("shard", "ascending")])["counts"], count_type)
+            owners, counts = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths), []
             for grams in islice(block.grams(), order):
-                distinct, places = group_hashes(grams)
-                counts.append(totals[places])
-                totals = totals[len(distinct) :]
+                ordered, origins = sort_hashes(grams)
+                first = run_starts(ordered)
+                found = totals.take(np.cumsum(first, dtype=np.int32) - 1)
+                if deleted:
+                    texts = owners.take(origins)
+                    own = run_lengths(first | run_starts(texts))
+                    found -= np.repeat(own.astype(count_type), own) * block.trains.take(texts)
+                counts.append(np.empty_like(found))
+                counts[-1][origins] = found
+                totals = totals[np.count_nonzero(first) :]
             return work(block, counts)
 
         return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(look_up, schema)
@@ -124,17 +147,24 @@ def count_ngrams(docs: DataFrame, trains: Column, order: int = 3, block_bytes: i
 
     # One order at a time, so that only one order's n-grams lie in shuffle files.
     shards = max(shuffle_partitions(docs.sparkSession), tokens // _ENTRIES_PER_SHARD)
-    answers = [staged(_exchange(blocks, n, shards).withColumn("n", F.lit(n))) for n in range(1, order + 1)]
+    answers = [staged(_exchange(blocks, n, shards, _count_type(train_tokens))) for n in range(1, order + 1)]
     types = answers[0].select("shard", "shard_types").distinct().groupBy().sum("shard_types").first()[0] or 0
     return CountedCorpus(order, blocks, reduce(DataFrame.union, answers), train_tokens, train_texts, types)
 
 
-def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+def _count_type(train_tokens: int) -> type:
+    return np.int32 if train_tokens < 2**31 else np.int64
+
+
+def _exchange(blocks: DataFrame, n: int, shards: int, count_type: type) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = Block(row)
-            grams, places = group_hashes(next(islice(block.grams(), n - 1, None)))
-            counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(grams))
+            # The spare bit says whether an occurrence counts.
+            marked = np.sort(next(islice(block.grams(), n - 1, None)) | np.repeat(block.trains, block.lengths))
+            lasts = np.flatnonzero(np.append(run_starts(marked >> 1)[1:], True))
+            counts = np.diff(np.cumsum(marked & 1).take(lasts), prepend=np.uint64(0))
+            grams = marked.take(lasts) & ~np.uint64(1)
             shard = ((grams >> 32) * np.uint64(shards) >> 32).view(np.int64)
             offsets = np.append(np.flatnonzero(run_starts(shard)), len(grams))
             yield pa.record_batch({
@@ -147,12 +177,13 @@ def _exchange(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     def answer(questions: pa.Table) -> pa.Table:
         grams, offsets = from_binary(questions["grams"], np.uint64)
         _, places = group_hashes(grams)
-        totals = np.bincount(places, from_binary(questions["counts"], np.uint32)[0]).astype(np.int64)
+        totals = np.bincount(places, from_binary(questions["counts"], np.uint32)[0]).astype(count_type)
         return pa.table({
             "shard": questions["shard"],
             "block": questions["block"],
-            "counts": to_binary(totals[places], offsets),
+            "counts": to_binary(totals.take(places), offsets),
             "shard_types": np.full(len(questions), np.count_nonzero(totals)),
         })
 
-    return blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(answer, _ANSWERS)
+    answers = blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(answer, _ANSWERS)
+    return answers.withColumn("n", F.lit(n))
