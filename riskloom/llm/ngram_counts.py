@@ -2,19 +2,23 @@
 
 Documents are packed into blocks of a few megabytes. Each block sends its distinct n-grams, with its own
 counts, to shards that divide the hash range evenly. A shard adds the counts up and answers each block in
-the order it was asked, so answers need no keys. No count is pruned, no count table is broadcast, and the
-most frequent n-gram costs its shard one entry per block.
+the order it was asked, so answers need no keys. No count is pruned and no count table is broadcast.
+
+A shard serves a *team* of about a thousand blocks at most. With several teams, each shard pools its team's
+questions and asks a shard of the next level in turn. So however large the corpus and however frequent an
+n-gram, a shard holds about a million entries, and they travel in packets rather than one to a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +38,13 @@ from riskloom.session import shuffle_partitions
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0xB7E151628AED2A6A)
 _ENTRIES_PER_SHARD = 1_000_000
+_TEAM_SIZE = 1024
 _BLOCKS = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, vocabulary binary, tokens binary, "
     "n_tokens bigint, train_tokens bigint, train_texts bigint"
 )
-_QUESTIONS = "shard bigint, block bigint, grams binary, counts binary"
-_ANSWERS = "shard bigint, block bigint, counts binary, shard_types bigint"
+_QUESTIONS = "shard bigint, asker bigint, grams binary, counts binary"
+_ANSWERS = "shard bigint, asker bigint, counts binary, shard_types bigint"
 
 
 class Block:
@@ -125,7 +130,7 @@ class CountedCorpus:
                 totals = totals[np.count_nonzero(first) :]
             return work(block, counts)
 
-        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(look_up, schema)
+        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("asker")).applyInArrow(look_up, schema)
 
 
 def count_ngrams(docs: DataFrame, trains: Column, order: int = 3, block_bytes: int = 4 << 20) -> CountedCorpus:
@@ -142,21 +147,23 @@ def count_ngrams(docs: DataFrame, trains: Column, order: int = 3, block_bytes: i
         F.col("doc_id").cast("bigint"), text_column().alias("text"), F.coalesce(trains, F.lit(False)).alias("trains")
     )
     blocks = staged(texts.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-    sums = blocks.groupBy().sum("n_tokens", "train_tokens", "train_texts").first()
-    tokens, train_tokens, train_texts = (total or 0 for total in sums)
+    sums = blocks.agg(F.count("*"), *map(F.sum, ("n_tokens", "train_tokens", "train_texts"))).first()
+    block_count, tokens, train_tokens, train_texts = (total or 0 for total in sums)
 
+    all_shards = max(shuffle_partitions(docs.sparkSession), tokens // _ENTRIES_PER_SHARD)
+    level = _Level(max(block_count, 1), all_shards, _count_type(train_tokens)).above()
     # One order at a time, so that only one order's n-grams lie in shuffle files.
-    shards = max(shuffle_partitions(docs.sparkSession), tokens // _ENTRIES_PER_SHARD)
-    answers = [staged(_exchange(blocks, n, shards, _count_type(train_tokens))) for n in range(1, order + 1)]
-    types = answers[0].select("shard", "shard_types").distinct().groupBy().sum("shard_types").first()[0] or 0
-    return CountedCorpus(order, blocks, reduce(DataFrame.union, answers), train_tokens, train_texts, types)
+    answers, tops = zip(*(_answer(level, _questions(blocks, n, level)) for n in range(1, order + 1)))
+    types = tops[0].select("shard", "shard_types").distinct().agg(F.sum("shard_types")).first()[0] or 0
+    by_order = reduce(DataFrame.union, (rows.withColumn("n", F.lit(n)) for n, rows in enumerate(answers, 1)))
+    return CountedCorpus(order, blocks, by_order, train_tokens, train_texts, types)
 
 
 def _count_type(train_tokens: int) -> type:
     return np.int32 if train_tokens < 2**31 else np.int64
 
 
-def _exchange(blocks: DataFrame, n: int, shards: int, count_type: type) -> DataFrame:
+def _questions(blocks: DataFrame, n: int, level: _Level) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = Block(row)
@@ -164,26 +171,67 @@ def _exchange(blocks: DataFrame, n: int, shards: int, count_type: type) -> DataF
             marked = np.sort(next(islice(block.grams(), n - 1, None)) | np.repeat(block.trains, block.lengths))
             lasts = np.flatnonzero(np.append(run_starts(marked >> 1)[1:], True))
             counts = np.diff(np.cumsum(marked & 1).take(lasts), prepend=np.uint64(0))
-            grams = marked.take(lasts) & ~np.uint64(1)
-            shard = ((grams >> 32) * np.uint64(shards) >> 32).view(np.int64)
-            offsets = np.append(np.flatnonzero(run_starts(shard)), len(grams))
-            yield pa.record_batch({
-                "shard": shard[offsets[:-1]],
-                "block": np.full(len(offsets) - 1, row["block"]),
-                "grams": to_binary(grams, offsets),
-                "counts": to_binary(counts.astype(np.uint32), offsets),
-            })
-
-    def answer(questions: pa.Table) -> pa.Table:
-        grams, offsets = from_binary(questions["grams"], np.uint64)
-        _, places = group_hashes(grams)
-        totals = np.bincount(places, from_binary(questions["counts"], np.uint32)[0]).astype(count_type)
+            yield level.ask(row["block"], row["lot"], marked.take(lasts) & ~np.uint64(1), counts)
+
+    return blocks.withColumn("lot", F.xxhash64("block")).mapInArrow(ask, _QUESTIONS)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """About ``all_shards`` shards, divided between ``teams``. Each team's shards cover the whole hash range."""
+
+    teams: int
+    all_shards: int
+    count_type: type
+
+    @property
+    def team_shards(self) -> int:
+        return -(-self.all_shards // self.teams)
+
+    def above(self) -> _Level:
+        return replace(self, teams=-(-self.teams // _TEAM_SIZE))
+
+    def ask(self, asker: int, lot: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Ascending distinct n-grams with their counts, as a packet for each shard of the team that ``lot`` picks."""
+        shard = ((grams >> 32) * np.uint64(self.team_shards) >> 32).view(np.int64)
+        offsets = np.append(np.flatnonzero(run_starts(shard)), len(grams))
+        return pa.record_batch({
+            "shard": lot % self.teams * self.team_shards + shard[offsets[:-1]],
+            "asker": np.full(len(offsets) - 1, asker),
+            "grams": to_binary(grams, offsets),
+            "counts": to_binary(counts.astype(self.count_type), offsets),
+        })
+
+
+def _answer(level: _Level, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The corpus's counts for every packet, and those of the top level, where each n-gram has just one shard."""
+
+    def add_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        grams, places = group_hashes(from_binary(packets["grams"], np.uint64)[0])
+        sums = np.bincount(places, from_binary(packets["counts"], level.count_type)[0])
+        return grams, sums.astype(level.count_type), places
+
+    def reply(packets: pa.Table, totals: np.ndarray, places: np.ndarray) -> pa.Table:
+        offsets = offsets_of(pc.binary_length(packets["counts"]).to_numpy() // totals.itemsize)
         return pa.table({
-            "shard": questions["shard"],
-            "block": questions["block"],
+            "shard": packets["shard"],
+            "asker": packets["asker"],
             "counts": to_binary(totals.take(places), offsets),
-            "shard_types": np.full(len(questions), np.count_nonzero(totals)),
+            "shard_types": np.full(len(packets), np.count_nonzero(totals)),
         })
 
-    answers = blocks.mapInArrow(ask, _QUESTIONS).groupBy("shard").applyInArrow(answer, _ANSWERS)
-    return answers.withColumn("n", F.lit(n))
+    if level.teams == 1:
+        answers = staged(questions.groupBy("shard").applyInArrow(lambda p: reply(p, *add_up(p)[1:]), _ANSWERS))
+        return answers, answers
+
+    def pass_up(packets: pa.Table) -> pa.Table:
+        shard = packets["shard"][0].as_py()
+        return pa.table(upper.ask(shard, shard // level.team_shards, *add_up(packets)[:2]))
+
+    def pass_down(packets: pa.Table, answers: pa.Table) -> pa.Table:
+        totals, _ = from_binary(answers.sort_by("shard")["counts"], level.count_type)
+        return reply(packets, totals, add_up(packets)[2])
+
+    upper, by_shard = level.above(), staged(questions).groupBy("shard")
+    from_above, top = _answer(upper, by_shard.applyInArrow(pass_up, _QUESTIONS))
+    return staged(by_shard.cogroup(from_above.groupBy("asker")).applyInArrow(pass_down, _ANSWERS)), top

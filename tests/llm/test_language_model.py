@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -82,6 +83,15 @@ def test_counts_and_scores_equal_those_of_plain_counting(corpus, weights):
     assert len(held_out) > 20 and all(row.score > 0.85 * row.unigram_score for row in held_out)
 
 
+def test_counting_through_several_levels_of_shards_changes_nothing(spark, corpus, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.ngram_counts._TEAM_SIZE", 3)
+    deep = count_ngrams(documents(spark, ROWS), F.pmod("doc_id", F.lit(5)) != 1, order=2, block_bytes=4000)
+    even = np.full((3, 48, 3), 1 / 3)
+    assert deep.train_types == TYPES
+    flat = score_corpus(replace(corpus, order=2), even)
+    assert in_any_order(score_corpus(deep, even).collect()) == in_any_order(flat.collect())
+
+
 def test_the_weights_are_as_good_as_those_of_iterating_over_every_deleted_token(weights):
     by_bucket = {}
     for bucket, parts in (pair for doc_id, text in ROWS if trains(doc_id) for pair in estimates(text, deleted=True)):
