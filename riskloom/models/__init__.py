@@ -1,8 +1 @@
 """Training, saving, scoring and explaining default models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive the few helpers they use together with their closure, so executors need only numpy and Arrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

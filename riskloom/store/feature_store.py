@@ -18,7 +18,7 @@ from riskloom.sources.inputs import read_table
 from riskloom.sources.layout import among, by_hash, day_number
 from riskloom.sources.tables import DatedTable, KeyedTable
 from riskloom.store.labels import LABEL_KEY, training_dataset
-from riskloom.store.snapshots import SNAPSHOT_KEY, latest_snapshots, without_non_finite
+from riskloom.store.snapshots import SNAPSHOT_KEY, VERSIONED_FEATURES, latest_snapshots, without_non_finite
 
 _CUSTOMER_BUCKETS = 8
 _BY_CUSTOMER = by_hash("customer_id", _CUSTOMER_BUCKETS)
@@ -69,10 +69,10 @@ class FeatureStore:
     def restate_snapshots(self, snapshots: DataFrame, days: Iterable[date]) -> None:
         """Write snapshots of 00:00 of ``days``, one per key, over whatever is stored under their keys.
 
-        Features that ``snapshots`` has no column for keep their stored values. Rows are stamped with the present
+        Columns that ``snapshots`` lacks keep their stored values. Rows are stamped with the present
         time, or with the stored row's if that lies ahead, so that they win in any case.
         """
-        absent = [name for name in schemas.STORED_FEATURES if name not in snapshots.columns]
+        absent = [name for name in VERSIONED_FEATURES if name not in snapshots.columns]
         stored = self.snapshots_on(days).select(*SNAPSHOT_KEY, *absent, "created_at")
         stamp = F.greatest("created_at", F.expr(times.utc_now()))
         completed = snapshots.join(stored, list(SNAPSHOT_KEY), "left")
