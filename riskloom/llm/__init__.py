@@ -4,10 +4,3 @@ Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text`
 says otherwise, a null text is an empty one, ids may be null or repeated, every input row gets its own
 result row, and a result column replaces an input column of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive the few helpers they use together with their closure, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
