@@ -98,4 +98,7 @@ class TrainingSet:
 
     def describe(self) -> dict[str, Any]:
         """The figures that a run's report gives about its training data."""
-        return {"sample_count": self.size, "feature_count": len(self.features), "missing_rate": self.missing_rate}
+        return {
+            "sample_count": self.size, "feature_count": len(self.features), "missing_rate": self.missing_rate,
+            "shards": self.shard_count,
+        }
