@@ -24,6 +24,7 @@ from riskloom.sources.tables import KeyedTable, TotalsTable
 from riskloom.store.feature_store import read_history
 from riskloom.store.snapshots import NEWEST_SNAPSHOT, snapshot_columns
 from riskloom.streaming import aggregates
+from riskloom.streaming.history import StreamHistory
 from riskloom.streaming.runner import Arrivals, Pace, append_to_folder, merge_batches
 from riskloom.streaming.scoring import LiveScorer, RequestScorer
 from riskloom.streaming.sessions import SessionTable
@@ -172,10 +173,10 @@ def stream_scoring(
     """Score a stream of requests against the store as it stood at each, and log every prediction once."""
     model = load_model(spark, data_dir, model_version, model_dir)
     scorer = RequestScorer(spark, output_folder(spark, output_dir), model, model_version)
-    merge_batches(
-        pace.read(spark, data_dir, "scoring_requests", schemas.SCORING_REQUESTS).drop("customer_ids"), scorer.answers,
-        lambda rows, batch: scorer.merge(rows, read_history(spark, data_dir, store_dir), batch), pace,
-    )
+    requests = pace.read(spark, data_dir, "scoring_requests", schemas.SCORING_REQUESTS).drop("customer_ids")
+    read = partial(read_history, spark, data_dir, store_dir)
+    with StreamHistory(read, ["feature_version", *model.features], as_then_known=True) as history:
+        merge_batches(requests, scorer.answers, lambda rows, batch: scorer.merge(rows, history, batch), pace)
     return scorer.answers.read()
 
 
@@ -185,8 +186,7 @@ def stream_live_scoring(
 ) -> DataFrame:
     """Rescore the customer at every transaction, with live velocity counts laid over their stored features."""
     scorer = LiveScorer(spark, output_folder(spark, output_dir), load_model(spark, data_dir, model_version, model_dir))
-    merge_batches(
-        _transactions(spark, data_dir, pace).select(*scorer.velocity.inputs), scorer.velocity.table,
-        lambda rows, batch: scorer.merge(rows, read_history(spark, data_dir, store_dir), batch), pace,
-    )
+    arriving = _transactions(spark, data_dir, pace).select(*scorer.velocity.inputs)
+    with StreamHistory(partial(read_history, spark, data_dir, store_dir), scorer.stored_features) as history:
+        merge_batches(arriving, scorer.velocity.table, lambda rows, batch: scorer.merge(rows, history, batch), pace)
     return scorer.scores.read()

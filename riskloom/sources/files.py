@@ -7,8 +7,9 @@ import logging
 import uuid
 from datetime import datetime, timezone
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def version_of(rows: DataFrame) -> int:
+    """A hash of the names, sizes and times of the files behind ``rows``. Their content isn't read."""
+    if not (paths := [unquote(uri) for uri in rows.inputFiles()]):
+        return 0
+    listing = rows.sparkSession.read.format("binaryFile").load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it doesn't exist."""
     file_system, location = locate(spark, folder)

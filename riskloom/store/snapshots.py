@@ -14,6 +14,7 @@ from riskloom.operators.asof import asof_join
 from riskloom.operators.distribution import unpivot
 from riskloom.operators.latest import latest_per_key
 from riskloom.operators.skew import HotKeys, hot_customers, salted_join
+from riskloom.operators.timeline import Frame, Scan, over_timelines
 from riskloom.policy import FRESHNESS_LIMIT_HOURS
 from riskloom.schemas import STORED_FEATURES, require_columns
 
@@ -21,6 +22,8 @@ SNAPSHOT_KEY = ("customer_id", "feature_timestamp")
 NEWEST_SNAPSHOT = ("feature_timestamp", "created_at")
 VERSIONED_FEATURES = ("feature_version", *STORED_FEATURES)
 
+_END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
+
 
 def without_non_finite(rows: DataFrame) -> DataFrame:
     """``rows`` with NaN and infinities turned into null, the one way in which a value is missing."""
@@ -52,13 +55,31 @@ def snapshots_at(
     ``as_then_known`` also ignores what was written after that instant, restatements included, and
     so shows the store as a reader saw it then.
     """
-    valid_from = "greatest(feature_timestamp, created_at)" if as_then_known else "feature_timestamp"
     return asof_join(
         probes, snapshot_columns(history, columns), ["customer_id"],
-        at=at, valid_from=valid_from, precedence=NEWEST_SNAPSHOT, how=how, hot=hot,
+        at=at, valid_from=_valid_from(as_then_known), precedence=NEWEST_SNAPSHOT, how=how, hot=hot,
     )
 
 
+def snapshot_periods(
+    history: DataFrame, columns: Sequence[str], as_then_known: bool = False, hot: HotKeys | None = None
+) -> DataFrame:
+    """The snapshots that :func:`snapshots_at` ever chooses: from ``valid_from`` until before ``valid_until``."""
+    newest_first = {f"_before_{name}": F.expr(f"-({times.to_micros(name)})") for name in NEWEST_SNAPSHOT}
+    dated = snapshot_columns(history, columns).withColumn("valid_from", F.expr(_valid_from(as_then_known)))
+    superseded = {"_superseded": Scan("min", "valid_from", Frame.BEFORE)}
+    scanned = over_timelines(
+        dated.withColumns(newest_first), ["customer_id"], list(newest_first),
+        lambda rows, timeline: timeline.scan(rows, superseded), hot=hot, drop_copies=True,
+    )
+    chosen = scanned.where("_superseded IS NULL OR valid_from < _superseded")
+    return chosen.selectExpr(*dated.columns, f"coalesce(_superseded, {_END_OF_TIME}) AS valid_until")
+
+
+def _valid_from(as_then_known: bool) -> str:
+    return "greatest(feature_timestamp, created_at)" if as_then_known else "feature_timestamp"
+
+
 def history_of(history: DataFrame, customers: DataFrame, hot: HotKeys) -> DataFrame:
     """Only the snapshots of ``customers``, so that a small batch doesn't sort the whole store."""
     return salted_join(history, customers.select("customer_id").distinct(), ["customer_id"], "left_semi", hot)

@@ -9,13 +9,12 @@ from riskloom import policy
 from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.functions import times
 from riskloom.functions.values import risk_level
-from riskloom.models.scoring import answer_as_then_known, request_log
+from riskloom.models.scoring import request_log, single_requests
 from riskloom.models.stacked import StackedModel
-from riskloom.operators.skew import HotKeys, hot_customers
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable
 from riskloom.store.feature_store import FeatureStore
-from riskloom.store.snapshots import history_of, snapshots_at
+from riskloom.streaming.history import StreamHistory
 
 _ANSWERS = """
     request_id bigint not null, customer_id string, prediction_timestamp timestamp_ntz, feature_timestamp timestamp_ntz,
@@ -26,18 +25,6 @@ _LIVE_SCORES = """
     txn_count_24h bigint, txn_count_30d bigint, risk_score double, risk_level string"""
 
 
-class _HotCustomers:
-    """Finds the hot customers of each batch. The history's are found once, since they only affect the pace."""
-
-    def __init__(self):
-        self._of_history: HotKeys | None = None
-
-    def find(self, batch: DataFrame, history: DataFrame) -> HotKeys:
-        if self._of_history is None:
-            self._of_history = hot_customers(history)
-        return HotKeys(self._of_history.columns, {**hot_customers(batch).pieces, **self._of_history.pieces})
-
-
 class RequestScorer:
     """Answers requests from the store as it stood at each, so that a replay gives the same answers."""
 
@@ -46,12 +33,15 @@ class RequestScorer:
         self.unscored = KeyedTable(spark, f"{root}/unscored_requests", _UNSCORED, ["request_id"])
         self._store = FeatureStore(spark, root)
         self._model = model
-        self._hot = _HotCustomers()
         self._version = version
 
-    def merge(self, requests: DataFrame, history: DataFrame, batch: int = -1) -> None:
+    def merge(self, requests: DataFrame, history: StreamHistory, batch: int = -1) -> None:
         """Every write is an upsert by request, so repeated requests and replayed batches add nothing."""
-        answered = materialize(answer_as_then_known(self._model, requests, history, self._hot.find(requests, history)))
+        joined = history.join(single_requests(requests), "received_at", how="left")
+        answered = materialize(self._model.score(joined).selectExpr(
+            "request_id", "customer_id", "received_at", "feature_timestamp", "feature_version",
+            "IF(feature_timestamp IS NULL, NULL, risk_score) AS risk_score",
+        ))
         reason = F.expr("IF(customer_id IS NULL, 'invalid', 'not_found')")
         unscored = answered.where("risk_score IS NULL").withColumn("reason", reason)
         self.unscored.upsert(unscored.select(*self.unscored.schema.names), unique=True)
@@ -71,17 +61,15 @@ class LiveScorer:
         self.velocity = TrailingFeatureTable(spark, f"{root}/live_velocity", policy.VELOCITY_WINDOWS)
         self.scores = KeyedTable(spark, f"{root}/live_scores", _LIVE_SCORES, ["transaction_id"])
         self._model = model
-        self._hot = _HotCustomers()
+        self.stored_features = [name for name in model.features if name not in self.velocity.features]
 
-    def merge(self, transactions: DataFrame, history: DataFrame, batch: int = -1) -> None:
+    def merge(self, transactions: DataFrame, history: StreamHistory, batch: int = -1) -> None:
         """Score the new transactions, and again those whose counts a late one has changed.
 
         The counts are committed last: until then a rerun finds the same changes and rewrites the same scores.
         """
         changes = materialize(self.velocity.changes(transactions))
-        stored = [name for name in self._model.features if name not in self.velocity.features]
-        hot = self._hot.find(changes, history)
-        joined = snapshots_at(changes, history_of(history, changes, hot), "txn_ts", stored, hot=hot)
+        joined = history.join(changes, "txn_ts")
         scored = self._model.score(joined).selectExpr("*", f"{risk_level('risk_score')} AS risk_level")
         self.scores.upsert(scored.select(*self.scores.schema.names), unique=True)
         self.velocity.apply(changes, batch)

@@ -14,14 +14,16 @@ from pyspark.errors import StreamingQueryException
 from riskloom.cli import JOBS
 from riskloom.features.incremental import TrailingFeatureTable
 from riskloom.plans import features_sql, ingest, ingest_sql, streams, streams_sql
-from riskloom.sources.files import read_report
+from riskloom.sources.files import exists, read_report
 from riskloom.sources.tables import KeyedTable, TotalsTable
 from riskloom.store.feature_store import FeatureStore
+from riskloom.store.snapshots import snapshots_at
+from riskloom.streaming.history import StreamHistory
 from riskloom.streaming.runner import Arrivals, Pace
 from riskloom.streaming.scoring import RequestScorer
 from riskloom.streaming.sessions import SessionTable
 from tests import awkward
-from tests.compare import assert_matches_sql, measured, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, measured, sql_rows
 
 STREAMS = [name for name, job in JOBS.items() if job.__module__ == streams.__name__]
 STREAMED_TABLE = {
@@ -108,6 +110,43 @@ def test_a_batch_costs_the_same_however_much_came_before_and_a_flood_of_copies_i
     assert arrivals.unseen(batch(0)).isEmpty() and arrivals.admit(batch(4), 4).count() == 2000
 
 
+@pytest.mark.parametrize("as_then_known", [False, True])
+def test_a_batch_reads_only_the_snapshots_in_force_and_sees_new_ones(spark, tmp_path, as_then_known):
+    def on_day(number: str) -> str:
+        return f"timestampadd(DAY, {number}, TIMESTAMP_NTZ '2020-01-01')"
+
+    def read():
+        return spark.read.parquet(folder)
+
+    def assert_joins_like_a_full_scan() -> None:
+        expected = snapshots_at(anytime, read(), "at", ["value"], as_then_known=as_then_known, how="left")
+        assert_same_rows(history.join(anytime, "at", "left").toArrow(), expected.toArrow())
+
+    # Four years of weekly snapshots of 50 customers, some of them written ten days late.
+    folder, weeks = f"{tmp_path}/feature history", spark.range(50 * 208)
+    snapshots = weeks.selectExpr(
+        "string(id % 50) AS customer_id", f"{on_day('id DIV 50 * 7')} AS feature_timestamp",
+        f"{on_day('id DIV 50 * 7 + IF(id % 3 = 0, 10, 0)')} AS created_at", "id AS value",
+    )
+    snapshots.write.parquet(folder)
+    today = spark.range(5).selectExpr("string(id) AS customer_id", f"{on_day('1500')} AS at")
+    anytime = spark.range(300).selectExpr("string(id % 53) AS customer_id", f"{on_day('id % 12 * 140 - id % 5')} AS at")
+
+    with StreamHistory(read, ["value"], as_then_known) as history:
+        scanned = [measured(history.candidates(today, "at"), "FileSourceScanExec", "numOutputRows") for _ in range(3)]
+        assert scanned == [50 * 208, 50, 50]
+        assert_joins_like_a_full_scan()
+        working_file = history.candidates(today, "at").inputFiles()[0]
+
+        restated = snapshots.where("value % 4 = 0").selectExpr(
+            "customer_id", "feature_timestamp", "created_at + INTERVAL 2 DAYS AS created_at", "-value AS value"
+        )
+        restated.write.mode("append").parquet(folder)
+        assert_joins_like_a_full_scan()
+        assert not exists(spark, working_file)
+        assert_joins_like_a_full_scan()
+
+
 def test_a_late_transaction_joins_two_sessions(spark, tmp_path):
     start, sessions = datetime(2024, 1, 1), SessionTable(spark, str(tmp_path))
     for minutes in ([0, 60, 91], [30]):
