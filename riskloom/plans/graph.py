@@ -59,7 +59,7 @@ def graph_structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, data_dir: str, *, damping: float = 0.85, max_iterations: int = 100) -> DataFrame:
     """Weighted PageRank of all customers and merchants."""
-    return ranking.pagerank(_graph(spark, data_dir), damping, max_iterations)
+    return ranking.pagerank(NumberedGraph.of(_graph(spark, data_dir)), damping, max_iterations)
 
 
 def pagerank_directed(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:

@@ -25,7 +25,7 @@ def customer_signals(
     velocity = inclusive_velocity(transactions, ["1h", "24h"]).drop("transaction_id")
     latest, *by_node = side_by_side(graph.spark, [
         lambda: materialize(latest_per_key(velocity, ["customer_id"], ["txn_ts"])),
-        lambda: pagerank(graph),
+        lambda: pagerank(numbered),
         lambda: propagate_risk(graph, merchants, profiles),
         lambda: community_features(numbered, merchants),
     ])
