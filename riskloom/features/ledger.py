@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import money, times
-from riskloom.operators.skew import HotKeys
+from riskloom.operators.skew import HotKeys, probe_rate
 from riskloom.operators.timeline import Timeline, over_timelines
+from riskloom.sources.scratch import materialize
 
 IDENTITY = ("transaction_id", "customer_id", "txn_ts")
 IS_PLACED = "customer_id IS NOT NULL AND txn_ts IS NOT NULL"
@@ -47,9 +48,11 @@ class LedgerColumns:
 STANDARD_COLUMNS = LedgerColumns()
 
 
-def count_unplaced(transactions: DataFrame, columns: LedgerColumns = STANDARD_COLUMNS) -> int:
-    """The number of transactions that features set aside because they lack a customer or a time."""
-    return columns.select(transactions, *IDENTITY).where(f"NOT ({IS_PLACED})").distinct().count()
+def probe_ledger(transactions: DataFrame, columns: LedgerColumns = STANDARD_COLUMNS) -> tuple[HotKeys, int]:
+    """From one scan: the hot customers, and how many transactions features set aside for lack of a customer or time."""
+    placed, drawn = F.expr(IS_PLACED), F.rand(0) < probe_rate(transactions.sparkSession)
+    probed = materialize(columns.select(transactions, *IDENTITY).where(~placed | drawn))
+    return HotKeys.of_sample(probed.where(placed), "customer_id"), probed.where(~placed).distinct().count()
 
 
 def with_measures(rows: DataFrame) -> DataFrame:

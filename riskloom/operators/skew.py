@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.session import shuffle_partitions
@@ -39,12 +39,16 @@ class HotKeys:
         ``spark.sql.shuffle.partitions`` whatever the size of the table. ``row_count``, a known bound on
         any key's rows such as the table's size, saves the probe when no key can be hot.
         """
-        floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        if row_count is not None and row_count <= floor:
+        if row_count is not None and row_count <= _fewest_hot_rows(rows.sparkSession):
             return cls(columns, {})
-        tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
-        rate = min(1.0, _PROBED_ROWS_PER_HOT_KEY / floor)
-        probed = rows.select(*columns).sample(fraction=rate, seed=0).select(F.xxhash64(*columns).alias("digest"))
+        return cls.of_sample(rows.select(*columns).sample(fraction=probe_rate(rows.sparkSession), seed=0), *columns)
+
+    @classmethod
+    def of_sample(cls, sample: DataFrame, *columns: str) -> HotKeys:
+        """The hot keys of a table, from a ``sample`` of it that was drawn at :func:`probe_rate`."""
+        spark = sample.sparkSession
+        floor, rate, tasks = _fewest_hot_rows(spark), probe_rate(spark), max(shuffle_partitions(spark), _FEWEST_TASKS)
+        probed = sample.select(F.xxhash64(*columns).alias("digest"))
         counts = probed.rollup("digest").count().where(f"count > {floor * rate}")
         largest = dict(counts.orderBy(F.desc("count"), "digest").limit(tasks + 1).collect())
         limit = max(largest.pop(None, 0) / tasks, floor * rate)
@@ -85,6 +89,15 @@ class HotKeys:
         return f"IF({self._is_hot}, map({entries})[{self._digest}], 1)"
 
 
+def _fewest_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def probe_rate(spark: SparkSession) -> float:
+    """The share of a table's rows that is enough to tell its hot keys."""
+    return min(1.0, _PROBED_ROWS_PER_HOT_KEY / _fewest_hot_rows(spark))
+
+
 def hot_customers(*tables: DataFrame) -> HotKeys:
     """Customers that are hot over the given tables together. Cheapest on raw tables: one column is read."""
     ids = reduce(DataFrame.union, (table.select("customer_id") for table in tables))

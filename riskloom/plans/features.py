@@ -26,10 +26,10 @@ def temporal_features(
 ) -> DataFrame:
     """Velocity, amount, volatility and calendar features of every transaction."""
     transactions = _ledger(spark, data_dir)
-    features = temporal.temporal_features(transactions, windows, columns)
-    report = {"rows_without_customer_or_time": ledger.count_unplaced(transactions, columns)}
+    hot, unplaced = ledger.probe_ledger(transactions, columns)
+    report = {"rows_without_customer_or_time": unplaced}
     write_report(spark, output_folder(spark, output_dir), "temporal_features", report)
-    return features
+    return temporal.temporal_features(transactions, windows, columns, hot)
 
 
 def customer_summary(

@@ -10,9 +10,10 @@ import pytest
 
 from riskloom.features import point_in_time, summary, temporal
 from riskloom.features.incremental import TrailingFeatureTable
-from riskloom.features.ledger import LedgerColumns
+from riskloom.features.ledger import LedgerColumns, probe_ledger
 from riskloom.functions import times
 from riskloom.operators import timeline
+from riskloom.operators.skew import HOT_KEY_ROWS
 from riskloom.plans import features, features_sql
 from riskloom.sources.files import read_report
 from riskloom.sources.inputs import read_table
@@ -84,6 +85,18 @@ def test_rows_without_customer_or_time_are_counted(spark, awkward_dir, tmp_path)
     assert [read_report(spark, str(tmp_path), "temporal_features")] == sql_rows(expected, awkward_dir)
 
 
+def test_one_probe_finds_the_hot_customer_and_counts_unplaced_rows_exactly(spark, configure):
+    configure({HOT_KEY_ROWS: "10000"})
+    transactions = spark.range(90_000).selectExpr(
+        "string(id) AS transaction_id",
+        "CASE id % 3 WHEN 0 THEN 'fleet' WHEN 1 THEN string(id % 500) END AS customer_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS txn_ts",
+    )
+    hot, unplaced = probe_ledger(transactions.union(transactions))
+    assert unplaced == 30_000
+    assert transactions.where(hot.holds()).select("customer_id").distinct().collect() == [("fleet",)]
+
+
 def test_a_refreshed_table_equals_a_rebuild_and_a_repeated_load_changes_nothing(spark, awkward_dir, tmp_path):
     assert not features.late_rows_refresh(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert features.late_rows_refresh(spark, awkward_dir, str(tmp_path)).isEmpty()
