@@ -13,10 +13,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from riskloom.session import shuffle_partitions
 from riskloom.sources import files
 
 _ENCODED_AT_ONCE = 4 << 20
+_FILES_KEPT_OPEN = 256
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,33 @@ class TokenFile:
             pending.append(tokens)
 
 
+class TokenDataset:
+    """Random access to all sequences of the dataset in ``folder``, an absolute path or a URI. It needs no session.
+
+    Only the manifest is read at first. Files are opened when they are asked for, and the last ones used stay open.
+    """
+
+    def __init__(self, folder: str):
+        self._folder = folder.rstrip("/")
+        system, path = fs.FileSystem.from_uri(self._folder)
+        manifest = pq.read_table(f"{path}/manifest", filesystem=system).sort_by("first_sequence")
+        self._names, self._bounds = manifest["file"], offsets_of(manifest["n_sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and mask, counting through the files in the order of their documents."""
+        number = range(len(self))[number]
+        place = int(np.searchsorted(self._bounds, number, side="right")) - 1
+        return _open_file(f"{self._folder}/sequences/{self._names[place]}")[number - self._bounds[place]]
+
+
+@lru_cache(_FILES_KEPT_OPEN)
+def _open_file(location: str) -> TokenFile:
+    return TokenFile(location)
+
+
 def _write_file(folder: str, parts: list[tuple], layout: SequenceLayout) -> pa.RecordBatch:
     """Write parts (doc ids, tokens, lengths) to a new file, and return its line of the manifest."""
     doc_ids, tokens, lengths = zip(*parts)

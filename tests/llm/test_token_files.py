@@ -13,7 +13,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import tokenizing
-from riskloom.llm.token_files import SequenceLayout, TokenFile, read_documents, read_manifest, write_token_files
+from riskloom.llm.token_files import (
+    SequenceLayout,
+    TokenDataset,
+    TokenFile,
+    read_documents,
+    read_manifest,
+    write_token_files,
+)
 from riskloom.llm.tokenizing import Encoder, Vocabulary
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
 
@@ -80,9 +87,19 @@ def test_sequences_have_equal_length_and_are_read_without_copying(spark, folder)
             assert ids[mask.to_pylist()].tolist() == own[16 * number : 16 * number + 16].tolist()
 
 
+def test_a_dataset_numbers_its_sequences_through_all_files(spark, folder):
+    stream = np.frombuffer(b"".join(row.ids for row in read_documents(spark, folder).orderBy("start").collect()), "<u4")
+    dataset = TokenDataset(folder)
+    assert np.concatenate([ids[mask.to_pylist()] for ids, mask in dataset]).tolist() == stream.tolist()
+    assert np.shares_memory(dataset[-1][0], dataset[len(dataset) - 1][0])
+    with pytest.raises(IndexError):
+        dataset[len(dataset)]
+
+
 def test_an_empty_table_and_ids_beyond_16_bits(spark, tmp_path):
     vocabulary = Vocabulary.load(path_of())
     assert write_token_files(documents(spark, []), f"{tmp_path}/empty", vocabulary).collect() == []
     assert read_documents(spark, f"{tmp_path}/empty").collect() == []
+    assert len(TokenDataset(f"{tmp_path}/empty")) == 0
     write_token_files(documents(spark, [(1, None)]), f"{tmp_path}/wide", vocabulary, SequenceLayout(1, end_id=70_000))
     assert np.frombuffer(read_documents(spark, f"{tmp_path}/wide").first().ids, "<u4").tolist() == [70_000]
