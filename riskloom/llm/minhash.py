@@ -113,8 +113,12 @@ class MinHash:
     def confirms(self, shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the full sets of each pair reach the threshold, in whole numbers."""
         sizes, common = np.diff(offsets), _intersections(shingles, offsets, left, right)
+        return self.reaches(common, sizes[left] + sizes[right] - common)
+
+    def reaches(self, common, union):
+        """Whether these sizes of intersections and unions, as arrays or as columns, reach the threshold."""
         numerator, denominator = self._ratio
-        return denominator * common >= numerator * (sizes[left] + sizes[right] - common)
+        return denominator * common >= numerator * union
 
 
 def _intersections(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 Texts with equal shingle sets become one *node*, and nodes that agree in a band share a *bucket*. No bucket is
 capped and none is expanded into pairs. First each node is compared with the first node of its buckets,
 which settles tight groups of any size in linear work. What still lies in different components of one
-bucket is then compared in full. Both steps work on *tiles*, two chunks of a bucket with bounded rows and
-bytes, and a tile returns only a spanning forest of its links.
+bucket is then compared in full, except nodes that are proven unable to link there. Both steps work on *tiles*,
+two chunks of a bucket with bounded rows and bytes, and a tile returns only a spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from riskloom.llm.frames import describe_texts, document_key, keeps_only_result,
 from riskloom.llm.minhash import MinHash
 
 _SHINGLES_PER_NODE = 512
+_CROWDED_CHUNKS = 4
 _PAIRS_AT_ONCE = 1 << 15
 _TILE = ["bucket", "low", "high"]
 
@@ -53,7 +54,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), chunk_no
     compared = staged(nodes.join(members.select("node").distinct(), "node").select("node", "doc_key", "signature"))
     comparer = _Comparer(minhash, compared.drop("doc_key"), _shingle_sets(keyed, compared, minhash))
     roots = connected_components(comparer.links(_tiles_with_pivots(members)))
-    further = staged(comparer.links(_tiles_across_components(members, roots)))
+    further = staged(comparer.links(_tiles_across_components(_unsettled_members(members, roots, comparer))))
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
@@ -136,22 +137,42 @@ def _tiles_with_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles_across_components(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles that cover all pairs of a bucket's nodes outside, or across the edge of, its largest component.
-
-    That component's chunks have negative numbers and never meet each other.
-    """
-    rooted = members.where("size > 2 AND node != pivot").join(roots, "node", "left")
-    rooted = staged(rooted.select("bucket", "band", "node", "load", F.coalesce("root", "node").alias("root")))
+def _divided_buckets(rooted: DataFrame) -> DataFrame:
+    """The buckets that span several components, with the chunks that the largest one and all others fill."""
     parts = rooted.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
-    divided = parts.groupBy("bucket").agg(
+    buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("components"),
         F.max_by("root", "load").alias("largest"),
         F.ceil(F.max("load")).alias("inner_chunks"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer_chunks"),
     )
+    return staged(buckets.where("components > 1"))
+
+
+def _unsettled_members(members: DataFrame, roots: DataFrame, comparer: _Comparer) -> DataFrame:
+    """The members that may still link two components, each with its ``root`` and the sizes of its bucket.
+
+    A passage that many texts share crowds buckets with nodes that link with none of the others. Finding
+    those takes linear work and loses no link, so it is done wherever comparing in full would cost more.
+    """
+    rooted = members.where("size > 2 AND node != pivot").join(roots, "node", "left")
+    rooted = staged(rooted.select("bucket", "band", "node", "load", F.coalesce("root", "node").alias("root")))
+    divided, crowded = _divided_buckets(rooted), F.col("outer_chunks") > _CROWDED_CHUNKS
+    if not divided.where(crowded).isEmpty():
+        marked = staged(rooted.join(divided.select("bucket", crowded.alias("crowded")), "bucket"))
+        loners = comparer.loners(marked.where("crowded").select("node")).withColumn("crowded", F.lit(True))
+        rooted = staged(marked.join(loners, ["node", "crowded"], "left_anti").drop("crowded"))
+        divided = _divided_buckets(rooted)
+    return rooted.join(divided, "bucket")
+
+
+def _tiles_across_components(unsettled: DataFrame) -> DataFrame:
+    """Tiles that cover all pairs of a bucket's nodes outside, or across the edge of, its largest component.
+
+    That component's chunks have negative numbers and never meet each other.
+    """
     inside = F.col("root") == F.col("largest")
-    chunked = rooted.join(staged(divided.where("components > 1")), "bucket").withColumn(
+    chunked = unsettled.withColumn(
         "chunk", F.when(inside, -1 - _chunk_of("inner_chunks")).otherwise(_chunk_of("outer_chunks"))
     )
     partners = F.sequence(F.when(inside, 0).otherwise(-F.col("inner_chunks")), F.col("outer_chunks") - 1)
@@ -176,6 +197,18 @@ class _Comparer:
         with_sets = survivors.join(self.sets, "node")
         return with_sets.groupBy(_TILE).applyInArrow(lambda tile: _confirm(tile, minhash), "node bigint, root bigint")
 
+    def loners(self, nodes: DataFrame) -> DataFrame:
+        """Those of ``nodes`` with so many shingles that none of the others has that they can link with none of them."""
+        sets = self.sets.join(nodes.distinct(), "node").withColumn("size", F.expr("length(shingles) DIV 8"))
+        # Hashed again only to get a number. A collision makes a shingle look shared, which keeps its node in.
+        each = F.expr("transform(sequence(0, size - 1), i -> xxhash64(substring(shingles, int(8 * i + 1), 8)))")
+        held = sets.select("node", "size", F.explode(each).alias("shingle"))
+        holders = held.groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+        )
+        own = holders.where("holders = 1").groupBy("node", "size").agg(F.count("*").alias("own"))
+        return staged(own.where(~self.minhash.reaches(F.col("size") - F.col("own"), F.col("size"))).select("node"))
+
 
 def _prune(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """The nodes of a tile's surviving pairs; those of the lower chunk list their ``partners``."""

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskloom.llm import near_duplicates
 from riskloom.llm.components import connected_components
 from riskloom.llm.minhash import MinHash
 from riskloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -111,3 +112,32 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert sorted(map(tuple, roots)) == [(node, 0) for node in range(1, 100)] + [
         (node, 200) for node in range(201, 901)
     ]
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_and_no_link_among_them_is_lost(spark, monkeypatch):
+    def text(*own: tuple[int, int]) -> str:
+        return " ".join(f"w{author}x{number}" for author, words in ((-1, 75), *own) for number in range(words))
+
+    def record(members):
+        unsettled.extend(members.collect())
+        return tiles_of(members)
+
+    unsettled, tiles_of = [], near_duplicates._tiles_across_components
+    monkeypatch.setattr(near_duplicates, "_tiles_across_components", record)
+    # The last two share 80 of 100 words, exactly the threshold, and no other text has the remaining 20.
+    texts = [*(text((author, 25)) for author in range(400)), text((400, 5), (401, 20)), text((400, 5))]
+    found = find_near_duplicates(documents(spark, list(enumerate(texts))), MinHash(1, 0.8), chunk_nodes=4).collect()
+    assert {row.doc_id: row.component_id for row in found} == {**{i: i for i in range(401)}, 401: 400}
+    # The passage puts about 70 texts into one bucket of each band. Only the few small buckets are compared in full.
+    assert all(row.outer_chunks <= near_duplicates._CROWDED_CHUNKS for row in unsettled)
+    assert len(unsettled) < len(texts) / 4
+
+
+def test_a_node_is_set_aside_only_if_its_own_shingles_keep_it_below_the_threshold(spark):
+    shared = list(range(80))
+    sets = {1: shared, 2: [*shared, *range(100, 120)], 3: [*shared, *range(200, 221)], 4: [*shared, *range(200, 221)]}
+    rows = [(node, np.array(shingles, np.uint64).tobytes()) for node, shingles in sets.items()]
+    table = spark.createDataFrame(rows, "node bigint, shingles binary")
+    comparer = near_duplicates._Comparer(MinHash(threshold=0.8), None, table)
+    assert comparer.loners(table.select("node")).collect() == []
+    assert comparer.loners(table.select("node").where("node < 4")).collect() == [(3,)]
