@@ -100,7 +100,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str, protected: Sequence[str] = ()) -> DataFrame:
     """Locate addresses and numbers of persons, and the terms that disclose them."""
     docs = read_table(spark, data_dir, "documents")
-    replacements = personal_data.choose_replacements(personal_data.measure_disclosure(docs, protected))
+    disclosures = personal_data.measure_disclosure(docs, protected, min_disclosure=personal_data.GENERALISE_FROM)
+    replacements = personal_data.choose_replacements(disclosures)
     return _span_report(personal_data.sanitise(docs, replacements, protected), personal_data.IDENTIFIERS)
 
 

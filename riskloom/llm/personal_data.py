@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import document_key, probably_among, staged, text_column, unused_name
 from riskloom.llm.spans import SPANS, Detector, bind, find_spans, placeholder, rewrite, with_excerpts
 
+GENERALISE_FROM = 0.95
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERMS = Detector("term", f"{_TERM_CHARACTER}+")
+_TERM_AT_EDGE = rf"\A{_TERM_CHARACTER}++|(?<!{_TERM_CHARACTER}){_TERM_CHARACTER}++\z"
 
 
 def _digits(match: Column) -> Column:
@@ -61,66 +63,89 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERMS.pattern), 0)
 
 
-def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(F.transform(_terms(text), lambda term: F.lower(term)))
+def _lower_terms(text: Column) -> Column:
+    return F.transform(_terms(text), lambda term: F.lower(term))
 
 
-def _mentions(lines: DataFrame, protected: Sequence[str], reach: int) -> DataFrame:
-    """Each mention of an entity, with the terms that lie wholly within ``reach`` characters of it."""
+def _mentions(lines: DataFrame, protected: Sequence[str]) -> DataFrame:
+    """A row per line and entity. ``own_terms`` says how often each term lies wholly inside its mentions there."""
 
     def describe(span: Column, excerpt) -> Column:
         is_number = span["kind"].isin("card", "phone")
-        # The line is padded, so each excerpt reaches one character too far, and the term that holds it goes.
-        before = excerpt(span["start"], span["start"] + reach + 1)
-        after = excerpt(span["end"] + reach + 1, span["end"] + 2 * reach + 2)
-        around = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERMS.pattern}|{_TERMS.pattern}\z", "")
+        # The line is padded, so the excerpt has one more character on each side, which shows where terms run on.
+        framed = excerpt(span["start"], span["end"] + 2)
         return F.struct(
             span["kind"].alias("kind"),
             F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"])).alias("entity"),
-            _distinct_terms(around).alias("terms"),
+            _terms(F.regexp_replace(framed, _TERM_AT_EDGE, "")).alias("terms"),
         )
 
     def describe_all(spans: Column) -> Column:
-        padding = F.lit(" " * (reach + 1))
-        padded = F.concat(padding, "line", padding)
+        padded = F.concat(F.lit(" "), "line", F.lit(" "))
         described = with_excerpts(padded, lambda excerpt: F.transform(spans, lambda span: describe(span, excerpt)))
         return F.when(F.size(spans) > 0, described)
 
-    return lines.select("line_id", F.inline(bind(find_spans(F.col("line"), _detectors(protected)), describe_all)))
+    key = "line_id", "kind", "entity"
+    found = lines.select("line_id", F.inline(bind(find_spans(F.col("line"), _detectors(protected)), describe_all)))
+    parts = found.withColumn("term", F.explode_outer("terms")).groupBy(*key, F.lower("term").alias("term")).count()
+    entries = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "count")))
+    return parts.groupBy(*key).agg(F.map_from_entries(entries).alias("own_terms"))
+
+
+def _terms_beside(mentions: DataFrame, lines: DataFrame, fewest_lines: int, most_lines: int) -> DataFrame:
+    """The ``uses`` of each term in each line with a mention, if its ``term_lines`` in all ``lines`` are in range."""
+    wanted, term = mentions.select("line_id"), F.col("term")
+    mentioning = staged(probably_among(lines, F.col("line_id"), wanted).join(wanted, "line_id", "left_semi"))
+    beside = mentioning.select("line_id", F.explode(_lower_terms(F.col("line"))).alias("term"))
+    used = lines.select(F.explode(F.array_distinct(_lower_terms(F.col("line")))).alias("term"))
+    counted = probably_among(used, term, beside.select("term")).groupBy("term").agg(F.count("*").alias("term_lines"))
+    terms = staged(counted.where(F.col("term_lines").between(fewest_lines, most_lines)))
+    uses = probably_among(beside, term, terms.select("term")).groupBy(*beside.columns).agg(F.count("*").alias("uses"))
+    return staged(staged(uses).join(terms, "term"))
 
 
 def measure_disclosure(
-    docs: DataFrame, protected: Sequence[str] = (), reach: int = 60, min_support: int = 3
+    docs: DataFrame, protected: Sequence[str] = (), *, min_support: int = 3, min_disclosure: float | None = None
 ) -> DataFrame:
     """How much each ``term`` discloses of each ``entity`` of some ``kind``, counted over the whole corpus.
 
-    A term and an entity are ``together`` in a line if the term is within ``reach`` characters of a mention,
-    which keeps the work in proportion to the mentions. Pairs seen in fewer than ``min_support`` different
-    lines are chance. The other columns are ``term_lines``, ``entity_lines`` and ``disclosure``. An entity
-    that is in every line carries no information, and its disclosure is 0. Case is ignored.
+    ``term_lines``, ``entity_lines`` and ``together`` count the lines that hold the term, the entity and both,
+    however far apart. A pair is chance unless the term stands outside the entity's own mentions in
+    ``min_support`` different lines. An entity that is in every line carries no information, and its
+    ``disclosure`` is 0. Case is ignored.
+
+    With ``min_disclosure``, exactly the pairs that reach it are returned. That saves most of the work,
+    since a term that is in too many lines to reach it is never paired with the entity.
     """
     distinct = docs.select(F.explode(F.split(text_column(), "\n")).alias("line")).where("trim(line) != ''").distinct()
     lines = staged(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-    mentions = staged(_mentions(lines, protected, reach))
-
-    def count_lines(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count_distinct("line_id").alias(name))
-
-    entities = staged(count_lines(mentions, "entity_lines", "kind", "entity"))
-    nearby = mentions.withColumn("term", F.explode("terms"))
-    pairs = staged(count_lines(nearby, "together", "kind", "entity", "term").where(F.col("together") >= min_support))
-    used = lines.select(F.explode(_distinct_terms(F.col("line"))).alias("term"))
-    candidates = probably_among(used, F.col("term"), pairs.select("term"))
-    terms = staged(candidates.groupBy("term").agg(F.count("*").alias("term_lines")))
-
-    information = F.log(F.lit(float(lines.count())) / F.col("entity_lines"))
+    line_count = lines.count()
+    information = F.log(F.lit(float(line_count)) / F.col("entity_lines"))
+    most_lines = F.lit(line_count)
+    if min_disclosure is not None:
+        # A term in more lines than this falls short even if it is in every line of the entity.
+        most_lines = F.ceil(F.col("entity_lines") * F.exp((1 - min_disclosure) * information))
+
+    mentions = staged(_mentions(lines, protected))
+    counted = mentions.groupBy("kind", "entity").agg(F.count("*").alias("entity_lines"))
+    entities = staged(counted.where(F.col("entity_lines") >= min_support).withColumn("most_lines", most_lines))
+    recurring = staged(mentions.join(entities, ["kind", "entity"]))
+    terms = _terms_beside(recurring, lines, min_support, entities.agg(F.max("most_lines")).first()[0] or 0)
+
+    meetings = recurring.join(terms, "line_id").where(F.col("term_lines") <= F.col("most_lines"))
+    outside = F.col("uses") > F.coalesce(F.try_element_at("own_terms", F.col("term")), F.lit(0))
+    pairs = meetings.groupBy("term", "kind", "entity", "entity_lines", "term_lines").agg(
+        F.count("*").alias("together"), F.count_if(outside).alias("support")
+    )
     mutual_information = information + F.log(F.col("together") / F.col("term_lines"))
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    return pairs.join(entities, ["kind", "entity"]).join(terms, "term").withColumn("disclosure", disclosure)
+    measured = pairs.where(F.col("support") >= min_support).drop("support").withColumn("disclosure", disclosure)
+    return staged(measured if min_disclosure is None else measured.where(F.col("disclosure") >= min_disclosure))
 
 
 def choose_replacements(
-    disclosures: DataFrame, generalise_from: float = 0.95, remove_from: float = 0.99, taxonomy: DataFrame | None = None
+    disclosures: DataFrame, generalise_from: float = GENERALISE_FROM, remove_from: float = 0.99,
+    taxonomy: DataFrame | None = None,
 ) -> DataFrame:
     """The ``replacement`` for each ``term`` whose highest disclosure reaches ``generalise_from``.
 
