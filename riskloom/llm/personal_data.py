@@ -3,7 +3,8 @@
 Protected entities are the addresses and numbers that ``IDENTIFIERS`` find, and any phrases the caller
 names. A term's *disclosure* of an entity is their pointwise mutual information as a share of the entity's
 information content: 0 if they are independent, 1 if the term never occurs without the entity.
-Probabilities are shares of the corpus's distinct lines, so copies of a text are no further evidence.
+Probabilities are shares of lines, and a line counts once for each different text that holds it. So copies of
+a text are no further evidence, but a signature under different texts is.
 """
 
 from __future__ import annotations
@@ -67,6 +68,13 @@ def _lower_terms(text: Column) -> Column:
     return F.transform(_terms(text), lambda term: F.lower(term))
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """The different lines of each different text."""
+    texts = docs.select(text_column().alias("text")).distinct().withColumn("text_id", F.monotonically_increasing_id())
+    lines = texts.select("text_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    return lines.where("trim(line) != ''").withColumn("line_id", F.monotonically_increasing_id())
+
+
 def _mentions(lines: DataFrame, protected: Sequence[str]) -> DataFrame:
     """A row per line and entity. ``own_terms`` says how often each term lies wholly inside its mentions there."""
 
@@ -96,7 +104,8 @@ def _terms_beside(mentions: DataFrame, lines: DataFrame, fewest_lines: int, most
     """The ``uses`` of each term in each line with a mention, if its ``term_lines`` in all ``lines`` are in range."""
     wanted, term = mentions.select("line_id"), F.col("term")
     mentioning = staged(probably_among(lines, F.col("line_id"), wanted).join(wanted, "line_id", "left_semi"))
-    beside = mentioning.select("line_id", F.explode(_lower_terms(F.col("line"))).alias("term"))
+    hashed = mentioning.withColumn("wording", F.xxhash64("line"))
+    beside = hashed.select("line_id", "text_id", "wording", F.explode(_lower_terms(F.col("line"))).alias("term"))
     used = lines.select(F.explode(F.array_distinct(_lower_terms(F.col("line")))).alias("term"))
     counted = probably_among(used, term, beside.select("term")).groupBy("term").agg(F.count("*").alias("term_lines"))
     terms = staged(counted.where(F.col("term_lines").between(fewest_lines, most_lines)))
@@ -111,14 +120,13 @@ def measure_disclosure(
 
     ``term_lines``, ``entity_lines`` and ``together`` count the lines that hold the term, the entity and both,
     however far apart. A pair is chance unless the term stands outside the entity's own mentions in
-    ``min_support`` different lines. An entity that is in every line carries no information, and its
-    ``disclosure`` is 0. Case is ignored.
+    ``min_support`` different texts, or in as many differently worded lines. An entity that is in every line
+    carries no information, and its ``disclosure`` is 0. Case is ignored.
 
     With ``min_disclosure``, exactly the pairs that reach it are returned. That saves most of the work,
     since a term that is in too many lines to reach it is never paired with the entity.
     """
-    distinct = docs.select(F.explode(F.split(text_column(), "\n")).alias("line")).where("trim(line) != ''").distinct()
-    lines = staged(distinct.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = staged(_lines(docs))
     line_count = lines.count()
     information = F.log(F.lit(float(line_count)) / F.col("entity_lines"))
     most_lines = F.lit(line_count)
@@ -134,8 +142,9 @@ def measure_disclosure(
 
     meetings = recurring.join(terms, "line_id").where(F.col("term_lines") <= F.col("most_lines"))
     outside = F.col("uses") > F.coalesce(F.try_element_at("own_terms", F.col("term")), F.lit(0))
+    support = F.greatest(*(F.count_distinct(F.when(outside, F.col(name))) for name in ("text_id", "wording")))
     pairs = meetings.groupBy("term", "kind", "entity", "entity_lines", "term_lines").agg(
-        F.count("*").alias("together"), F.count_if(outside).alias("support")
+        F.count("*").alias("together"), support.alias("support")
     )
     mutual_information = information + F.log(F.col("together") / F.col("term_lines"))
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
