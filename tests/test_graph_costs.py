@@ -8,7 +8,10 @@ import pytest
 from riskloom.graph.adjacency import BROADCAST_NODES
 from riskloom.graph.betweenness import betweenness
 from riskloom.graph.blocks import BLOCK_EDGES, pack, unpack
+from riskloom.graph.communities import Louvain
 from riskloom.graph.model import NumberedGraph, TransactionGraph
+from riskloom.graph.pagerank import NotConvergedError
+from riskloom.operators.skew import HOT_KEY_ROWS, HotKeys
 from tests.costs import counting_costs
 
 
@@ -48,3 +51,22 @@ def test_betweenness_does_not_depend_on_blocks_lanes_or_spans(dense, configure,
     monkeypatch.setattr("riskloom.graph.betweenness._NODES_PER_SPAN", 100)
     monkeypatch.setattr("riskloom.graph.betweenness._FEWEST_VISITS_PER_LANE", 1_000_000)
     assert by_node(betweenness(dense, exact_up_to=10, pivots=40)) == pytest.approx(whole, rel=1e-12, abs=0)
+
+
+def test_a_sweep_of_community_detection_shuffles_each_arc_once(spark, dense):
+    with counting_costs(spark) as costs, pytest.raises(NotConvergedError):
+        Louvain(max_sweeps=1).partition(dense)
+    laying_out = dense.arc_count
+    assert costs.shuffled_rows - laying_out < 1.25 * dense.arc_count
+
+
+def test_communities_stay_the_same_when_a_hub_is_split(spark, configure):
+    ledger = spark.range(360).selectExpr(
+        "id AS transaction_id", "id % 120 AS customer_id", "IF(id < 120, -1, id % 6 * 3 + id DIV 120) AS merchant_id",
+        "CAST(1 + id % 97 AS DECIMAL(12,2)) AS amount", "TIMESTAMP_NTZ '2024-01-01' AS txn_ts",
+    )
+    graph = NumberedGraph.of(TransactionGraph(ledger))
+    whole = sorted(Louvain().partition(graph).collect())
+    configure({HOT_KEY_ROWS: "100"})
+    assert HotKeys.find(graph.arcs, "node")
+    assert sorted(Louvain().partition(graph).collect()) == whole
