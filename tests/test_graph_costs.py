@@ -10,7 +10,7 @@ from riskloom.graph.betweenness import betweenness
 from riskloom.graph.blocks import BLOCK_EDGES, pack, unpack
 from riskloom.graph.communities import Louvain
 from riskloom.graph.model import NumberedGraph, TransactionGraph
-from riskloom.graph.pagerank import NotConvergedError
+from riskloom.graph.pagerank import NotConvergedError, pagerank
 from riskloom.operators.skew import HOT_KEY_ROWS, HotKeys
 from tests.costs import counting_costs
 
@@ -70,3 +70,13 @@ def test_communities_stay_the_same_when_a_hub_is_split(spark, configure):
     configure({HOT_KEY_ROWS: "100"})
     assert HotKeys.find(graph.arcs, "node")
     assert sorted(Louvain().partition(graph).collect()) == whole
+
+
+def test_an_iteration_of_pagerank_shuffles_only_values_of_merchants(spark, dense):
+    shuffled = []
+    for iterations in (1, 2):
+        with counting_costs(spark) as costs, pytest.raises(NotConvergedError):
+            pagerank(dense, max_iterations=iterations)
+        shuffled.append(costs.shuffled_rows)
+    merchants, blocks = 200, 3
+    assert shuffled[1] - shuffled[0] <= 2 * blocks * merchants
