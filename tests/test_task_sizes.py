@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom.operators.skew import HOT_KEY_ROWS, TASK_ROWS
-from riskloom.plans import features, features_sql
+from riskloom.plans import features, features_sql, streams, streams_sql
 from riskloom.sources.inputs import read_table
 from tests.compare import assert_matches_sql
 from tests.costs import counting_costs
@@ -16,6 +16,7 @@ from tests.costs import counting_costs
     pytest.param(features.rolling_custom_windows, features_sql.ROLLING_CUSTOM_WINDOWS, id="rolling"),
     pytest.param(features.temporal_features, features_sql.TEMPORAL_FEATURES, id="temporal"),
     pytest.param(features.diversity_features, features_sql.DIVERSITY_FEATURES, id="diversity"),
+    pytest.param(streams.stream_velocity_sliding, streams_sql.STREAM_VELOCITY_SLIDING, id="sliding"),
     pytest.param(features.customer_summary, features_sql.CUSTOMER_SUMMARY, id="summary"),
 ])
 def test_the_number_of_tasks_follows_the_number_of_rows(spark, sample_dir, configure, job, sql):
