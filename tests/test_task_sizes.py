@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 
-from riskloom.operators.skew import HOT_KEY_ROWS, TASK_ROWS
+from riskloom.operators.skew import HOT_KEY_ROWS, TASK_ROWS, HotKeys
 from riskloom.plans import features, features_sql, streams, streams_sql
 from riskloom.sources.inputs import read_table
 from tests.compare import assert_matches_sql
@@ -25,3 +28,26 @@ def test_the_number_of_tasks_follows_the_number_of_rows(spark, sample_dir, confi
     with counting_costs(spark) as costs:
         assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
     assert costs.widest_stage >= 0.9 * tasks
+
+
+@pytest.mark.parametrize("job, sql", [
+    pytest.param(features.rolling_custom_windows, features_sql.ROLLING_CUSTOM_WINDOWS, id="rolling"),
+    pytest.param(features.temporal_features, features_sql.TEMPORAL_FEATURES, id="temporal"),
+    pytest.param(features.diversity_features, features_sql.DIVERSITY_FEATURES, id="diversity"),
+    pytest.param(features.customer_summary, features_sql.CUSTOMER_SUMMARY, id="summary"),
+])
+def test_a_customer_with_a_small_share_is_split_once_they_overfill_a_task(spark, tmp_path, configure, job, sql):
+    # A made-up ledger in which one customer has 200 of the 5,000 rows.
+    ledger = spark.range(5_000).selectExpr(
+        "string(id) AS transaction_id", "string(IF(id < 200, -1, id % 600)) AS customer_id",
+        "string(id % 7) AS merchant_id", "string(id % 3) AS merchant_category",
+        "CAST(1 + id % 97 AS DECIMAL(12,2)) AS amount",
+        "timestampadd(HOUR, id DIV 2 * 9, TIMESTAMP_NTZ '2023-01-01') AS txn_ts",
+        "false AS is_online", "'GBP' AS currency", "txn_ts AS posted_at", "'' AS memo",
+    )
+    pq.write_table(ledger.toArrow(), tmp_path / "card_transactions.parquet")
+    configure({HOT_KEY_ROWS: "50", TASK_ROWS: "150"})
+    with patch.object(HotKeys, "deal_others", autospec=True, side_effect=HotKeys.deal_others) as dealing:
+        assert_matches_sql(job(spark, str(tmp_path)), sql, str(tmp_path))
+    kept_whole = HotKeys.deal_others(*dealing.call_args.args)
+    assert kept_whole.groupBy("customer_id").count().where("count > 150").isEmpty()
