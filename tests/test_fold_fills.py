@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
+from riskloom.models.boosting import Fit, boost
 from riskloom.models.training_set import TrainingSet, outside_fold
+from riskloom.models.trees import TreeLearner
+from riskloom.operators import distribution
 from riskloom.store.gaps import fill_values
 from tests.costs import counting_costs
 
@@ -34,3 +39,16 @@ def test_the_medians_of_all_folds_shuffle_no_more_rows_than_those_of_one(spark):
     with counting_costs(spark) as three:
         training.fills_without([0, 1, 2])
     assert three.shuffled_rows == one.shuffled_rows
+
+
+@pytest.mark.parametrize("missing", ["median", "mean"])
+def test_the_fills_that_come_with_the_ranks_are_the_same(spark, missing):
+    training, folds = folded(spark, missing), [2, -1, 0]
+    assert training.ranks_and_fills(folds)[1] == training.fills_without(folds)
+
+
+def test_the_bins_and_medians_of_folds_come_from_one_count(spark):
+    training = folded(spark, "median")
+    with patch.object(distribution, "tally", wraps=distribution.tally) as counting:
+        boost(training, [Fit(TreeLearner(rounds=1), fold) for fold in range(3)])
+    assert counting.call_count == 1
