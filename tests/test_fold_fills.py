@@ -7,6 +7,8 @@ from unittest.mock import patch
 import pytest
 
 from riskloom.models.boosting import Fit, boost
+from riskloom.models.ensemble import Ensemble, EnsembleSettings
+from riskloom.models.registry import ModelRegistry
 from riskloom.models.training_set import TrainingSet, outside_fold
 from riskloom.models.trees import TreeLearner
 from riskloom.operators import distribution
@@ -52,3 +54,13 @@ def test_the_bins_and_medians_of_folds_come_from_one_count(spark):
     with patch.object(distribution, "tally", wraps=distribution.tally) as counting:
         boost(training, [Fit(TreeLearner(rounds=1), fold) for fold in range(3)])
     assert counting.call_count == 1
+
+
+def test_an_ensemble_saves_the_medians_of_all_rows_without_counting_again(spark, tmp_path):
+    learner, registry = TreeLearner(rounds=1), ModelRegistry(spark, str(tmp_path))
+    with patch.object(distribution, "tally", wraps=distribution.tally) as counting:
+        training = TrainingSet.prepare(folded(spark, "zero").rows, FEATURES)
+        Ensemble(EnsembleSettings(learner, learner, folds=2)).fit(training).save(registry, "first")
+    assert counting.call_count == 1
+    medians = fill_values(training.rows, FEATURES, "median")
+    assert registry.info("first")["fill_values"] == medians | {"absent": 0.0}
