@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from riskloom.graph.adjacency import BROADCAST_NODES
-from riskloom.graph.betweenness import betweenness
-from riskloom.graph.blocks import BLOCK_EDGES, pack, unpack
+from riskloom.graph.betweenness import _first_ring, _lay_out, betweenness
+from riskloom.graph.blocks import BLOCK_EDGES, customer_blocks, pack, unpack
 from riskloom.graph.communities import Louvain
 from riskloom.graph.model import NumberedGraph, TransactionGraph
 from riskloom.graph.pagerank import NotConvergedError, pagerank
@@ -80,3 +80,12 @@ def test_an_iteration_of_pagerank_shuffles_only_values_of_merchants(spark, dense
         shuffled.append(costs.shuffled_rows)
     merchants, blocks = 200, 3
     assert shuffled[1] - shuffled[0] <= 2 * blocks * merchants
+
+
+def test_a_step_of_betweenness_shuffles_its_vectors_once_for_all_blocks(spark, dense, configure):
+    configure({BLOCK_EDGES: "4000"})
+    ring = _first_ring(dense, 40)
+    with _lay_out(*customer_blocks(dense, weighted=False), 2) as tiles, counting_costs(spark) as costs:
+        tiles.visit(lambda block, inputs: iter(()), ring=ring).collect()
+    assert costs.shuffled_rows == ring.count()
+    assert costs.widest_stage == 2 * len(tiles.blocks) == 10
