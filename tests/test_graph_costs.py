@@ -89,3 +89,13 @@ def test_a_step_of_betweenness_shuffles_its_vectors_once_for_all_blocks(spark, d
         tiles.visit(lambda block, inputs: iter(()), ring=ring).collect()
     assert costs.shuffled_rows == ring.count()
     assert costs.widest_stage == 2 * len(tiles.blocks) == 10
+
+
+def test_building_the_graph_shuffles_each_transaction_once(spark):
+    ledger = spark.range(5_000).selectExpr(
+        "id AS transaction_id", "id % 500 AS customer_id", "id DIV 500 AS merchant_id",
+        "CAST(1 + id % 97 AS DECIMAL(12,2)) AS amount", "TIMESTAMP_NTZ '2024-01-01' AS txn_ts",
+    )
+    with counting_costs(spark) as costs:
+        assert TransactionGraph(ledger).edge_count == 5_000
+    assert costs.shuffled_rows < 1.1 * 5_000
