@@ -16,6 +16,7 @@ class Costs:
 
     jobs: int = 0
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     widest_stage: int = 0
 
 
@@ -33,4 +34,5 @@ def counting_costs(spark: SparkSession) -> Iterator[Costs]:
     jobs = [tracker.getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
     stages = [context.statusStore().lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
     costs.jobs, costs.shuffled_rows = len(jobs), sum(stage.shuffleWriteRecords() for stage in stages)
+    costs.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     costs.widest_stage = max(stage.numCompleteTasks() for stage in stages)
