@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.operators.skew import HOT_KEY_ROWS, TASK_ROWS, HotKeys
+from riskloom.operators.timeline import Frame, Scan, SlicedTimeline
 from riskloom.plans import features, features_sql, streams, streams_sql
 from riskloom.sources.inputs import read_table
 from tests.compare import assert_matches_sql
@@ -51,3 +52,13 @@ def test_a_customer_with_a_small_share_is_split_once_they_overfill_a_task(spark,
         assert_matches_sql(job(spark, str(tmp_path)), sql, str(tmp_path))
     kept_whole = HotKeys.deal_others(*dealing.call_args.args)
     assert kept_whole.groupBy("customer_id").count().where("count > 150").isEmpty()
+
+
+def test_the_totals_of_a_split_customer_are_gathered_a_slice_at_a_time(spark):
+    rows = spark.range(2_000, numPartitions=1).selectExpr("int(id < 0) AS customer", "id AS time")
+    timeline, scans = SlicedTimeline(("customer",), ("time",), 10), {"older": Scan("sum", "1", Frame.OLDER, 5)}
+    with patch.object(SlicedTimeline, "_carried", autospec=True, side_effect=SlicedTimeline._carried) as carrying:
+        found = timeline.scan(rows, scans).select("time", "older").collect()
+    assert dict(found) == {time: time - 4 if time >= 5 else None for time in range(2_000)}
+    tasks = carrying.call_args.args[1].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tasks.where("count > 500").isEmpty()
