@@ -1,15 +1,16 @@
 """Features straight from the ledger as of given dates, from what was both made and posted by then.
 
 ``dates`` is any table with ``customer_id`` and ``event_date``; features describe 00:00 of that date.
-Everything is reduced to day numbers, so that a customer has at most one row per calendar day
-wherever their rows meet in one task.
+Transactions and dates form one table of events, which is shuffled by customer once for all steps.
+Hot customers are left out of that shuffle. Their events are reduced to day numbers step by step, so that
+they have at most one row per calendar day wherever all their rows meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.features.ledger import IDENTITY, IS_PLACED, MOMENTS, with_measures
@@ -20,106 +21,146 @@ from riskloom.policy import RISKY_NEIGHBOR_ABOVE
 
 _WINDOW_DAYS = 30
 _EVENT_DATE = "date_from_unix_date(day) AS event_date"
+# Sums of whole billionths don't depend on the order of rows, so equal histories give equal features.
+_RISK_UNITS = 10**9
 
 
-def activity_at_dates(dates: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Counts, amounts and habits of the 30 days before each date, and days since the first and last purchase."""
-    days, dated = _days(dates), _dated(transactions)
-    # Copies can't change a first or last time, so only the windows need distinct rows.
-    history = _accumulate(days, with_measures(dated), {"last_us": ("max", "txn_us"), "first_us": ("min", "txn_us")})
-    recent = _last_30_days(days, with_measures(dated.distinct()), hot_customers(transactions))
-    return history.join(recent, ["customer_id", "day"], "left").selectExpr(
+def activity_at_dates(dates: DataFrame, transactions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Counts, amounts and habits of the 30 days before each date, and days since the first and last purchase.
+
+    ``hot`` saves the search for hot customers.
+    """
+    block = f"floor(day / {_WINDOW_DAYS})"
+    reaching = _days(dates).selectExpr("*", f"explode(array({block} - 1, {block})) AS block")
+    blocked = _dated(transactions).selectExpr("*", f"floor(made_day / {_WINDOW_DAYS}) AS block")
+    hot = hot_customers(dates, transactions, fit_tasks=True) if hot is None else hot
+    return _over_events(reaching, blocked, hot, _activity).selectExpr(
         "customer_id", _EVENT_DATE,
         "coalesce(txns_24h, 0) AS txn_count_24h",
         "coalesce(txns_7d, 0) AS txn_count_7d",
         "coalesce(txns, 0) AS txn_count_30d",
-        "coalesce(merchants, 0) AS unique_merchants_30d",
+        "merchants AS unique_merchants_30d",
         f"{money.mean('amounts', 'cents')} AS avg_amount_30d",
         "largest / 100D AS max_amount_30d",
         f"{money.total('amounts', 'cents')} AS total_amount_30d",
         f"coalesce({money.sample_std(*MOMENTS)}, 0D) AS std_amount_30d",
         "weekends / txns AS weekend_ratio_30d",
         "nights / txns AS night_ratio_30d",
-        f"(day * {times.DAY} - last_us) DIV {times.DAY} AS days_since_last_txn",
-        f"(day * {times.DAY} - first_us) DIV {times.DAY} AS days_since_first_txn",
+        "CAST(day - last_day AS BIGINT) AS days_since_last_txn",
+        "CAST(day - first_day AS BIGINT) AS days_since_first_txn",
     )
 
 
-def merchant_risk_at_dates(dates: DataFrame, transactions: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Exposure to risky merchants over the whole history up to each date. Unrated merchants count as 0."""
-    scores = merchants.selectExpr("merchant_id", "risk_score")
-    visits = with_measures(_dated(transactions).where("merchant_id IS NOT NULL").drop("amount").distinct())
-    rated = salted_join(visits, scores, ["merchant_id"], "left", HotKeys.find(transactions, "merchant_id"))
-    daily = rated.groupBy("customer_id", "merchant_id", "known_day", F.expr("coalesce(risk_score, 0D) AS risk")).agg(
-        F.expr("count(*) AS txns"), F.expr("sum(nights) AS nights")
+def merchant_risk_at_dates(
+    dates: DataFrame, transactions: DataFrame, merchants: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Exposure to risky merchants over the whole history up to each date. Unrated merchants count as 0.
+
+    ``hot`` saves the search for hot customers.
+    """
+    scores = merchants.groupBy("merchant_id", "risk_score").agg(
+        F.expr("count(*) AS listings"),
+        F.expr(f"CAST(CAST(CAST(risk_score AS DOUBLE) AS DECIMAL(10,9)) * {_RISK_UNITS} AS BIGINT) AS units"),
     )
-    first_day = F.min("known_day").over(Window.partitionBy("customer_id", "merchant_id"))
-    is_risky = f"CAST(risk > {RISKY_NEIGHBOR_ABOVE}D AS INT)"
-    # Decimal sums don't depend on the order of rows, so equal histories give equal features.
-    exact_risk = "CAST(risk AS DECIMAL(10,9))"
-    totals = _accumulate(_days(dates), daily.withColumn("is_new", (F.col("known_day") == first_day).cast("int")), {
-        "visits": ("sum", "txns"),
-        "night_visits": ("sum", "nights"),
-        "visit_risk": ("sum", f"txns * {exact_risk}"),
-        "risky_visits": ("sum", f"txns * {is_risky}"),
-        "merchants": ("sum", "is_new"),
-        "merchant_risk": ("sum", f"is_new * {exact_risk}"),
-        "risky_merchants": ("sum", f"is_new * {is_risky}"),
-        "worst": ("max", "risk"),
-    })
-    return totals.selectExpr(
+    visits = _dated(transactions).where("merchant_id IS NOT NULL").drop("amount", "made_day")
+    rated = salted_join(visits, scores, ["merchant_id"], "left", HotKeys.find(transactions, "merchant_id")).selectExpr(
+        *visits.columns, "coalesce(risk_score, 0D) AS risk", "coalesce(units, 0) AS units",
+        "coalesce(listings, 1) AS listings",
+    )
+    hot = hot_customers(dates, transactions, fit_tasks=True) if hot is None else hot
+    as_risk = f"CAST(CAST({{}} AS DECIMAL(19,0)) / {_RISK_UNITS} AS DOUBLE)".format
+    return _over_events(_days(dates), rated, hot, lambda events, _: _exposure(events)).selectExpr(
         "customer_id", _EVENT_DATE,
         "coalesce(merchants, 0) AS num_merchants",
-        "coalesce(CAST(merchant_risk AS DOUBLE), 0D) AS merchant_risk_exposure",
+        f"coalesce({as_risk('merchant_risk')}, 0D) AS merchant_risk_exposure",
         f"{ratio_or_zero('risky_merchants', 'merchants')} AS high_risk_merchant_ratio",
         "coalesce(worst, 0D) AS max_merchant_risk",
-        f"{ratio_or_zero('CAST(visit_risk AS DOUBLE)', 'visits')} AS risk_per_visit",
+        f"{ratio_or_zero(as_risk('visit_risk'), 'visits')} AS risk_per_visit",
         f"{ratio_or_zero('risky_visits', 'visits')} AS high_risk_visit_ratio",
         f"{ratio_or_zero('night_visits', 'visits')} AS night_visit_ratio",
     )
 
 
 def _days(dates: DataFrame) -> DataFrame:
-    return dates.selectExpr("customer_id", "unix_date(event_date) AS day").distinct()
+    return dates.selectExpr("customer_id", "unix_date(event_date) AS day", "true AS asked")
 
 
 def _dated(transactions: DataFrame) -> DataFrame:
-    """Transactions with the first day whose 00:00 they precede, and the first that knows them."""
+    """Transactions with the first day whose 00:00 they precede, and as ``day`` the first that knows them."""
     return transactions.where(f"{IS_PLACED} AND posted_at IS NOT NULL").selectExpr(
         *IDENTITY, "merchant_id", "amount",
         f"{times.next_midnight_day('txn_ts')} AS made_day",
-        f"{times.next_midnight_day('greatest(txn_ts, posted_at)')} AS known_day",
+        f"{times.next_midnight_day('greatest(txn_ts, posted_at)')} AS day",
+        "false AS asked",
     )
 
 
-def _accumulate(days: DataFrame, known: DataFrame, totals: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """For each of ``days``, aggregates of all the customer's rows whose ``known_day`` has come."""
-    measured = known.selectExpr(
-        "customer_id", "known_day AS day", "false AS asked",
-        *(f"{value} AS {name}" for name, (_, value) in totals.items())
-    )
-    events = measured.unionByName(days.selectExpr("*", "true AS asked"), allowMissingColumns=True)
+def _over_events(
+    days: DataFrame, known: DataFrame, hot: HotKeys, compute: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Run ``compute`` on the distinct rows of ``days`` and ``known`` together, for small and hot customers apart.
+
+    It also gets the columns that cut a customer's transactions into pieces, each of which has all of their days.
+    """
+    small = hot.deal_others(known.unionByName(days, allowMissingColumns=True))
+    result = compute(small.distinct(), [])
+    if not hot:
+        return result
+    pieces, repeated = hot.spread(known.where(hot.holds())), hot.repeat(days.where(hot.holds()).distinct())
+    return result.unionByName(compute(pieces.distinct().unionByName(repeated, allowMissingColumns=True), hot.salt))
+
+
+def _accumulate(events: DataFrame, totals: Mapping[str, tuple[str, str]], *of_day: Column) -> DataFrame:
+    """For each day asked, ``totals`` of all the customer's events up to it, and aggregates of that day's own."""
     daily = events.groupBy("customer_id", "day").agg(
-        F.bool_or("asked").alias("asked"), *(F.expr(f"{op}({name}) AS {name}") for name, (op, _) in totals.items())
+        F.bool_or("asked").alias("asked"), *of_day,
+        *(F.expr(f"{op}({value}) AS {name}") for name, (op, value) in totals.items()),
     )
     so_far = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.withColumns({name: F.expr(f"{op}({name})").over(so_far) for name, (op, _) in totals.items()})
     return running.where("asked").drop("asked")
 
 
-def _last_30_days(days: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
-    """Aggregate each day's window. Joining on 30-day blocks pairs a transaction only with nearby days."""
-    block = f"floor(day / {_WINDOW_DAYS})"
-    reaching = days.selectExpr("*", f"explode(array({block} - 1, {block})) AS block")
-    blocked = known.selectExpr("*", f"floor(made_day / {_WINDOW_DAYS}) AS block")
-    inside = salted_join(blocked, reaching, ["customer_id", "block"], hot=hot).where(
-        f"known_day <= day AND day < made_day + {_WINDOW_DAYS}"
+def _activity(events: DataFrame, salt: Sequence[str]) -> DataFrame:
+    """Aggregate each day's window and history. Blocks of 30 days pair a transaction only with nearby days.
+
+    A transaction moves to the days whose windows hold it. If there are none it stays, and counts only for the history.
+    """
+    nearby = F.expr("collect_list(IF(asked, day, NULL))").over(Window.partitionBy("customer_id", "block", *salt))
+    paired = events.withColumn("nearby", nearby).selectExpr(
+        "*", f"explode_outer(filter(nearby, later -> day <= later AND later < made_day + {_WINDOW_DAYS})) AS window_day"
     )
-    flagged = inside.selectExpr(
-        "*", "CAST(day = made_day AS INT) AS txns_24h", "CAST(day < made_day + 7 AS INT) AS txns_7d"
+    flagged = with_measures(paired).selectExpr(
+        "* EXCEPT (day)", "coalesce(window_day, day) AS day",
+        "CAST(window_day = made_day AS INT) AS txns_24h", "CAST(window_day < made_day + 7 AS INT) AS txns_7d",
     )
-    sums = [F.sum(name).alias(name) for name in ("txns_24h", "txns_7d", "txns", "weekends", "nights", *MOMENTS)]
-    per_merchant = flagged.groupBy("customer_id", "day", "merchant_id").agg(*sums, F.max("cents").alias("largest"))
-    return per_merchant.groupBy("customer_id", "day").agg(
-        *sums, F.max("largest").alias("largest"), F.count("merchant_id").alias("merchants")
+    sums, inside = ("txns_24h", "txns_7d", "txns", "weekends", "nights", *MOMENTS), "WHERE window_day IS NOT NULL"
+    per_merchant = flagged.groupBy("customer_id", "day", "merchant_id").agg(*map(F.expr, [
+        *(f"sum({name}) FILTER ({inside}) AS {name}" for name in sums), f"max(cents) FILTER ({inside}) AS largest",
+        "min(made_day) AS first_day", "max(made_day) AS last_day", "bool_or(asked) AS asked",
+    ]))
+    return _accumulate(
+        per_merchant, {"first_day": ("min", "first_day"), "last_day": ("max", "last_day")},
+        *(F.expr(f"sum({name}) AS {name}") for name in sums),
+        F.expr("max(largest) AS largest"), F.expr("count(merchant_id) FILTER (WHERE txns > 0) AS merchants"),
     )
+
+
+def _exposure(events: DataFrame) -> DataFrame:
+    """Total the visits and the distinct merchants up to each day, and the risks of both."""
+    daily = events.groupBy("customer_id", "merchant_id", "day", "asked", "risk", "units").agg(
+        F.expr("sum(listings) AS txns"), F.expr(f"sum(listings * {times.is_night('txn_ts')}) AS nights")
+    )
+    first_day = F.min("day").over(Window.partitionBy("customer_id", "merchant_id"))
+    is_new = (~F.col("asked") & (F.col("day") == first_day)).cast("int")
+    is_risky = f"CAST(risk > {RISKY_NEIGHBOR_ABOVE}D AS INT)"
+    return _accumulate(daily.withColumn("is_new", is_new), {
+        "visits": ("sum", "txns"),
+        "night_visits": ("sum", "nights"),
+        "visit_risk": ("sum", "txns * units"),
+        "risky_visits": ("sum", f"txns * {is_risky}"),
+        "merchants": ("sum", "is_new"),
+        "merchant_risk": ("sum", "is_new * units"),
+        "risky_merchants": ("sum", f"is_new * {is_risky}"),
+        "worst": ("max", "risk"),
+    })
