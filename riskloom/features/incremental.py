@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.features.ledger import IDENTITY, IS_PLACED
 from riskloom.features.temporal import trailing_totals
 from riskloom.functions import times
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import HotKeys, salted_join
 from riskloom.sources.layout import by_day, near_days_of
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import KeyedTable
@@ -41,11 +41,14 @@ class TrailingFeatureTable:
         schema = ", ".join(f"{name} {types[name]}" for name in (*self.inputs, *self.features))
         self.table = KeyedTable(spark, path, schema, ["transaction_id"], layout=by_day("txn_ts"))
 
-    def changes(self, transactions: DataFrame) -> DataFrame:
-        """The rows that a load would insert or update, marked by ``change_type``. Nothing is stored yet."""
+    def changes(self, transactions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The rows that a load would insert or update, marked by ``change_type``. Nothing is stored yet.
+
+        ``hot`` saves a first load the search for hot customers. Later ones search the stored rows near them too.
+        """
         load = transactions.select(*self.inputs).where(IS_PLACED)
         if not self.table.has_loads():
-            return trailing_totals(load, *self._windows).selectExpr("*", "'insert' AS change_type")
+            return trailing_totals(load, *self._windows, hot).selectExpr("*", "'insert' AS change_type")
 
         nearby = materialize(self.stored_near(load))
         recomputed = trailing_totals(load.union(nearby.select(*self.inputs)), *self._windows)
@@ -55,9 +58,11 @@ class TrailingFeatureTable:
         )
         return changed.selectExpr(*recomputed.columns, "IF(stored IS NULL, 'insert', 'update') AS change_type")
 
-    def apply(self, changes: DataFrame, batch: int = -1) -> None:
-        """Store what :meth:`changes` found."""
-        self.table.upsert(changes.drop("change_type"), unique=True, batch=batch)
+    def apply(
+        self, changes: DataFrame, batch: int = -1, before_commit: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Store what :meth:`changes` found. ``before_commit`` receives the written rows before they count."""
+        self.table.upsert(changes.drop("change_type"), unique=True, batch=batch, before_commit=before_commit)
 
     def stored_near(self, load: DataFrame) -> DataFrame:
         """Stored rows within reach of the load; ``is_affected`` is false for those that are only context.

@@ -37,11 +37,18 @@ class StreamHistory:
     def __exit__(self, *_) -> None:
         self._release()
 
-    def join(self, batch: DataFrame, at: str, how: str = "inner") -> DataFrame:
-        """Give each row of ``batch`` its customer's snapshot at the instant ``at``."""
+    def join(
+        self, batch: DataFrame, at: str, how: str = "inner", *,
+        customers: DataFrame | None = None, hot: HotKeys | None = None,
+    ) -> DataFrame:
+        """Give each row of ``batch`` its customer's snapshot at the instant ``at``.
+
+        ``customers``, which must include all of the batch's, and its ``hot`` customers each save a scan of it.
+        """
         snapshots = self.candidates(batch, at)
-        hot = HotKeys(self._hot.columns, {**hot_customers(batch).pieces, **self._hot.pieces})
-        own = history_of(snapshots, batch, hot)
+        in_batch = hot_customers(batch) if hot is None else hot
+        hot = HotKeys(self._hot.columns, {**in_batch.pieces, **self._hot.pieces})
+        own = history_of(snapshots, batch if customers is None else customers, hot)
         return snapshots_at(batch, own, at, self._columns, as_then_known=self._as_then_known, how=how, hot=hot)
 
     def candidates(self, batch: DataFrame, at: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.features.incremental import TrailingFeatureTable
+from riskloom.features.ledger import IS_PLACED
 from riskloom.functions import times
 from riskloom.functions.values import risk_level
 from riskloom.models.scoring import request_log, single_requests
 from riskloom.models.stacked import StackedModel
-from riskloom.sources.scratch import materialize
+from riskloom.operators.skew import hot_customers
+from riskloom.sources.scratch import materialize, materialize_and_measure
 from riskloom.sources.tables import KeyedTable
 from riskloom.store.feature_store import FeatureStore
 from riskloom.streaming.history import StreamHistory
@@ -23,6 +25,7 @@ _UNSCORED = "request_id bigint not null, customer_id string, received_at timesta
 _LIVE_SCORES = """
     transaction_id string not null, customer_id string, feature_timestamp timestamp_ntz,
     txn_count_24h bigint, txn_count_30d bigint, risk_score double, risk_level string"""
+_MOST_BROADCAST_CUSTOMERS = 100_000
 
 
 class RequestScorer:
@@ -66,10 +69,25 @@ class LiveScorer:
     def merge(self, transactions: DataFrame, history: StreamHistory, batch: int = -1) -> None:
         """Score the new transactions, and again those whose counts a late one has changed.
 
-        The counts are committed last: until then a rerun finds the same changes and rewrites the same scores.
+        The counts are written first and scored from their own table's files, but committed last: until then a
+        rerun finds the same changes and rewrites the same scores.
         """
-        changes = materialize(self.velocity.changes(transactions))
-        joined = history.join(changes, "txn_ts")
-        scored = self._model.score(joined).selectExpr("*", f"{risk_level('risk_score')} AS risk_level")
-        self.scores.upsert(scored.select(*self.scores.schema.names), unique=True)
-        self.velocity.apply(changes, batch)
+        placed = transactions.where(IS_PLACED)
+        hot_in_windows = hot_in_join = None
+        if not self.velocity.table.has_loads():
+            # A first batch changes only its own rows, so one probe serves both the counts and the join.
+            hot_in_windows = hot_customers(placed, fit_tasks=True)
+            hot_in_join = hot_in_windows.beyond_fair_share(placed.sparkSession)
+
+        def score(changed: DataFrame) -> None:
+            joined = history.join(changed, "txn_ts", customers=_customers_of(placed), hot=hot_in_join)
+            scored = self._model.score(joined).selectExpr("*", f"{risk_level('risk_score')} AS risk_level")
+            self.scores.upsert(scored.select(*self.scores.schema.names), unique=True)
+
+        self.velocity.apply(self.velocity.changes(transactions, hot_in_windows), batch, before_commit=score)
+
+
+def _customers_of(batch: DataFrame) -> DataFrame:
+    """The batch's customers, once each. Ids compress so well that their number must limit a broadcast, not bytes."""
+    customers, found = materialize_and_measure(batch.select("customer_id").distinct(), size=F.expr("count(*)"))
+    return customers.hint("merge") if found["size"] > _MOST_BROADCAST_CUSTOMERS else customers

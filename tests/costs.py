@@ -15,6 +15,8 @@ class Costs:
     """``widest_stage`` is the most tasks that one stage ran."""
 
     jobs: int = 0
+    rows_read: int = 0
+    rows_written: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     widest_stage: int = 0
@@ -32,7 +34,11 @@ def counting_costs(spark: SparkSession) -> Iterator[Costs]:
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = [tracker.getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    # A long session forgets skipped stages first, however new they are. They cost nothing.
+    known = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in known]
+    costs.rows_read = sum(stage.inputRecords() for stage in stages)
+    costs.rows_written = sum(stage.outputRecords() for stage in stages)
     costs.jobs, costs.shuffled_rows = len(jobs), sum(stage.shuffleWriteRecords() for stage in stages)
     costs.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     costs.widest_stage = max(stage.numCompleteTasks() for stage in stages)
