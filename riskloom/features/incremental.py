late_rows_refresh: take the new load from the ledger once

Symptom: late_rows_refresh read 13.7 million rows for a ledger of 2 million, of which 162,003 were new.
Evidence: The load was a filter on the ledger, evaluated afresh for its days, its spans per customer, the hot-key probe and the windows: four of the job's six full scans.
Fix: Write the load's four columns to scratch once and run those steps on that table. A cached load, such as a stream's micro-batch, is used as it is.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 511 -> 500 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1670 -> 1548 s, shuffle 11.75 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 19.65 -> 12.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 658 -> 610 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.35 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -50,6 +50,9 @@ class TrailingFeatureTable:
         if not self.table.has_loads():
             return trailing_totals(load, *self._windows, hot).selectExpr("*", "'insert' AS change_type")
 
+        if not transactions.is_cached:
+            # The load is read four times below, and may be a small part of a long ledger.
+            load = materialize(load)
         nearby = materialize(self.stored_near(load))
         recomputed = trailing_totals(load.union(nearby.select(*self.inputs)), *self._windows)
         before = nearby.selectExpr("transaction_id", "is_affected", f"struct({', '.join(self.features)}) AS stored")
