temporal_features: sort rows before widening them for trailing maxima

Symptom: A task of temporal_features needed 302 MB to sort some 200,000 transactions of four columns.
Evidence: The plan built the ten helper structs for the trailing maxima below the first sort, and carried them through the sorts.
Fix: Where a scan runs newest first, sort for each direction and only then evaluate its values. Only trailing extremes do so, here and in rolling_custom_windows; other plans are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 1188 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 5802 -> 4505 s, shuffle 4.32 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.56 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 419 -> 336 MB; with hot keys, at 1 GB of input CPU 1842 -> 1752 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 185 MB.

@@ -99,6 +99,10 @@ class WholeTimeline(Timeline):
     def scan(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         by_frame = sorted(scans.items(), key=lambda item: item[1].frame)
         columns = [f"{scan.op}({scan.value}) {self._window(scan)} AS {name}" for name, scan in by_frame]
+        if backward := sum(scan.frame is Frame.NEWER for scan in scans.values()):
+            # Left to itself, Spark evaluates every scan's value first and takes them all through both sorts.
+            newest_first = rows.sortWithinPartitions(*self.keys, F.desc(self.time)).selectExpr("*", *columns[:backward])
+            return newest_first.sortWithinPartitions(*self.keys, *self.order).selectExpr("*", *columns[backward:])
         return rows.selectExpr("*", *columns)
 
     def previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
